@@ -16,6 +16,7 @@ from reelsift.plans import (
     explore,
     networks,
     preprocess,
+    streams,
     training,
     tuning,
     variants,
@@ -39,8 +40,15 @@ JOBS = {
     "compare": evaluation.compare_evaluated,
     "run-all": end_to_end.run_from_files,
     "validate": deliveries.validate_review_file,
+    "merge-reviews": deliveries.merge_review_file,
+    "upsert-movies": deliveries.upsert_movie_file,
     "train-scorer": deliveries.train_review_scorer,
     "score": deliveries.score_review_file,
+    "stream-clean": streams.clean_arriving_lines,
+    "stream-months": streams.count_arriving_reviews,
+    "stream-ratings": streams.rate_arriving_reviews,
+    "train-text-scorer": streams.train_text_scorer,
+    "stream-scores": streams.score_arriving_lines,
 }
 
 

@@ -48,7 +48,7 @@ def terms(text: Column) -> Column:
 
 
 def term_counts(text: Column) -> Column:
-    """The distinct terms of a text with their counts, as ``array<struct<term, tf>>``.
+    """The distinct terms of a text with their counts, as the column ``terms`` of type ``array<struct<term, tf>>``.
 
     Runs in the sorted terms are measured within the row, which spares a shuffle of every token.
     """
@@ -66,7 +66,7 @@ def term_counts(text: Column) -> Column:
             ),
         )
 
-    return _evaluated_once(F.sort_array(terms(text)), runs)
+    return _evaluated_once(F.sort_array(terms(text)), runs).alias("terms")
 
 
 def _evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -75,7 +75,7 @@ def _class_histograms(rules: tuple[Rule, ...], n_bins: int, block: Samples) -> n
     for rule in rules:
         predicted = np.where(block.features[:, rule.feature_index] <= rule.threshold, rule.low_class, rule.high_class)
         log_growth += rule.alpha * (predicted != block.labels)
-    return histograms(block.features, block.labels, np.array([block.weights * np.exp(log_growth)]), 2, n_bins)[0]
+    return histograms(block.features.T, block.labels, np.array([block.weights * np.exp(log_growth)]), 2, n_bins)[0]
 
 
 def _purest_rule(class_weights: np.ndarray) -> Rule:

@@ -10,7 +10,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from reelsift.operators.blocks import RowBlocks, Samples, pack_samples
+from reelsift.operators.blocks import RowBlocks, Samples, pack_samples, row_slices
+
+_VALUES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,10 @@ class BinnedRows:
     blocks: RowBlocks[Samples]
     cuts: np.ndarray
 
+    @property
+    def n_features(self) -> int:
+        return self.cuts.shape[0]
+
     @property
     def n_bins(self) -> int:
         return self.cuts.shape[1] + 1
@@ -30,28 +36,33 @@ def binned(samples: DataFrame, max_bins: int) -> Iterator[BinnedRows]:
     """Cache the samples with every feature cut into at most ``max_bins`` (up to 256) bins of similar size.
 
     Blocks are random shares of the rows, so the mean of their quantiles is a close estimate of the table's.
+    A constant feature gets cuts that no value exceeds.
     """
     with pack_samples(samples) as exact:
         n_cuts = max(1, min(max_bins, exact.n_rows) - 1)
-        cut_sums, n_blocks = exact.sum(partial(_block_cuts, n_cuts))
-        cuts = np.sort(cut_sums / np.maximum(n_blocks, 1), axis=1)
+        cut_sums, shares = exact.sum(partial(_weighted_cuts, n_cuts, exact.n_rows))
+        unreachable = np.full_like(cut_sums, np.finfo(float).max)
+        cuts = np.sort(np.divide(cut_sums, shares, out=unreachable, where=shares > 0), axis=1)
         blocks = exact.map(partial(_to_bins, cuts))
         blocks.rdd.count()
     with blocks:
         yield BinnedRows(blocks, cuts)
 
 
-def _block_cuts(n_cuts: int, block: Samples) -> tuple[np.ndarray, np.ndarray]:
-    """Per feature and quantile, the midpoint to the next distinct value; and whether the feature varies at all."""
+def _weighted_cuts(n_cuts: int, n_all_rows: int, block: Samples) -> tuple[np.ndarray, np.ndarray]:
+    """Per feature and quantile, the midpoint to the next distinct value times the block's share; and that share.
+
+    The share is 0 for a feature that does not vary within the block.
+    """
     cuts = np.zeros((block.features.shape[1], n_cuts))
-    varies = np.zeros((len(cuts), 1), int)
+    shares = np.zeros((len(cuts), 1))
     ranks = np.arange(n_cuts) * len(block.ids) // n_cuts
     for feature, values in enumerate(np.sort(block.features.T, axis=1)):
         distinct = np.unique(values)
         if len(distinct) > 1:
             above = np.minimum(np.searchsorted(distinct, values[ranks], "right"), len(distinct) - 1)
-            cuts[feature], varies[feature] = distinct[above - 1] / 2 + distinct[above] / 2, 1
-    return cuts, varies
+            cuts[feature], shares[feature] = distinct[above - 1] / 2 + distinct[above] / 2, len(values) / n_all_rows
+    return cuts * shares, shares
 
 
 def _to_bins(cuts: np.ndarray, block: Samples) -> Samples:
@@ -60,8 +71,19 @@ def _to_bins(cuts: np.ndarray, block: Samples) -> Samples:
 
 
 def histograms(bins: np.ndarray, groups: np.ndarray, amounts: np.ndarray, n_groups: int, n_bins: int) -> np.ndarray:
-    """Sum each row of ``amounts`` by group, feature and bin, into an ``amounts x groups x features x bins`` array."""
-    n_features = bins.shape[1]
-    cells = (bins + np.arange(n_features) * n_bins + groups[:, None] * (n_features * n_bins)).ravel()
-    sums = [np.bincount(cells, np.repeat(amount, n_features), n_groups * n_features * n_bins) for amount in amounts]
-    return np.reshape(sums, (len(amounts), n_groups, n_features, n_bins))
+    """Sum each row of ``amounts`` by group, feature and bin, into an ``amounts x groups x features x bins`` array.
+
+    ``bins`` is ``features x rows``. Features are taken a few at a time, so that their sums stay in the CPU's cache.
+    """
+    n_features, n_rows = bins.shape
+    width = max(1, min(_VALUES_AT_ONCE // max(n_rows, 1), n_features))
+    first_cells = (groups * width + np.arange(width)[:, None]) * n_bins
+    repeated = np.tile(amounts.astype(float), width)
+    sums = np.empty((len(amounts), n_groups, n_features, n_bins), amounts.dtype)
+    for features in row_slices(n_features, width):
+        n_taken = features.stop - features.start
+        cells = (first_cells[:n_taken] + bins[features]).ravel()
+        for amount, target in zip(repeated, sums):
+            totals = np.bincount(cells, amount[: len(cells)], n_groups * width * n_bins)
+            target[:, features] = totals.reshape(n_groups, width, n_bins)[:, :n_taken]
+    return sums

@@ -1,14 +1,17 @@
 """Gradient-boosted trees on log loss, limited by depth or by their number of leaves.
 
-Spark ML's boosting has no leaf limit, second-order leaves or per-tree feature sampling, so trees are grown here
-from histograms: every level of every tree is one Spark job that sums them over all blocks of rows.
+Spark ML's boosting has no leaf limit, second-order leaves or per-tree feature sampling, and runs a job for every
+level of every tree. Here the trees overlap instead. Each pass is one job that sums histograms over all rows, starts
+a new tree and takes every unfinished tree one step further, using the gradients left by the trees before it as they
+then stand. A hundred trees of depth six thus take 105 passes instead of 600.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,20 +20,17 @@ from reelsift.functions.draws import SEED
 from reelsift.functions.vectors import sigmoid
 from reelsift.models.base import Classifier, batch_score, logistic, with_probability
 from reelsift.models.binning import BinnedRows, binned, histograms
-from reelsift.models.trees import BoostingSettings, HistogramSource, add_tree_values, grow_tree, leaf_of
-from reelsift.operators.blocks import FULL_BLOCK_ROWS, RowBlocks, Samples
+from reelsift.models.trees import BoostingSettings, GrowingTree, add_tree_values, leaf_of
+from reelsift.operators.blocks import RowBlocks, Samples
 
 DEPTHWISE = BoostingSettings(max_depth=6, learning_rate=0.3, min_leaf_weight=1)
 LEAFWISE = BoostingSettings(max_leaves=31, min_leaf_rows=20, l2=0.0)
 SHALLOW = BoostingSettings(max_depth=3)
 
 MAX_BINS = 32
-# Up to one block's worth of rows, scheduling a job per tree level would take longer than the work in it.
-MAX_ROWS_IN_TASK = FULL_BLOCK_ROWS
-TREES_PER_CACHED_MARGIN = 10
+PASSES_PER_CACHED_MARGIN = 16
 
-# Gradients are rounded to this step, so that their sums are exact and the same in any order.
-_GRADIENT_STEP = 2.0**-20
+_CELL_BYTES = 3 * np.dtype(np.float32).itemsize
 
 
 @dataclass(frozen=True)
@@ -58,20 +58,27 @@ class BoostedTrees(Classifier):
 def fit_boosted_trees(train: DataFrame, settings: BoostingSettings, seed: int = SEED) -> BoostedTrees:
     """Fit on all rows of ``train``; a ``weight`` column, if there is one, weighs each row's loss."""
     with binned(train, MAX_BINS) as rows:
-        booster = Booster.of(rows, settings, seed)
-        if rows.blocks.n_rows <= MAX_ROWS_IN_TASK:
-            [(base_margin, trees)] = rows.blocks.rdd.coalesce(1).mapPartitions(booster.fit_partition).collect()
-        else:
-            base_margin, trees = booster.fit_blocks(rows.blocks)
+        base_margin, trees = Booster.of(rows, settings, seed).fit_blocks(rows.blocks)
     nodes = np.concatenate(trees)
     splits = np.isfinite(nodes["cut"])
     nodes["cut"][splits] = rows.cuts[nodes["feature"][splits], nodes["cut"][splits].astype(int)]
-    return BoostedTrees(nodes, np.array([len(tree) for tree in trees]), base_margin, len(rows.cuts))
+    return BoostedTrees(nodes, np.array([len(tree) for tree in trees]), base_margin, rows.n_features)
+
+
+class _ScoredBlock(NamedTuple):
+    """Binned rows with their margins under some complete trees."""
+
+    rows: Samples
+    margins: np.ndarray
+
+    @classmethod
+    def of(cls, margins: np.ndarray | float, trees: Sequence[np.ndarray], rows: Samples) -> _ScoredBlock:
+        return cls(rows, add_tree_values(margins, trees, rows.features))
 
 
 @dataclass(frozen=True)
 class Booster:
-    """Fits trees to binned rows. Both ways of fitting return the same base margin and trees, with cuts as bins."""
+    """Fits trees to binned rows, and returns a base margin and trees whose cuts are bin numbers."""
 
     settings: BoostingSettings
     n_features: int
@@ -80,73 +87,76 @@ class Booster:
 
     @classmethod
     def of(cls, rows: BinnedRows, settings: BoostingSettings, seed: int = SEED) -> Booster:
-        return cls(settings, len(rows.cuts), rows.n_bins, seed)
+        return cls(settings, rows.n_features, rows.n_bins, seed)
 
     def fit_blocks(self, blocks: RowBlocks[Samples]) -> tuple[float, list[np.ndarray]]:
-        """Fit across the cluster, on any number of rows.
+        """Fit across the cluster.
 
-        Margins are cached anew every few trees, always straight from the blocks, so the lineage never grows.
+        Margins are cached anew every few passes, always straight from the blocks, so the lineage never grows.
         """
-        base_margin, trees = _log_odds(blocks.sum(_class_weights)), []
-        for first in range(0, self.settings.n_trees, TREES_PER_CACHED_MARGIN):
-            with blocks.map(partial(_with_margins, base_margin, tuple(trees))) as scored:
-                for tree_no in range(first, min(first + TREES_PER_CACHED_MARGIN, self.settings.n_trees)):
-                    source = partial(self._summed_histograms, scored, trees[first:], tree_no)
-                    trees.append(grow_tree(source, self._features(tree_no), self.settings))
-        return base_margin, trees
+        base_margin, trees = _log_odds(blocks.sum(Samples.class_weights)), []
+        while len(complete := _complete_trees(trees)) < self.settings.n_trees:
+            with blocks.map(partial(_ScoredBlock.of, base_margin, complete)) as scored:
+                for _ in range(PASSES_PER_CACHED_MARGIN):
+                    self._run_pass(trees, len(complete), scored.sum)
+        return base_margin, complete
 
     def fit_block(self, block: Samples) -> tuple[float, list[np.ndarray]]:
-        """Fit inside a task, on one block."""
-        base_margin, trees = _log_odds(_class_weights(block)), []
-        margins = np.full(len(block.ids), base_margin)
-        for tree_no in range(self.settings.n_trees):
-            features = self._features(tree_no)
-            trees.append(grow_tree(self._block_source(block, margins, features, tree_no), features, self.settings))
-            margins = add_tree_values(margins, trees[-1:], block.features)
-        return base_margin, trees
-
-    def fit_partition(self, blocks: Iterable[Samples]) -> Iterator[tuple[float, list[np.ndarray]]]:
-        yield self.fit_block(Samples.concatenate(blocks))
-
-    def _summed_histograms(
-        self, scored: RowBlocks, newer_trees: Sequence[np.ndarray], tree_no: int, tree: np.ndarray, leaves: np.ndarray
-    ) -> np.ndarray:
-        features = self._features(tree_no)
-
-        def measure(block_and_margins: tuple[Samples, np.ndarray]) -> np.ndarray:
-            block, cached_margins = block_and_margins
-            margins = add_tree_values(cached_margins, newer_trees, block.features)
-            return self._block_source(block, margins, features, tree_no)(tree, leaves)
-
-        return scored.sum(measure)
-
-    def _block_source(self, block: Samples, margins: np.ndarray, features: np.ndarray, tree_no: int) -> HistogramSource:
-        """The histograms of one block for one tree."""
-        if self.settings.row_share < 1:
-            drawn = _random_fractions(block.ids, self.seed, tree_no) < self.settings.row_share
-            block, margins = block.take(drawn), margins[drawn]
+        """The same fit inside one task, for a search that runs hundreds of small fits side by side."""
+        base_margin, trees = _log_odds(block.class_weights()), []
+        margins, n_scored = base_margin, 0
+        while len(complete := _complete_trees(trees)) < self.settings.n_trees:
+            scored = _ScoredBlock.of(margins, complete[n_scored:], block)
+            margins, n_scored = scored.margins, len(complete)
+            self._run_pass(trees, n_scored, lambda measure, result_bytes: measure(scored))
+        return base_margin, complete
+
+    def _run_pass(self, trees: list[GrowingTree], n_scored: int, sum_over_rows: Callable[..., tuple]) -> None:
+        """Start a tree and grow the unfinished ones. The rows' margins already hold the first ``n_scored`` trees."""
+        if len(trees) < self.settings.n_trees:
+            trees.append(GrowingTree(self._drawn_features(len(trees)), self.settings))
+        if unfinished := [tree for tree in trees[n_scored:] if len(tree.frontier)]:
+            n_cells = self.n_bins * sum(len(tree.frontier) * len(tree.features) for tree in unfinished)
+            sums = sum_over_rows(partial(self._frontier_histograms, trees[n_scored:], n_scored), n_cells * _CELL_BYTES)
+            for tree, tree_sums in zip(unfinished, sums, strict=True):
+                tree.grow(tree_sums)
+
+    def _frontier_histograms(
+        self, trees: Sequence[GrowingTree], first_tree_no: int, block: _ScoredBlock
+    ) -> tuple[np.ndarray, ...]:
+        (rows, margins), sums = block, []
+        for tree_no, tree in enumerate(trees, first_tree_no):
+            leaves = leaf_of(tree.nodes, rows.features)
+            if len(tree.frontier):
+                slots = np.full(len(tree.nodes), -1)
+                slots[tree.frontier] = np.arange(len(tree.frontier))
+                counted = self._drawn_rows(rows.ids, np.flatnonzero(slots[leaves] >= 0), tree_no)
+                amounts = self._amounts(margins[counted], rows.labels[counted], rows.weights[counted])
+                bins = rows.features.take(counted, axis=0).T[tree.features]
+                sums.append(histograms(bins, slots[leaves[counted]], amounts, len(tree.frontier), self.n_bins))
+            margins = margins + tree.nodes["value"][leaves]
+        return tuple(sums)
+
+    def _amounts(self, margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What each row adds to a histogram: the gradient and curvature of its loss and, if needed, a count of 1."""
         chances = logistic(margins)
-        derivatives = block.weights * np.array([chances - block.labels, chances * (1 - chances)])
-        amounts = np.vstack([np.rint(derivatives / _GRADIENT_STEP) * _GRADIENT_STEP, np.ones(len(margins))])
-        bins = block.features if len(features) == self.n_features else block.features.take(features, axis=1)
-
-        def histograms_of(tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-            slot_of_node = np.full(len(tree), -1)
-            slot_of_node[leaves] = np.arange(len(leaves))
-            slots = slot_of_node[leaf_of(tree, block.features)]
-            wanted = np.flatnonzero(slots >= 0)
-            return histograms(bins[wanted], slots[wanted], amounts[:, wanted], len(leaves), self.n_bins)
+        counts = [np.ones(len(margins))] if self.settings.min_leaf_rows > 1 else []
+        return np.array([weights * (chances - labels), weights * chances * (1 - chances), *counts], np.float32)
 
-        return histograms_of
+    def _drawn_rows(self, ids: np.ndarray, rows: np.ndarray, tree_no: int) -> np.ndarray:
+        share = self.settings.row_share
+        return rows if share == 1 else rows[_random_fractions(ids[rows], self.seed, tree_no) < share]
 
-    def _features(self, tree_no: int) -> np.ndarray:
+    def _drawn_features(self, tree_no: int) -> np.ndarray:
         count = max(1, int(self.settings.feature_share * self.n_features))
         draws = _random_fractions(np.arange(self.n_features), self.seed + 1, tree_no)
         return np.sort(draws.argsort()[:count])
 
 
-def _class_weights(block: Samples) -> np.ndarray:
-    return np.bincount(block.labels, block.weights, 2)
+def _complete_trees(trees: Sequence[GrowingTree]) -> list[np.ndarray]:
+    """The nodes of the trees before the first unfinished one."""
+    n_complete = next((number for number, tree in enumerate(trees) if len(tree.frontier)), len(trees))
+    return [tree.nodes for tree in trees[:n_complete]]
 
 
 def _log_odds(class_weights: np.ndarray) -> float:
@@ -154,10 +164,6 @@ def _log_odds(class_weights: np.ndarray) -> float:
     return float(np.log((class_weights[1] + 0.5) / (class_weights[0] + 0.5)))
 
 
-def _with_margins(base_margin: float, trees: Sequence[np.ndarray], block: Samples) -> tuple[Samples, np.ndarray]:
-    return block, add_tree_values(base_margin, trees, block.features)
-
-
 def _random_fractions(ids: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
     """A number in [0, 1) per id and tree, whichever block the id is in. The constants are those of SplitMix64."""
     bits = ids.astype(np.uint64) * 0x9E3779B97F4A7C15 + (seed << 32 | tree_no)

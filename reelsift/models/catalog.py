@@ -65,9 +65,10 @@ class ModelStore:
 
     def saved_models(self) -> list[tuple[str, str]]:
         """``(variant, name)`` of every completely saved classifier; anything else in the folders is skipped."""
-        return [
+        listed = (
             (variant, entry.removesuffix(MODEL_SUFFIX))
             for variant in VARIANTS
             for entry in files.list_names(self.spark, f"{self.path}/{variant}")
-            if entry.endswith(MODEL_SUFFIX) and saved_kind(self.spark, f"{self.path}/{variant}/{entry}") in _MODEL_CLASSES
-        ]
+            if entry.endswith(MODEL_SUFFIX)
+        )
+        return [entry for entry in listed if saved_kind(self.spark, self.folder(*entry)) in _MODEL_CLASSES]

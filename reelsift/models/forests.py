@@ -56,4 +56,5 @@ def _fit(train: DataFrame, **settings: object) -> Forest:
     estimator = RandomForestRegressor(featuresCol="_vector", predictionCol="_share", minInfoGain=_MIN_GAIN, **settings)
     if "weight" in train.columns:
         estimator.setWeightCol("weight")
-    return Forest(estimator.fit(in_block_order(train, train.count()).withColumn("_vector", array_to_vector("features"))))
+    vectors = in_block_order(train, train.count()).withColumn("_vector", array_to_vector("features"))
+    return Forest(estimator.fit(vectors))

@@ -86,8 +86,9 @@ class LstmGates(Layer):
 
         def backward(gradient):
             into_cell = gradient * output_gate * (1 - cell**2) * input_gate
+            into_input_gate = into_cell * candidate * (1 - input_gate)
             into_output_gate = gradient * cell * output_gate * (1 - output_gate)
-            return np.hstack([into_cell * candidate * (1 - input_gate), into_cell * (1 - candidate**2), into_output_gate])
+            return np.hstack([into_input_gate, into_cell * (1 - candidate**2), into_output_gate])
 
         return output_gate * cell, backward
 

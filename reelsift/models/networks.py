@@ -20,7 +20,7 @@ from reelsift.functions.draws import SEED
 from reelsift.functions.vectors import sigmoid
 from reelsift.models.base import Classifier, batch_score, with_probability
 from reelsift.models.layers import Network, stack_layers
-from reelsift.operators.blocks import WIDE_FAN_IN, RowBlocks, Samples, pack_samples, row_slices
+from reelsift.operators.blocks import RowBlocks, Samples, pack_samples, row_slices
 from reelsift.operators.splits import split_sides, with_exact_split
 from reelsift.sources.tables import small_table
 
@@ -56,7 +56,6 @@ class Schedule(NamedTuple):
 
 
 SHORT_SCHEDULE = Schedule(max_epochs=25, slow_down_after=3, stop_after=5)
-LONG_SCHEDULE = Schedule(max_epochs=1000, slow_down_after=4, stop_after=10)
 
 
 class Epoch(NamedTuple):
@@ -90,7 +89,8 @@ class NetworkModel(Classifier):
     def logits(self, features: np.ndarray) -> np.ndarray:
         """Computed in the precision of ``features``."""
         network = Network(stack_layers(**self.architecture), self.parameters.astype(features.dtype, copy=False))
-        return np.concatenate([network.logits(features[rows]) for rows in row_slices(len(features), _ROWS_SCORED_AT_ONCE)])
+        batches = row_slices(len(features), _ROWS_SCORED_AT_ONCE)
+        return np.concatenate([network.logits(features[rows]) for rows in batches])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return with_probability(rows, sigmoid(batch_score(rows.sparkSession, self.logits)))
@@ -121,7 +121,7 @@ def train_network(
     rate, lowest_loss, n_stalled = settings.learning_rate, math.inf, 0
     for epoch in range(1, schedule.max_epochs + 1):
         descend = partial(_descend, model, rate, settings.batch_size, data.fitting.n_rows, seed, epoch)
-        parameters, train_tally = data.fitting.sum(descend, WIDE_FAN_IN)
+        parameters, train_tally = data.fitting.sum(descend, model.parameters.nbytes)
         model = replace(model, parameters=parameters)
         train_loss, train_accuracy = (train_tally / data.fitting.n_rows).tolist()
         val_loss, val_accuracy = (data.validation.sum(partial(_validate, model)) / data.validation.n_rows).tolist()

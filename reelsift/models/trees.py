@@ -1,4 +1,4 @@
-"""Growing one regression tree from gradient histograms, without ever seeing a row.
+"""Regression trees that grow from summed gradient histograms, without ever seeing a row.
 
 A tree is an array of ``NODE`` records with the root first. A row goes to ``left`` if its feature is at most ``cut``,
 else to the node after it. A leaf has an infinite cut and is its own ``left``.
@@ -6,26 +6,28 @@ else to the node after it. A leaf has an infinite cut and is its own ``left``.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 NODE = np.dtype([("feature", "i8"), ("cut", "f8"), ("left", "i8"), ("value", "f8"), ("gain", "f8")])
 
-# What a histogram sums, along its first axis.
+# What a histogram sums, along its first axis. Rows are counted only if the settings ask for more than one per leaf.
 GRADIENT, CURVATURE, ROWS = range(3)
 
-# Given a tree and some of its leaves: their ``3 x leaves x features x bins`` sums over all training rows.
-HistogramSource = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-_MIN_GAIN = 1e-9
+# The best split of a leaf, with the value of each side and whether that side could be split in turn.
+_SPLIT = np.dtype(
+    [("leaf", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8"), ("values", "f8", 2), ("divisible", "?", 2)]
+)
+_MIN_GAIN = 1e-6
+_MAX_ROW_CURVATURE = 0.25
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The settings of boosted trees.
+    """The settings of boosted trees, which must be limited by ``max_depth`` or ``max_leaves``.
 
     ``min_leaf_weight`` bounds a leaf's summed loss curvature, and ``l2`` shrinks its value. Each tree sees a random
     ``row_share`` of the rows and ``feature_share`` of the features.
@@ -41,17 +43,30 @@ class BoostingSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
 
+    def __post_init__(self) -> None:
+        if not (self.max_depth or self.max_leaves):
+            raise ValueError("set max_depth or max_leaves")
+
+    def on_rows(self, n_rows: int) -> BoostingSettings:
+        """Settings that grow the same trees on ``n_rows`` unweighted rows, with no limit higher than they can reach."""
+        most_leaves = min(n_rows // self.min_leaf_rows, int(n_rows * _MAX_ROW_CURVATURE / self.min_leaf_weight))
+        if most_leaves < 2:
+            return BoostingSettings(self.n_trees, max_leaves=1)
+        return replace(
+            self,
+            max_depth=self.max_depth and min(self.max_depth, most_leaves - 1),
+            max_leaves=self.max_leaves and min(self.max_leaves, most_leaves),
+        )
+
 
 def leaf_of(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The number of the leaf that each row ends in."""
-    features, cuts, lefts = tree["feature"], tree["cut"], tree["left"]
+    features, cuts, lefts = (tree[field].copy() for field in ("feature", "cut", "left"))
     cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
     nodes = np.zeros(len(rows), np.int64)
-    while True:
-        below = lefts[nodes] + (cells[row_starts + features[nodes]] > cuts[nodes])
-        if (below == nodes).all():
-            return nodes
-        nodes = below
+    while np.isfinite(node_cuts := cuts.take(nodes)).any():
+        nodes = lefts.take(nodes) + (cells.take(row_starts + features.take(nodes)) > node_cuts)
+    return nodes
 
 
 def add_tree_values(margins: np.ndarray | float, trees: Iterable[np.ndarray], rows: np.ndarray) -> np.ndarray:
@@ -59,82 +74,63 @@ def add_tree_values(margins: np.ndarray | float, trees: Iterable[np.ndarray], ro
     return sum((tree["value"][leaf_of(tree, rows)] for tree in trees), margins + np.zeros(len(rows)))
 
 
-def grow_tree(histograms_of: HistogramSource, features: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Grow a tree over ``features`` by second-order gain, asking for histograms once per level.
-
-    Of two siblings only the smaller is measured; the other is their parent minus that one. A limit on leaves keeps
-    the splits that best-first growth reaches first: those with the highest merit, the least gain on their path from
-    the root. A split that deeper ones later push out of that set is undone.
-    """
-    tree, frontier = _leaves(np.array([0]), 0.0), np.array([0])
-    sums = histograms_of(tree, frontier).cumsum(axis=3)
-    tree["value"] = _leaf_values(sums[:, :, 0, -1], settings)
-    merit, path_gain = np.zeros(1), np.array([np.inf])
-
-    for depth in itertools.count(1):
-        gains, columns, cuts = _best_splits(sums, settings)
-        merit[frontier] = np.minimum(path_gain[frontier], gains)
-        splitting = np.flatnonzero(_is_kept(merit, settings)[frontier])
-        if not len(splitting):
-            break
-        parents, columns, cuts = frontier[splitting], columns[splitting], cuts[splitting]
-        low = sums[:, splitting, columns, cuts]
-        totals = np.stack([low, sums[:, splitting, 0, -1] - low], axis=2)
-        children = len(tree) + np.arange(2 * len(parents)).reshape(-1, 2)
-
-        tree["feature"][parents], tree["cut"][parents] = features[columns], cuts
-        tree["left"][parents], tree["gain"][parents] = children[:, 0], gains[splitting]
-        tree = np.concatenate([tree, _leaves(children.ravel(), _leaf_values(totals, settings).ravel())])
-        path_gain = np.concatenate([path_gain, merit[parents].repeat(2)])
-        merit = np.concatenate([merit, np.zeros(children.size)])
-
-        divisible = _is_large_enough(totals / 2, settings)
-        pairs = np.flatnonzero(divisible.any(axis=1))
-        if depth == settings.max_depth or not len(pairs):
-            break
-        smaller = totals[ROWS, pairs].argmin(axis=1)
-        measured = histograms_of(tree, children[pairs, smaller]).cumsum(axis=3)
-        derived = sums[:, splitting[pairs]] - measured
-        still_open = divisible[pairs, smaller]
-        frontier = np.concatenate([children[pairs, smaller][still_open], children[pairs, 1 - smaller]])
-        sums = np.concatenate([measured[:, still_open], derived], axis=1)
-
-    leaves = np.flatnonzero(~_is_kept(merit, settings))
-    tree[leaves] = _leaves(leaves, tree["value"][leaves])
-    return tree
+class GrowingTree:
+    """A tree over the given ``features``. It is complete once no leaves are left in its ``frontier`` to measure."""
+
+    def __init__(self, features: np.ndarray, settings: BoostingSettings):
+        self.features, self.frontier = features, np.array([0])
+        self.nodes = _leaves(self.frontier, 0.0)
+        self._settings, self._depths, self._splits = settings, np.array([0]), np.zeros(0, _SPLIT)
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Take one step, given the ``amounts x leaves x features x bins`` sums of the frontier.
+
+        Without a limit on leaves, every leaf that gains from it is split. With one, only the better half of the
+        leaves is, so that the tree spends its leaves where they gain most and still needs only a few steps.
+        """
+        self._splits = np.concatenate([self._splits, self._best_splits(histograms)])
+        self._splits = self._splits[np.argsort(-self._splits["gain"], kind="stable")]
+        self.frontier = self.frontier[:0]
+        while not len(self.frontier) and (count := self._n_splits_to_make()):
+            chosen, self._splits = self._splits[:count], self._splits[count:]
+            parents, children = chosen["leaf"], len(self.nodes) + np.arange(2 * count)
+            for field in ("feature", "cut", "gain"):
+                self.nodes[field][parents] = chosen[field]
+            self.nodes["left"][parents] = children[::2]
+            self.nodes = np.concatenate([self.nodes, _leaves(children, chosen["values"].ravel())])
+            self._depths = np.concatenate([self._depths, self._depths[parents].repeat(2) + 1])
+            self.frontier = children[chosen["divisible"].ravel() & (self._depths[children] != self._settings.max_depth)]
+
+    def _n_splits_to_make(self) -> int:
+        n_leaves, limit = (len(self.nodes) + 1) // 2, self._settings.max_leaves
+        return min(len(self._splits), math.ceil(n_leaves / 2), limit - n_leaves) if limit else len(self._splits)
+
+    def _best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        """The split with the highest second-order gain of each frontier leaf that has one."""
+        settings, leaves = self._settings, np.arange(len(self.frontier))
+
+        def score(sums: np.ndarray) -> np.ndarray:
+            return np.square(sums[GRADIENT]) / (sums[CURVATURE] + (settings.l2 + _MIN_GAIN))
+
+        low = histograms.cumsum(axis=3)
+        high = low[..., -1:] - low
+        scores = (score(low) + score(high)) * (self._is_large_enough(low) & self._is_large_enough(high))
+        columns, cuts = np.divmod(scores.reshape(len(leaves), -1).argmax(axis=1), histograms.shape[3])
+        sides = np.stack([low[:, leaves, columns, cuts], high[:, leaves, columns, cuts]], axis=2)
+
+        splits = np.empty(len(leaves), _SPLIT)
+        splits["leaf"], splits["feature"], splits["cut"] = self.frontier, self.features[columns], cuts
+        splits["gain"] = scores[leaves, columns, cuts] - score(sides.sum(axis=2)) * (1 + _MIN_GAIN)
+        splits["values"] = -settings.learning_rate * sides[GRADIENT] / (sides[CURVATURE] + (settings.l2 + _MIN_GAIN))
+        splits["divisible"] = self._is_large_enough(sides / 2)
+        return splits[splits["gain"] > _MIN_GAIN]
+
+    def _is_large_enough(self, sums: np.ndarray) -> np.ndarray:
+        is_heavy = sums[CURVATURE] >= self._settings.min_leaf_weight
+        return is_heavy & (sums[ROWS] >= self._settings.min_leaf_rows) if len(sums) > ROWS else is_heavy
 
 
 def _leaves(numbers: np.ndarray, values: np.ndarray | float) -> np.ndarray:
     nodes = np.zeros(len(numbers), NODE)
     nodes["cut"], nodes["left"], nodes["value"] = np.inf, numbers, values
     return nodes
-
-
-def _leaf_values(totals: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    curvature = np.maximum(totals[CURVATURE], settings.min_leaf_weight)
-    return -settings.learning_rate * totals[GRADIENT] / (curvature + settings.l2)
-
-
-def _is_large_enough(totals: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    return (totals[ROWS] >= settings.min_leaf_rows) & (totals[CURVATURE] >= settings.min_leaf_weight)
-
-
-def _is_kept(merit: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    kept = merit > _MIN_GAIN
-    if settings.max_leaves:
-        kept[np.argsort(-merit, kind="stable")[settings.max_leaves - 1 :]] = False
-    return kept
-
-
-def _best_splits(low: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gain, feature column and cut of each node's best split, from its sums up to and including every bin."""
-
-    def score(side: np.ndarray) -> np.ndarray:
-        return side[GRADIENT] ** 2 / (side[CURVATURE] + (settings.l2 + _MIN_GAIN))
-
-    whole = low[:, :, :1, -1:]
-    high = whole - low
-    allowed = _is_large_enough(low, settings) & _is_large_enough(high, settings)
-    scores = ((score(low) + score(high)) * allowed).reshape(low.shape[1], -1)
-    best = scores.argmax(axis=1)
-    return scores[np.arange(len(best)), best] - score(whole).ravel(), *np.divmod(best, low.shape[3])

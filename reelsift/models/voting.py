@@ -26,10 +26,9 @@ class NeighborVote(Classifier):
     def transform(self, rows: DataFrame) -> DataFrame:
         neighbors = nearest_neighbors(rows, self.k, self.voters, self.recall)
         labels = self.voters.select(F.col("row_id").alias("neighbor_id"), "label")
-        votes = (
-            lookup_join(neighbors, labels, ["neighbor_id"], "row_id")
-            .groupBy("row_id")
-            .agg(F.sum("label").cast("int").alias("spoiler_votes"), (F.avg("label") > 0.5).cast("int").alias("prediction"))
+        ballots = lookup_join(neighbors, labels, ["neighbor_id"], "row_id")
+        votes = ballots.groupBy("row_id").agg(
+            F.sum("label").cast("int").alias("spoiler_votes"), (F.avg("label") > 0.5).cast("int").alias("prediction")
         )
         return rows.join(votes, "row_id", "left").fillna(0, ["spoiler_votes", "prediction"])
 

@@ -2,8 +2,8 @@
 
 Every pass computes a partial result of bounded size per block and adds them up in a tree. Rows are dealt into
 blocks by their id, and partial results are added in a fixed order, so a fit gives the same bits however its input
-was partitioned, on any cluster, and when a lost block is recomputed. This is the one place that uses RDDs: a pass
-is imperative work on a whole partition, and planning a query for each of hundreds of passes would double their cost.
+was partitioned, and when a lost block is recomputed. The blocks are an RDD: a pass is imperative work on a whole
+partition, and planning a query for each of hundreds of passes would double their cost.
 """
 
 from __future__ import annotations
@@ -28,24 +28,31 @@ from reelsift.session import ship_package
 Block = TypeVar("Block")
 Other = TypeVar("Other")
 
-# A full block of 150 features takes 80 MB. Small tables get smaller blocks so that several cores share the work.
-FULL_BLOCK_ROWS = 65_536
-SMALL_BLOCK_ROWS = 2_048
-SMALL_TABLE_BLOCKS = 8
+# A task holds one block at a time: 80 MB at 150 features.
+BLOCK_ROWS = 65_536
+MAX_BLOCKS_PER_PARTITION = 8
 
-# How many partial results are added in one place; wide ones (tens of megabytes) use the smaller number.
-FAN_IN = 32
-WIDE_FAN_IN = 8
+# How many partial results, and how many bytes of them, may meet in one place.
+MAX_FAN_IN = 64
+MAX_GATHERED_BYTES = 256 * 1024 * 1024
 
+# Fetching a task's result takes about as long as working through this many rows.
+_ROWS_PER_RESULT = 1024
 
-def block_count(n_rows: int) -> int:
-    """The number of blocks for a table, which depends on nothing but its size."""
-    return max(1, min(math.ceil(n_rows / SMALL_BLOCK_ROWS), SMALL_TABLE_BLOCKS), math.ceil(n_rows / FULL_BLOCK_ROWS))
+
+def partition_count(n_rows: int) -> int:
+    """The number of partitions for a table, which depends on nothing but its size.
+
+    More partitions shorten each task and add results to fetch. A power of two near the square root balances the two,
+    until the partitions are full; from there on their number grows with the rows.
+    """
+    balanced = 2 ** max(1, round(math.log2(max(n_rows, 1) / _ROWS_PER_RESULT) / 2))
+    return max(balanced, math.ceil(n_rows / (MAX_BLOCKS_PER_PARTITION * BLOCK_ROWS)))
 
 
 def in_block_order(rows: DataFrame, n_rows: int, row_id: str = "row_id") -> DataFrame:
-    """``rows`` partitioned and ordered like blocks, which makes a seeded Spark ML fit repeatable."""
-    return rows.repartition(block_count(n_rows), row_id).sortWithinPartitions(row_id)
+    """``rows`` partitioned and ordered at random by their id, which makes a seeded fit repeatable."""
+    return rows.repartition(partition_count(n_rows), row_id).sortWithinPartitions(F.xxhash64(row_id), row_id)
 
 
 def row_slices(n_rows: int, size: int) -> Iterator[slice]:
@@ -55,55 +62,66 @@ def row_slices(n_rows: int, size: int) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class RowBlocks(Generic[Block]):
-    """A cached RDD with at most one block per partition. Use it in a ``with`` statement to release the cache."""
+    """A cached RDD of blocks. Use it in a ``with`` statement to release the cache."""
 
     rdd: RDD
     n_rows: int
 
     @classmethod
     def pack(cls, rows: DataFrame, row_id: str, to_block: Callable[[pa.Table], Block], n_rows: int) -> RowBlocks[Block]:
-        """Deal the ``n_rows`` rows into blocks by their unique ``row_id``."""
+        """Deal the ``n_rows`` rows into blocks by their unique ``row_id``; each block is a random share of them."""
         if not n_rows:
             raise ValueError("cannot fit on an empty table")
         ship_package(rows.sparkSession)
-        packed = in_block_order(rows, n_rows, row_id).mapInArrow(partial(_pack_partition, to_block), "block binary")
+        pack_partition = partial(_pack_partition, to_block, BLOCK_ROWS)
+        packed = in_block_order(rows, n_rows, row_id).mapInArrow(pack_partition, "block binary")
         return cls(packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK), n_rows)
 
     def map(self, transform: Callable[[Block], Other]) -> RowBlocks[Other]:
         """New cached blocks, derived one by one from these."""
         return RowBlocks(self.rdd.map(transform).persist(StorageLevel.MEMORY_AND_DISK), self.n_rows)
 
-    def sum(self, measure: Callable[[Block], Other], fan_in: int = FAN_IN) -> Other:
+    def sum(self, measure: Callable[[Block], Other], result_bytes: int = 1) -> Other:
         """The sum of ``measure`` over all blocks; tuples are added element by element."""
-        return self.reduce(measure, _add, fan_in)
+        return self.reduce(measure, _add, result_bytes)
 
     def reduce(
-        self, measure: Callable[[Block], Other], combine: Callable[[Other, Other], Other], fan_in: int = FAN_IN
+        self, measure: Callable[[Block], Other], combine: Callable[[Other, Other], Other], result_bytes: int = 1
     ) -> Other:
-        """Combine ``measure`` over all blocks in block order, at most ``fan_in`` results in one place."""
-        parts = self.rdd.map(measure)
+        """Combine ``measure`` over all blocks in block order. Give ``result_bytes`` if a result takes megabytes."""
+        fan_in = max(2, min(MAX_GATHERED_BYTES // result_bytes, MAX_FAN_IN))
+        parts = self.rdd.map(measure).mapPartitions(partial(_combine_all, combine))
         while (n_parts := parts.getNumPartitions()) > fan_in:
             numbered = parts.mapPartitionsWithIndex(partial(_key_by_group, fan_in))
             groups = numbered.partitionBy(math.ceil(n_parts / fan_in), int).values()
-            parts = groups.mapPartitions(partial(_combine_in_order, combine))
+            parts = groups.mapPartitions(_in_order).mapPartitions(partial(_combine_all, combine))
         return reduce(combine, parts.collect())
 
-    def release(self) -> None:
-        self.rdd.unpersist()
-
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.release()
+        self.rdd.unpersist()
 
 
 def _pack_partition(
-    to_block: Callable[[pa.Table], Block], batches: Iterable[pa.RecordBatch]
+    to_block: Callable[[pa.Table], Block], block_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        block = to_block(pa.Table.from_batches(batches))
-        yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+    for table in _tables_of(block_rows, batches):
+        yield pa.record_batch({"block": [pickle.dumps(to_block(table), pickle.HIGHEST_PROTOCOL)]})
+
+
+def _tables_of(n_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` cut anew, so that the session's Arrow batch size does not affect the blocks."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        while table.num_rows > n_rows:
+            yield table.slice(0, n_rows)
+            table = table.slice(n_rows)
+        waiting = table.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _unpack(row: tuple[bytes]) -> Any:
@@ -114,13 +132,17 @@ def _add(left: Any, right: Any) -> Any:
     return tuple(map(_add, left, right)) if isinstance(left, tuple) else left + right
 
 
-def _key_by_group(fan_in: int, index: int, parts: Iterable[Other]) -> Iterator[tuple[int, tuple[int, Other]]]:
-    return ((index // fan_in, (index, part)) for part in parts)
+def _combine_all(combine: Callable[[Other, Other], Other], results: Iterator[Other]) -> Iterator[Other]:
+    if (first := next(results, None)) is not None:
+        yield reduce(combine, results, first)
+
+
+def _key_by_group(fan_in: int, index: int, results: Iterable[Other]) -> Iterator[tuple[int, tuple[int, Other]]]:
+    return ((index // fan_in, (index, result)) for result in results)
 
 
-def _combine_in_order(combine: Callable[[Other, Other], Other], parts: Iterable[tuple[int, Other]]) -> Iterator[Other]:
-    if ordered := sorted(parts, key=itemgetter(0)):
-        yield reduce(combine, map(itemgetter(1), ordered))
+def _in_order(numbered: Iterable[tuple[int, Other]]) -> Iterator[Other]:
+    return map(itemgetter(1), sorted(numbered, key=itemgetter(0)))
 
 
 class Samples(NamedTuple):
@@ -144,6 +166,13 @@ class Samples(NamedTuple):
     def take(self, rows: np.ndarray) -> Samples:
         return Samples(*(column[rows] for column in self))
 
+    def n_bytes(self) -> int:
+        return sum(column.nbytes for column in self)
+
+    def class_weights(self) -> np.ndarray:
+        """The summed weights of the rows with label 0 and with label 1."""
+        return np.bincount(self.labels, self.weights, 2)
+
     def random_generator(self, seed: int, pass_no: int) -> np.random.Generator:
         """Random numbers that differ between blocks and passes, and repeat when a task is retried."""
         return np.random.default_rng([seed, pass_no, abs(int(self.ids[0]))])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from reelsift.functions.draws import random_fraction
 from reelsift.functions.vectors import to_matrix
-from reelsift.operators.blocks import WIDE_FAN_IN, RowBlocks, row_slices
+from reelsift.operators.blocks import RowBlocks, row_slices
 
 REFINEMENTS = 5
 DISTANCES_AT_ONCE = 1 << 20
@@ -49,7 +49,7 @@ class Cells:
         """Move the ``seeds`` to the means of their cells a few times."""
         cells = cls(np.unique(seeds, axis=0))
         for _ in range(REFINEMENTS):
-            sums, counts = blocks.sum(cells._sums_and_counts, WIDE_FAN_IN)
+            sums, counts = blocks.sum(cells._sums_and_counts, cells.centres.nbytes)
             cells = cls(sums[counts > 0] / counts[counts > 0, None])
         return cells
 

@@ -14,7 +14,7 @@ from reelsift.functions.keywords import keyword_flags
 from reelsift.functions.text import text_measures
 from reelsift.functions.vectors import assemble
 from reelsift.operators.encoding import with_genre_codes
-from reelsift.operators.joins import merge
+from reelsift.operators.joins import lookup_join, merge
 from reelsift.operators.statistics import rating_counts, rating_stats
 from reelsift.session import materialize
 
@@ -56,6 +56,11 @@ def with_rating_stats(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     return movies.join(rating_stats(rating_counts(reviews)).select("movie_id", *RATING_STATS), "movie_id", "left")
 
 
+def of_known_films(reviews: DataFrame, movies: DataFrame) -> DataFrame:
+    """The reviews whose ``movie_id`` is exactly that of a film."""
+    return lookup_join(reviews, movies.select("movie_id"), ["movie_id"], "review_id", "semi")
+
+
 def attach_films(reviews: DataFrame, movies: DataFrame) -> DataFrame:
     """The reviews of known films with all film columns. The two ratings become ``rating_x`` and ``rating_y``."""
     return merge(reviews, movies, "movie_id", "review_id")
@@ -63,7 +68,8 @@ def attach_films(reviews: DataFrame, movies: DataFrame) -> DataFrame:
 
 def tabular_features(reviews: DataFrame, movies: DataFrame) -> DataFrame:
     """``review_id``, ``is_spoiler`` and the ``TABULAR_FEATURES`` of the reviews of known films."""
-    details = with_duration_minutes(with_genre_codes(movies)).select("movie_id", "genre_code", "rating", "duration_minutes")
+    coded = with_duration_minutes(with_genre_codes(movies))
+    details = coded.select("movie_id", "genre_code", "rating", "duration_minutes")
     dated = with_review_dates(reviews).withColumns(calendar_features(F.col("review_date")))
     merged = attach_films(dated, materialize(with_rating_stats(details, reviews)))
     return merged.select("review_id", "is_spoiler", *TABULAR_FEATURES)

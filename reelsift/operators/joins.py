@@ -6,20 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from reelsift.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 20_000
 MAX_HOT_KEYS = 100_000
 
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the uncompressed size of ``table`` with one job and compare it with the broadcast limit."""
-    row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
+    fixed_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    row_bytes = sum((F.coalesce(_content_bytes(field), F.lit(0)) for field in table.schema), fixed_bytes)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
@@ -27,33 +29,57 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    return 8 + F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def _content_bytes(field: StructField) -> Column:
+    """What a value takes beyond its slot in the row."""
+    match field.dataType:
+        case StringType() | BinaryType():
+            return F.octet_length(field.name)
+        case AtomicType():
+            return F.lit(0)
+        case ArrayType(elementType=NumericType()):
+            return _FIELD_BYTES * F.array_size(field.name)
+    return F.octet_length(F.to_json(field.name))
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` table with one row per key (``inner``, ``left``, ``semi`` or ``anti``).
 
-    A lookup table that is measured to be small is broadcast. Otherwise both sides are shuffled, and the rows of
-    each frequent key are dealt over as many tasks as they need by their ``row_id``. Measuring evaluates
-    ``lookup`` once more, so materialise one that is costly to compute.
+    A lookup table that is measured to be small is broadcast; a larger one takes the ``salted_join``. Measuring
+    evaluates ``lookup`` once more, so materialise one that is costly to compute.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), row_id, how)
+    return salted_join(rows, lookup, keys, row_id, how, key_counts)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: str, how: str) -> DataFrame:
-    # Keys beyond the limit are joined without salt; each of them holds less than 1/MAX_HOT_KEYS of the rows.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, dealing the rows of each frequent key over as many tasks as they need by their ``row_id``.
+
+    Finding the frequent keys takes a pass over ``rows``. A caller can spare it with ``key_counts``: some or all of
+    the key columns, and a ``count`` that no key with those values exceeds.
+    """
+    counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
     # Structs with null fields compare as equal, so a frequent null key is salted like any other.
-    key = F.struct(*keys)
-    counts = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot = materialize(hottest.select(key.alias("_key"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    key = F.struct(*counts.drop("count").columns)
+    # Keys beyond the limit are joined without salt; each of them holds less than 1/MAX_HOT_KEYS of the rows.
+    hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
+    hot = materialize(hottest.select(key.alias("_key"), salts.alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -86,7 +86,8 @@ def _without_surplus_copies(candidates: DataFrame, n_needed: int) -> DataFrame:
 
 
 def _first_places(pairs: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy("row_id").orderBy(F.rint(F.col("distance") * 10.0**DISTANCE_DECIMALS), "neighbor_id")
+    rounded = F.rint(F.col("distance") * 10.0**DISTANCE_DECIMALS)
+    nearest_first = Window.partitionBy("row_id").orderBy(rounded, "neighbor_id")
     placed = pairs.select("row_id", F.row_number().over(nearest_first).alias("place"), "neighbor_id", "distance")
     return placed.where(F.col("place") <= k)
 
@@ -187,8 +188,9 @@ def _rows_per_cell(rows: DataFrame, n_cells: int) -> np.ndarray:
 def _cell_lists(mask_of: Callable[..., np.ndarray], sizes: np.ndarray, *columns: str) -> Column:
     """Per row, the numbers of the cells that ``mask_of(features, *other columns)`` marks."""
 
-    @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR)
-    def marked_cells(features: pa.Array, *others: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<int>")
+    def marked_cells(fields: pa.Array) -> pa.Array:
+        features, *others = fields.flatten()
         arguments = [to_matrix(features), *(other.to_numpy() for other in others)]
         parts = []
         for rows in chunks(len(features), len(sizes)):
@@ -197,7 +199,7 @@ def _cell_lists(mask_of: Callable[..., np.ndarray], sizes: np.ndarray, *columns:
             parts.append(pa.ListArray.from_arrays(offsets, mask.nonzero()[1].astype(np.int32)))
         return pa.concat_arrays(parts)
 
-    return marked_cells(*columns)
+    return marked_cells(F.struct(*columns))
 
 
 def _search_tile(tile: pa.Table, k: int, within_table: bool) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Standard scaling of ``features`` vectors, by the population deviation."""
+"""Standard scaling of ``features`` vectors, by the population deviation. Null and non-finite entries count as 0."""
 
 from __future__ import annotations
 
@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import array_literal, finite_or_zero
-from reelsift.operators.splits import with_label
 from reelsift.sources.artifacts import Artifact
 
 
-def to_samples(matrix: DataFrame) -> DataFrame:
-    """A feature matrix as ``(row_id, label, features)``, with 0 for null and non-finite entries."""
-    return with_label(matrix).select("row_id", "label", F.transform("features", finite_or_zero).alias("features"))
+def fill_missing(rows: DataFrame) -> DataFrame:
+    """Replace the null and non-finite entries of ``features`` by 0, for models that need no scaling."""
+    return rows.withColumn("features", F.transform("features", finite_or_zero))
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,8 @@ class Scaler(Artifact):
         """One aggregation that returns one row per feature. Without rows the scaler has no features."""
         is_constant = (F.min("value") == F.max("value")) | (F.stddev_pop("value") == 0)
         moments = (
-            rows.select(F.posexplode(F.col("features")).alias("index", "value"))
+            rows.select(F.posexplode("features").alias("index", "value"))
+            .withColumn("value", finite_or_zero(F.col("value")))
             .groupBy("index")
             .agg(
                 F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
@@ -45,7 +45,7 @@ class Scaler(Artifact):
         if not len(self.mean):
             return rows.limit(0)
         mean, deviation = array_literal(self.mean), array_literal(self.deviation)
-        scaled = F.transform("features", lambda value, index: (value - mean[index]) / deviation[index])
+        scaled = F.transform("features", lambda value, index: (finite_or_zero(value) - mean[index]) / deviation[index])
         return rows.withColumn("features", scaled)
 
 

@@ -11,13 +11,15 @@ from reelsift.operators.features import with_review_dates
 from reelsift.operators.profiles import value_distribution
 from reelsift.operators.splits import with_label
 from reelsift.operators.validation import faulty_review_lines
-from reelsift.plans.preprocess import read_cleaned
-from reelsift.session import materialize
+from reelsift.plans.preprocess import read_cleaned, read_cleaned_movies
+from reelsift.session import materialize, materialize_columns
 from reelsift.sources.json_files import parse_records, read_json_lines
 from reelsift.sources.living_tables import ReviewTable, UpsertTable
 from reelsift.sources.schemas import MOVIES, REVIEW_FIELDS
 from reelsift.sources.tables import write_table
 
+MOVIE_TABLE_COLUMNS = ("movie_id", "line_no", *MOVIES.names[1:])
+
 
 def quarantine_faulty_lines(lines: DataFrame, movies: DataFrame, output_dir: str) -> DataFrame:
     """Write ``quarantine`` and ``problem_counts``, and return ``(line_no, problem)``."""
@@ -51,39 +53,53 @@ def movie_table(spark: SparkSession, path: str) -> UpsertTable:
 def start_movie_table(movies: DataFrame, path: str) -> UpsertTable:
     """Store the films. ``line_no`` stays null until a delivery changes a film."""
     table = movie_table(movies.sparkSession, path)
-    table.upsert(movies.select("movie_id", F.lit(None).cast("bigint").alias("line_no"), *MOVIES.names[1:]))
+    table.upsert(movies.withColumn("line_no", F.lit(None).cast("bigint")).select(*MOVIE_TABLE_COLUMNS))
     return table
 
 
 def upsert_movie_lines(table: UpsertTable, lines: DataFrame) -> None:
     """Replace or add each delivered film by its last line. Only rows that really change are written."""
     delivered = parse_records(lines, MOVIES).where(F.col("movie_id").isNotNull())
-    latest = materialize(last_per_key(delivered, ["movie_id"], "line_no"))
-    stored = table.rows_with_keys_of(latest)
-    changes = materialize(latest.select(*stored.columns).subtract(stored))
+    changes = materialize(last_per_key(delivered, ["movie_id"], "line_no").select(*MOVIE_TABLE_COLUMNS))
+    if table.exists():
+        changes = materialize(changes.subtract(table.rows_with_keys_of(changes)))
     if not changes.isEmpty():
         table.upsert(changes)
 
 
-def score_review_lines(lines: DataFrame, model_dir: str, output_path: str) -> DataFrame:
-    """Write and return ``(line_no, label, probability, prediction)`` from a saved ``ReviewClassifier``."""
+def score_review_lines(lines: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Write and return ``scores``: ``(line_no, label, probability, prediction)`` from a saved ``ReviewClassifier``."""
     model = ReviewClassifier.load(lines.sparkSession, model_dir)
-    delivered = materialize(with_review_dates(parse_records(lines, REVIEW_FIELDS)))
+    delivered = materialize_columns(with_review_dates(parse_records(lines, REVIEW_FIELDS)))
     scored = with_label(model.transform(delivered.withColumn("review_id", F.col("line_no"))))
-    return write_table(scored.select("line_no", "label", "probability", "prediction"), output_path)
+    return write_table(scored.select("line_no", "label", "probability", "prediction"), f"{output_dir}/scores")
 
 
 def validate_review_file(spark: SparkSession, input_path: str, cleaned_dir: str, output_dir: str) -> DataFrame:
     """Quarantine the lines of a review file that later stages would lose, and count their problems."""
-    _, movies = read_cleaned(spark, cleaned_dir)
+    movies = materialize(read_cleaned_movies(spark, cleaned_dir).select("movie_id"))
     return quarantine_faulty_lines(read_json_lines(spark, input_path), movies, output_dir)
 
 
+def merge_review_file(spark: SparkSession, input_path: str, table_dir: str) -> DataFrame:
+    """Add the reviews of a JSON-lines file whose text is new to a review table, which the first file starts."""
+    table = ReviewTable(spark, table_dir)
+    merge_review_lines(table, read_json_lines(spark, input_path))
+    return table.read()
+
+
+def upsert_movie_file(spark: SparkSession, input_path: str, table_dir: str) -> DataFrame:
+    """Add or replace the films of a JSON-lines file in a film table, which the first file starts."""
+    table = movie_table(spark, table_dir)
+    upsert_movie_lines(table, read_json_lines(spark, input_path))
+    return table.read()
+
+
 def train_review_scorer(spark: SparkSession, cleaned_dir: str, model_dir: str) -> None:
     """Fit feature transformers and a classifier on the cleaned tables, and save them for scoring new reviews."""
-    ReviewClassifier.fit(*map(materialize, read_cleaned(spark, cleaned_dir))).save(spark, model_dir)
+    ReviewClassifier.fit(*map(materialize_columns, read_cleaned(spark, cleaned_dir))).save(spark, model_dir)
 
 
 def score_review_file(spark: SparkSession, input_path: str, model_dir: str, output_dir: str) -> DataFrame:
     """Flag the likely spoilers in a JSON-lines file of reviews with a saved scorer."""
-    return score_review_lines(read_json_lines(spark, input_path), model_dir, f"{output_dir}/scores")
+    return score_review_lines(read_json_lines(spark, input_path), model_dir, output_dir)

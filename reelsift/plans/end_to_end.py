@@ -15,13 +15,24 @@ from reelsift.sources.samples import SampleStore
 
 
 def run_from_files(
-    spark: SparkSession, reviews_path: str, movies_path: str, lexicon_path: str, output_dir: str
+    spark: SparkSession,
+    reviews_path: str,
+    movies_path: str,
+    lexicon_path: str,
+    output_dir: str,
+    recall: float | None = None,
 ) -> DataFrame:
-    """Clean, engineer, resample, train and evaluate, from two JSON-lines files to the ten best models."""
-    return run_from_lines(read_json_lines(spark, reviews_path), read_json_lines(spark, movies_path), lexicon_path, output_dir)
+    """Clean, engineer, resample, train and evaluate, from two JSON-lines files to the ten best models.
+
+    ``recall`` makes every neighbour search approximate, which millions of reviews need.
+    """
+    review_lines, movie_lines = read_json_lines(spark, reviews_path), read_json_lines(spark, movies_path)
+    return run_from_lines(review_lines, movie_lines, lexicon_path, output_dir, recall)
 
 
-def run_from_lines(review_lines: DataFrame, movie_lines: DataFrame, lexicon_path: str, output_dir: str) -> DataFrame:
+def run_from_lines(
+    review_lines: DataFrame, movie_lines: DataFrame, lexicon_path: str, output_dir: str, recall: float | None = None
+) -> DataFrame:
     """Run every stage on the stored output of the one before, each in its own folder below ``output_dir``.
 
     The leaderboard is empty if too few labelled reviews name a known film to train on.
@@ -36,8 +47,8 @@ def run_from_lines(review_lines: DataFrame, movie_lines: DataFrame, lexicon_path
         lambda: preprocess_movie_lines(movie_lines, cleaned),
     )
     engineer_cleaned(spark, cleaned, lexicon_path, engineered)
-    prepare_engineered(spark, engineered, samples)
+    prepare_engineered(spark, engineered, samples, recall=recall)
     if not SampleStore(spark, samples).train().isEmpty():
-        train_suite(spark, samples, models, f"{reports}/training")
+        train_suite(spark, samples, models, f"{reports}/training", recall)
     evaluate_models(spark, models, samples, reports)
     return compare_evaluated(spark, reports, f"{reports}/comparison")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelsift.operators.profiles import fill_empty_months, genre_distribution, monthly_counts, value_distribution
 from reelsift.operators.statistics import describe
 from reelsift.plans.preprocess import read_cleaned
-from reelsift.session import materialize, run_concurrently
+from reelsift.session import materialize_columns, run_concurrently
 from reelsift.sources.tables import write_table
 
 SECTIONS = ("rating", "is_spoiler", "month", "genre")
@@ -23,7 +23,7 @@ def explore_cleaned(spark: SparkSession, cleaned_dir: str, output_dir: str) -> D
 
 def explore(reviews: DataFrame, movies: DataFrame, output_dir: str) -> DataFrame:
     """Write one table per summary and distribution, and return all distributions as ``(section, bucket, n)``."""
-    reviews = materialize(reviews.drop("review_id"))
+    reviews = materialize_columns(reviews.drop("review_id"))
     tables = {
         "review_summary": lambda: describe(reviews),
         "movie_summary": lambda: describe(movies),

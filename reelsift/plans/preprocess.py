@@ -13,7 +13,7 @@ from reelsift.operators.dedupe import first_per_text, last_per_key
 from reelsift.operators.encoding import with_category_codes
 from reelsift.operators.features import with_release_dates, with_review_dates
 from reelsift.operators.splits import shuffle_order
-from reelsift.session import materialize, run_together
+from reelsift.session import materialize_columns, run_together
 from reelsift.sources.artifacts import write_json
 from reelsift.sources.csv_files import read_csv, write_csv
 from reelsift.sources.json_files import (
@@ -24,7 +24,7 @@ from reelsift.sources.json_files import (
     rejected_lines,
 )
 from reelsift.sources.schemas import CLEAN_MOVIES, CLEAN_REVIEWS, MOVIES, REVIEW_FIELDS
-from reelsift.sources.tables import write_table
+from reelsift.sources.tables import spread, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def preprocess_movie_file(spark: SparkSession, input_path: str, output_dir: str)
 def preprocess_review_lines(lines: DataFrame, output_dir: str, seed: int = SEED) -> DataFrame:
     """Write ``reviews``, ``reviews_rejected`` and ``reviews_summary.json``, and return the cleaned reviews."""
     decoded = decode_once(lines, REVIEW_FIELDS)
-    kept = materialize(with_review_dates(first_per_text(accepted_records(decoded), "line_no")))
+    kept = materialize_columns(with_review_dates(first_per_text(accepted_records(decoded), "line_no")))
     cleaned = with_category_codes(kept, "user_id", "user_code", "line_no").select(*CLEAN_REVIEWS.names)
     _deliver(cleaned, shuffle_order("line_no", seed), decoded, f"{output_dir}/reviews")
     return cleaned
@@ -63,11 +63,20 @@ def load_movie_documents(spark: SparkSession, input_path: str) -> DataFrame:
     return with_release_dates(read_json_documents(spark, input_path, MOVIES))
 
 
-def read_cleaned(spark: SparkSession, cleaned_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The reviews and films that this stage wrote. Of several lines for one film, the last counts."""
-    reviews = read_csv(spark, f"{cleaned_dir}/reviews", CLEAN_REVIEWS).withColumnRenamed("line_no", "review_id")
+def read_cleaned_reviews(spark: SparkSession, cleaned_dir: str) -> DataFrame:
+    """The reviews that this stage wrote, with their line number as ``review_id``."""
+    reviews = read_csv(spark, f"{cleaned_dir}/reviews", CLEAN_REVIEWS)
+    return spread(reviews, "line_no").withColumnRenamed("line_no", "review_id")
+
+
+def read_cleaned_movies(spark: SparkSession, cleaned_dir: str) -> DataFrame:
+    """The films that this stage wrote. Of several lines for one film, the last counts."""
     movies = read_csv(spark, f"{cleaned_dir}/movies", CLEAN_MOVIES).where(F.col("movie_id").isNotNull())
-    return reviews, last_per_key(movies, ["movie_id"], "line_no").drop("line_no")
+    return last_per_key(movies, ["movie_id"], "line_no").drop("line_no")
+
+
+def read_cleaned(spark: SparkSession, cleaned_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_cleaned_reviews(spark, cleaned_dir), read_cleaned_movies(spark, cleaned_dir)
 
 
 def _deliver(cleaned: DataFrame, order: Sequence[Column], decoded: DataFrame, path: str) -> None:

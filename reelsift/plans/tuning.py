@@ -39,7 +39,8 @@ def tune_by_grid(spark: SparkSession, samples_dir: str, models_dir: str, output_
     outcomes = search_subset(samples.train(), all_candidates(LEAFWISE, LEAFWISE_GRID))
     test_accuracy = _refit(samples, best_of(outcomes).settings, "leafwise_boosting_tuned", models_dir, output_dir)
     candidates = _candidates_table(spark, outcomes, LEAFWISE_GRID)
-    return _write_candidates(candidates.withColumn("test_accuracy", F.when(F.col("is_best"), test_accuracy)), output_dir)
+    tested = candidates.withColumn("test_accuracy", F.when(F.col("is_best"), test_accuracy))
+    return _write_candidates(tested, output_dir)
 
 
 def tune_by_random_draws(

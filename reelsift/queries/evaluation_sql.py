@@ -30,8 +30,8 @@ lines AS (
     SELECT model, class::INT::VARCHAR AS line, p, r, f, support, occurs FROM classes
     UNION ALL SELECT model, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT, true
     FROM classes WHERE occurs GROUP BY model
-    UNION ALL SELECT model, 'weighted avg', weighted_avg(p, support), weighted_avg(r, support), weighted_avg(f, support),
-        sum(support)::BIGINT, true
+    UNION ALL SELECT model, 'weighted avg', weighted_avg(p, support), weighted_avg(r, support),
+        weighted_avg(f, support), sum(support)::BIGINT, true
     FROM classes GROUP BY model
 ),
 metrics AS (
@@ -44,7 +44,8 @@ metrics AS (
 def _line_columns(line: str, pattern: str) -> str:
     columns = {"p": "precision", "r": "recall", "f": "f1", "support": "support"}
     return ", ".join(
-        f"max({column}) FILTER (line = '{line}' AND occurs) AS {pattern.format(name)}" for column, name in columns.items()
+        f"max({column}) FILTER (line = '{line}' AND occurs) AS {pattern.format(name)}"
+        for column, name in columns.items()
     )
 
 

@@ -20,7 +20,8 @@ def _cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_reviews_and_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews counted by rating, label and month, and films by genre."""
-    return explore(_cleaned_reviews(spark, data_dir), read_table(spark, data_dir, "movies"), scratch_path(spark, "report"))
+    reviews, movies = _cleaned_reviews(spark, data_dir), read_table(spark, data_dir, "movies")
+    return explore(reviews, movies, scratch_path(spark, "report"))
 
 
 def describe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ FILM_RATING_STATS = rating_stats("reviews")
 
 KEYWORD_RATES = f"""
 WITH hits AS (
-    SELECT is_spoiler, unnest(list_filter({list(SPOILER_KEYWORDS)}, lambda k: contains(lower(review_text), k))) AS keyword
+    SELECT is_spoiler,
+        unnest(list_filter({list(SPOILER_KEYWORDS)}, lambda k: contains(lower(review_text), k))) AS keyword
     FROM reviews WHERE is_spoiler IS NOT NULL
 )
 SELECT keyword, count(is_spoiler) AS n_reviews, count(*) FILTER (is_spoiler) AS n_spoilers,

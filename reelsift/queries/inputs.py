@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.operators.scaling import standardize, to_samples
-from reelsift.operators.splits import every_fifth_split, split_sides
+from reelsift.operators.scaling import fill_missing, standardize
+from reelsift.operators.splits import every_fifth_split, split_sides, with_label
 from reelsift.plans.variants import prepare_variants
 from reelsift.session import scratch_path
 from reelsift.sources.samples import BASE, SampleStore
@@ -18,14 +18,18 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(table, key=table.columns[0])
 
 
+def _labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_label(read_spread(spark, data_dir, "feature_matrix")).select("row_id", "label", "features")
+
+
 def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix with 0 for missing entries, unscaled."""
-    return to_samples(read_spread(spark, data_dir, "feature_matrix"))
+    return fill_missing(_labelled_matrix(spark, data_dir))
 
 
 def scaled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix standardised over all its rows."""
-    return standardize(raw_samples(spark, data_dir))
+    return standardize(_labelled_matrix(spark, data_dir))
 
 
 def with_split(samples: DataFrame, row_id: str = "row_id") -> DataFrame:
@@ -47,5 +51,5 @@ def stored_as_base(samples: DataFrame, job_name: str) -> str:
 def stored_variants(spark: SparkSession, data_dir: str) -> str:
     """Store all three variants of the feature matrix in a new folder, and return that folder."""
     folder = scratch_path(spark, "variants")
-    prepare_variants(with_split(raw_samples(spark, data_dir)), folder, scale_on_all_rows=True)
+    prepare_variants(with_split(_labelled_matrix(spark, data_dir)), folder, scale_on_all_rows=True)
     return folder

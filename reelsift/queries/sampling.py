@@ -60,7 +60,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every labelled review that makes both classes count equally."""
-    return splits.with_balanced_weights(splits.labelled(read_table(spark, data_dir, "reviews")).select("review_id", "label"))
+    labels = splits.labelled(read_table(spark, data_dir, "reviews")).select("review_id", "label")
+    return splits.with_balanced_weights(labels)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.keywords import GENRE_KEYWORDS, keyword_flags
 from reelsift.functions.text import or_empty, text_measures
+from reelsift.operators.features import of_known_films
 from reelsift.operators.keywords import keyword_hits
 from reelsift.operators.sentiment import sentiment_scores
 from reelsift.operators.similarity import PairedCorpus, film_cosines
@@ -66,13 +67,13 @@ def tfidf_for_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_plot_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverse document frequency of every term in the joint corpus of reviews and plot summaries."""
     reviews, movies = (read_spread(spark, data_dir, name) for name in ("reviews", "movies"))
-    return PairedCorpus.of(reviews, "review_text", movies, "plot_summary").idf()
+    return PairedCorpus.of(of_known_films(reviews, movies), "review_text", movies, "plot_summary").idf()
 
 
 def _cosines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reviews, movies = (read_spread(spark, data_dir, table) for table in ("reviews", "movies"))
     review_text, film_text = COSINES[name]
-    return film_cosines(reviews, review_text, movies, film_text, name)
+    return film_cosines(of_known_films(reviews, movies), review_text, movies, film_text, name)
 
 
 def cosine_review_plot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +88,5 @@ def cosine_summary_synopsis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_text_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's TF-IDF vector reduced to 100 latent components."""
-    reviews = read_spread(spark, data_dir, "reviews")
-    return LatentSpace.fit(reviews).transform(reviews).select("review_id", "svd")
+    _, projected = LatentSpace.fit_transform(read_spread(spark, data_dir, "reviews").select("review_id", "review_text"))
+    return projected

@@ -49,7 +49,8 @@ def sentiment_scores(reviews: str) -> str:
 
 
 def keyword_flags(reviews: str) -> str:
-    flags = (f"contains(lower(coalesce(review_text, '')), '{word}')::INT AS {flag_name(word)}" for word in SPOILER_KEYWORDS)
+    lowered = "lower(coalesce(review_text, ''))"
+    flags = (f"contains({lowered}, '{word}')::INT AS {flag_name(word)}" for word in SPOILER_KEYWORDS)
     return f"SELECT review_id, {', '.join(flags)} FROM {reviews}"
 
 
@@ -74,7 +75,8 @@ def film_cosines(reviews: str, review_text: str, film_text: str, name: str) -> s
         FROM counts JOIN idfs USING (term)
     ),
     shared AS (SELECT review_id, product(w) AS w FROM units GROUP BY review_id, term HAVING count(*) = 2)
-    SELECT review_id, movie_id, coalesce(sum(w), 0) AS {name} FROM pairs LEFT JOIN shared USING (review_id) GROUP BY ALL"""
+    SELECT review_id, movie_id, coalesce(sum(w), 0) AS {name}
+    FROM pairs LEFT JOIN shared USING (review_id) GROUP BY ALL"""
 
 
 TEXT_MEASURES = text_measures("reviews")

@@ -23,8 +23,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above the number of features, so that a sketch per feature stays in a hash table instead of sorting the values.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -67,6 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for text-heavy rows: far smaller, and each reader fetches only its columns."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

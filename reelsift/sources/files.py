@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The gateway to the JVM decodes byte by byte, so a larger file arrives sooner as the result of a job.
+_MAX_GATEWAY_BYTES = 512 * 1024
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +35,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).getLen() > _MAX_GATEWAY_BYTES:
+        return bytes(spark.read.format("binaryFile").load(path).first().content)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())

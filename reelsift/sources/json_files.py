@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType, VariantType
 
 from reelsift.functions.vectors import is_finite
-from reelsift.session import materialize
+from reelsift.session import materialize, materialize_columns
 
 JSON_SUFFIXES = (".json", ".jsonl", ".ndjson")
 COMPRESSION_SUFFIXES = ("", ".gz", ".bz2", ".zst")
@@ -66,7 +66,8 @@ def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def decode_once(lines: DataFrame, schema: StructType) -> DataFrame:
     """``decode_lines``, materialised for several uses. Only rejected lines keep their raw text."""
-    return materialize(decode_lines(lines, schema).withColumn("line", F.when(~F.col("is_object"), F.col("line"))))
+    decoded = decode_lines(lines, schema)
+    return materialize_columns(decoded.withColumn("line", F.when(~F.col("is_object"), F.col("line"))))
 
 
 def accepted_records(decoded: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ def start_scoring(lines: DataFrame, model_dir: str, output_dir: str, interval: s
     """Append the scores of a saved ``TextClassifier`` to ``scores``. The job has no state and no shuffle."""
     model = TextClassifier.load(lines.sparkSession, model_dir)
     scored = model.transform(with_label(parse_records(lines, REVIEW_FIELDS)))
+    scores = scored.select("line_no", "label", "probability", "prediction")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         Increments(batch.sparkSession, f"{output_dir}/scores").write(batch, batch_id)
 
-    return start_stream(scored.select("line_no", "label", "probability", "prediction"), write_batch, output_dir, interval)
+    return start_stream(scores, write_batch, output_dir, interval)
 
 
 def stored_scores(spark: SparkSession, output_dir: str) -> DataFrame:
