@@ -43,9 +43,14 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One row per object in files that each hold one JSON array of objects. A damaged file fails the read."""
-    reader = spark.read.schema(_as_variants(schema)).options(multiLine=True, mode="FAILFAST", **_STRICT_SYNTAX)
-    return reader.json(path).select(*(_typed(F.col(field.name), field.dataType).alias(field.name) for field in schema))
+    """One row per object in files that each hold one JSON array of objects. A damaged file fails the read.
+
+    Such files are exports of tables, so a number that was written as ``NaN`` or ``Infinity`` comes back as that.
+    """
+    objects = spark.read.schema(_as_variants(schema)).options(multiLine=True, mode="FAILFAST").json(path)
+    return objects.withColumns(
+        {field.name: _typed(F.col(field.name), field.dataType, keep_non_finite=True) for field in schema}
+    )
 
 
 def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -96,12 +101,12 @@ def _as_variants(schema: StructType) -> StructType:
     return StructType([StructField(name, VariantType()) for name in schema.names])
 
 
-def _typed(value: Column, data_type: DataType) -> Column:
+def _typed(value: Column, data_type: DataType, keep_non_finite: bool = False) -> Column:
     """A variant as ``data_type``, or null if its JSON type is another. Numbers may be quoted."""
     if isinstance(data_type, ArrayType):
         return F.transform(value.try_cast("array<variant>"), lambda element: _typed(element, data_type.elementType))
     if isinstance(data_type, DoubleType):
         text = value.try_cast("string")
         number = text.try_cast("double")
-        return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+        return F.when(F.when(is_finite(number), text.rlike(_NUMBER)).otherwise(keep_non_finite), number)
     return F.when(F.schema_of_variant(value) == data_type.simpleString().upper(), value.try_cast(data_type))

@@ -15,9 +15,9 @@ LONG_TEXT = "The harbour scenes go on and on. " * 1500 + "Only now the killer di
 
 TEXTS = [
     None, "", " ", " \t\r\n", "?!", "NA", "null", "#1", '"', '""', "\\", 'ends in a backslash\\', "a",
-    "Great film.", "great film.", "Great film. ", "Good... very good", "don't", " ",
+    "Great film.", "great film.", "Great film. ", "Good... very good", "don't", "\u00a0",
     'She said "no, never", then\\n left\ttwice', "first line\r\nsecond line\nthird\rfourth", "lone\rreturn",
-    "café ACTION!", "café reaction", "\U0001f600 sci-fi \U0001d400\U0001d401 drama_queen", "映画 は 最高 фильм",
+    "café ACTION!", "cafe\u0301 reaction", "\U0001f600 sci-fi \U0001d400\U0001d401 drama_queen", "映画 は 最高 фильм",
     "The PLOT TWIST: Studies show", "plot  twist", "not not very barely good, bad", "never ! ! ! good", "meh good",
     "The keeper of the harbour hides a secret.", LONG_TEXT,
 ]
@@ -26,7 +26,7 @@ DATES = [
     "2014-05-09", "7 March 2011 ", "7 March 2011\n", "7 Mar 2011", "", None, "0 May 2012",
 ]
 FILM_IDS = ["m1", "m2", "m1", "m3", "m1", "m4", "M1", "m1", "", "m1 ", None]
-USER_IDS = ["u9", "u10", "u9", "U9", "", None, "￮", "\U0001f600", "u9"]
+USER_IDS = ["u9", "u10", "u9", "U9", "", None, "\uffee", "\U0001f600", "u9"]
 RATINGS = [7, 1, None, 10, 0, 11, 7]
 LABELS = [True, False, False, None, False]
 
