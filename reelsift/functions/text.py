@@ -12,6 +12,9 @@ TOKEN_PATTERN = rf"{WORD_CHARACTER}+|\S"
 SENTENCE_PATTERN = r"[^.!?\s][^.!?]*"
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+# From a text to an array of its pieces.
+Splitter = Callable[[Column], Column]
+
 
 def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -32,13 +35,21 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """Token count, mean token length and sentence count, by column name."""
-    text_tokens = tokens(text)
+def sentences(text: Column) -> Column:
+    """The pieces between ``.``, ``!`` and ``?`` that hold anything but white space."""
+    return F.regexp_extract_all(or_empty(text), F.lit(SENTENCE_PATTERN), 0)
+
+
+def text_measures(text: Column, to_tokens: Splitter = tokens, to_sentences: Splitter = sentences) -> dict[str, Column]:
+    """Token count, mean token length and sentence count, by column name.
+
+    Either rule can be replaced, for example by a pandas UDF around a trained tokeniser.
+    """
+    text_tokens = to_tokens(text)
     return {
         "word_count": F.size(text_tokens),
         "avg_word_length": F.try_divide(F.length(F.concat_ws("", text_tokens)), F.size(text_tokens)),
-        "num_sentences": F.regexp_count(or_empty(text), F.lit(SENTENCE_PATTERN)),
+        "num_sentences": F.size(to_sentences(text)),
     }
 
 
@@ -58,7 +69,7 @@ def term_counts(text: Column) -> Column:
             F.sequence(F.lit(0), F.size(ordered)),
             lambda index: ~F.get(ordered, index).eqNullSafe(F.get(ordered, index - 1)),
         )
-        return _evaluated_once(
+        return evaluated_once(
             edges,
             lambda starts: F.transform(
                 F.slice(starts, 2, F.size(starts)),
@@ -66,9 +77,9 @@ def term_counts(text: Column) -> Column:
             ),
         )
 
-    return _evaluated_once(F.sort_array(terms(text)), runs).alias("terms")
+    return evaluated_once(F.sort_array(terms(text)), runs).alias("terms")
 
 
-def _evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:
+def evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:
     """Bind ``value`` to a lambda variable; used directly inside a lambda it would be recomputed per element."""
     return F.transform(F.array(value), body)[0]

@@ -31,8 +31,12 @@ def assemble(columns: Iterable[str]) -> Column:
     return F.transform(F.array(*columns).cast("array<double>"), finite_or_zero)
 
 
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
 def sigmoid(margin: Column) -> Column:

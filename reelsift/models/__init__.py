@@ -1 +1 @@
-"""Binary classifiers. Each is fitted on ``(row_id, label, features)`` rows, and can be saved and loaded."""
+"""Binary classifiers. Each is fitted on a ``TrainingSet``, and can be saved and loaded."""

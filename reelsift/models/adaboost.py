@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import array_literal
 from reelsift.models.base import Classifier, with_margin
-from reelsift.models.binning import binned, histograms
+from reelsift.models.binning import histograms
+from reelsift.models.training_set import TrainingSet
 from reelsift.operators.blocks import Samples
 from reelsift.sources.tables import small_table
 
@@ -57,15 +58,14 @@ class AdaBoost(Classifier):
         return small_table(spark, numbered, f"round_no int, {_RULE_DDL}")
 
 
-def fit_adaboost(train: DataFrame, n_rounds: int = N_ROUNDS) -> AdaBoost:
+def fit_adaboost(train: TrainingSet, n_rounds: int = N_ROUNDS) -> AdaBoost:
     """Add rules until there are ``n_rounds``, one is perfect, or the best one is no better than chance."""
-    rules: list[Rule] = []
-    with binned(train, MAX_BINS) as rows:
-        while len(rules) < n_rounds and (not rules or rules[-1].weighted_error > 0):
-            rule = _purest_rule(rows.blocks.sum(partial(_class_histograms, tuple(rules), rows.n_bins)))
-            if rule.weighted_error >= 0.5 - _ROUNDING_NOISE:
-                break
-            rules.append(rule)
+    rows, rules = train.binned(MAX_BINS), []
+    while len(rules) < n_rounds and (not rules or rules[-1].weighted_error > 0):
+        rule = _purest_rule(rows.blocks.sum(partial(_class_histograms, tuple(rules), rows.n_bins)))
+        if rule.weighted_error >= 0.5 - _ROUNDING_NOISE:
+            break
+        rules.append(rule)
     on_values = (rule._replace(threshold=float(rows.cuts[rule.feature_index, rule.threshold])) for rule in rules)
     return AdaBoost([rule._asdict() for rule in on_values])
 

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from reelsift.operators.blocks import RowBlocks, Samples, pack_samples, row_slices
+from reelsift.operators.blocks import RowBlocks, Samples, row_slices
 
 _VALUES_AT_ONCE = 1 << 15
 
@@ -32,20 +31,18 @@ class BinnedRows:
 
 
 @contextmanager
-def binned(samples: DataFrame, max_bins: int) -> Iterator[BinnedRows]:
+def binned(exact: RowBlocks[Samples], max_bins: int) -> Iterator[BinnedRows]:
     """Cache the samples with every feature cut into at most ``max_bins`` (up to 256) bins of similar size.
 
     Blocks are random shares of the rows, so the mean of their quantiles is a close estimate of the table's.
     A constant feature gets cuts that no value exceeds.
     """
-    with pack_samples(samples) as exact:
-        n_cuts = max(1, min(max_bins, exact.n_rows) - 1)
-        cut_sums, shares = exact.sum(partial(_weighted_cuts, n_cuts, exact.n_rows))
-        unreachable = np.full_like(cut_sums, np.finfo(float).max)
-        cuts = np.sort(np.divide(cut_sums, shares, out=unreachable, where=shares > 0), axis=1)
-        blocks = exact.map(partial(_to_bins, cuts))
-        blocks.rdd.count()
-    with blocks:
+    n_cuts = max(1, min(max_bins, exact.n_rows) - 1)
+    cut_sums, shares = exact.sum(partial(_weighted_cuts, n_cuts, exact.n_rows))
+    unreachable = np.full_like(cut_sums, np.finfo(float).max)
+    cuts = np.sort(np.divide(cut_sums, shares, out=unreachable, where=shares > 0), axis=1)
+    with exact.map(partial(_to_bins, cuts)) as blocks:
+        blocks.checkpoint()
         yield BinnedRows(blocks, cuts)
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from reelsift.functions.draws import SEED
 from reelsift.functions.vectors import sigmoid
 from reelsift.models.base import Classifier, batch_score, logistic, with_probability
-from reelsift.models.binning import BinnedRows, binned, histograms
+from reelsift.models.binning import BinnedRows, histograms
+from reelsift.models.training_set import TrainingSet
 from reelsift.models.trees import BoostingSettings, GrowingTree, add_tree_values, leaf_of
 from reelsift.operators.blocks import RowBlocks, Samples
 
@@ -55,10 +56,10 @@ class BoostedTrees(Classifier):
         return gains / gains.sum() if gains.any() else gains
 
 
-def fit_boosted_trees(train: DataFrame, settings: BoostingSettings, seed: int = SEED) -> BoostedTrees:
-    """Fit on all rows of ``train``; a ``weight`` column, if there is one, weighs each row's loss."""
-    with binned(train, MAX_BINS) as rows:
-        base_margin, trees = Booster.of(rows, settings, seed).fit_blocks(rows.blocks)
+def fit_boosted_trees(train: TrainingSet, settings: BoostingSettings, seed: int = SEED) -> BoostedTrees:
+    """Fit on the binned rows, and turn the trees' cuts back into feature values."""
+    rows = train.binned(MAX_BINS)
+    base_margin, trees = Booster.of(rows, settings, seed).fit_blocks(rows.blocks)
     nodes = np.concatenate(trees)
     splits = np.isfinite(nodes["cut"])
     nodes["cut"][splits] = rows.cuts[nodes["feature"][splits], nodes["cut"][splits].astype(int)]

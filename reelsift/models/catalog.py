@@ -14,12 +14,13 @@ from reelsift.models.boosting import DEPTHWISE, LEAFWISE, SHALLOW, BoostedTrees,
 from reelsift.models.forests import Forest, fit_decision_tree, fit_random_forest
 from reelsift.models.linear import LinearModel, fit_linear_svc, fit_logistic_regression, fit_sgd_linear
 from reelsift.models.networks import NetworkModel
+from reelsift.models.training_set import TrainingSet
 from reelsift.models.voting import NeighborVote, fit_nearest_neighbors
 from reelsift.sources import files
 from reelsift.sources.artifacts import saved_kind
 from reelsift.sources.samples import VARIANTS
 
-TRAINERS: dict[str, Callable[[DataFrame], Classifier]] = {
+TRAINERS: dict[str, Callable[[TrainingSet], Classifier]] = {
     "logistic_regression": fit_logistic_regression,
     "sgd_linear": fit_sgd_linear,
     "linear_svc": fit_linear_svc,
@@ -39,6 +40,12 @@ _MODEL_CLASSES = {
 }
 
 
+def fit_classifier(name: str, rows: DataFrame, **options: object) -> Classifier:
+    """Fit one of the ``TRAINERS`` on ``(row_id, label, features)`` rows. Several should share a ``TrainingSet``."""
+    with TrainingSet(rows) as train:
+        return TRAINERS[name](train, **options)
+
+
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Load whichever kind of classifier is saved in ``folder``."""
     kind = saved_kind(spark, folder)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.draws import SEED
 from reelsift.models.base import Classifier, with_probability
+from reelsift.models.training_set import TrainingSet
 from reelsift.operators.blocks import in_block_order
 
 DEEPEST_TREE = 30
@@ -40,21 +41,21 @@ class Forest(Classifier):
         return self.trees.featureImportances.toArray()
 
 
-def fit_decision_tree(train: DataFrame, max_depth: int = DEEPEST_TREE, seed: int = SEED) -> Forest:
+def fit_decision_tree(train: TrainingSet, max_depth: int = DEEPEST_TREE, seed: int = SEED) -> Forest:
     """One tree on all rows and features."""
     return _fit(train, numTrees=1, bootstrap=False, featureSubsetStrategy="all", maxDepth=max_depth, seed=seed)
 
 
 def fit_random_forest(
-    train: DataFrame, n_trees: int = FOREST_SIZE, max_depth: int = FOREST_DEPTH, seed: int = SEED
+    train: TrainingSet, n_trees: int = FOREST_SIZE, max_depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> Forest:
     """Trees on bootstrap samples, each split chosen among a random square root of the features."""
     return _fit(train, numTrees=n_trees, bootstrap=True, featureSubsetStrategy="sqrt", maxDepth=max_depth, seed=seed)
 
 
-def _fit(train: DataFrame, **settings: object) -> Forest:
+def _fit(train: TrainingSet, **settings: object) -> Forest:
     estimator = RandomForestRegressor(featuresCol="_vector", predictionCol="_share", minInfoGain=_MIN_GAIN, **settings)
-    if "weight" in train.columns:
+    if "weight" in train.rows.columns:
         estimator.setWeightCol("weight")
-    vectors = in_block_order(train, train.count()).withColumn("_vector", array_to_vector("features"))
+    vectors = in_block_order(train.rows, train.count()).withColumn("_vector", array_to_vector("features"))
     return Forest(estimator.fit(vectors))

@@ -1,4 +1,4 @@
-"""Linear classifiers. A ``weight`` column, if the rows have one, weighs each row's loss.
+"""Linear classifiers.
 
 The two smooth losses are minimised by Newton's method. A pass sums a gradient and a ``features x features`` Hessian,
 and about eight passes reach the minimum where Spark ML's quasi-Newton solver takes eighty.
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from reelsift.functions.draws import SEED
 from reelsift.functions.vectors import array_literal, dot, sigmoid
 from reelsift.models.base import Classifier, logistic, with_margin, with_probability
-from reelsift.operators.blocks import RowBlocks, Samples, pack_samples, row_slices
+from reelsift.models.training_set import TrainingSet
+from reelsift.operators.blocks import RowBlocks, Samples, row_slices
 
 MAX_PASSES = 1000
 NEWTON_TOLERANCE = 1e-9
@@ -52,17 +53,17 @@ class LinearModel(Classifier):
         return np.abs(self.coefficients)
 
 
-def fit_logistic_regression(train: DataFrame) -> LinearModel:
+def fit_logistic_regression(train: TrainingSet) -> LinearModel:
     """Minimise the summed log loss plus half the squared coefficients."""
     return _fit(train, partial(_newton, _log_loss), gives_log_odds=True)
 
 
-def fit_linear_svc(train: DataFrame) -> LinearModel:
+def fit_linear_svc(train: TrainingSet) -> LinearModel:
     """Minimise the summed squared hinge loss plus half the squared coefficients."""
     return _fit(train, partial(_newton, _squared_hinge), gives_log_odds=False)
 
 
-def fit_sgd_linear(train: DataFrame, seed: int = SEED) -> LinearModel:
+def fit_sgd_linear(train: TrainingSet, seed: int = SEED) -> LinearModel:
     """Approach the minimum of the mean hinge loss, with a slight penalty, by stochastic gradient steps.
 
     In every pass each block steps through its own rows, and the results are averaged (McDonald et al. 2010).
@@ -70,15 +71,14 @@ def fit_sgd_linear(train: DataFrame, seed: int = SEED) -> LinearModel:
     return _fit(train, partial(_averaged_descent, seed), gives_log_odds=False)
 
 
-def _fit(train: DataFrame, solve: Solver, gives_log_odds: bool) -> LinearModel:
+def _fit(train: TrainingSet, solve: Solver, gives_log_odds: bool) -> LinearModel:
     """Constant features get no weight, as they would only take over part of the intercept."""
-    with pack_samples(train) as blocks:
-        highest, negated_lowest = blocks.reduce(_extremes, np.maximum)
-        *varies, has_both_classes = highest > -negated_lowest
-        if has_both_classes:
-            parameters = solve(blocks, np.array(varies))
-        else:
-            parameters = np.append(np.zeros(len(varies)), _CERTAIN_MARGIN if highest[-1] else -_CERTAIN_MARGIN)
+    highest, negated_lowest = train.blocks().reduce(_extremes, np.maximum)
+    *varies, has_both_classes = highest > -negated_lowest
+    if has_both_classes:
+        parameters = solve(train.blocks(), np.array(varies))
+    else:
+        parameters = np.append(np.zeros(len(varies)), _CERTAIN_MARGIN if highest[-1] else -_CERTAIN_MARGIN)
     return LinearModel(parameters[:-1], float(parameters[-1]), gives_log_odds)
 
 

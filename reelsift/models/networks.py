@@ -20,7 +20,8 @@ from reelsift.functions.draws import SEED
 from reelsift.functions.vectors import sigmoid
 from reelsift.models.base import Classifier, batch_score, with_probability
 from reelsift.models.layers import Network, stack_layers
-from reelsift.operators.blocks import RowBlocks, Samples, pack_samples, row_slices
+from reelsift.models.training_set import TrainingSet
+from reelsift.operators.blocks import RowBlocks, Samples, row_slices
 from reelsift.operators.splits import split_sides, with_exact_split
 from reelsift.sources.tables import small_table
 
@@ -109,8 +110,8 @@ def network_data(train: DataFrame, validation: DataFrame | None = None, seed: in
     """Without ``validation``, a random part of ``train`` is held back for it."""
     if validation is None:
         train, validation = split_sides(with_exact_split(train, "row_id", VALIDATION_PERCENT, seed))
-    with pack_samples(train) as fitting, pack_samples(validation) as held_back:
-        yield NetworkData(fitting, held_back, fitting.reduce(_n_features, max))
+    with TrainingSet(train) as fitting, TrainingSet(validation) as held_back:
+        yield NetworkData(fitting.blocks(), held_back.blocks(), fitting.blocks().reduce(_n_features, max))
 
 
 def train_network(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.models.base import Classifier
+from reelsift.models.training_set import TrainingSet
 from reelsift.operators.joins import lookup_join
 from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.sources.schemas import SAMPLES
@@ -33,5 +34,5 @@ class NeighborVote(Classifier):
         return rows.join(votes, "row_id", "left").fillna(0, ["spoiler_votes", "prediction"])
 
 
-def fit_nearest_neighbors(train: DataFrame, k: int = N_VOTERS, recall: float | None = None) -> NeighborVote:
-    return NeighborVote(train.select(*SAMPLES.names), k, recall)
+def fit_nearest_neighbors(train: TrainingSet, k: int = N_VOTERS, recall: float | None = None) -> NeighborVote:
+    return NeighborVote(train.rows.select(*SAMPLES.names), k, recall)

@@ -8,11 +8,12 @@ partition, and planning a query for each of hundreds of passes would double thei
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import itemgetter
 from typing import Any, Generic, NamedTuple, Self, TypeVar
 
@@ -81,6 +82,11 @@ class RowBlocks(Generic[Block]):
         """New cached blocks, derived one by one from these."""
         return RowBlocks(self.rdd.map(transform).persist(StorageLevel.MEMORY_AND_DISK), self.n_rows)
 
+    def checkpoint(self) -> None:
+        """Compute the blocks into the shared folder, from where a lost one is then read back."""
+        self.rdd.checkpoint()
+        self.rdd.count()
+
     def sum(self, measure: Callable[[Block], Other], result_bytes: int = 1) -> Other:
         """The sum of ``measure`` over all blocks; tuples are added element by element."""
         return self.reduce(measure, _add, result_bytes)
@@ -133,10 +139,17 @@ def _add(left: Any, right: Any) -> Any:
 
 
 def _combine_all(combine: Callable[[Other, Other], Other], results: Iterator[Other]) -> Iterator[Other]:
+    _freeze_loaded_modules()
     if (first := next(results, None)) is not None:
         yield reduce(combine, results, first)
 
 
+@cache
+def _freeze_loaded_modules() -> None:
+    """A Python worker collects garbage after every task, and walking its libraries takes longer than a small pass."""
+    gc.freeze()
+
+
 def _key_by_group(fan_in: int, index: int, results: Iterable[Other]) -> Iterator[tuple[int, tuple[int, Other]]]:
     return ((index // fan_in, (index, result)) for result in results)
 
@@ -178,9 +191,9 @@ class Samples(NamedTuple):
         return np.random.default_rng([seed, pass_no, abs(int(self.ids[0]))])
 
 
-def pack_samples(samples: DataFrame) -> RowBlocks[Samples]:
+def pack_samples(samples: DataFrame, n_rows: int) -> RowBlocks[Samples]:
     """Blocks of ``(row_id, label, features)`` rows. ``weight`` defaults to 1 and ``fold`` to 0."""
     defaults = {"weight": F.lit(1.0), "fold": F.lit(0)}
     complete = samples.withColumns({name: value for name, value in defaults.items() if name not in samples.columns})
     columns = complete.select("row_id", "features", "label", *defaults)
-    return RowBlocks.pack(columns, "row_id", Samples.from_arrow, samples.count())
+    return RowBlocks.pack(columns, "row_id", Samples.from_arrow, n_rows)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.draws import SEED, portable_percentile, random_bits
-from reelsift.operators.numbering import with_position
+from reelsift.operators.random_order import RandomOrder
 from reelsift.sources.samples import TEST, TRAIN
 
 TEST_PERCENT = 20
@@ -31,9 +33,9 @@ def stable_split(row_id: str, test_percent: int = TEST_PERCENT, seed: int = SEED
 
 def with_exact_split(rows: DataFrame, row_id: str, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:
     """Add ``split``, which is ``test`` for a random ``test_percent`` of the rows, rounded up."""
-    shuffled = with_position(rows, [random_bits(row_id, "holdout", seed), row_id], "_position")
-    is_test = F.col("_position") * 100 < rows.count() * test_percent
-    return shuffled.withColumn("split", split_name(is_test)).drop("_position")
+    order = RandomOrder.of(rows, random_bits(row_id, "holdout", seed))
+    [is_test] = order.among_first([math.ceil(order.size() * test_percent / 100)])
+    return rows.withColumn("split", split_name(is_test))
 
 
 def split_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,36 +89,42 @@ def class_counts_by_split(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StratifiedOrder:
-    """Labelled rows, numbered at random within their class by ``class_position``.
+    """Labelled rows in random order within their class.
 
     One such ordering yields stratified subsets of any size, each contained in the next larger one, and their folds.
     """
 
-    rows: DataFrame
-    sizes: tuple[int, int]
+    order: RandomOrder
 
     @classmethod
     def of(cls, rows: DataFrame, row_id: str = "row_id", seed: int = SEED) -> StratifiedOrder:
-        ordered = with_position(rows, ["label", random_bits(row_id, "stratify", seed), row_id], "class_position")
-        sizes = class_sizes(ordered)
-        return cls(ordered.withColumn("class_position", F.col("class_position") - by_class((0, sizes[0]))), sizes)
+        return cls(RandomOrder.of(rows, random_bits(row_id, "stratify", seed), F.col("label")))
 
     @property
-    def n_rows(self) -> int:
-        return sum(self.sizes)
+    def rows(self) -> DataFrame:
+        return self.order.rows
 
-    def _quotas(self, size: int) -> tuple[int, int]:
-        """``size`` divided between the classes in proportion, to the nearest row."""
-        positives = (2 * size * self.sizes[1] + self.n_rows) // (2 * self.n_rows) if size else 0
-        return size - positives, positives
+    @property
+    def n_rows(self) -> int:
+        return self.order.size(0) + self.order.size(1)
 
     def is_selected(self, size: int) -> Column:
         """True for exactly ``size`` rows, with the class shares of the whole."""
-        return F.col("class_position") < by_class(self._quotas(size))
+        return self._fold_numbers(1, size).isNotNull()
 
     def folds(self, n_folds: int = N_FOLDS, size: int | None = None) -> DataFrame:
-        """The subset of ``size`` rows (by default all) with a ``fold`` dealt in turn, one class after the other."""
-        size = self.n_rows if size is None else size
-        turn = F.col("class_position") + by_class((0, self._quotas(size)[0]))
-        dealt = self.rows.where(self.is_selected(size)).withColumn("fold", (turn % n_folds).cast("int"))
-        return dealt.drop("class_position")
+        """The subset of ``size`` rows (by default all), with a ``fold`` that divides it and each class evenly."""
+        numbered = self.rows.withColumn("fold", self._fold_numbers(n_folds, self.n_rows if size is None else size))
+        return numbered.where(F.col("fold").isNotNull())
+
+    def _fold_numbers(self, n_folds: int, size: int) -> Column:
+        """Folds are as large as if the subset were dealt out in turn, one class after the other; null outside it."""
+        n_positives = (2 * size * self.order.size(1) + self.n_rows) // (2 * self.n_rows) if size else 0
+        negatives = [len(range(fold, size - n_positives, n_folds)) for fold in range(n_folds)]
+        positives = [len(range(fold, size, n_folds)) - negatives[fold] for fold in range(n_folds)]
+        ends = [*accumulate(negatives), *accumulate(positives, initial=self.order.size(0))]
+        numbers = [*range(n_folds), None, *range(n_folds)]
+        fold = F.lit(None).cast("int")
+        for is_before_end, number in reversed(list(zip(self.order.among_first(ends), numbers))):
+            fold = F.when(is_before_end, number).otherwise(fold)
+        return fold

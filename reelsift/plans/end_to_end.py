@@ -13,6 +13,9 @@ from reelsift.session import run_together
 from reelsift.sources.json_files import read_json_lines
 from reelsift.sources.samples import SampleStore
 
+# A single row has no variance, and so no principal components to train on.
+FEWEST_TRAINING_ROWS = 2
+
 
 def run_from_files(
     spark: SparkSession,
@@ -48,7 +51,7 @@ def run_from_lines(
     )
     engineer_cleaned(spark, cleaned, lexicon_path, engineered)
     prepare_engineered(spark, engineered, samples, recall=recall)
-    if not SampleStore(spark, samples).train().isEmpty():
+    if SampleStore(spark, samples).train().count() >= FEWEST_TRAINING_ROWS:
         train_suite(spark, samples, models, f"{reports}/training", recall)
     evaluate_models(spark, models, samples, reports)
     return compare_evaluated(spark, reports, f"{reports}/comparison")

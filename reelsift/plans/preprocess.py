@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.draws import SEED
@@ -15,7 +14,7 @@ from reelsift.operators.features import with_release_dates, with_review_dates
 from reelsift.operators.splits import shuffle_order
 from reelsift.session import materialize_columns, run_together
 from reelsift.sources.artifacts import write_json
-from reelsift.sources.csv_files import read_csv, write_csv
+from reelsift.sources.csv_files import first_csv_rows, read_csv, write_csv
 from reelsift.sources.json_files import (
     accepted_records,
     decode_once,
@@ -46,7 +45,7 @@ def preprocess_review_lines(lines: DataFrame, output_dir: str, seed: int = SEED)
     decoded = decode_once(lines, REVIEW_FIELDS)
     kept = materialize_columns(with_review_dates(first_per_text(accepted_records(decoded), "line_no")))
     cleaned = with_category_codes(kept, "user_id", "user_code", "line_no").select(*CLEAN_REVIEWS.names)
-    _deliver(cleaned, shuffle_order("line_no", seed), decoded, f"{output_dir}/reviews")
+    _deliver(cleaned.orderBy(*shuffle_order("line_no", seed)), "review_date", decoded, f"{output_dir}/reviews")
     return cleaned
 
 
@@ -54,7 +53,7 @@ def preprocess_movie_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``movies``, ``movies_rejected`` and ``movies_summary.json``, and return the cleaned films."""
     decoded = decode_once(lines, MOVIES)
     cleaned = with_release_dates(accepted_records(decoded))
-    _deliver(cleaned, [F.col("line_no")], decoded, f"{output_dir}/movies")
+    _deliver(cleaned.orderBy("line_no"), "release_date", decoded, f"{output_dir}/movies")
     return cleaned
 
 
@@ -79,14 +78,14 @@ def read_cleaned(spark: SparkSession, cleaned_dir: str) -> tuple[DataFrame, Data
     return read_cleaned_reviews(spark, cleaned_dir), read_cleaned_movies(spark, cleaned_dir)
 
 
-def _deliver(cleaned: DataFrame, order: Sequence[Column], decoded: DataFrame, path: str) -> None:
+def _deliver(cleaned: DataFrame, date_column: str, decoded: DataFrame, path: str) -> None:
+    """Write the cleaned rows and the rejected lines, and a summary that accounts for every line."""
     spark = cleaned.sparkSession
-    (n_lines, n_objects), n_rows, first_rows, *_ = run_together(
+    (n_lines, n_objects), (n_rows, n_dated), *_ = run_together(
         spark,
         decoded.agg(F.count("*"), F.count_if("is_object")).first,
-        cleaned.count,
-        cleaned.orderBy(*order).limit(PREVIEW_ROWS).collect,
-        lambda: write_csv(cleaned.orderBy(*order), path),
+        cleaned.agg(F.count("*"), F.count(date_column)).first,
+        lambda: write_csv(cleaned, path),
         lambda: write_table(rejected_lines(decoded), f"{path}_rejected"),
     )
     counts = {
@@ -94,7 +93,9 @@ def _deliver(cleaned: DataFrame, order: Sequence[Column], decoded: DataFrame, pa
         "n_rejected": n_lines - n_objects,
         "n_duplicates": n_objects - n_rows,
         "n_rows": n_rows,
+        "n_rows_without_date": n_rows - n_dated,
         "n_columns": len(cleaned.columns),
     }
-    write_json(spark, f"{path}_summary.json", counts | {"first_rows": [row.asDict() for row in first_rows]})
+    first_rows = [row.asDict() for row in first_csv_rows(spark, path, cleaned.schema, PREVIEW_ROWS)]
+    write_json(spark, f"{path}_summary.json", counts | {"first_rows": first_rows})
     logger.info("wrote %s: %s", path, counts)

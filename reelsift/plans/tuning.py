@@ -22,6 +22,7 @@ from reelsift.models.search import (
     search_subset,
     successive_halving,
 )
+from reelsift.models.training_set import TrainingSet
 from reelsift.models.trees import BoostingSettings
 from reelsift.plans.evaluation import score_model, write_classification_reports
 from reelsift.sources.artifacts import write_json
@@ -72,7 +73,8 @@ def _refit(samples: SampleStore, settings: BoostingSettings, name: str, models_d
     """Fit the winner on all training rows, save it with its settings and report, and return its test accuracy."""
     logger.info("best settings for %s: %s", name, settings)
     write_json(samples.spark, f"{output_dir}/best_settings.json", asdict(settings))
-    model = fit_boosted_trees(samples.train(), settings)
+    with TrainingSet(samples.train()) as train:
+        model = fit_boosted_trees(train, settings)
     ModelStore(samples.spark, models_dir).save(model, BASE, name)
     score = score_model(model, samples.test())
     write_classification_reports(samples.spark, {f"{BASE}_{name}": score}, output_dir)

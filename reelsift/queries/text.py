@@ -9,7 +9,7 @@ from reelsift.functions.keywords import GENRE_KEYWORDS, keyword_flags
 from reelsift.functions.text import or_empty, text_measures
 from reelsift.operators.features import of_known_films
 from reelsift.operators.keywords import keyword_hits
-from reelsift.operators.sentiment import sentiment_scores
+from reelsift.operators.sentiment import with_sentiment
 from reelsift.operators.similarity import PairedCorpus, film_cosines
 from reelsift.operators.svd import LatentSpace
 from reelsift.operators.tfidf import Vocabulary, frequent_terms, with_vocabulary_places
@@ -30,7 +30,8 @@ def review_text_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's lexicon sentiment between -1 and 1."""
-    return sentiment_scores(read_spread(spark, data_dir, "reviews"), read_table(spark, data_dir, "sentiment_lexicon"))
+    scored = with_sentiment(read_spread(spark, data_dir, "reviews"), read_table(spark, data_dir, "sentiment_lexicon"))
+    return scored.select("review_id", "n_hits", "compound_sentiment_score")
 
 
 def spoiler_keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ class Artifact:
             elif isinstance(value, Artifact):
                 value.save(spark, path)
             elif isinstance(value, MLWritable):
+                files.claim(spark, path)
                 value.write().overwrite().save(path)
             else:
                 plain[field.name] = value

@@ -25,6 +25,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as an output that later runs may replace, with a hidden file beside it.
+
+    Raises ``FileExistsError`` if something unmarked is already there, such as a job's own input.
+    """
+    file_system, location = _locate(spark, path)
+    marker = f"{file_system.makeQualified(location).getParent().toString()}/.{location.getName()}.output"
+    if not exists(spark, marker):
+        if file_system.exists(location):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+        write_bytes(spark, marker, b"")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

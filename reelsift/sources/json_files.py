@@ -6,12 +6,14 @@ the first value of a line. Here fields are first read as variants, so that a wro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType, VariantType
 
 from reelsift.functions.vectors import is_finite
-from reelsift.session import materialize, materialize_columns
+from reelsift.operators.joins import broadcast_if_small
+from reelsift.operators.numbering import with_running_total
+from reelsift.session import materialize_columns
 
 JSON_SUFFIXES = (".json", ".jsonl", ".ndjson")
 COMPRESSION_SUFFIXES = ("", ".gz", ".bz2", ".zst")
@@ -27,18 +29,20 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.text(path)
     _require_json_files(text)
-    lines = materialize(
+    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = materialize_columns(
         text.select(
             F.col("value").alias("line"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("file_split"),
+            file_split.alias("file_split"),
+            F.xxhash64(file_split).alias("split_id"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    # One row per input split: as many as Spark itself lists to plan the scan.
-    splits = lines.groupBy("file_split").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("n_lines").over(Window.orderBy("file_split"))
-    shifts = splits.select("file_split", (last_line_no - F.col("last_serial")).alias("shift"))
-    numbered = lines.join(F.broadcast(shifts), "file_split")
+    # Serials are consecutive within a split, so one shift per split turns them into line numbers.
+    splits = lines.groupBy("file_split", "split_id").agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
+    ends = with_running_total(splits, ["file_split"], "n", "last_line_no")
+    shifts = ends.select("split_id", (F.col("last_line_no") - F.col("last_serial")).alias("shift"))
+    numbered = lines.join(broadcast_if_small(shifts), "split_id")
     return numbered.select((F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 

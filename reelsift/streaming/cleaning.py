@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelsift.operators.features import with_review_dates
 from reelsift.sources.increments import INCREMENT, Increments
-from reelsift.sources.json_files import accepted_records, decode_once, rejected_lines
+from reelsift.sources.json_files import accepted_records, decode_lines, rejected_lines
 from reelsift.sources.living_tables import ReviewTable
 from reelsift.sources.schemas import REVIEW_FIELDS
 from reelsift.streaming.running import start_stream
@@ -21,10 +21,13 @@ def start_cleaning(lines: DataFrame, output_dir: str, interval: str | None = Non
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, decoded = batch.sparkSession, decode_once(batch, REVIEW_FIELDS)
-        Increments(spark, f"{output_dir}/rejected").write(rejected_lines(decoded), batch_id)
-        reviews = with_review_dates(accepted_records(decoded))
-        ReviewTable(spark, f"{output_dir}/reviews").merge(reviews, "line_no", batch_id)
+        spark, decoded = batch.sparkSession, decode_lines(batch, REVIEW_FIELDS).persist()
+        try:
+            Increments(spark, f"{output_dir}/rejected").write(rejected_lines(decoded), batch_id)
+            reviews = with_review_dates(accepted_records(decoded))
+            ReviewTable(spark, f"{output_dir}/reviews").merge(reviews, "line_no", batch_id)
+        finally:
+            decoded.unpersist()
 
     return start_stream(lines, write_batch, output_dir, interval)
 

@@ -1,7 +1,6 @@
 """Each classifier on small made-up rows, against the definition of what it minimises."""
 
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pytest
@@ -9,52 +8,65 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from reelsift.models.adaboost import Rule, fit_adaboost
-from reelsift.models.binning import binned, histograms
-from reelsift.models.boosting import DEPTHWISE, LEAFWISE, fit_boosted_trees
-from reelsift.models.catalog import TRAINERS, ModelStore
-from reelsift.models.forests import fit_decision_tree, fit_random_forest
-from reelsift.models.linear import fit_linear_svc, fit_logistic_regression
+from reelsift.models.adaboost import Rule
+from reelsift.models.binning import histograms
+from reelsift.models.boosting import DEPTHWISE, LEAFWISE, SHALLOW, fit_boosted_trees
+from reelsift.models.catalog import TRAINERS, ModelStore, fit_classifier
+from reelsift.models.training_set import TrainingSet
 from reelsift.models.trees import BoostingSettings, leaf_of
 from reelsift.operators import blocks
 from reelsift.operators.splits import with_balanced_weights
+from reelsift.session import run_concurrently
 from tests.helpers import Matrix, by_key
 
-QUICK_TRAINERS = {name: fit for name, fit in TRAINERS.items() if not name.endswith("boosting")} | {
-    "boosting": partial(fit_boosted_trees, settings=replace(DEPTHWISE, n_trees=10, row_share=0.7, feature_share=0.7)),
-    "adaboost": partial(fit_adaboost, n_rounds=15),
-    "random_forest": partial(fit_random_forest, n_trees=10),
+FEWER_TREES = {
+    "depthwise_boosting": {"settings": replace(DEPTHWISE, n_trees=10, row_share=0.7, feature_share=0.7)},
+    "leafwise_boosting": {"settings": replace(LEAFWISE, n_trees=15)},
+    "gradient_boosting": {"settings": replace(SHALLOW, n_trees=15)},
+    "adaboost": {"n_rounds": 15},
+    "random_forest": {"n_trees": 10},
 }
 
 
-@pytest.mark.parametrize("name", QUICK_TRAINERS)
+def fit_quickly(name, rows):
+    return fit_classifier(name, rows, **FEWER_TREES.get(name, {}))
+
+
+@pytest.mark.parametrize("name", TRAINERS)
 def test_models_learn_repeatably_and_score_the_same_when_loaded(spark, tmp_path, name):
     train, test = (side.frame(spark) for side in Matrix.learnable(600).split())
     store = ModelStore(spark, str(tmp_path))
-    store.save(QUICK_TRAINERS[name](train), "base", name)
+    store.save(fit_quickly(name, train), "base", name)
     scored = by_key(store.load("base", name).transform(test).drop("features"), "row_id")
     assert len(scored) == 120 and (scored.prediction == scored.label).mean() > 0.8
 
-    refitted = QUICK_TRAINERS[name](train.orderBy(F.desc("row_id")).repartition(3))
+    refitted = fit_quickly(name, train.orderBy(F.desc("row_id")).repartition(3))
     assert by_key(refitted.transform(test.repartition(5)).drop("features"), "row_id").equals(scored)
 
 
 @pytest.mark.parametrize(("label", "n_rows"), [(0, 30), (1, 1)])
-@pytest.mark.parametrize("name", QUICK_TRAINERS)
+@pytest.mark.parametrize("name", TRAINERS)
 def test_the_only_class_seen_is_always_predicted(spark, name, label, n_rows):
     train = Matrix.learnable(n_rows)._replace(labels=np.full(n_rows, label))
-    scored = QUICK_TRAINERS[name](train.frame(spark)).transform(Matrix.learnable(20, seed=1).frame(spark))
+    scored = fit_quickly(name, train.frame(spark)).transform(Matrix.learnable(20, seed=1).frame(spark))
     assert [row.prediction for row in scored.collect()] == [label] * 20
 
 
+def test_concurrent_fits_share_one_cache_until_it_is_released(spark):
+    with TrainingSet(Matrix.learnable(50).frame(spark)) as train:
+        first, second = run_concurrently(spark, train.binned, [8, 8])
+        assert first is second and first.blocks.rdd.isCheckpointed() and not first.blocks.rdd.isLocallyCheckpointed()
+    assert not first.blocks.rdd.is_cached and not train.blocks().rdd.is_cached
+
+
 def test_fitting_on_nothing_is_an_error(spark):
     with pytest.raises(ValueError, match="empty table"):
-        fit_logistic_regression(Matrix.learnable(3).frame(spark).limit(0))
+        fit_classifier("logistic_regression", Matrix.learnable(3).frame(spark).limit(0))
 
 
 def test_weighted_logistic_regression_agrees_with_spark_ml(spark):
     train = with_balanced_weights(Matrix.learnable(300).frame(spark))
-    model = fit_logistic_regression(train)
+    model = fit_classifier("logistic_regression", train)
     estimator = LogisticRegression(regParam=1 / 300, standardization=False, weightCol="weight", tol=1e-10)
     expected = estimator.fit(train.withColumn("features", array_to_vector("features")))
     np.testing.assert_allclose(model.coefficients, expected.coefficients, atol=1e-3)
@@ -63,7 +75,7 @@ def test_weighted_logistic_regression_agrees_with_spark_ml(spark):
 
 def test_no_small_move_improves_the_support_vector_classifier(spark):
     rows = Matrix.learnable(300)
-    model = fit_linear_svc(rows.frame(spark))
+    model = fit_classifier("linear_svc", rows.frame(spark))
 
     def objective(parameters):
         margins = (2 * rows.labels - 1) * (rows.features @ parameters[:-1] + parameters[-1])
@@ -75,7 +87,7 @@ def test_no_small_move_improves_the_support_vector_classifier(spark):
 
 def test_a_leaf_of_the_decision_tree_gives_its_spoiler_share(spark):
     rows = Matrix(np.arange(12), np.array([0, 0, 0, 0, 1, 0, 0, 0, 1, 1, 1, 0]), np.arange(12.0)[:, None] // 4)
-    scored = by_key(fit_decision_tree(rows.frame(spark)).transform(rows.frame(spark)), "row_id")
+    scored = by_key(fit_classifier("decision_tree", rows.frame(spark)).transform(rows.frame(spark)), "row_id")
     assert scored.probability.tolist() == [0] * 4 + [0.25] * 4 + [0.75] * 4
 
 
@@ -83,7 +95,8 @@ def test_bins_of_many_blocks_are_even_and_follow_their_cuts(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
     rows = Matrix.learnable(2000)
     rows.features[:, 0] = np.exp(np.linspace(0, 5, 2000))
-    with binned(rows.frame(spark), 8) as found:
+    with TrainingSet(rows.frame(spark)) as train:
+        found = train.binned(8)
         block = blocks.Samples.concatenate(found.blocks.rdd.collect())
     assert np.array_equal(block.features, (rows.vectors_of(block.ids)[:, :, None] > found.cuts).sum(axis=2))
     assert np.bincount(block.features[:, 0]).max() < 1.3 * 2000 / 8
@@ -108,7 +121,8 @@ def all_splits(features):
 
 def test_boosted_stumps_take_the_best_newton_steps(spark):
     rows = coarse_rows(400)
-    model = fit_boosted_trees(rows.frame(spark), BoostingSettings(n_trees=20, learning_rate=0.5, max_depth=1))
+    stumps = BoostingSettings(n_trees=20, learning_rate=0.5, max_depth=1)
+    model = fit_classifier("gradient_boosting", rows.frame(spark), settings=stumps)
     margins = np.full(400, model.base_margin)
     for _ in range(20):
         chances = 1 / (1 + np.exp(-margins))
@@ -129,12 +143,13 @@ def depth_of(tree, node=0):
 
 def test_boosted_trees_keep_their_limits(spark):
     rows = Matrix.learnable(800)
-    by_leaves = fit_boosted_trees(rows.frame(spark), replace(LEAFWISE, n_trees=5, max_leaves=11))
+    with TrainingSet(rows.frame(spark)) as train:
+        by_leaves = fit_boosted_trees(train, replace(LEAFWISE, n_trees=5, max_leaves=11))
+        by_depth = fit_boosted_trees(train, replace(DEPTHWISE, n_trees=5, max_depth=3))
     for tree in by_leaves.trees():
         _, leaf_sizes = np.unique(leaf_of(tree, rows.features), return_counts=True)
         assert len(leaf_sizes) == 11 and leaf_sizes.min() >= 20
 
-    by_depth = fit_boosted_trees(rows.frame(spark), replace(DEPTHWISE, n_trees=5, max_depth=3))
     assert [depth_of(tree) for tree in by_depth.trees()] == [3] * 5
     importances = by_depth.importances()
     assert importances.sum() == pytest.approx(1) and importances.argmax() == 0 and importances[-1] == 0
@@ -147,7 +162,7 @@ def test_trees_need_a_limit():
 
 def test_adaboost_rules_are_the_purest_splits_of_the_reweighted_rows(spark):
     rows, weights = coarse_rows(400), np.full(400, 1 / 400)
-    rules = [Rule(**rule) for rule in fit_adaboost(rows.frame(spark), 12).rules]
+    rules = [Rule(**rule) for rule in fit_classifier("adaboost", rows.frame(spark), n_rounds=12).rules]
     assert len(rules) == 12
 
     def impurity(low):
@@ -166,5 +181,5 @@ def test_adaboost_rules_are_the_purest_splits_of_the_reweighted_rows(spark):
 @pytest.mark.parametrize(("labels", "errors_and_votes"), [([0, 0, 1, 1], [(0, 1)]), ([0, 1, 0, 1], [])])
 def test_adaboost_ends_at_a_perfect_or_a_useless_rule(spark, labels, errors_and_votes):
     rows = Matrix(np.arange(4), np.array(labels), np.array([[1.0], [1.0], [2.0], [2.0]]))
-    rounds = fit_adaboost(rows.frame(spark)).rounds(spark)
+    rounds = fit_classifier("adaboost", rows.frame(spark)).rounds(spark)
     assert [(row.weighted_error, row.alpha) for row in rounds.collect()] == errors_and_votes

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,15 @@ def test_text_measures(evaluate):
     assert evaluate(lambda value: F.struct(*text.text_measures(value).values()), expected) == expected
 
 
+def test_text_measures_with_another_tokeniser(evaluate):
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.str.split()
+
+    expected = {"don't stop. Go": (3, 4.0, 2)}
+    assert evaluate(lambda value: F.struct(*text.text_measures(value, words).values()), expected) == expected
+
+
 def test_term_counts(evaluate):
     expected = {
         "To be or NOT to be, a café_1": [("be", 2), ("café_1", 1), ("not", 1), ("or", 1), ("to", 2)],

@@ -65,6 +65,7 @@ def test_cleaning_accounts_for_every_line(raw, output):
     kept, rejected = read_csv_folder(output / "cleaned/reviews"), pd.read_parquet(output / "cleaned/reviews_rejected")
     assert (summary["n_rows"], summary["n_columns"]) == kept.shape and summary["n_rejected"] == len(rejected) > 0
     assert len(kept) + len(rejected) + summary["n_duplicates"] == len(lines)
+    assert summary["n_rows_without_date"] == kept.review_date.isna().sum() > 0
     assert all(lines[row.line_no - 1] == row.line for row in rejected.itertuples())
     assert [row["line_no"] for row in summary["first_rows"]] == kept.line_no[:5].tolist()
     assert abs(np.corrcoef(kept.index, kept.line_no)[0, 1]) < 0.15

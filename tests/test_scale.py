@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelsift.operators import blocks, joins
 from reelsift.operators.blocks import RowBlocks, partition_count
 from reelsift.operators.numbering import with_position, with_running_total
-from reelsift.queries import cleaning, exploration, features, text
+from reelsift.queries import cleaning, exploration, features, sampling, text
 from reelsift.sources.tables import spread
 from tests.helpers import plan_of, rows_of
 
@@ -87,9 +87,11 @@ def test_a_table_that_fills_the_cluster_is_not_shuffled_to_spread_it(spark):
         (text.spoiler_keyword_flags, ["review_id", "review_text"], 0),
         (text.genre_keyword_hits, ["review_id", "review_text"], 0),
         (text.review_tfidf_weights, ["review_id", "review_text"], 0),
-        (text.review_sentiment, ["review_id", "review_text"], 2),
-        (text.top_vocabulary, ["review_text"], 1),
+        (text.review_sentiment, ["review_id", "review_text"], 0),
+        (text.top_vocabulary, ["review_text"], 2),
         (features.review_date_features, ["review_id", "review_date"], 0),
+        (sampling.random_holdout_split, ["row_id", "is_spoiler"], 0),
+        (sampling.stratified_folds, ["row_id", "is_spoiler"], 0),
         (exploration.movie_rating_stats, ["movie_id", "rating"], 2),
         (exploration.dataset_profile, ["movie_id", "user_id", "is_spoiler"], 2),
     ],

@@ -19,7 +19,7 @@ from reelsift.sources.increments import Increments
 from reelsift.sources.json_files import parse_records, read_json_documents, read_json_lines
 from reelsift.sources.living_tables import ReviewTable, UpsertTable
 from reelsift.sources.schemas import LINES, MOVIES, REVIEW_FIELDS
-from reelsift.sources.tables import small_table
+from reelsift.sources.tables import small_table, write_table
 from tests.helpers import rows_of
 from tests.odd_tables import TEXTS
 
@@ -78,6 +78,19 @@ def test_csv_keeps_texts_and_lists_also_for_other_readers(spark, tmp_path):
         assert [(int(row["id"]), row["text"], json.loads(row["texts"])) for row in csv.DictReader(file)] == rows
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(1, numPartitions=1), str(tmp_path / "output"))
+    assert len(list(tmp_path.glob("output/part-*"))) == 1
+
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input/raw.json").write_text("{}")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path / "input"))
+    assert (tmp_path / "input/raw.json").exists()
+
+
 @dataclass(frozen=True)
 class Bundle(Artifact):
     names: list[str]

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelsift.operators.random_order import RandomOrder
 from reelsift.operators.splits import StratifiedOrder, with_exact_split
 from reelsift.queries import cleaning, sampling
 from reelsift.sources.tables import read_table
@@ -33,6 +34,13 @@ def test_shuffle_is_a_permutation_that_looks_random(spark, medium_dir):
     assert 0.45 < (np.diff(shuffled.sort_values("shuffled_index").review_id) > 0).mean() < 0.55
 
 
+def test_an_order_is_cut_exactly_even_between_adjacent_and_extreme_draws(spark):
+    draws = [-(2**63), -2, -1, 0, 1, 2, 2**40, 2**63 - 1]
+    rows = spark.createDataFrame([(stratum, draw) for stratum in (0, 1) for draw in draws], "stratum int, draw bigint")
+    conditions = RandomOrder.of(rows, F.col("draw"), F.col("stratum")).among_first(range(17))
+    assert list(rows.agg(*map(F.count_if, conditions)).first()) == list(range(17))
+
+
 def test_holdout_is_exactly_a_fifth(spark, data_dir):
     is_test = all_rows(sampling.random_holdout_split(spark, data_dir), data_dir).split == "test"
     assert is_test.sum() == math.ceil(len(is_test) / 5)
