@@ -13,7 +13,7 @@ from reelsift.functions.vectors import to_matrix
 from reelsift.operators.blocks import RowBlocks, row_slices
 
 REFINEMENTS = 5
-DISTANCES_AT_ONCE = 1 << 20
+DISTANCES_AT_ONCE = 1 << 16
 # A generous bound on the relative rounding error of a squared distance that comes from a matrix product.
 PRODUCT_ERROR = 1e-12
 
@@ -28,7 +28,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def chunks(n_rows: int, n_partners: int) -> list[slice]:
     """Slices of rows that are short enough for their distances to ``n_partners`` vectors to stay in cache."""
-    return list(row_slices(n_rows, max(64, DISTANCES_AT_ONCE // n_partners)))
+    return list(row_slices(n_rows, max(128, DISTANCES_AT_ONCE // n_partners)))
 
 
 def random_vectors(rows: DataFrame, n_rows: int, count: int, purpose: str) -> np.ndarray:

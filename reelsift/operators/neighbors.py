@@ -13,7 +13,7 @@ A tile returns only ``k`` rows per query; no pair of rows is ever emitted just t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -45,6 +45,7 @@ MIN_TILE_QUERIES = 256
 _PAIRS = pa.schema({"row_id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64()})
 _PAIRS_DDL = "row_id bigint, neighbor_id bigint, distance double"
 _TIE_WIDTH = 2 * 10.0**-DISTANCE_DECIMALS
+_TARGET_GROUPS = 128
 
 
 def nearest_neighbors(
@@ -209,24 +210,34 @@ def _search_tile(tile: pa.Table, k: int, within_table: bool) -> pa.Table:
         return _PAIRS.empty_table()
     query_ids, points = queries["row_id"].to_numpy(), _features(queries)
     member_ids, targets = members["row_id"].to_numpy(), _features(members)
-    target_lengths = squared_lengths(targets)
-    last_place = min(k + within_table, len(targets)) - 1
 
     parts = []
-    for rows in chunks(len(points), len(targets)):
-        lengths = squared_lengths(points[rows])
-        closeness = (-2 * points[rows]) @ targets.T
-        closeness += target_lengths
-        error = PRODUCT_ERROR * (lengths + target_lengths.max())
-        radius = np.sqrt(np.partition(closeness, last_place, axis=1)[:, last_place] + lengths + error) + _TIE_WIDTH
-        query, member = np.divmod(np.flatnonzero(closeness <= (radius**2 - lengths + error)[:, None]), len(targets))
-        query += rows.start
-        if within_table:
-            is_other = query_ids[query] != member_ids[member]
-            query, member = query[is_other], member[is_other]
-
-        distances = np.sqrt(squared_lengths(points[query] - targets[member]))
-        order = np.lexsort((member_ids[member], distances.round(DISTANCE_DECIMALS), query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+    for query, member in _shortlists(points, targets, min(k + within_table, len(targets))):
+        distances = np.empty(len(query))
+        for pairs in chunks(len(query), points.shape[1]):
+            distances[pairs] = np.sqrt(squared_lengths(points[query[pairs]] - targets[member[pairs]]))
+        is_self = within_table & (query_ids[query] == member_ids[member])
+        order = np.lexsort((member_ids[member], distances.round(DISTANCE_DECIMALS), is_self, query))
+        best = order[(np.arange(len(query)) - np.searchsorted(query, query) < k) & ~is_self[order]]
         parts.append(pa.table([query_ids[query[best]], member_ids[member[best]], distances[best]], schema=_PAIRS))
     return pa.concat_tables(parts)
+
+
+def _shortlists(points: np.ndarray, targets: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few points at a time, ``(point, target)`` indices that surely include each one's ``count`` nearest.
+
+    The targets are dealt into groups. The minima of ``count`` groups bound the radius without any row being sorted.
+    """
+    lengths, target_lengths = squared_lengths(points), squared_lengths(targets)
+    errors = PRODUCT_ERROR * (lengths + target_lengths.max())
+    left, right = np.column_stack([-2 * points, np.ones(len(points))]), np.vstack([targets.T, target_lengths])
+    n_groups = min(max(count, _TARGET_GROUPS), len(targets))
+    for rows in chunks(len(points), len(targets)):
+        # The squared distances, less each point's own squared length.
+        partial_squares = left[rows] @ right
+        grouped = partial_squares[:, : len(targets) // n_groups * n_groups].reshape(len(partial_squares), -1, n_groups)
+        bounds = np.partition(grouped.min(axis=1), count - 1, axis=1)[:, count - 1]
+        radii = np.sqrt(bounds + lengths[rows] + errors[rows]) + _TIE_WIDTH
+        is_close = partial_squares <= (radii**2 - lengths[rows] + errors[rows])[:, None]
+        point, target = np.divmod(np.flatnonzero(is_close), len(targets))
+        yield point + rows.start, target

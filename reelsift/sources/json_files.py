@@ -1,7 +1,8 @@
 """JSON lines and JSON documents, decoded strictly by a declared schema.
 
-Spark's own reader turns a number or an object into text where a string is declared, and ignores whatever follows
-the first value of a line. Here fields are first read as variants, so that a wrongly typed one becomes null.
+Spark's own reader turns a number or an object into text where a string is declared, reads on after some syntax
+errors, and ignores whatever follows the first value of a line. Here a line's syntax is checked on its own, and its
+fields are first read as variants, so that a wrongly typed one becomes null.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType, VariantType
 
+from reelsift.functions.text import evaluated_once
 from reelsift.functions.vectors import is_finite
 from reelsift.operators.joins import broadcast_if_small
 from reelsift.operators.numbering import with_running_total
@@ -59,18 +61,11 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> D
 
 def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's fields and ``is_object``, which tells whether ``line`` is exactly one JSON object."""
-    # The line is parsed as the first element of an array whose second element holds the line's own hash.
-    # The parser arrives at that element only if the line is one complete value with nothing after it.
-    mark = F.xxhash64("line")
-    framed = F.concat(F.lit("["), "line", F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
-    parsed = F.from_json(framed, ArrayType(_as_variants(schema).add("_end", LongType())), _STRICT_SYNTAX)
-    values = F.col("_values")
-    record = F.get(values, 0)
-    is_object = record.isNotNull() & F.get(values, 1)["_end"].eqNullSafe(mark)
-    fields = {field.name: _typed(F.when(is_object, record[field.name]), field.dataType) for field in schema}
+    record = F.col("_record")
+    fields = {field.name: _typed(record[field.name], field.dataType) for field in schema}
     # Filters do not move below a generator, so each line is parsed once however the result is filtered.
-    parsed_once = lines.withColumn("_values", F.explode(F.array(parsed)))
-    return parsed_once.withColumns({"is_object": is_object, **fields}).drop("_values")
+    parsed_once = lines.withColumn("_record", F.explode(F.array(_sole_object(F.col("line"), schema))))
+    return parsed_once.withColumns({"is_object": record.isNotNull(), **fields}).drop("_record")
 
 
 def decode_once(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -101,6 +96,19 @@ def _require_json_files(scan: DataFrame) -> None:
             raise ValueError(f"unsupported file type: {name} (expected {', '.join(JSON_SUFFIXES)})")
 
 
+def _sole_object(line: Column, schema: StructType) -> Column:
+    """The line's fields as variants; null unless it is one well-formed object with nothing after it.
+
+    The line is parsed as the first element of an array whose second element holds the line's own hash, which only a
+    complete line lets the parser reach. Counting the elements catches the errors that the parser reads past.
+    """
+    mark = F.xxhash64(line)
+    framed = F.concat(F.lit("["), line, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(framed, ArrayType(_as_variants(schema).add("_end", LongType())), _STRICT_SYNTAX)
+    record = evaluated_once(parsed, lambda values: F.when(F.get(values, 1)["_end"] == mark, F.get(values, 0)))
+    return F.when(F.json_array_length(framed) == 2, record)
+
+
 def _as_variants(schema: StructType) -> StructType:
     return StructType([StructField(name, VariantType()) for name in schema.names])
 
