@@ -66,12 +66,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     """Parameters without a default become positional arguments, the others options."""
     types = typing.get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        value_type, *_ = typing.get_args(types[parameter.name]) or [types[parameter.name]]
+        declared = types[parameter.name]
+        members = typing.get_args(declared) or [declared]
+        accepted = {"choices": members} if typing.get_origin(declared) is typing.Literal else {"type": members[0]}
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=value_type)
+            command.add_argument(parameter.name, **accepted)
         else:
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, type=value_type, default=parameter.default, help="default: %(default)s")
+            command.add_argument(option, default=parameter.default, help="default: %(default)s", **accepted)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

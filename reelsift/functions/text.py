@@ -11,6 +11,7 @@ WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 TOKEN_PATTERN = rf"{WORD_CHARACTER}+|\S"
 SENTENCE_PATTERN = r"[^.!?\s][^.!?]*"
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+DIGEST_BYTES = 32
 
 # From a text to an array of its pieces.
 Splitter = Callable[[Column], Column]
@@ -26,7 +27,7 @@ def is_blank(text: Column) -> Column:
 
 
 def text_digest(text: Column) -> Column:
-    """A 32-byte stand-in for a text in shuffles and comparisons. All nulls share one digest of their own."""
+    """A text's SHA-256, which stands in for it in shuffles and comparisons. All nulls share one of their own."""
     return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
 
 

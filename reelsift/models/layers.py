@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Literal, get_args
 
 import numpy as np
 
 from reelsift.models.base import logistic
 
-FEEDFORWARD, RECURRENT = NETWORK_KINDS = ("feedforward", "recurrent")
+NetworkKind = Literal["feedforward", "recurrent"]
+FEEDFORWARD, RECURRENT = NETWORK_KINDS = get_args(NetworkKind)
 
 # A layer returns its output and a function from the output's gradient to the input's. That function also fills in
 # the gradient of the layer's own weights.

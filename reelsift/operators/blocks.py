@@ -47,12 +47,14 @@ def partition_count(n_rows: int) -> int:
     More partitions shorten each task and add results to fetch. A power of two near the square root balances the two,
     until the partitions are full; from there on their number grows with the rows.
     """
-    balanced = 2 ** max(1, round(math.log2(max(n_rows, 1) / _ROWS_PER_RESULT) / 2))
+    balanced = 2 ** max(1, round(math.log2(n_rows / _ROWS_PER_RESULT) / 2))
     return max(balanced, math.ceil(n_rows / (MAX_BLOCKS_PER_PARTITION * BLOCK_ROWS)))
 
 
 def in_block_order(rows: DataFrame, n_rows: int, row_id: str = "row_id") -> DataFrame:
     """``rows`` partitioned and ordered at random by their id, which makes a seeded fit repeatable."""
+    if not n_rows:
+        raise ValueError("cannot fit or validate on an empty table")
     return rows.repartition(partition_count(n_rows), row_id).sortWithinPartitions(F.xxhash64(row_id), row_id)
 
 
@@ -71,8 +73,6 @@ class RowBlocks(Generic[Block]):
     @classmethod
     def pack(cls, rows: DataFrame, row_id: str, to_block: Callable[[pa.Table], Block], n_rows: int) -> RowBlocks[Block]:
         """Deal the ``n_rows`` rows into blocks by their unique ``row_id``; each block is a random share of them."""
-        if not n_rows:
-            raise ValueError("cannot fit on an empty table")
         ship_package(rows.sparkSession)
         pack_partition = partial(_pack_partition, to_block, BLOCK_ROWS)
         packed = in_block_order(rows, n_rows, row_id).mapInArrow(pack_partition, "block binary")

@@ -9,7 +9,6 @@ from tests import odd_tables
 TEST_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }

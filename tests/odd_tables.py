@@ -92,7 +92,7 @@ def _feature_matrix():
 
 def _model_scores():
     logits = [2.0, -1.0, 0.0, 800.0, -800.0, None, math.nan, 0.3, -0.2, 1.1, -3.0]
-    models = ["base_tree", "smote_tree", "smote_pca_tree", "smote_alone", "Base_tree", "other"]
+    models = ["base_tree", "smote_tree", "smote_pca_tree", "smote_alone", "Base_tree", "other", ""]
     scores = [
         (model, sample, _cycled(LABELS, sample), _cycled(logits, sample * step), _cycled([5, None, 11], sample))
         for step, model in enumerate(models, start=1)

@@ -57,6 +57,8 @@ def test_every_job_explains_itself(job, capsys):
 def test_options_have_the_types_and_defaults_of_the_function():
     arguments = build_parser().parse_args(["search-network", "recurrent", "in", "out", "--epochs", "3"])
     assert (arguments.kind, arguments.trials, arguments.epochs) == ("recurrent", 100, 3)
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["search-network", "convolutional", "in", "out"])
 
 
 def test_cleaning_accounts_for_every_line(raw, output):

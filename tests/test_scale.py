@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelsift.operators import blocks, joins
 from reelsift.operators.blocks import RowBlocks, partition_count
 from reelsift.operators.numbering import with_position, with_running_total
+from reelsift.operators.statistics import describe
 from reelsift.queries import cleaning, exploration, features, sampling, text
 from reelsift.sources.tables import spread
 from tests.helpers import plan_of, rows_of
@@ -50,6 +51,23 @@ def test_positions_and_running_totals_continue_across_partitions(spark, as_if_la
     assert rows_of(with_running_total(numbers, ["id"], "id", "sum")) == [(n, n * (n + 1) // 2) for n in range(1000)]
 
 
+def test_long_texts_that_are_counted_by_digest_still_tie_by_their_spelling(spark):
+    long = [letter * 40 for letter in "abcdef"]
+    columns = {
+        "tied": [*long[:0:-1], *long[1:], long[0], "z", "z"],
+        "short_wins": [*long[1:], *long[1:], "a", "a", None],
+        "unique": [*long[::-1], *"ghijkl", None],
+        "empty": [None] * 13,
+    }
+    rows = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{name} string" for name in columns))
+    assert [row[:5] for row in rows_of(describe(rows))] == [
+        ("empty", 0, 0, None, None),
+        ("short_wins", 12, 6, "a", 2),
+        ("tied", 13, 7, long[1], 2),
+        ("unique", 12, 12, long[0], 1),
+    ]
+
+
 def test_partitions_stay_bounded_as_tables_grow():
     sizes = [10**exponent for exponent in range(13)]
     counts = list(map(partition_count, sizes))
