@@ -122,6 +122,7 @@ class StratifiedOrder:
         n_positives = (2 * size * self.order.size(1) + self.n_rows) // (2 * self.n_rows) if size else 0
         negatives = [len(range(fold, size - n_positives, n_folds)) for fold in range(n_folds)]
         positives = [len(range(fold, size, n_folds)) - negatives[fold] for fold in range(n_folds)]
+        # Along the order come the folds of class 0, the rest of that class, and the folds of class 1.
         ends = [*accumulate(negatives), *accumulate(positives, initial=self.order.size(0))]
         numbers = [*range(n_folds), None, *range(n_folds)]
         fold = F.lit(None).cast("int")

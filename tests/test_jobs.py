@@ -9,6 +9,8 @@ import pytest
 
 from reelsift.__main__ import JOBS, build_parser, main
 from reelsift.models.catalog import ModelStore
+from reelsift.models.reviews import TextClassifier
+from reelsift.models.search import LEAFWISE_GRID
 from reelsift.operators.pca import Projection
 from reelsift.operators.rankings import METRIC_COLUMNS
 from reelsift.operators.scaling import Scaler
@@ -141,6 +143,30 @@ def test_evaluation_skips_whatever_is_no_saved_model(spark, output, tmp_path):
     assert read_csv_folder(tmp_path / "evaluation_report_v2").model.tolist() == ["base_adaboost"]
 
 
+def test_evaluation_finds_tuned_trees_and_trained_networks(output, tmp_path):
+    samples, models, studies = output / "prepared", tmp_path / "models", tmp_path / "studies"
+    run("tune-grid", samples, models, tmp_path / "grid")
+    run("search-network", "recurrent", samples, studies, "--trials", 4, "--epochs", 3)
+    run("train-network", "recurrent", samples, models, tmp_path / "network", "--studies-dir", studies)
+    run("evaluate", models, samples, tmp_path)
+    report = read_csv_folder(tmp_path / "evaluation_report_v1")
+    assert report.model.tolist() == ["base_leafwise_boosting_tuned", "base_recurrent_best"]
+    own_reports = (pd.read_parquet(tmp_path / job / "classification_report") for job in ("grid", "network"))
+    assert report.accuracy.tolist() == pytest.approx([lines.accuracy[0] for lines in own_reports])
+
+    [winner] = pd.read_parquet(tmp_path / "grid/candidates").query("is_best")[list(LEAFWISE_GRID)].to_dict("records")
+    assert winner.items() <= json.loads((tmp_path / "grid/best_settings.json").read_text()).items()
+    trials, history = pd.read_parquet(studies / "recurrent"), pd.read_parquet(tmp_path / "network/history")
+    assert history.learning_rate[0] == trials.learning_rate[trials.accuracy.idxmax()]
+    assert history.improved.tolist()[-11:] == [True] + [False] * 10
+
+
+def test_a_text_scorer_is_trained_from_the_cleaned_reviews(spark, output, tmp_path):
+    run("train-text-scorer", output / "cleaned", tmp_path)
+    n_labelled = read_csv_folder(output / "cleaned/reviews").is_spoiler.count()
+    assert TextClassifier.load(spark, str(tmp_path)).latent.vocabulary.n_documents == n_labelled
+
+
 def test_faulty_lines_are_quarantined_unchanged(raw, output, tmp_path):
     run("validate", raw / "reviews.json", output / "cleaned", tmp_path)
     lines = (raw / "reviews.json").read_text(encoding="utf-8").split("\n")
