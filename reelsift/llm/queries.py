@@ -11,11 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.llm.corpus import Columns, map_partitions
+from reelsift.llm.decontamination import Decontaminator
+from reelsift.llm.language import LanguageModel
+from reelsift.llm.near_duplicates import NearDuplicates
 from reelsift.llm.packing import Packer
+from reelsift.llm.passages import RepeatedPassages
+from reelsift.llm.quality_rules import apply_quality_rules
 from reelsift.llm.ragged import Ragged, list_lengths
+from reelsift.llm.site_quality import QualityClassifier, quality_features
 from reelsift.llm.token_counts import count_tokens
 from reelsift.llm.token_files import TokenFiles
 from reelsift.llm.tokenizing import DocumentEncoder, tokenizer_path
+from reelsift.llm.toxicity import ToxicityModel
 from reelsift.session import scratch_path
 from reelsift.sources.tables import table_path
 
@@ -41,6 +48,58 @@ def training_encoder(spark: SparkSession) -> DocumentEncoder:
     return DocumentEncoder.from_file(spark, tokenizer_path(TRAINING_TOKENIZER), END_OF_DOCUMENT)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its passages of 50 or more words that repeat an earlier document, and what was cut."""
+    report = RepeatedPassages().report(read_table(spark, data_dir, "documents"))
+    return report.select(
+        "doc_id",
+        (F.col("n_removed_words") > 0).alias("has_repeats"),
+        "n_words",
+        "n_removed_words",
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component under links of 80% Jaccard similarity on 4-word shingles."""
+    return NearDuplicates(shingle_words=4).cluster(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items it overlaps, with up to three substitutions in 16 words."""
+    return Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality. Documents have no address, so the source is the host and the language its path."""
+    featured = quality_features(read_table(spark, data_dir, "documents"), F.col("source"), F.col("lang"))
+    return QualityClassifier.fit(featured, read_table(spark, data_dir, "labels")).score(featured)
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether it passes the base rule and is no outlier of its language and source."""
+    verdicts = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "scope")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A third of them are held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    predicted = LanguageModel.fit(documents.where(~held_out)).predict(documents)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. The labels of a fifth of them are held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = ToxicityModel.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the cost-balanced sequences of 2,048 tokens."""
     return list_pieces(Packer().pack(read_table(spark, data_dir, "documents"), training_encoder(spark)))

@@ -62,6 +62,11 @@ class Ragged:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged.from_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
 
+    def expand(self, table: Ragged) -> Ragged:
+        """Replace each value by the values of that row of ``table``."""
+        taken = table.take(self.values)
+        return Ragged(taken.values, taken.offsets[self.offsets])
+
     def heads(self, most: int | np.ndarray) -> Ragged:
         """The first ``most`` values of each row."""
         lengths = np.clip(most, 0, self.lengths)

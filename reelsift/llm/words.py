@@ -83,11 +83,6 @@ class Words:
         return encoded.dictionary, Ragged(encoded.indices.to_numpy(), self.offsets)
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    raw = to_bytes(strings)
-    return _hash_spans(raw.values, raw.offsets[:-1], raw.offsets[1:])
-
-
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """At each position, a hash of the ``width`` values from there on; values beyond the end count as 0."""
     combined = np.zeros_like(hashes)
@@ -101,6 +96,13 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return words.with_values(rolling_hashes(words.values, width)).heads(words.lengths - width + 1)
 
 
+def whole_words(words: pa.Array) -> Ragged:
+    """One hash per word, which differs from that of an n-gram with the same characters."""
+    raw = to_bytes(words)
+    hashes = ~_hash_spans(raw.values, raw.offsets[:-1], raw.offsets[1:])
+    return Ragged(hashes.view(np.int64), np.arange(len(words) + 1))
+
+
 def char_ngrams(words: pa.Array, size: int) -> Ragged:
     """The hashes of each word's runs of ``size`` characters, where a space marks either end of the word."""
     bare = to_bytes(words)
@@ -110,7 +112,8 @@ def char_ngrams(words: pa.Array, size: int) -> Ragged:
     first_chars = np.searchsorted(char_bounds, marked.offsets)
     counts = np.maximum(np.diff(first_chars) - size + 1, 0)
     at = ranges(first_chars[:-1], counts)
-    return Ragged.from_lengths(_hash_spans(marked.values, char_bounds[at], char_bounds[at + size]), counts)
+    hashes = _hash_spans(marked.values, char_bounds[at], char_bounds[at + size])
+    return Ragged.from_lengths(hashes.view(np.int64), counts)
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
