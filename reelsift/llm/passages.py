@@ -31,7 +31,7 @@ PASSAGES = "doc_id bigint, text_key bigint, start int, stop int, source_id bigin
 
 _CUT_TEXTS = "text string, n_words bigint, n_removed_words bigint"
 # A source whose excerpts have more words than this is verified in several tasks.
-_WORDS_PER_TASK = 20_000
+WORDS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -154,7 +154,7 @@ class RepeatedPassages:
         excerpts = map_texts(texts.join(listed, "doc_id"), cut_excerpts, excerpted)
 
         n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
-        salts = suspects.groupBy("source_id").agg(F.ceil(n_words / _WORDS_PER_TASK).alias("n_salts"))
+        salts = suspects.groupBy("source_id").agg(F.ceil(n_words / WORDS_PER_TASK).alias("n_salts"))
         salts = broadcast_if_small(materialize(salts))
         dealt = excerpts.join(salts, "source_id").withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), "n_salts"))
         sources = texts.select(F.col("doc_id").alias("source_id"), "text").join(salts, "source_id")

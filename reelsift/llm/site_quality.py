@@ -101,15 +101,17 @@ class QualityClassifier(Artifact):
         rest_of_host = _shrunk(host_total - path_total, host_n - path_n, F.lit(mean), host_weight)
         prior = _shrunk(path_total - own, path_n - 1, rest_of_host, path_weight)
         prior = F.least(F.greatest(prior, F.lit(1e-6)), F.lit(1 - 1e-6))
-        return rows.select(
+        score = _sigmoid(F.col("log_odds") - self.prior_log_odds + F.log(prior / (1 - prior)))
+        return rows.withColumn("score", score).select(
             "doc_id",
-            "host",
-            "path",
+            "score",
+            (F.col("score") >= 0.5).alias("kept"),
             "text_score",
+            "host",
             _shrunk(host_total, host_n, F.lit(mean), host_weight).alias("host_posterior"),
+            "path",
             _shrunk(path_total, path_n, rest_of_host, path_weight).alias("path_posterior"),
-            _sigmoid(F.col("log_odds") - self.prior_log_odds + F.log(prior / (1 - prior))).alias("score"),
-        ).withColumn("kept", F.col("score") >= 0.5)
+        )
 
 
 def _sum_by_host(paths: DataFrame) -> DataFrame:

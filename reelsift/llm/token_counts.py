@@ -80,7 +80,9 @@ def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     return positions[(positions - run_starts) % 2 == 0]
 
 
-class _TokenCounter:
+class TokenCounter:
+    """The token counts of the byte-level tokenizer with this JSON ``definition``, for a batch of texts at a time."""
+
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         ids = parsed["model"]["vocab"]
@@ -113,8 +115,8 @@ class _TokenCounter:
 
 
 @functools.lru_cache(maxsize=1)
-def _worker_counter(definition: str) -> _TokenCounter:
-    return _TokenCounter(definition)
+def _worker_counter(definition: str) -> TokenCounter:
+    return TokenCounter(definition)
 
 
 def _require_plain_byte_bpe(definition: dict) -> None:

@@ -108,7 +108,9 @@ class DocumentEncoder:
         return Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.lengths + 1)
 
 
-class _CachingTokenizer:
+class CachingTokenizer:
+    """The ids of the tokenizer with this JSON ``definition``, for a batch of texts at a time."""
+
     def __init__(self, definition: str):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -155,6 +157,6 @@ class _CachingTokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def _worker_tokenizer(definition: str) -> _CachingTokenizer:
+def _worker_tokenizer(definition: str) -> CachingTokenizer:
     """One tokenizer per Python worker, so that its cache lasts from task to task."""
-    return _CachingTokenizer(definition)
+    return CachingTokenizer(definition)

@@ -27,6 +27,8 @@ PADDING_WORDS = 50
 
 # The 99.9% point of the chi-square distribution with one degree of freedom.
 _SIGNIFICANT = 10.83
+# Added to the counts of harmless and toxic rows, so that a model without labels rejects nothing.
+_PRIOR_ROWS = (2.0, 1.0)
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = {"embeddings": 1e-3, "output": 1.0, "bias": 0.0}
 
@@ -126,7 +128,7 @@ def _train(
     layers = {
         "embeddings": np.zeros((len(scales), dimensions)),
         "output": np.random.default_rng(0).normal(scale=dimensions**-0.5, size=(dimensions, 2)),
-        "bias": np.log(np.bincount(labels, minlength=2) + 1.0),
+        "bias": np.log(np.bincount(labels, minlength=2) + _PRIOR_ROWS),
     }
     moments = {name: (np.zeros_like(layer), np.zeros_like(layer)) for name, layer in layers.items()}
     text_of, inputs = rows.row_numbers(), weights * scales[rows.values]
@@ -148,9 +150,9 @@ def _train(
 
 
 def _class_sizes(labelled: DataFrame) -> np.ndarray:
-    """The numbers of harmless and toxic rows, each plus one."""
+    """The numbers of harmless and toxic rows, with the ``_PRIOR_ROWS``."""
     sizes = dict(labelled.groupBy("label").count().collect())
-    return np.array([sizes.get(label, 0) + 1 for label in (0, 1)])
+    return np.add([sizes.get(label, 0) for label in (0, 1)], _PRIOR_ROWS)
 
 
 def _telling_subwords(sample: DataFrame, toxic_share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
