@@ -109,13 +109,8 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed ids, and give each one's place, length and checksum as read from the files."""
     documents = read_table(spark, data_dir, "documents")
     stored = TokenFiles.write(documents, training_encoder(spark), scratch_path(spark, "tokens"))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            ids = Ragged.from_arrow(batch["ids"])
-            yield {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": ids.lengths, "ids_crc32": _crc32(ids)}
-
-    return map_partitions(stored.documents(), digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    n_tokens = F.expr("length(ids) div 4").alias("n_tokens")
+    return stored.documents(as_bytes=True).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

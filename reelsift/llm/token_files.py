@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.corpus import Columns, map_partitions, slices, texts_of
 from reelsift.llm.ragged import Ragged, cut_points, running_total
-from reelsift.llm.tokenizing import DocumentEncoder
+from reelsift.llm.tokenizing import DocumentEncoder, id_column, id_type
 from reelsift.sources import files
 from reelsift.sources.artifacts import MANIFEST, Artifact
 
@@ -119,7 +119,7 @@ class TokenFiles:
     def n_tokens(self) -> int:
         return int(self.layout.shard_starts[-1])
 
-    def documents(self) -> DataFrame:
+    def documents(self, as_bytes: bool = False) -> DataFrame:
         """``(doc_id, start, ids)`` of every document, where ``start`` counts the ids of all documents before it."""
         layout = self.layout
 
@@ -131,10 +131,10 @@ class TokenFiles:
                 yield {
                     "doc_id": block["doc_ids"].values,
                     "start": block_start + offsets[:-1],
-                    "ids": Ragged(ids, offsets).to_arrow(),
+                    "ids": id_column(Ragged(ids, offsets), as_bytes),
                 }
 
-        return map_partitions(self.blocks, unpack, "doc_id bigint, start bigint, ids array<int>")
+        return map_partitions(self.blocks, unpack, f"doc_id bigint, start bigint, ids {id_type(as_bytes)}")
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids at the corpus positions from ``start`` up to ``stop``. Only blocks that hold them are fetched."""

@@ -41,6 +41,15 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def id_type(as_bytes: bool) -> str:
+    return "binary" if as_bytes else "array<int>"
+
+
+def id_column(ids: Ragged, as_bytes: bool) -> pa.Array:
+    """Rows of ids as arrays, or as little-endian unsigned 32-bit integers that a loader can view without parsing."""
+    return pa.array([row.astype("<u4").tobytes() for row in ids], pa.binary()) if as_bytes else ids.to_arrow()
+
+
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct chunks of the batch, and each text as indexes into them.
 
