@@ -17,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelsift.llm.corpus import Columns, map_partitions, slices, texts_of
 from reelsift.llm.ragged import Ragged
-from reelsift.llm.tokenizing import DocumentEncoder
+from reelsift.llm.tokenizing import DocumentEncoder, id_column, id_type
 
-SEQUENCES = """sequence_id bigint, cost double, ids array<int>,
-    pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"""
+_PIECES = "array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 
 Document = tuple[int | None, np.ndarray]
 
@@ -49,7 +49,7 @@ class Packer:
     def cost(self, length: int) -> float:
         return length + length * length / self.attention_parity
 
-    def pack(self, docs: DataFrame, encoder: DocumentEncoder) -> DataFrame:
+    def pack(self, docs: DataFrame, encoder: DocumentEncoder, as_bytes: bool = False) -> DataFrame:
         """One row per sequence, with its unpadded ``ids``, its ``cost`` and the ``pieces`` of documents in it.
 
         Every id lies in exactly one piece, and a pool leaves less than one sequence of padding. Pools are formed
@@ -67,9 +67,11 @@ class Packer:
             for pool in self._pools(document for batch in encoded for document in batch):
                 columns = self._sequences(pool, next_id)
                 next_id += len(columns["cost"])
-                yield columns
+                yield columns | {"ids": id_column(columns["ids"], as_bytes)}
 
-        return map_partitions(texts_of(docs).sortWithinPartitions("doc_id", "text"), pack_partition, SEQUENCES)
+        schema = f"sequence_id bigint, n_tokens bigint, cost double, pieces {_PIECES}, ids {id_type(as_bytes)}"
+        sequences = map_partitions(texts_of(docs).sortWithinPartitions("doc_id", "text"), pack_partition, schema)
+        return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
     def assign(self, lengths: Sequence[int]) -> list[list[Piece]]:
         """Deal documents over the fewest sequences that can hold them. Ties go to the earlier document or sequence.
@@ -124,6 +126,7 @@ class Packer:
         return {
             "sequence_id": first_id + np.arange(len(sequences)),
             "cost": [sum(self.cost(piece.length) for piece in pieces) for pieces in sequences],
-            "ids": Ragged.from_lengths(np.concatenate(parts), lengths).to_arrow(),
+            "ids": Ragged.from_lengths(np.concatenate(parts), lengths),
+            "n_tokens": lengths,
             "pieces": described,
         }

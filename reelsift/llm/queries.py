@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm.corpus import Columns, map_partitions
 from reelsift.llm.decontamination import Decontaminator
 from reelsift.llm.language import LanguageModel
 from reelsift.llm.near_duplicates import NearDuplicates
 from reelsift.llm.packing import Packer
 from reelsift.llm.passages import RepeatedPassages
 from reelsift.llm.quality_rules import apply_quality_rules
-from reelsift.llm.ragged import Ragged, list_lengths
 from reelsift.llm.site_quality import QualityClassifier, quality_features
 from reelsift.llm.token_counts import count_tokens
 from reelsift.llm.token_files import TokenFiles
@@ -102,7 +95,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the cost-balanced sequences of 2,048 tokens."""
-    return list_pieces(Packer().pack(read_table(spark, data_dir, "documents"), training_encoder(spark)))
+    sequences = Packer().pack(read_table(spark, data_dir, "documents"), training_encoder(spark), as_bytes=True)
+    pieces = sequences.select("sequence_id", F.col("cost").alias("sequence_cost"), "ids", F.inline("pieces"))
+    checksum = F.expr("crc32(substring(ids, int(4 * offset + 1), int(4 * length)))").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "sequence_cost")
 
 
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,28 +115,6 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed ``sequences``, with the checksum of the ids that lie at its place."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-            ids, row = Ragged.from_arrow(batch["ids"]), np.repeat(np.arange(len(batch)), list_lengths(batch["pieces"]))
-            starts = ids.offsets[row] + pieces["offset"].to_numpy()
-            places = map(slice, starts, starts + pieces["length"].to_numpy())
-            yield dict(zip(pieces.column_names, pieces.columns)) | {
-                "ids_crc32": _crc32(ids.values[place] for place in places),
-                "sequence_id": batch["sequence_id"].take(row),
-                "sequence_cost": batch["cost"].take(row),
-            }
-
-    return map_partitions(sequences, digest, PIECES)
-
-
-def _crc32(rows: Iterable[np.ndarray]) -> list[int]:
-    return [zlib.crc32(ids.astype("<u4")) for ids in rows]
-
-
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document's id falls into this fold; a null id falls into none."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))

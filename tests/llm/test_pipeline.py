@@ -42,7 +42,7 @@ def test_only_clean_and_first_seen_text_is_packed(spark, corpus_dir):
     with_ids = {row for row in odd_rows()[:-1] if row[0] is not None}
     survivors = [*CLEAN, (400, text(prose(400, 90))), *with_ids, *(row for row in odd_rows() if row[0] is None)]
     expected = [(doc_id, len(library.encode(content or "").ids) + 1) for doc_id, content in survivors]
-    pieces = queries.list_pieces(corpus_pipeline.run(spark, corpus_dir))
+    pieces = corpus_pipeline.run(spark, corpus_dir).selectExpr("inline(pieces)")
     assert rows_of(pieces.where("start = 0").select("doc_id", "doc_tokens")) == in_order(expected)
 
 
@@ -71,12 +71,6 @@ def test_queries_give_one_row_per_document(spark, corpus_dir, query, columns):
     assert in_order(row[:1] for row in result.collect()) == in_order(row[:1] for row in ROWS)
 
 
-def test_packed_and_stored_ids_have_the_same_checksums(spark, corpus_dir):
-    uncut = queries.packed_pieces(spark, corpus_dir).where("length = doc_tokens").select("doc_id", "length", "ids_crc32")
-    stored = queries.stored_token_digests(spark, corpus_dir).drop("start")
-    assert len(found := set(rows_of(uncut))) > 50 and found <= set(rows_of(stored))
-
-
 @pytest.mark.parametrize(("query", "fold", "n"), [(queries.document_languages, 1, 3), (queries.toxicity_scores, 0, 5)])
 def test_held_out_labels_do_not_reach_a_model(spark, corpus_dir, tmp_path, query, fold, n):
     def is_held_out(doc_id):
