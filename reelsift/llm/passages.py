@@ -6,7 +6,7 @@
 3. An interval join finds the subsequences whose windows point to the same source under enough hash functions.
 4. Each such excerpt is sent to its source and verified by exact Jaccard similarity.
 5. Min-hashes that belong to a third document can hide the true source. So subsequences whose min-hashes are all shared
-   but which are still unexplained are matched by their whole content, and no exact repeat is ever missed.
+   but which were not found verbatim are matched by their whole content, and no exact repeat is ever missed.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ class RepeatedPassages:
         wanted = texts.join(broadcast_if_small(materialize(involved)), "doc_id", "semi")
         wanted = materialize(wanted.distinct().select("*", text_key()))
         verified = materialize(self._verified(wanted, suspects.where("source_id IS NOT NULL")))
-        return materialize(verified.union(self._exact_rest(wanted, suspects.where("source_id IS NULL"), verified)))
+        rest = self._exact_rest(wanted, suspects.where("source_id IS NULL"), verified)
+        return materialize(verified.drop("verbatim").union(rest))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, passages, text, n_words, n_removed_words)`` for every row, with the passages cut from the text."""
@@ -160,7 +161,8 @@ class RepeatedPassages:
         sources = texts.select(F.col("doc_id").alias("source_id"), "text").join(salts, "source_id")
         sources = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
         together = dealt.unionByName(sources, allowMissingColumns=True).drop("n_salts").repartition("source_id", "salt")
-        return map_partitions(together.sortWithinPartitions("source_id", "salt", "doc_id"), self._verify, PASSAGES)
+        ordered = together.sortWithinPartitions("source_id", "salt", "doc_id", F.xxhash64("text"))
+        return map_partitions(ordered, self._verify, f"{PASSAGES}, verbatim array<struct<start: int, stop: int>>")
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The rows come as a source, which has no ``doc_id``, followed by the excerpts that point to it."""
@@ -170,19 +172,28 @@ class RepeatedPassages:
                 if row["doc_id"] is None:
                     source = _Source(hashes)
                     continue
-                for start, stop, similarity in source.similar_stretches(hashes, self.width, self.similarity):
-                    last_word = row["start"] + stop + self.shingle_words - 1
-                    found.append(row | {"start": row["start"] + start, "stop": last_word, "similarity": similarity})
+                for ours, theirs, similarity in source.similar_stretches(hashes, self.width, self.similarity):
+                    found.append(row | self._passage(row["start"] + ours, theirs) | {"similarity": similarity})
             if found:
-                yield pa.RecordBatch.from_pylist(found)
+                yield {name: [passage[name] for passage in found] for name in found[0]}
+
+    def _passage(self, ours: np.ndarray, theirs: np.ndarray) -> Columns:
+        """From the positions of matching shingles: the words they span, and where verbatim subsequences start."""
+        bounds = np.concatenate([[0], np.flatnonzero((np.diff(ours) != 1) | (np.diff(theirs) != 1)) + 1, [len(ours)]])
+        starts, stops = ours[bounds[:-1]], ours[bounds[1:] - 1] + 2 - self.width
+        verbatim = [(start, stop) for start, stop in zip(starts.tolist(), stops.tolist()) if start < stop]
+        return {"start": ours[0], "stop": ours[-1] + self.shingle_words, "verbatim": verbatim}
 
     def _exact_rest(self, texts: DataFrame, shared: DataFrame, verified: DataFrame) -> DataFrame:
-        """The repeats among the shortest subsequences that start in ``shared`` and lie in no ``verified`` passage."""
+        """The repeats among the shortest subsequences that start in ``shared``, unless a ``verified`` passage has them.
+
+        A subsequence that its source has verbatim is left out from the start, since the source stands in for it.
+        """
 
         def hash_open_subsequences(batch: pa.RecordBatch) -> Columns:
             hashes = self._shingles(batch["text"])
             is_open = np.zeros(len(hashes.values), bool)
-            for name, state in (("shared", True), ("explained", False)):
+            for name, state in (("shared", True), ("verbatim", False)):
                 row, start, stop = _flatten(batch[name], "start", "stop")
                 stop = np.minimum(stop, hashes.lengths[row] - self.width + 1)
                 is_open[ranges(hashes.offsets[row] + start, np.maximum(stop - start, 0))] = state
@@ -192,8 +203,7 @@ class RepeatedPassages:
             keys = {name: batch[name].take(row) for name in ("doc_id", "text_key")}
             return keys | {"content": content.view(np.int64), "start": at - hashes.offsets[row]}
 
-        start_ranges = F.struct("start", (F.col("stop") - self.min_words + 1).alias("stop"))
-        explained = verified.groupBy("doc_id", "text_key").agg(F.collect_list(start_ranges).alias("explained"))
+        explained = verified.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("verbatim")).alias("verbatim"))
         listed = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("shared"))
         marked = texts.join(listed, "doc_id").join(explained, ["doc_id", "text_key"], "left")
         hashed = "content bigint, doc_id bigint, text_key bigint, start int"
@@ -211,7 +221,9 @@ class RepeatedPassages:
                 keys = {name: batch[name].take(row) for name in ("doc_id", "text_key", "source_id")}
                 yield keys | {"start": start, "stop": stop + self.min_words - 1, "similarity": np.ones(len(row))}
 
-        return map_partitions(by_pair, join_neighbours, PASSAGES)
+        exact, known = map_partitions(by_pair, join_neighbours, PASSAGES).alias("exact"), verified.alias("known")
+        same_text = F.expr("exact.doc_id = known.doc_id AND exact.text_key = known.text_key")
+        return exact.join(known, same_text & F.expr("known.start <= exact.start AND exact.stop <= known.stop"), "anti")
 
 
 class _Source:
@@ -221,8 +233,8 @@ class _Source:
         self._distinct, self._codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         self._positions = Ragged.from_lengths(np.argsort(self._codes), counts)
 
-    def similar_stretches(self, excerpt: np.ndarray, width: int, least: float) -> Iterator[tuple[int, int, float]]:
-        """``(start, stop, similarity)`` of the excerpt's stretches that resemble a stretch of this document.
+    def similar_stretches(self, excerpt: np.ndarray, width: int, least: float) -> Iterator[tuple]:
+        """For each stretch that resembles one of this document: its matches' positions in both, and the similarity.
 
         The excerpt is cut wherever a gap between matches is too wide for the shortest passage, so that a long copy
         never carries away new text in its middle. What still fails is cut at its worst break, and both parts retried.
@@ -237,10 +249,10 @@ class _Source:
             if not len(run) or run[-1] - run[0] + 1 < width:
                 continue
             similarity = self._best_similarity(excerpt[run[0] : run[-1] + 1], codes[run])
+            places = self._positions.values[self._positions.offsets[codes[run]]]
             if similarity >= least:
-                yield run[0], run[-1] + 1, similarity
+                yield run, places, similarity
             else:
-                places = self._positions.values[self._positions.offsets[codes[run]]]
                 breaks = np.maximum(np.diff(run), np.abs(np.diff(places)))
                 worst = np.flatnonzero(breaks == breaks.max())
                 pending += np.split(run, [worst[len(worst) // 2] + 1])
