@@ -1,7 +1,7 @@
 """AdaBoost (Freund and Schapire 1997) of one-split rules.
 
-A round is one pass that sums weighted class histograms. Row weights follow from the rules so far, so they are
-recomputed in the pass instead of being stored, and the lineage never grows.
+Each round searches all cuts anew under its own weights. These follow from the rules so far, so they are
+recomputed in each pass instead of being stored, and the lineage never grows.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import array_literal
 from reelsift.models.base import Classifier, with_margin
-from reelsift.models.binning import histograms
+from reelsift.models.gini import ROUNDING_NOISE, SplitFinder, high_side
 from reelsift.models.training_set import TrainingSet
 from reelsift.operators.blocks import Samples
 from reelsift.sources.tables import small_table
 
 N_ROUNDS = 50
-MAX_BINS = 256
 
-_ROUNDING_NOISE = 1e-12
 _RULE_DDL = "feature_index int, threshold double, low_class int, high_class int, weighted_error double, alpha double"
 
 
@@ -60,31 +58,27 @@ class AdaBoost(Classifier):
 
 def fit_adaboost(train: TrainingSet, n_rounds: int = N_ROUNDS) -> AdaBoost:
     """Add rules until there are ``n_rounds``, one is perfect, or the best one is no better than chance."""
-    rows, rules = train.binned(MAX_BINS), []
+    finder, rules = SplitFinder.of(train.blocks()), []
     while len(rules) < n_rounds and (not rules or rules[-1].weighted_error > 0):
-        rule = _purest_rule(rows.blocks.sum(partial(_class_histograms, tuple(rules), rows.n_bins)))
-        if rule.weighted_error >= 0.5 - _ROUNDING_NOISE:
+        [split] = finder.purest_splits(partial(_reweighted, tuple(rules)), n_nodes=1)
+        rule = _rule_of(split)
+        if rule.weighted_error >= 0.5 - ROUNDING_NOISE:
             break
         rules.append(rule)
-    on_values = (rule._replace(threshold=float(rows.cuts[rule.feature_index, rule.threshold])) for rule in rules)
-    return AdaBoost([rule._asdict() for rule in on_values])
+    return AdaBoost([rule._asdict() for rule in rules])
 
 
-def _class_histograms(rules: tuple[Rule, ...], n_bins: int, block: Samples) -> np.ndarray:
+def _reweighted(rules: tuple[Rule, ...], block: Samples) -> tuple[np.ndarray, np.ndarray]:
     log_growth = np.zeros(len(block.ids))
     for rule in rules:
         predicted = np.where(block.features[:, rule.feature_index] <= rule.threshold, rule.low_class, rule.high_class)
         log_growth += rule.alpha * (predicted != block.labels)
-    return histograms(block.features.T, block.labels, np.array([block.weights * np.exp(log_growth)]), 2, n_bins)[0]
-
-
-def _purest_rule(class_weights: np.ndarray) -> Rule:
-    """The split of least Gini impurity in a ``class x feature x bin`` histogram; its threshold is a bin number."""
-    running = class_weights.cumsum(axis=2)
-    low, high = running[..., :-1], running[..., -1:] - running[..., :-1]
-    impurity = sum(side.prod(axis=0) / np.maximum(side.sum(axis=0), np.finfo(float).tiny) for side in (low, high))
-    feature, cut = np.unravel_index(impurity.argmin(), impurity.shape)
-    low, high = low[:, feature, cut], high[:, feature, cut]
-    error = float((low.min() + high.min()) / (low.sum() + high.sum()))
-    low_class, high_class = (int(side[1] > side[0] * (1 + _ROUNDING_NOISE)) for side in (low, high))
-    return Rule(int(feature), int(cut), low_class, high_class, error, math.log((1 - error) / error) if error else 1.0)
+    return np.zeros(len(block.ids), int), block.weights * np.exp(log_growth)
+
+
+def _rule_of(split: np.void) -> Rule:
+    low, high = split["low"], high_side(split)
+    error = float((low.min() + high.min()) / split["all"].sum())
+    low_class, high_class = (int(side[1] > side[0] * (1 + ROUNDING_NOISE)) for side in (low, high))
+    alpha = math.log((1 - error) / error) if error else 1.0
+    return Rule(int(split["feature"]), float(split["cut"]), low_class, high_class, error, alpha)

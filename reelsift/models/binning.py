@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from reelsift.operators.blocks import RowBlocks, Samples, row_slices
 
 _VALUES_AT_ONCE = 1 << 15
+_SKETCH_BINS_PER_BIN = 8
+_SUBDIVISION = np.arange(32) / 32
 
 
 @dataclass(frozen=True)
@@ -30,36 +33,76 @@ class BinnedRows:
         return self.cuts.shape[1] + 1
 
 
+class BinSums(NamedTuple):
+    """Per bin, the weight of either class and the least and greatest value. Those of any blocks merge exactly."""
+
+    weights: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+
+    @classmethod
+    def of(cls, bins: np.ndarray, n_bins: int, values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> BinSums:
+        least, most = np.full(n_bins, np.inf), np.full(n_bins, -np.inf)
+        np.minimum.at(least, bins, values)
+        np.maximum.at(most, bins, values)
+        return cls(np.bincount(2 * bins + labels, weights, 2 * n_bins).reshape(-1, 2), least, most)
+
+    @classmethod
+    def concatenate(cls, parts: Iterable[BinSums]) -> BinSums:
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def merge(self, other: BinSums) -> BinSums:
+        least, most = np.minimum(self.least, other.least), np.maximum(self.most, other.most)
+        return BinSums(self.weights + other.weights, least, most)
+
+
+def between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Cuts that ``low`` does not exceed and ``high`` does: the midpoints, unless the two are adjacent numbers."""
+    middle = low / 2 + high / 2
+    return np.where((low <= middle) & (middle < high), middle, low)
+
+
 @contextmanager
 def binned(exact: RowBlocks[Samples], max_bins: int) -> Iterator[BinnedRows]:
-    """Cache the samples with every feature cut into at most ``max_bins`` (up to 256) bins of similar size.
+    """Cache the samples with every feature cut at its quantiles into at most ``max_bins`` (up to 256) bins.
 
-    Blocks are random shares of the rows, so the mean of their quantiles is a close estimate of the table's.
-    A constant feature gets cuts that no value exceeds.
+    A feature with fewer values gets a bin for each, and further cuts that no value exceeds.
     """
-    n_cuts = max(1, min(max_bins, exact.n_rows) - 1)
-    cut_sums, shares = exact.sum(partial(_weighted_cuts, n_cuts, exact.n_rows))
-    unreachable = np.full_like(cut_sums, np.finfo(float).max)
-    cuts = np.sort(np.divide(cut_sums, shares, out=unreachable, where=shares > 0), axis=1)
+    sketches = _quantile_sketches(exact, exact.n_rows / (_SKETCH_BINS_PER_BIN * max_bins))
+    cuts = np.full((len(sketches), max(1, min(max_bins, exact.n_rows) - 1)), np.finfo(float).max)
+    ranks = np.linspace(0, exact.n_rows, cuts.shape[1] + 2)[1:-1]
+    for own_cuts, (weights, least, most) in zip(cuts, sketches):
+        gaps = np.arange(len(weights) - 1)
+        if len(gaps) > len(own_cuts):
+            gaps = np.unique(np.minimum(np.searchsorted(weights.sum(axis=1).cumsum(), ranks), gaps[-1]))
+        own_cuts[: len(gaps)] = between(most[gaps], least[gaps + 1])
     with exact.map(partial(_to_bins, cuts)) as blocks:
         blocks.checkpoint()
         yield BinnedRows(blocks, cuts)
 
 
-def _weighted_cuts(n_cuts: int, n_all_rows: int, block: Samples) -> tuple[np.ndarray, np.ndarray]:
-    """Per feature and quantile, the midpoint to the next distinct value times the block's share; and that share.
+def _quantile_sketches(blocks: RowBlocks[Samples], most_rows: float) -> list[BinSums]:
+    """Per feature, the row counts of non-empty bins, refined until none has both several values and ``most_rows``."""
+    edges = [np.zeros(0)] * blocks.reduce(Samples.n_features, max)
+    while True:
+        sums, sketches, is_final = blocks.reduce(partial(_count_between, edges), BinSums.merge), [], True
+        first_bins = np.cumsum([len(own) + 1 for own in edges])[:-1]
+        for feature, bins in enumerate(np.split(np.arange(len(sums.least)), first_bins)):
+            sketch = BinSums(*(part[bins[sums.weights[bins].any(axis=1)]] for part in sums))
+            crowded = (sketch.weights.sum(axis=1) > most_rows) & (sketch.least < sketch.most)
+            further = np.outer(sketch.least[crowded], 1 - _SUBDIVISION) + np.outer(sketch.most[crowded], _SUBDIVISION)
+            edges[feature], is_final = np.union1d(edges[feature], further), is_final and not crowded.any()
+            sketches.append(sketch)
+        if is_final:
+            return sketches
 
-    The share is 0 for a feature that does not vary within the block.
-    """
-    cuts = np.zeros((block.features.shape[1], n_cuts))
-    shares = np.zeros((len(cuts), 1))
-    ranks = np.arange(n_cuts) * len(block.ids) // n_cuts
-    for feature, values in enumerate(np.sort(block.features.T, axis=1)):
-        distinct = np.unique(values)
-        if len(distinct) > 1:
-            above = np.minimum(np.searchsorted(distinct, values[ranks], "right"), len(distinct) - 1)
-            cuts[feature], shares[feature] = distinct[above - 1] / 2 + distinct[above] / 2, len(values) / n_all_rows
-    return cuts * shares, shares
+
+def _count_between(edges: list[np.ndarray], block: Samples) -> BinSums:
+    ones = np.ones(len(block.ids))
+    return BinSums.concatenate(
+        BinSums.of(np.searchsorted(own, values), len(own) + 1, values, block.labels, ones)
+        for own, values in zip(edges, block.features.T)
+    )
 
 
 def _to_bins(cuts: np.ndarray, block: Samples) -> Samples:
@@ -75,8 +118,8 @@ def histograms(bins: np.ndarray, groups: np.ndarray, amounts: np.ndarray, n_grou
     n_features, n_rows = bins.shape
     width = max(1, min(_VALUES_AT_ONCE // max(n_rows, 1), n_features))
     first_cells = (groups * width + np.arange(width)[:, None]) * n_bins
-    repeated = np.tile(amounts.astype(float), width)
-    sums = np.empty((len(amounts), n_groups, n_features, n_bins), amounts.dtype)
+    repeated = np.tile(amounts, width)
+    sums = np.empty((len(amounts), n_groups, n_features, n_bins))
     for features in row_slices(n_features, width):
         n_taken = features.stop - features.start
         cells = (first_cells[:n_taken] + bins[features]).ravel()

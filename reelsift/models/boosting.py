@@ -1,14 +1,13 @@
 """Gradient-boosted trees on log loss, limited by depth or by their number of leaves.
 
-Spark ML's boosting has no leaf limit, second-order leaves or per-tree feature sampling, and runs a job for every
-level of every tree. Here the trees overlap instead. Each pass is one job that sums histograms over all rows, starts
-a new tree and takes every unfinished tree one step further, using the gradients left by the trees before it as they
-then stand. A hundred trees of depth six thus take 105 passes instead of 600.
+Spark ML's boosting has no leaf limit, second-order leaves or per-tree feature sampling, and fits one model at a time.
+Here a pass is one job that sums histograms over the partitioned rows and takes the current tree of each of many fits one
+step further. A tree is complete before the gradients of the next are taken, and only sums leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,17 +20,16 @@ from reelsift.functions.vectors import sigmoid
 from reelsift.models.base import Classifier, batch_score, logistic, with_probability
 from reelsift.models.binning import BinnedRows, histograms
 from reelsift.models.training_set import TrainingSet
-from reelsift.models.trees import BoostingSettings, GrowingTree, add_tree_values, leaf_of
+from reelsift.models.trees import BoostingSettings, GrowingTree, add_tree_values, gain_shares, leaf_of
 from reelsift.operators.blocks import RowBlocks, Samples
 
 DEPTHWISE = BoostingSettings(max_depth=6, learning_rate=0.3, min_leaf_weight=1)
 LEAFWISE = BoostingSettings(max_leaves=31, min_leaf_rows=20, l2=0.0)
 SHALLOW = BoostingSettings(max_depth=3)
 
-MAX_BINS = 32
-PASSES_PER_CACHED_MARGIN = 16
+PASSES_PER_CACHED_MARGIN = 48
 
-_CELL_BYTES = 3 * np.dtype(np.float32).itemsize
+_CELL_BYTES = 3 * np.dtype(float).itemsize
 
 
 @dataclass(frozen=True)
@@ -51,113 +49,144 @@ class BoostedTrees(Classifier):
         return with_probability(rows, sigmoid(margin))
 
     def importances(self) -> np.ndarray:
-        """Each feature's share of the gain of all splits."""
-        gains = np.bincount(self.nodes["feature"], self.nodes["gain"], self.n_features)
-        return gains / gains.sum() if gains.any() else gains
+        return gain_shares(self.nodes, self.n_features)
+
+
+class Fit(NamedTuple):
+    """What to fit: on all rows, or on those outside one fold."""
+
+    settings: BoostingSettings
+    held_out_fold: int = -1
+    seed: int = SEED
+
+
+class Ensemble(NamedTuple):
+    """Complete trees whose cuts are bin numbers."""
+
+    base_margin: float
+    trees: list[np.ndarray]
 
 
 def fit_boosted_trees(train: TrainingSet, settings: BoostingSettings, seed: int = SEED) -> BoostedTrees:
     """Fit on the binned rows, and turn the trees' cuts back into feature values."""
-    rows = train.binned(MAX_BINS)
-    base_margin, trees = Booster.of(rows, settings, seed).fit_blocks(rows.blocks)
+    rows = train.binned(settings.max_bins)
+    [(base_margin, trees)] = boost(rows, [Fit(settings, seed=seed)])
     nodes = np.concatenate(trees)
     splits = np.isfinite(nodes["cut"])
     nodes["cut"][splits] = rows.cuts[nodes["feature"][splits], nodes["cut"][splits].astype(int)]
     return BoostedTrees(nodes, np.array([len(tree) for tree in trees]), base_margin, rows.n_features)
 
 
+def boost(rows: BinnedRows, fits: Sequence[Fit]) -> list[Ensemble]:
+    """Run the ``fits`` in shared passes; each gives the trees that it would give alone.
+
+    Every few passes the trees completed since are added to the cached margins, which are then checkpointed.
+    """
+    class_weights = rows.blocks.sum(partial(_class_weights, [fit.held_out_fold for fit in fits]))
+    boosters = [_Booster(fit, _log_odds(weights), rows.n_features) for fit, weights in zip(fits, class_weights)]
+    scored = rows.blocks.map(partial(_ScoredBlock.start, [booster.ensemble.base_margin for booster in boosters]))
+    try:
+        while all(_run_pass(scored, boosters, rows.n_bins) for _ in range(PASSES_PER_CACHED_MARGIN)):
+            with scored:
+                scored = scored.map(partial(_ScoredBlock.plus, trees=[booster.hand_over() for booster in boosters]))
+                scored.checkpoint()
+    finally:
+        scored.rdd.unpersist()
+    return [booster.ensemble for booster in boosters]
+
+
+def _run_pass(scored: RowBlocks[_ScoredBlock], boosters: Sequence[_Booster], n_bins: int) -> bool:
+    """Take one step in every unfinished fit, if there is any."""
+    steps = {number: booster.next_step() for number, booster in enumerate(boosters) if not booster.is_finished}
+    if steps:
+        n_cells = n_bins * sum(len(step.frontier) * len(step.features) for step in steps.values())
+        sums = scored.sum(partial(_ScoredBlock.measure, steps=steps, n_bins=n_bins), n_cells * _CELL_BYTES)
+        for number, measured in zip(steps, sums, strict=True):
+            boosters[number].advance(measured)
+    return bool(steps)
+
+
+class _Step(NamedTuple):
+    """The leaves of a growing tree to measure, and the complete trees that the cached margins still lack."""
+
+    fit: Fit
+    tree_no: int
+    recent_trees: list[np.ndarray]
+    nodes: np.ndarray
+    frontier: np.ndarray
+    features: np.ndarray
+
+    def histograms(self, rows: Samples, margins: np.ndarray, n_bins: int) -> np.ndarray:
+        """Each row adds the gradient and the curvature of its loss and, if the settings need it, a count of 1."""
+        settings, slot_of_node = self.fit.settings, np.full(len(self.nodes), -1)
+        slot_of_node[self.frontier] = np.arange(len(self.frontier))
+        slots = slot_of_node[leaf_of(self.nodes, rows.features)]
+        counted = np.flatnonzero((slots >= 0) & (rows.folds != self.fit.held_out_fold))
+        if settings.row_share < 1:
+            counted = counted[_random_fractions(rows.ids[counted], self.fit.seed, self.tree_no) < settings.row_share]
+
+        rows = rows.take(counted)
+        chances = logistic(add_tree_values(margins[counted], self.recent_trees, rows.features))
+        counts = [np.ones(len(counted))] if settings.min_leaf_rows > 1 else []
+        amounts = np.array([rows.weights * (chances - rows.labels), rows.weights * chances * (1 - chances), *counts])
+        return histograms(rows.features.T[self.features], slots[counted], amounts, len(self.frontier), n_bins)
+
+
 class _ScoredBlock(NamedTuple):
-    """Binned rows with their margins under some complete trees."""
+    """Binned rows with their margins in each fit."""
 
     rows: Samples
-    margins: np.ndarray
+    margins: list[np.ndarray]
 
     @classmethod
-    def of(cls, margins: np.ndarray | float, trees: Sequence[np.ndarray], rows: Samples) -> _ScoredBlock:
-        return cls(rows, add_tree_values(margins, trees, rows.features))
+    def start(cls, base_margins: Sequence[float], rows: Samples) -> _ScoredBlock:
+        return cls(rows, [np.full(len(rows.ids), margin) for margin in base_margins])
 
+    def plus(self, trees: Sequence[list[np.ndarray]]) -> _ScoredBlock:
+        return self._replace(margins=[add_tree_values(*each, self.rows.features) for each in zip(self.margins, trees)])
 
-@dataclass(frozen=True)
-class Booster:
-    """Fits trees to binned rows, and returns a base margin and trees whose cuts are bin numbers."""
+    def measure(self, steps: dict[int, _Step], n_bins: int) -> tuple[np.ndarray, ...]:
+        return tuple(step.histograms(self.rows, self.margins[number], n_bins) for number, step in steps.items())
 
-    settings: BoostingSettings
-    n_features: int
-    n_bins: int
-    seed: int
 
-    @classmethod
-    def of(cls, rows: BinnedRows, settings: BoostingSettings, seed: int = SEED) -> Booster:
-        return cls(settings, rows.n_features, rows.n_bins, seed)
-
-    def fit_blocks(self, blocks: RowBlocks[Samples]) -> tuple[float, list[np.ndarray]]:
-        """Fit across the cluster.
-
-        Margins are cached anew every few passes, always straight from the blocks, so the lineage never grows.
-        """
-        base_margin, trees = _log_odds(blocks.sum(Samples.class_weights)), []
-        while len(complete := _complete_trees(trees)) < self.settings.n_trees:
-            with blocks.map(partial(_ScoredBlock.of, base_margin, complete)) as scored:
-                for _ in range(PASSES_PER_CACHED_MARGIN):
-                    self._run_pass(trees, len(complete), scored.sum)
-        return base_margin, complete
-
-    def fit_block(self, block: Samples) -> tuple[float, list[np.ndarray]]:
-        """The same fit inside one task, for a search that runs hundreds of small fits side by side."""
-        base_margin, trees = _log_odds(block.class_weights()), []
-        margins, n_scored = base_margin, 0
-        while len(complete := _complete_trees(trees)) < self.settings.n_trees:
-            scored = _ScoredBlock.of(margins, complete[n_scored:], block)
-            margins, n_scored = scored.margins, len(complete)
-            self._run_pass(trees, n_scored, lambda measure, result_bytes: measure(scored))
-        return base_margin, complete
-
-    def _run_pass(self, trees: list[GrowingTree], n_scored: int, sum_over_rows: Callable[..., tuple]) -> None:
-        """Start a tree and grow the unfinished ones. The rows' margins already hold the first ``n_scored`` trees."""
-        if len(trees) < self.settings.n_trees:
-            trees.append(GrowingTree(self._drawn_features(len(trees)), self.settings))
-        if unfinished := [tree for tree in trees[n_scored:] if len(tree.frontier)]:
-            n_cells = self.n_bins * sum(len(tree.frontier) * len(tree.features) for tree in unfinished)
-            sums = sum_over_rows(partial(self._frontier_histograms, trees[n_scored:], n_scored), n_cells * _CELL_BYTES)
-            for tree, tree_sums in zip(unfinished, sums, strict=True):
-                tree.grow(tree_sums)
-
-    def _frontier_histograms(
-        self, trees: Sequence[GrowingTree], first_tree_no: int, block: _ScoredBlock
-    ) -> tuple[np.ndarray, ...]:
-        (rows, margins), sums = block, []
-        for tree_no, tree in enumerate(trees, first_tree_no):
-            leaves = leaf_of(tree.nodes, rows.features)
-            if len(tree.frontier):
-                slots = np.full(len(tree.nodes), -1)
-                slots[tree.frontier] = np.arange(len(tree.frontier))
-                counted = self._drawn_rows(rows.ids, np.flatnonzero(slots[leaves] >= 0), tree_no)
-                amounts = self._amounts(margins[counted], rows.labels[counted], rows.weights[counted])
-                bins = rows.features.take(counted, axis=0).T[tree.features]
-                sums.append(histograms(bins, slots[leaves[counted]], amounts, len(tree.frontier), self.n_bins))
-            margins = margins + tree.nodes["value"][leaves]
-        return tuple(sums)
-
-    def _amounts(self, margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What each row adds to a histogram: the gradient and curvature of its loss and, if needed, a count of 1."""
-        chances = logistic(margins)
-        counts = [np.ones(len(margins))] if self.settings.min_leaf_rows > 1 else []
-        return np.array([weights * (chances - labels), weights * chances * (1 - chances), *counts], np.float32)
-
-    def _drawn_rows(self, ids: np.ndarray, rows: np.ndarray, tree_no: int) -> np.ndarray:
-        share = self.settings.row_share
-        return rows if share == 1 else rows[_random_fractions(ids[rows], self.seed, tree_no) < share]
-
-    def _drawn_features(self, tree_no: int) -> np.ndarray:
-        count = max(1, int(self.settings.feature_share * self.n_features))
-        draws = _random_fractions(np.arange(self.n_features), self.seed + 1, tree_no)
-        return np.sort(draws.argsort()[:count])
-
-
-def _complete_trees(trees: Sequence[GrowingTree]) -> list[np.ndarray]:
-    """The nodes of the trees before the first unfinished one."""
-    n_complete = next((number for number, tree in enumerate(trees) if len(tree.frontier)), len(trees))
-    return [tree.nodes for tree in trees[:n_complete]]
+class _Booster:
+    """The progress of one fit."""
+
+    def __init__(self, fit: Fit, base_margin: float, n_features: int):
+        self.ensemble = Ensemble(base_margin, [])
+        self._fit, self._n_features, self._n_cached = fit, n_features, 0
+        self._growing = self._new_tree()
+
+    @property
+    def is_finished(self) -> bool:
+        return len(self.ensemble.trees) >= self._fit.settings.n_trees
+
+    def next_step(self) -> _Step:
+        trees, tree = self.ensemble.trees, self._growing
+        return _Step(self._fit, len(trees), trees[self._n_cached :], tree.nodes, tree.frontier, tree.features)
+
+    def advance(self, measured: np.ndarray) -> None:
+        settings, trees, tree = self._fit.settings, self.ensemble.trees, self._growing
+        tree.grow(measured)
+        if not len(tree.frontier):
+            # A tree without a split changes no gradient, so unless trees draw samples, all later ones equal it.
+            is_stuck = len(tree.nodes) == 1 and settings.row_share == settings.feature_share == 1
+            trees.extend([tree.nodes] * (settings.n_trees - len(trees) if is_stuck else 1))
+            self._growing = self._new_tree()
+
+    def hand_over(self) -> list[np.ndarray]:
+        """The trees completed since the last call, for the caller to add to the cached margins."""
+        first, self._n_cached = self._n_cached, len(self.ensemble.trees)
+        return self.ensemble.trees[first:]
+
+    def _new_tree(self) -> GrowingTree:
+        count = max(1, int(self._fit.settings.feature_share * self._n_features))
+        draws = _random_fractions(np.arange(self._n_features), self._fit.seed + 1, len(self.ensemble.trees))
+        return GrowingTree(np.sort(draws.argsort()[:count]), self._fit.settings)
+
+
+def _class_weights(held_out_folds: Sequence[int], block: Samples) -> np.ndarray:
+    return np.array([np.bincount(block.labels, block.weights * (block.folds != fold), 2) for fold in held_out_folds])
 
 
 def _log_odds(class_weights: np.ndarray) -> float:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsift.models.adaboost import AdaBoost, fit_adaboost
 from reelsift.models.base import Classifier
 from reelsift.models.boosting import DEPTHWISE, LEAFWISE, SHALLOW, BoostedTrees, fit_boosted_trees
-from reelsift.models.forests import Forest, fit_decision_tree, fit_random_forest
+from reelsift.models.decision_tree import DecisionTree, fit_decision_tree
+from reelsift.models.forests import Forest, fit_random_forest
 from reelsift.models.linear import LinearModel, fit_linear_svc, fit_logistic_regression, fit_sgd_linear
 from reelsift.models.networks import NetworkModel
 from reelsift.models.training_set import TrainingSet
@@ -36,7 +37,7 @@ TRAINERS: dict[str, Callable[[TrainingSet], Classifier]] = {
 MODEL_SUFFIX = "_model"
 
 _MODEL_CLASSES = {
-    cls.__name__: cls for cls in (LinearModel, Forest, NeighborVote, BoostedTrees, AdaBoost, NetworkModel)
+    cls.__name__: cls for cls in (LinearModel, DecisionTree, Forest, NeighborVote, BoostedTrees, AdaBoost, NetworkModel)
 }
 
 

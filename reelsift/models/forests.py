@@ -1,4 +1,4 @@
-"""Decision trees and random forests, grown by Spark ML.
+"""Random forests, grown by Spark ML.
 
 They are fitted as regressors of the 0/1 label. Its variance is half the Gini impurity, so the splits are the same,
 and a leaf predicts its share of spoilers. Spark's classifiers would merge leaves that vote alike and lose that share.
@@ -19,7 +19,6 @@ from reelsift.models.base import Classifier, with_probability
 from reelsift.models.training_set import TrainingSet
 from reelsift.operators.blocks import in_block_order
 
-DEEPEST_TREE = 30
 FOREST_DEPTH = 10
 FOREST_SIZE = 100
 
@@ -29,7 +28,7 @@ _MIN_GAIN = 1e-12
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """One or more trees; the ``probability`` is the mean spoiler share of a row's leaves."""
+    """The ``probability`` is the mean spoiler share of a row's leaves."""
 
     trees: RandomForestRegressionModel
 
@@ -41,20 +40,12 @@ class Forest(Classifier):
         return self.trees.featureImportances.toArray()
 
 
-def fit_decision_tree(train: TrainingSet, max_depth: int = DEEPEST_TREE, seed: int = SEED) -> Forest:
-    """One tree on all rows and features."""
-    return _fit(train, numTrees=1, bootstrap=False, featureSubsetStrategy="all", maxDepth=max_depth, seed=seed)
-
-
 def fit_random_forest(
-    train: TrainingSet, n_trees: int = FOREST_SIZE, max_depth: int = FOREST_DEPTH, seed: int = SEED
+    train: TrainingSet, n_trees: int = FOREST_SIZE, max_depth: int = FOREST_DEPTH, max_bins: int = 32, seed: int = SEED
 ) -> Forest:
     """Trees on bootstrap samples, each split chosen among a random square root of the features."""
-    return _fit(train, numTrees=n_trees, bootstrap=True, featureSubsetStrategy="sqrt", maxDepth=max_depth, seed=seed)
-
-
-def _fit(train: TrainingSet, **settings: object) -> Forest:
-    estimator = RandomForestRegressor(featuresCol="_vector", predictionCol="_share", minInfoGain=_MIN_GAIN, **settings)
+    estimator = RandomForestRegressor(featuresCol="_vector", predictionCol="_share", minInfoGain=_MIN_GAIN)
+    estimator.setParams(numTrees=n_trees, featureSubsetStrategy="sqrt", maxDepth=max_depth, maxBins=max_bins, seed=seed)
     if "weight" in train.rows.columns:
         estimator.setWeightCol("weight")
     vectors = in_block_order(train.rows, train.count()).withColumn("_vector", array_to_vector("features"))

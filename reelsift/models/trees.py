@@ -17,10 +17,13 @@ NODE = np.dtype([("feature", "i8"), ("cut", "f8"), ("left", "i8"), ("value", "f8
 # What a histogram sums, along its first axis. Rows are counted only if the settings ask for more than one per leaf.
 GRADIENT, CURVATURE, ROWS = range(3)
 
-# The best split of a leaf, with the value of each side and whether that side could be split in turn.
+# The best split of a leaf, with the value and curvature of each side and whether that side could be split in turn.
 _SPLIT = np.dtype(
-    [("leaf", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8"), ("values", "f8", 2), ("divisible", "?", 2)]
+    [("leaf", "i8"), ("feature", "i8"), ("cut", "i8"), ("gain", "f8")]
+    + [("values", "f8", 2), ("curvatures", "f8", 2), ("divisible", "?", 2)]
 )
+# Splits whose scores are closer than this share tie, and the first feature and cut wins.
+_TIE_WIDTH = 1e-9
 _MIN_GAIN = 1e-6
 _MAX_ROW_CURVATURE = 0.25
 
@@ -30,7 +33,7 @@ class BoostingSettings:
     """The settings of boosted trees, which must be limited by ``max_depth`` or ``max_leaves``.
 
     ``min_leaf_weight`` bounds a leaf's summed loss curvature, and ``l2`` shrinks its value. Each tree sees a random
-    ``row_share`` of the rows and ``feature_share`` of the features.
+    ``row_share`` of the rows and ``feature_share`` of the features, each cut into ``max_bins`` bins.
     """
 
     n_trees: int = 100
@@ -42,16 +45,19 @@ class BoostingSettings:
     l2: float = 1.0
     row_share: float = 1.0
     feature_share: float = 1.0
+    max_bins: int = 32
 
     def __post_init__(self) -> None:
         if not (self.max_depth or self.max_leaves):
             raise ValueError("set max_depth or max_leaves")
+        if not 2 <= self.max_bins <= 256:
+            raise ValueError("max_bins must be from 2 to 256")
 
     def on_rows(self, n_rows: int) -> BoostingSettings:
         """Settings that grow the same trees on ``n_rows`` unweighted rows, with no limit higher than they can reach."""
         most_leaves = min(n_rows // self.min_leaf_rows, int(n_rows * _MAX_ROW_CURVATURE / self.min_leaf_weight))
         if most_leaves < 2:
-            return BoostingSettings(self.n_trees, max_leaves=1)
+            return BoostingSettings(self.n_trees, max_leaves=1, max_bins=self.max_bins)
         return replace(
             self,
             max_depth=self.max_depth and min(self.max_depth, most_leaves - 1),
@@ -74,13 +80,25 @@ def add_tree_values(margins: np.ndarray | float, trees: Iterable[np.ndarray], ro
     return sum((tree["value"][leaf_of(tree, rows)] for tree in trees), margins + np.zeros(len(rows)))
 
 
+def gain_shares(nodes: np.ndarray, n_features: int) -> np.ndarray:
+    """Each feature's share of the gain of all splits."""
+    gains = np.bincount(nodes["feature"], nodes["gain"], n_features)
+    return gains / gains.sum() if gains.any() else gains
+
+
 class GrowingTree:
-    """A tree over the given ``features``. It is complete once no leaves are left in its ``frontier`` to measure."""
+    """A tree over the given ``features``. It is complete once no leaves are left in its ``frontier`` to measure.
+
+    Of two new leaves only the lighter is measured. The other's histogram is that of their parent less this one.
+    """
 
     def __init__(self, features: np.ndarray, settings: BoostingSettings):
         self.features, self.frontier = features, np.array([0])
-        self.nodes = _leaves(self.frontier, 0.0)
-        self._settings, self._depths, self._splits = settings, np.array([0]), np.zeros(0, _SPLIT)
+        self.nodes = new_leaves(self.frontier, 0.0)
+        self._settings, self._splits = settings, np.zeros(0, _SPLIT)
+        self._depths, self._is_open = np.array([0]), np.array([True])
+        self._sums: dict[int, np.ndarray] = {}
+        self._families: list[tuple[int, int, int]] = []
 
     def grow(self, histograms: np.ndarray) -> None:
         """Take one step, given the ``amounts x leaves x features x bins`` sums of the frontier.
@@ -88,26 +106,40 @@ class GrowingTree:
         Without a limit on leaves, every leaf that gains from it is split. With one, only the better half of the
         leaves is, so that the tree spends its leaves where they gain most and still needs only a few steps.
         """
-        self._splits = np.concatenate([self._splits, self._best_splits(histograms)])
-        self._splits = self._splits[np.argsort(-self._splits["gain"], kind="stable")]
+        sums = dict(zip(self.frontier.tolist(), histograms.swapaxes(0, 1)))
+        sums |= {heavier: self._sums.pop(parent) - sums[lighter] for parent, lighter, heavier in self._families}
+        leaves = [leaf for leaf in sums if self._is_open[leaf]]
+        found = self._best_splits(leaves, np.stack([sums[leaf] for leaf in leaves], axis=1))
+        self._sums |= {leaf: sums[leaf] for leaf in found["leaf"].tolist()}
+        splits = np.concatenate([self._splits, found], dtype=_SPLIT)
+        self._splits = splits[np.lexsort((splits["leaf"], -splits["gain"].round(9)))]
+
         self.frontier = self.frontier[:0]
         while not len(self.frontier) and (count := self._n_splits_to_make()):
             chosen, self._splits = self._splits[:count], self._splits[count:]
-            parents, children = chosen["leaf"], len(self.nodes) + np.arange(2 * count)
-            for field in ("feature", "cut", "gain"):
-                self.nodes[field][parents] = chosen[field]
-            self.nodes["left"][parents] = children[::2]
-            self.nodes = np.concatenate([self.nodes, _leaves(children, chosen["values"].ravel())])
-            self._depths = np.concatenate([self._depths, self._depths[parents].repeat(2) + 1])
-            self.frontier = children[chosen["divisible"].ravel() & (self._depths[children] != self._settings.max_depth)]
+            self._make_splits(chosen)
+
+    def _make_splits(self, chosen: np.ndarray) -> None:
+        parents, children = chosen["leaf"], len(self.nodes) + np.arange(2 * len(chosen))
+        for field in ("feature", "cut", "gain"):
+            self.nodes[field][parents] = chosen[field]
+        self.nodes["left"][parents] = lefts = children[::2]
+        self.nodes = np.concatenate([self.nodes, new_leaves(children, chosen["values"].ravel())], dtype=NODE)
+        depths = self._depths[parents].repeat(2) + 1
+        is_open = chosen["divisible"].ravel() & (depths < (self._settings.max_depth or np.inf))
+        self._depths, self._is_open = np.append(self._depths, depths), np.append(self._is_open, is_open)
+
+        lighter, goes_on = chosen["curvatures"].argmin(axis=1), is_open[::2] | is_open[1::2]
+        self._families = np.column_stack([parents, lefts + lighter, lefts + 1 - lighter])[goes_on].tolist()
+        self.frontier = (lefts + lighter)[goes_on]
 
     def _n_splits_to_make(self) -> int:
         n_leaves, limit = (len(self.nodes) + 1) // 2, self._settings.max_leaves
         return min(len(self._splits), math.ceil(n_leaves / 2), limit - n_leaves) if limit else len(self._splits)
 
-    def _best_splits(self, histograms: np.ndarray) -> np.ndarray:
-        """The split with the highest second-order gain of each frontier leaf that has one."""
-        settings, leaves = self._settings, np.arange(len(self.frontier))
+    def _best_splits(self, numbers: list[int], histograms: np.ndarray) -> np.ndarray:
+        """The split with the highest second-order gain of each of these leaves that has one."""
+        settings, leaves = self._settings, np.arange(len(numbers))
 
         def score(sums: np.ndarray) -> np.ndarray:
             return np.square(sums[GRADIENT]) / (sums[CURVATURE] + (settings.l2 + _MIN_GAIN))
@@ -115,14 +147,15 @@ class GrowingTree:
         low = histograms.cumsum(axis=3)
         high = low[..., -1:] - low
         scores = (score(low) + score(high)) * (self._is_large_enough(low) & self._is_large_enough(high))
-        columns, cuts = np.divmod(scores.reshape(len(leaves), -1).argmax(axis=1), histograms.shape[3])
+        is_best = scores >= scores.max(axis=(1, 2), keepdims=True) * (1 - _TIE_WIDTH)
+        columns, cuts = np.divmod(is_best.reshape(len(leaves), -1).argmax(axis=1), histograms.shape[3])
         sides = np.stack([low[:, leaves, columns, cuts], high[:, leaves, columns, cuts]], axis=2)
 
         splits = np.empty(len(leaves), _SPLIT)
-        splits["leaf"], splits["feature"], splits["cut"] = self.frontier, self.features[columns], cuts
+        splits["leaf"], splits["feature"], splits["cut"] = numbers, self.features[columns], cuts
         splits["gain"] = scores[leaves, columns, cuts] - score(sides.sum(axis=2)) * (1 + _MIN_GAIN)
         splits["values"] = -settings.learning_rate * sides[GRADIENT] / (sides[CURVATURE] + (settings.l2 + _MIN_GAIN))
-        splits["divisible"] = self._is_large_enough(sides / 2)
+        splits["curvatures"], splits["divisible"] = sides[CURVATURE], self._is_large_enough(sides / 2)
         return splits[splits["gain"] > _MIN_GAIN]
 
     def _is_large_enough(self, sums: np.ndarray) -> np.ndarray:
@@ -130,7 +163,7 @@ class GrowingTree:
         return is_heavy & (sums[ROWS] >= self._settings.min_leaf_rows) if len(sums) > ROWS else is_heavy
 
 
-def _leaves(numbers: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+def new_leaves(numbers: np.ndarray, values: np.ndarray | float) -> np.ndarray:
     nodes = np.zeros(len(numbers), NODE)
     nodes["cut"], nodes["left"], nodes["value"] = np.inf, numbers, values
     return nodes

@@ -8,12 +8,11 @@ partition, and planning a query for each of hundreds of passes would double thei
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from operator import itemgetter
 from typing import Any, Generic, NamedTuple, Self, TypeVar
 
@@ -51,11 +50,12 @@ def partition_count(n_rows: int) -> int:
     return max(balanced, math.ceil(n_rows / (MAX_BLOCKS_PER_PARTITION * BLOCK_ROWS)))
 
 
-def in_block_order(rows: DataFrame, n_rows: int, row_id: str = "row_id") -> DataFrame:
+def in_block_order(rows: DataFrame, n_rows: int, row_id: str = "row_id", n_partitions: int | None = None) -> DataFrame:
     """``rows`` partitioned and ordered at random by their id, which makes a seeded fit repeatable."""
     if not n_rows:
         raise ValueError("cannot fit or validate on an empty table")
-    return rows.repartition(partition_count(n_rows), row_id).sortWithinPartitions(F.xxhash64(row_id), row_id)
+    dealt = rows.repartition(n_partitions or partition_count(n_rows), row_id)
+    return dealt.sortWithinPartitions(F.xxhash64(row_id), row_id)
 
 
 def row_slices(n_rows: int, size: int) -> Iterator[slice]:
@@ -71,11 +71,18 @@ class RowBlocks(Generic[Block]):
     n_rows: int
 
     @classmethod
-    def pack(cls, rows: DataFrame, row_id: str, to_block: Callable[[pa.Table], Block], n_rows: int) -> RowBlocks[Block]:
+    def pack(
+        cls,
+        rows: DataFrame,
+        row_id: str,
+        to_block: Callable[[pa.Table], Block],
+        n_rows: int,
+        n_partitions: int | None = None,
+    ) -> RowBlocks[Block]:
         """Deal the ``n_rows`` rows into blocks by their unique ``row_id``; each block is a random share of them."""
         ship_package(rows.sparkSession)
         pack_partition = partial(_pack_partition, to_block, BLOCK_ROWS)
-        packed = in_block_order(rows, n_rows, row_id).mapInArrow(pack_partition, "block binary")
+        packed = in_block_order(rows, n_rows, row_id, n_partitions).mapInArrow(pack_partition, "block binary")
         return cls(packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK), n_rows)
 
     def map(self, transform: Callable[[Block], Other]) -> RowBlocks[Other]:
@@ -139,17 +146,10 @@ def _add(left: Any, right: Any) -> Any:
 
 
 def _combine_all(combine: Callable[[Other, Other], Other], results: Iterator[Other]) -> Iterator[Other]:
-    _freeze_loaded_modules()
     if (first := next(results, None)) is not None:
         yield reduce(combine, results, first)
 
 
-@cache
-def _freeze_loaded_modules() -> None:
-    """A Python worker collects garbage after every task, and walking its libraries takes longer than a small pass."""
-    gc.freeze()
-
-
 def _key_by_group(fan_in: int, index: int, results: Iterable[Other]) -> Iterator[tuple[int, tuple[int, Other]]]:
     return ((index // fan_in, (index, result)) for result in results)
 
@@ -179,8 +179,8 @@ class Samples(NamedTuple):
     def take(self, rows: np.ndarray) -> Samples:
         return Samples(*(column[rows] for column in self))
 
-    def n_bytes(self) -> int:
-        return sum(column.nbytes for column in self)
+    def n_features(self) -> int:
+        return self.features.shape[1]
 
     def class_weights(self) -> np.ndarray:
         """The summed weights of the rows with label 0 and with label 1."""
@@ -191,9 +191,9 @@ class Samples(NamedTuple):
         return np.random.default_rng([seed, pass_no, abs(int(self.ids[0]))])
 
 
-def pack_samples(samples: DataFrame, n_rows: int) -> RowBlocks[Samples]:
+def pack_samples(samples: DataFrame, n_rows: int, n_partitions: int | None = None) -> RowBlocks[Samples]:
     """Blocks of ``(row_id, label, features)`` rows. ``weight`` defaults to 1 and ``fold`` to 0."""
     defaults = {"weight": F.lit(1.0), "fold": F.lit(0)}
     complete = samples.withColumns({name: value for name, value in defaults.items() if name not in samples.columns})
     columns = complete.select("row_id", "features", "label", *defaults)
-    return RowBlocks.pack(columns, "row_id", Samples.from_arrow, n_rows)
+    return RowBlocks.pack(columns, "row_id", Samples.from_arrow, n_rows, n_partitions)

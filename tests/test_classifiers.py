@@ -13,11 +13,12 @@ from reelsift.models.binning import histograms
 from reelsift.models.boosting import DEPTHWISE, LEAFWISE, SHALLOW, fit_boosted_trees
 from reelsift.models.catalog import TRAINERS, ModelStore, fit_classifier
 from reelsift.models.training_set import TrainingSet
-from reelsift.models.trees import BoostingSettings, leaf_of
+from reelsift.models.trees import BoostingSettings, GrowingTree, leaf_of
 from reelsift.operators import blocks
 from reelsift.operators.splits import with_balanced_weights
 from reelsift.session import run_concurrently
 from tests.helpers import Matrix, by_key
+from tests.plain_boosting import plain_margins
 
 FEWER_TREES = {
     "depthwise_boosting": {"settings": replace(DEPTHWISE, n_trees=10, row_share=0.7, feature_share=0.7)},
@@ -91,6 +92,43 @@ def test_a_leaf_of_the_decision_tree_gives_its_spoiler_share(spark):
     assert scored.probability.tolist() == [0] * 4 + [0.25] * 4 + [0.75] * 4
 
 
+def test_the_decision_tree_finds_a_cut_between_any_two_values(spark):
+    rows = Matrix(np.arange(2000), (np.arange(2000) >= 1980).astype(int), np.arange(2000.0)[:, None])
+    nodes = fit_classifier("decision_tree", rows.frame(spark)).nodes
+    assert nodes["cut"][0] == 1979.5 and nodes["value"].tolist() == [0.01, 0, 1]
+
+
+def test_every_split_of_the_decision_tree_is_the_purest_and_every_leaf_is_pure(spark):
+    rows = Matrix.learnable(600)
+    rows.features[:, 0] = np.exp(8 * rows.features[:, 0])
+    nodes, waiting = fit_classifier("decision_tree", rows.frame(spark)).nodes, [(0, rows)]
+    while waiting:
+        number, own = waiting.pop()
+        if nodes["left"][number] == number:
+            assert set(own.labels) == {nodes["value"][number]}
+            continue
+        low, ones = own.features[:, nodes["feature"][number]] <= nodes["cut"][number], np.ones(len(own.ids))
+        assert gini_of(low, own.labels, ones) <= lowest_gini(own, ones) + 0.001
+        waiting += [(nodes["left"][number], own.take(low)), (nodes["left"][number] + 1, own.take(~low))]
+
+
+def gini_of(low, labels, weights):
+    class_weights = (np.bincount(labels[side], weights[side], 2) for side in (low, ~low))
+    return 2 * sum(side.prod() / side.sum() for side in class_weights) / weights.sum()
+
+
+def lowest_gini(rows, weights):
+    """The least weighted impurity over every cut of every feature."""
+    lowest = np.inf
+    for values in rows.features.T:
+        order = values.argsort()
+        sorted_weights = np.eye(2)[rows.labels[order]] * weights[order, None]
+        sides = sorted_weights.cumsum(axis=0)[:-1], sorted_weights[::-1].cumsum(axis=0)[-2::-1]
+        impurities = sum(2 * side.prod(axis=1) / side.sum(axis=1) for side in sides) / weights.sum()
+        lowest = impurities[np.diff(values[order]) > 0].min(initial=lowest)
+    return lowest
+
+
 def test_bins_of_many_blocks_are_even_and_follow_their_cuts(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
     rows = Matrix.learnable(2000)
@@ -136,6 +174,24 @@ def test_boosted_stumps_take_the_best_newton_steps(spark):
     np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-margins)), atol=1e-5)
 
 
+def test_deep_trees_equal_those_of_a_plain_sequential_booster(spark):
+    rows, settings = Matrix.learnable(500), replace(SHALLOW, n_trees=40, max_bins=16)
+    with TrainingSet(rows.frame(spark)) as train:
+        model, cuts = fit_boosted_trees(train, settings), train.binned(16).cuts
+    margins = plain_margins(rows, np.ones(500, bool), cuts, settings)
+    scored = by_key(model.transform(rows.frame(spark)), "row_id")
+    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-margins)), atol=1e-6)
+
+
+@pytest.mark.parametrize(("n_odd_rows", "n_nodes"), [(17, 1), (20, 3)])
+def test_the_leaf_minimum_holds_beside_hundreds_of_millions_of_rows(n_odd_rows, n_nodes):
+    counts = np.array([300_000_000, n_odd_rows])
+    amounts = np.array([counts * [0, -0.5], counts / 4, counts])
+    tree = GrowingTree(np.array([0]), LEAFWISE)
+    tree.grow(histograms(np.array([[0, 1]]), np.zeros(2, int), amounts, 1, 2))
+    assert len(tree.nodes) == n_nodes
+
+
 def depth_of(tree, node=0):
     left = tree["left"][node]
     return 0 if left == node else 1 + max(depth_of(tree, left), depth_of(tree, left + 1))
@@ -178,6 +234,18 @@ def test_adaboost_rules_are_the_purest_splits_of_the_reweighted_rows(spark):
         weights[wrong] *= np.exp(rule.alpha)
 
 
+@pytest.mark.parametrize(("n_flipped", "n_rounds"), [(0, 1), (3, 50)])
+def test_adaboost_finds_the_purest_cut_of_continuous_features_in_every_round(spark, n_flipped, n_rounds):
+    features, weights = np.random.default_rng(0).normal(size=(4000, 6)), np.ones(4000)
+    rows = Matrix(np.arange(4000), ((features[:, 3] > 0.5) ^ (np.arange(4000) < n_flipped)).astype(int), features)
+    rules = [Rule(**rule) for rule in fit_classifier("adaboost", rows.frame(spark)).rules]
+    assert len(rules) == n_rounds
+    for rule in rules:
+        low = features[:, rule.feature_index] <= rule.threshold
+        assert gini_of(low, rows.labels, weights) <= lowest_gini(rows, weights) + 0.001
+        weights[np.where(low, rule.low_class, rule.high_class) != rows.labels] *= np.exp(rule.alpha)
+
+
 @pytest.mark.parametrize(("labels", "errors_and_votes"), [([0, 0, 1, 1], [(0, 1)]), ([0, 1, 0, 1], [])])
 def test_adaboost_ends_at_a_perfect_or_a_useless_rule(spark, labels, errors_and_votes):
     rows = Matrix(np.arange(4), np.array(labels), np.array([[1.0], [1.0], [2.0], [2.0]]))

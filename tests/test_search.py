@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from reelsift.models import search
-from reelsift.models.boosting import DEPTHWISE, LEAFWISE, Booster
+from reelsift.models.boosting import DEPTHWISE, LEAFWISE, Fit, boost
 from reelsift.models.search import all_candidates, best_of, cross_validate, random_candidates, successive_halving
-from reelsift.operators.blocks import Samples
+from reelsift.models.training_set import TrainingSet
 from reelsift.operators.splits import StratifiedOrder
-from tests.helpers import Matrix
+from tests.helpers import Matrix, by_key
+from tests.plain_boosting import plain_margins
 
 
 def test_grids_and_random_draws():
@@ -21,15 +22,27 @@ def test_grids_and_random_draws():
     assert drawn == random_candidates(DEPTHWISE, search.DEPTHWISE_GRID, 30)
 
 
-def test_broadcast_and_distributed_subsets_give_the_same_accuracies(spark, monkeypatch):
+def test_fits_that_share_passes_give_the_accuracies_they_give_alone(spark, monkeypatch):
     order = StratifiedOrder.of(Matrix.learnable(900).frame(spark))
     candidates = all_candidates(replace(DEPTHWISE, max_depth=2, row_share=0.7), {"n_trees": (1, 20)})
     outcomes = cross_validate(order, 600, candidates)
     assert best_of(outcomes).settings.n_trees == 20 and 0.85 < best_of(outcomes).mean_accuracy < 0.95
+
+    monkeypatch.setattr(search, "FITS_PER_PASS", 1)
     assert [cross_validate(order, 600, [candidate])[0] for candidate in candidates] == outcomes
 
-    monkeypatch.setattr(search, "MAX_BROADCAST_SUBSET_BYTES", 0)
-    assert cross_validate(order, 600, candidates) == outcomes
+
+def test_fold_accuracies_of_a_hundred_trees_of_31_leaves_equal_an_independent_fit(spark):
+    rows = Matrix.learnable(1500)
+    rows.labels[::7] ^= 1
+    order = StratifiedOrder.of(rows.frame(spark))
+    [outcome] = cross_validate(order, 1500, [LEAFWISE])
+
+    with TrainingSet(rows.frame(spark)) as train:
+        cuts, folds = train.binned(LEAFWISE.max_bins).cuts, by_key(order.folds(3, 1500), "row_id").fold.to_numpy()
+    for fold, accuracy in enumerate(outcome.fold_accuracy):
+        is_right = (plain_margins(rows, folds != fold, cuts, LEAFWISE) > 0) == rows.labels
+        assert accuracy == pytest.approx(is_right[folds == fold].mean())
 
 
 def test_folds_are_really_held_out(spark):
@@ -42,12 +55,10 @@ def test_folds_are_really_held_out(spark):
     "settings",
     [replace(LEAFWISE, max_leaves=70), replace(DEPTHWISE, min_leaf_weight=5), replace(DEPTHWISE, min_leaf_weight=20)],
 )
-def test_limits_out_of_reach_do_not_change_the_trees(settings):
-    rows = Matrix.learnable(100)
-    bins = np.digitize(rows.features, [-1, -0.5, 0, 0.5, 1]).astype(np.uint8)
-    block = Samples(rows.ids, bins, rows.labels, np.ones(100), np.zeros(100))
+def test_limits_out_of_reach_do_not_change_the_trees(spark, settings):
     assert settings.on_rows(100) != settings
-    given, lowered = (Booster(choice, 6, 6, seed=1).fit_block(block)[1] for choice in (settings, settings.on_rows(100)))
+    with TrainingSet(Matrix.learnable(100).frame(spark)) as train:
+        (_, given), (_, lowered) = boost(train.binned(6), [Fit(settings), Fit(settings.on_rows(100))])
     assert np.array_equal(np.concatenate(given), np.concatenate(lowered))
 
 
