@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reelsift.functions.draws import SEED
-from reelsift.functions.vectors import array_literal, dot, sigmoid
-from reelsift.models.base import Classifier, logistic, with_margin, with_probability
+from reelsift.functions.vectors import sigmoid
+from reelsift.models.base import Classifier, batch_score, logistic, with_margin, with_probability
+from reelsift.models.replicas import REPLICAS, Replicas
 from reelsift.models.training_set import TrainingSet
 from reelsift.operators.blocks import RowBlocks, Samples, row_slices
 
@@ -33,8 +34,8 @@ _CERTAIN_MARGIN = 30.0
 
 # A loss with its first and second derivative, at margins that are positive where the prediction is right.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-# From the rows and a mask of the features that vary, to the coefficients followed by the intercept.
-Solver = Callable[[RowBlocks[Samples], np.ndarray], np.ndarray]
+# From a mask of the features that vary, to the coefficients followed by the intercept.
+Solver = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -46,37 +47,42 @@ class LinearModel(Classifier):
     gives_log_odds: bool
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        margin = dot(rows["features"], array_literal(self.coefficients)) + self.intercept
+        margin = batch_score(rows.sparkSession, self.margins)
         return with_probability(rows, sigmoid(margin)) if self.gives_log_odds else with_margin(rows, margin)
 
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        """Summed row by row, since a matrix product may round equal rows differently."""
+        return (features * self.coefficients).sum(axis=1) + self.intercept
+
     def importances(self) -> np.ndarray:
         return np.abs(self.coefficients)
 
 
 def fit_logistic_regression(train: TrainingSet) -> LinearModel:
     """Minimise the summed log loss plus half the squared coefficients."""
-    return _fit(train, partial(_newton, _log_loss), gives_log_odds=True)
+    return _fit(train.blocks(), partial(_newton, _log_loss, train.blocks()), gives_log_odds=True)
 
 
 def fit_linear_svc(train: TrainingSet) -> LinearModel:
     """Minimise the summed squared hinge loss plus half the squared coefficients."""
-    return _fit(train, partial(_newton, _squared_hinge), gives_log_odds=False)
+    return _fit(train.blocks(), partial(_newton, _squared_hinge, train.blocks()), gives_log_odds=False)
 
 
-def fit_sgd_linear(train: TrainingSet, seed: int = SEED) -> LinearModel:
+def fit_sgd_linear(train: TrainingSet, seed: int = SEED, replicas: int = REPLICAS) -> LinearModel:
     """Approach the minimum of the mean hinge loss, with a slight penalty, by stochastic gradient steps.
 
-    In every pass each block steps through its own rows, and the results are averaged (McDonald et al. 2010).
+    Each of the ``replicas`` steps through its own rows, and the results are averaged (McDonald et al. 2010).
     """
-    return _fit(train, partial(_averaged_descent, seed), gives_log_odds=False)
+    dealt = train.replicas(replicas)
+    return _fit(dealt.shares, partial(_averaged_descent, dealt, seed), gives_log_odds=False)
 
 
-def _fit(train: TrainingSet, solve: Solver, gives_log_odds: bool) -> LinearModel:
+def _fit(blocks: RowBlocks[Samples], solve: Solver, gives_log_odds: bool) -> LinearModel:
     """Constant features get no weight, as they would only take over part of the intercept."""
-    highest, negated_lowest = train.blocks().reduce(_extremes, np.maximum)
+    highest, negated_lowest = blocks.reduce(_extremes, np.maximum)
     *varies, has_both_classes = highest > -negated_lowest
     if has_both_classes:
-        parameters = solve(train.blocks(), np.array(varies))
+        parameters = solve(np.array(varies))
     else:
         parameters = np.append(np.zeros(len(varies)), _CERTAIN_MARGIN if highest[-1] else -_CERTAIN_MARGIN)
     return LinearModel(parameters[:-1], float(parameters[-1]), gives_log_odds)
@@ -131,11 +137,13 @@ def _loss_terms(
     return values.sum(), slopes @ rows, scaled.T @ scaled
 
 
-def _averaged_descent(seed: int, blocks: RowBlocks[Samples], varies: np.ndarray) -> np.ndarray:
+def _averaged_descent(replicas: Replicas, seed: int, varies: np.ndarray) -> np.ndarray:
     parameters, lowest, n_stalled = np.zeros(len(varies) + 1), np.inf, 0
     for pass_no in range(1, MAX_PASSES + 1):
-        weighted, loss, weight = blocks.sum(partial(_descend_hinge, parameters, varies, pass_no, seed))
-        parameters = weighted / weight
+        descend, loss, weight = partial(_descend_hinge, varies, pass_no, seed), 0.0, 0.0
+        for turn in replicas.turns():
+            results, losses, weights = zip(*replicas.take_turn(turn, parameters, descend))
+            parameters, loss, weight = np.average(results, 0, weights), loss + sum(losses), weight + sum(weights)
         n_stalled = 0 if loss / weight < lowest - SGD_TOLERANCE else n_stalled + 1
         lowest = min(lowest, loss / weight)
         if n_stalled == SGD_PATIENCE:
@@ -144,9 +152,9 @@ def _averaged_descent(seed: int, blocks: RowBlocks[Samples], varies: np.ndarray)
 
 
 def _descend_hinge(
-    parameters: np.ndarray, varies: np.ndarray, pass_no: int, seed: int, block: Samples
+    varies: np.ndarray, pass_no: int, seed: int, parameters: np.ndarray, block: Samples, _replica: int
 ) -> tuple[np.ndarray, float, float]:
-    """One shuffled pass over a block: its parameters times its weight, its summed loss, and its weight."""
+    """One shuffled pass over a block: the new parameters, its summed loss, and its weight."""
     block = block.take(block.random_generator(seed, pass_no).permutation(len(block.ids)))
     rows, loss = _signed_rows(block, varies), 0.0
     rate = SGD_STEP_SCALE / (pass_no * np.square(rows).sum(axis=1).mean())
@@ -155,4 +163,4 @@ def _descend_hinge(
         pulls = block.weights[batch] * (shortfalls > 0)
         loss += pulls @ shortfalls
         parameters = parameters + rate * (pulls @ rows[batch] / SGD_BATCH_ROWS - SGD_PENALTY * parameters)
-    return parameters * block.weights.sum(), loss, block.weights.sum()
+    return parameters, loss, block.weights.sum()

@@ -1,11 +1,12 @@
 """Data-parallel training of the neural networks, with a falling learning rate and early stopping.
 
-An epoch is one Spark job: every block of rows runs mini-batch Adam from the current weights, and the results are
-averaged by row count (McMahan et al. 2017). Only weights travel, and a lost task is simply run again.
+Replicas run mini-batch Adam from the current weights on their own rows, and the results are averaged by row count
+(McMahan et al. 2017). Only weights and Adam's moments travel, and a lost task is simply run again.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from reelsift.functions.draws import SEED
 from reelsift.functions.vectors import sigmoid
 from reelsift.models.base import Classifier, batch_score, with_probability
 from reelsift.models.layers import Network, stack_layers
+from reelsift.models.replicas import REPLICAS, Replicas
 from reelsift.models.training_set import TrainingSet
 from reelsift.operators.blocks import RowBlocks, Samples, row_slices
 from reelsift.operators.splits import split_sides, with_exact_split
@@ -100,18 +102,21 @@ class NetworkModel(Classifier):
 class NetworkData(NamedTuple):
     """Cached rows to fit on and rows to validate on, which any number of trainings can share."""
 
-    fitting: RowBlocks[Samples]
+    fitting: Replicas
     validation: RowBlocks[Samples]
     n_features: int
 
 
 @contextmanager
-def network_data(train: DataFrame, validation: DataFrame | None = None, seed: int = SEED) -> Iterator[NetworkData]:
+def network_data(
+    train: DataFrame, validation: DataFrame | None = None, seed: int = SEED, replicas: int = REPLICAS
+) -> Iterator[NetworkData]:
     """Without ``validation``, a random part of ``train`` is held back for it."""
     if validation is None:
         train, validation = split_sides(with_exact_split(train, "row_id", VALIDATION_PERCENT, seed))
     with TrainingSet(train) as fitting, TrainingSet(validation) as held_back:
-        yield NetworkData(fitting.blocks(), held_back.blocks(), fitting.blocks().reduce(_n_features, max))
+        n_features = held_back.blocks().reduce(Samples.n_features, max)
+        yield NetworkData(fitting.replicas(replicas), held_back.blocks(), n_features)
 
 
 def train_network(
@@ -120,11 +125,14 @@ def train_network(
     """Yield every epoch's figures and weights until the schedule ends or the caller stops asking."""
     model = NetworkModel.untrained(settings, data.n_features, seed)
     rate, lowest_loss, n_stalled = settings.learning_rate, math.inf, 0
+    moments = _Moments(np.zeros_like(model.parameters), np.zeros_like(model.parameters), 0)
     for epoch in range(1, schedule.max_epochs + 1):
-        descend = partial(_descend, model, rate, settings.batch_size, data.fitting.n_rows, seed, epoch)
-        parameters, train_tally = data.fitting.sum(descend, model.parameters.nbytes)
-        model = replace(model, parameters=parameters)
-        train_loss, train_accuracy = (train_tally / data.fitting.n_rows).tolist()
+        descend, train_tally = partial(_descend, rate, settings.batch_size, seed, epoch), np.zeros(2)
+        for turn in data.fitting.turns():
+            weights, sizes, tallies, sent = zip(*data.fitting.take_turn(turn, (model, moments), descend))
+            model = replace(model, parameters=sum(own * (size / sum(sizes)) for own, size in zip(weights, sizes)))
+            moments, train_tally = sent[0] or moments, train_tally + sum(tallies)
+        train_loss, train_accuracy = (train_tally / data.fitting.shares.n_rows).tolist()
         val_loss, val_accuracy = (data.validation.sum(partial(_validate, model)) / data.validation.n_rows).tolist()
         improved = val_loss < lowest_loss
         yield Epoch(epoch, train_loss, train_accuracy, val_loss, val_accuracy, rate, improved), model
@@ -150,10 +158,6 @@ def train_and_keep_best(
     return small_table(spark, history, EPOCH_DDL)
 
 
-def _n_features(block: Samples) -> int:
-    return block.features.shape[1]
-
-
 def _tally(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The summed log loss and the number of correct predictions."""
     loss = np.logaddexp(0, np.where(labels == 1, -logits, logits), dtype=float).sum()
@@ -164,31 +168,43 @@ def _validate(model: NetworkModel, block: Samples) -> np.ndarray:
     return _tally(model.logits(block.features.astype(np.float32)), block.labels)
 
 
+class _Moments(NamedTuple):
+    """Adam's running means of the gradient and of its square, after ``n_steps`` steps."""
+
+    means: np.ndarray
+    squares: np.ndarray
+    n_steps: int
+
+
 def _descend(
-    model: NetworkModel, rate: float, batch_size: int, n_all_rows: int, seed: int, epoch: int, block: Samples
-) -> tuple[np.ndarray, np.ndarray]:
-    """One shuffled pass over a block: its share of the averaged weights, and its tally."""
-    network = Network(stack_layers(**model.architecture), model.parameters.copy())
-    random, take_step = block.random_generator(seed, epoch), _adam(network, rate)
-    features, tally = block.features.astype(np.float32), np.zeros(2)
+    rate: float,
+    batch_size: int,
+    seed: int,
+    epoch: int,
+    state: tuple[NetworkModel, _Moments],
+    share: Samples,
+    replica: int,
+) -> tuple[np.ndarray, int, np.ndarray, _Moments | None]:
+    """One shuffled pass over a share: the new weights, the number of rows, their tally, and Adam's moments.
+
+    The moments of all replicas estimate the same thing and are twice as large as the weights, so only one sends them.
+    """
+    model, moments = copy.deepcopy(state)
+    network, random = Network(stack_layers(**model.architecture), model.parameters), share.random_generator(seed, epoch)
+    features, tally = share.features.astype(np.float32), np.zeros(2)
     for batch in np.array_split(random.permutation(len(features)), math.ceil(len(features) / batch_size)):
-        tally += _tally(network.backpropagate(features[batch], block.labels[batch], random), block.labels[batch])
-        take_step()
-    return network.parameters * (len(features) / n_all_rows), tally
-
-
-def _adam(network: Network, rate: float) -> Callable[[], None]:
-    """A function that moves the weights one step against the gradient. Its moments start anew in every task."""
-    means, squares, n_steps = np.zeros_like(network.parameters), np.zeros_like(network.parameters), 0
-
-    def take_step() -> None:
-        nonlocal n_steps
-        n_steps += 1
-        size = rate * math.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
-        for part in row_slices(len(means), _WEIGHTS_AT_ONCE):
-            gradient, mean, square = network.gradient[part], means[part], squares[part]
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            network.parameters[part] -= size * mean / (np.sqrt(square) + _ADAM_EPSILON)
-
-    return take_step
+        tally += _tally(network.backpropagate(features[batch], share.labels[batch], random), share.labels[batch])
+        moments = _adam_step(network, moments, rate)
+    return network.parameters, len(features), tally, None if replica else moments
+
+
+def _adam_step(network: Network, moments: _Moments, rate: float) -> _Moments:
+    """Move the weights one step against the gradient, in place."""
+    n_steps = moments.n_steps + 1
+    size = rate * math.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
+    for part in row_slices(len(network.parameters), _WEIGHTS_AT_ONCE):
+        gradient, mean, square = network.gradient[part], moments.means[part], moments.squares[part]
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+        network.parameters[part] -= size * mean / (np.sqrt(square) + _ADAM_EPSILON)
+    return moments._replace(n_steps=n_steps)

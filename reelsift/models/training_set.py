@@ -10,6 +10,7 @@ from typing import Any, Self, TypeVar
 from pyspark.sql import DataFrame
 
 from reelsift.models.binning import BinnedRows, binned
+from reelsift.models.replicas import Replicas, share_count
 from reelsift.operators.blocks import RowBlocks, Samples, pack_samples
 
 Form = TypeVar("Form")
@@ -36,6 +37,12 @@ class TrainingSet:
     def binned(self, max_bins: int) -> BinnedRows:
         return self._made_once(max_bins, lambda: self._caches.enter_context(binned(self.blocks(), max_bins)))
 
+    def replicas(self, count: int) -> Replicas:
+        def deal() -> RowBlocks[Samples]:
+            return self._caches.enter_context(pack_samples(self.rows, self.count(), share_count(self.count(), count)))
+
+        return Replicas(self._made_once(("shares", count), deal), count)
+
     def _made_once(self, key: Hashable, make: Callable[[], Form]) -> Form:
         with self._lock:
             if key not in self._forms:

@@ -6,8 +6,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from reelsift.models import studies
-from reelsift.models.catalog import load_classifier
+from reelsift.models import linear, replicas, studies
+from reelsift.models.catalog import fit_classifier, load_classifier
 from reelsift.models.layers import FEEDFORWARD, NETWORK_KINDS, RECURRENT, Network, stack_layers
 from reelsift.models.networks import (
     SHORT_SCHEDULE,
@@ -16,8 +16,9 @@ from reelsift.models.networks import (
     NetworkSettings,
     network_data,
     train_and_keep_best,
+    train_network,
 )
-from reelsift.models.studies import SEARCH_SPACE, Study, Trial, exploring_settings, should_prune, suggest_settings
+from reelsift.models.studies import SEARCH_SPACE, Study, Trial, should_prune, suggest_settings
 from reelsift.plans.networks import full_training_settings
 from tests.helpers import Matrix, by_key
 
@@ -81,18 +82,34 @@ def history_of(*accuracies):
 
 
 @pytest.mark.parametrize("kind", NETWORK_KINDS)
-def test_trials_cover_the_search_space_and_then_close_in(kind):
-    trials = []
-    for number in range(60):
-        settings = suggest_settings(kind, number, trials)
-        trials.append(Trial(number, 1, settings, history_of(-abs(math.log10(settings.learning_rate) + 3))))
-    assert len({trial.settings for trial in trials}) == 60
+def test_trials_differ_and_cover_the_search_space(kind):
+    trials = [suggest_settings(kind, number) for number in range(60)]
+    assert len(set(trials)) == 60
     for name, span in SEARCH_SPACE.items():
-        assert all(span.low <= getattr(trial.settings, name) <= span.high for trial in trials)
-        explored = [span.position_of(getattr(settings, name)) for settings in exploring_settings(kind)]
-        assert min(explored) < 0.1 and max(explored) > 0.9
-    accuracies = [trial.accuracy for trial in trials]
-    assert np.mean(accuracies[-20:]) > np.mean(accuracies[: studies.N_EXPLORING_TRIALS]) + 0.5
+        values = [getattr(settings, name) for settings in trials]
+        assert span.low <= min(values) <= min(values[:12]) <= span.value_at(0.1)
+        assert span.value_at(0.9) <= max(values[:12]) <= max(values) <= span.high
+
+
+@pytest.mark.parametrize("trial_no", range(4))
+def test_the_first_trials_are_as_likely_to_be_wide_as_narrow(trial_no):
+    widths = [suggest_settings(FEEDFORWARD, trial_no, seed).hidden_dim for seed in range(2000)]
+    np.testing.assert_allclose(np.quantile(widths, [0, 0.25, 0.5, 0.75, 1]), np.linspace(64, 1024, 5), atol=35)
+
+
+def test_training_does_not_depend_on_how_many_blocks_hold_the_rows(spark, monkeypatch):
+    train, validation = Matrix.learnable(15_000).scaled().split()
+    losses, accuracies = [], []
+    for n_blocks in (4, 64):
+        monkeypatch.setattr(replicas, "ROWS_BETWEEN_AVERAGINGS", math.ceil(12_000 / n_blocks))
+        monkeypatch.setattr(linear, "MAX_PASSES", 1)
+        with network_data(train.frame(spark), validation.frame(spark)) as data:
+            assert data.fitting.shares.rdd.count() == n_blocks
+            epoch, _ = next(train_network(data, replace(SMALL, learning_rate=0.003), SHORT_SCHEDULE))
+        margins = fit_classifier("sgd_linear", train.frame(spark)).margins(validation.features)
+        losses.append(epoch.val_loss)
+        accuracies.append(np.mean((margins > 0) == validation.labels))
+    assert max(losses) < 0.3 and np.ptp(losses) < 0.03 and min(accuracies) > 0.85 and np.ptp(accuracies) < 0.03
 
 
 def test_lagging_trials_are_pruned_once_exploring_is_over():
