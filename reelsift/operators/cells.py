@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelsift.functions.draws import random_fraction
@@ -65,23 +66,18 @@ class Cells:
         parts = (squared_distances(points[rows], self.centres) for rows in chunks(len(points), len(self)))
         return np.concatenate([distances.argmin(axis=1) for distances in parts]).astype(np.int32)
 
-    def nearest(self, points: np.ndarray, n_cells: int, sizes: np.ndarray, min_members: int) -> np.ndarray:
-        """A ``points x cells`` mask of the ``n_cells`` nearest cells, and more until they hold ``min_members``."""
-        order = squared_distances(points, self.centres).argsort(axis=1)
-        members_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-        mask = np.empty(order.shape, bool)
-        np.put_along_axis(mask, order, (np.arange(len(self)) < n_cells) | (members_before < min_members), axis=1)
-        return mask
-
-    def within_reach(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """A ``points x cells`` mask of the cells that a ball around each point may touch.
-
-        A cell lies wholly beyond the plane halfway between its centre and the point's own centre.
-        """
-        distances = squared_distances(points, self.centres)
-        error = PRODUCT_ERROR * (squared_lengths(points)[:, None] + squared_lengths(self.centres).max())
-        separations = np.sqrt(squared_distances(self.centres[distances.argmin(axis=1)], self.centres) + error)
-        return distances - distances.min(axis=1, keepdims=True) <= 2 * separations * radii[:, None] + error
+    def nearest(self, points: np.ndarray, n_cells: int, sizes: np.ndarray, min_members: int) -> pa.ListArray:
+        """For each point its ``n_cells`` nearest cells, and more until they hold ``min_members``."""
+        surely_enough = min(max(n_cells, min_members + np.count_nonzero(sizes == 0)), len(self))
+        lists = []
+        for rows in chunks(len(points), len(self)):
+            distances = squared_distances(points[rows], self.centres)
+            distances, cells = _closest(surely_enough, distances, np.broadcast_to(np.arange(len(self)), distances.shape))
+            cells = np.take_along_axis(cells, distances.argsort(axis=1), axis=1).astype(np.int32)
+            members_before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
+            wanted = (np.arange(surely_enough) < n_cells) | (members_before < min_members)
+            lists.append(pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), cells[wanted]))
+        return pa.concat_arrays(lists)
 
     def count_for_recall(self, blocks: RowBlocks[np.ndarray], probes: np.ndarray, k: int, recall: float) -> int:
         """How many nearest cells hold the share ``recall`` of the ``probes``' true ``k`` nearest points.

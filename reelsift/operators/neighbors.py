@@ -1,10 +1,9 @@
 """The k-nearest-neighbour join of ``(row_id, features)`` rows by Euclidean distance, exact or approximate.
 
-Candidates are grouped into cells, and a query travels only to the cells that it needs:
-
-* The approximate join visits each query's nearest cells. How many is measured on the data, for a target recall.
-* The exact join (Lu et al. 2012) searches the query's own cell, and then every cell that lies within the distance
-  found there. The more dimensions of noise the data has, the fewer cells that rules out.
+* The approximate join groups the candidates into k-means cells of about ``4 sqrt(n)`` rows, and a query travels only
+  to its nearest cells. How many is measured on the data, for a target recall.
+* The exact join has one cell. No bound on distances rules out enough in a hundred noisy dimensions to pay for itself,
+  so it compares every query with every candidate in a single pass, and its work grows with their product.
 
 Queries and candidates are grouped into tiles of bounded size, so a crowded cell is many tasks, not one.
 A tile returns only ``k`` rows per query; no pair of rows is ever emitted just to be compared.
@@ -13,7 +12,7 @@ A tile returns only ``k`` rows per query; no pair of rows is ever emitted just t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,10 +31,6 @@ from reelsift.sources.tables import small_table
 # Distances that agree to this many decimals tie, and the lower id wins.
 DISTANCE_DECIMALS = 9
 
-# Exact queries may have to visit most cells and are copied for each, so their cells are large.
-EXACT_CELL_ROWS = 32_768
-APPROXIMATE_CELL_ROWS = 1_024
-MAX_CELLS = 16_384
 RECALL_PROBES = 256
 DEFAULT_RECALL = 0.9
 
@@ -53,8 +48,8 @@ def nearest_neighbors(
 ) -> DataFrame:
     """``(row_id, place, neighbor_id, distance)`` for the ``k`` nearest candidates of every query, or all there are.
 
-    Without ``candidates``, rows are matched with the other rows of their own table. With ``recall``, the search
-    is approximate and aims to find that share of the true neighbours; reported distances are exact either way.
+    Without ``candidates``, rows are matched with the other rows of their own table. With a ``recall`` below 1, the
+    search is approximate and aims to find that share of the true neighbours; reported distances are exact either way.
     """
     within_table = candidates is None
     n_needed = k + within_table
@@ -66,14 +61,7 @@ def nearest_neighbors(
     ship_package(queries.sparkSession)
     index = _CellIndex.build(members, n_members, queries, k, within_table, recall)
     routed = index.route_to_nearest(queries.select("row_id", "features"))
-    found = _first_places(index.search(routed), k)
-    if recall is not None or len(index.sizes) == 1:
-        return found
-
-    found = materialize(found)
-    radii = found.groupBy("row_id").agg((F.max("distance") + _TIE_WIDTH).alias("radius"))
-    further = index.search(index.route_within_radius(routed.join(radii, "row_id")))
-    return _first_places(found.drop("place").unionByName(further), k)
+    return _first_places(index.search(routed), k)
 
 
 def _without_surplus_copies(candidates: DataFrame, n_needed: int) -> DataFrame:
@@ -108,15 +96,13 @@ class _CellIndex:
     def build(
         cls, members: DataFrame, n_members: int, queries: DataFrame, k: int, within_table: bool, recall: float | None
     ) -> _CellIndex:
-        cell_rows = max(EXACT_CELL_ROWS if recall is None else APPROXIMATE_CELL_ROWS, 4 * math.isqrt(n_members))
-        n_cells = min(math.ceil(n_members / cell_rows), MAX_CELLS)
-        if n_cells == 1:
+        if recall is None or recall >= 1:
             return cls(members.withColumn("cell", F.lit(0)), None, np.array([n_members]), 1, k, within_table)
 
-        n_first_cells = 1
+        n_cells, n_first_cells = math.ceil(math.sqrt(n_members) / 4), 1
         with RowBlocks.pack(members, "row_id", _features, n_members) as blocks:
             cells = Cells.fit(blocks, random_vectors(members, n_members, n_cells, "cell seed"))
-            if recall is not None and (n_queries := queries.count()):
+            if n_queries := queries.count():
                 probes = random_vectors(queries, n_queries, RECALL_PROBES, "recall probe")
                 # Within one table a probe also finds itself, which must not count towards the recall.
                 share = (recall * k + within_table) / (k + within_table)
@@ -130,23 +116,24 @@ class _CellIndex:
         return cls(housed, cells, _rows_per_cell(housed, len(cells)), n_first_cells, k, within_table)
 
     def route_to_nearest(self, queries: DataFrame) -> DataFrame:
-        """Add the ``cells`` to search first. They always hold enough candidates to fill all places."""
+        """Add the ``cells`` to search. They always hold enough candidates to fill all places."""
         if self.cells is None:
             return queries.withColumn("cells", F.array(F.lit(0)))
         nearest = partial(
             self.cells.nearest, n_cells=self.n_first_cells, sizes=self.sizes, min_members=self.k + self.within_table
         )
-        return materialize(queries.withColumn("cells", _cell_lists(nearest, self.sizes, "features")))
 
-    def route_within_radius(self, searched: DataFrame) -> DataFrame:
-        """Replace the ``cells`` already searched by the other cells within each query's ``radius``."""
-        reachable = _cell_lists(self.cells.within_reach, self.sizes, "features", "radius")
-        return materialize(searched.select("row_id", "features", F.array_except(reachable, "cells").alias("cells")))
+        @F.arrow_udf("array<int>")
+        def nearest_cells(features: pa.Array) -> pa.Array:
+            return nearest(to_matrix(features))
+
+        return materialize(queries.withColumn("cells", nearest_cells("features")))
 
     def search(self, routed: DataFrame) -> DataFrame:
         """The ``k`` nearest members per query and tile.
 
-        A cell's visitors and members are each cut into strips, and every pair of strips is a tile.
+        A cell's visitors and members are each cut into strips, and every pair of strips is a tile. Tiles are dealt
+        over the tasks in turn.
         """
         visits = routed.select("row_id", "features", F.explode("cells").alias("cell"))
         n_visits = _rows_per_cell(visits, len(self.sizes))
@@ -167,12 +154,15 @@ class _CellIndex:
 
         def tiled(side: DataFrame, down: Column, across: Column, is_query: bool) -> DataFrame:
             placed = side.where(n_down * n_across > 0).select("*", down.alias("down"), across.alias("across"))
-            tile = (first_tile + F.col("down") * n_across + F.col("across")).cast("int")
+            tile = first_tile + F.col("down") * n_across + F.col("across")
             return placed.select(tile.alias("tile"), F.lit(is_query).alias("is_query"), "row_id", "features")
 
         visitors = tiled(visits, own(n_down), every(n_across), is_query=True)
         residents = tiled(self.members, every(n_down), own(n_across), is_query=False)
-        tiles = visitors.union(residents).repartitionById(max(1, int(n_tiles.sum())), "tile").groupBy("tile")
+        most_tasks = max(cores, int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_tasks = int(np.clip(n_tiles.sum(), 1, most_tasks))
+        dealt = visitors.union(residents).withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+        tiles = dealt.repartitionById(n_tasks, "task").groupBy("task", "tile")
         k, within_table = self.k, self.within_table
         return tiles.applyInArrow(lambda tile: _search_tile(tile, k, within_table), _PAIRS_DDL)
 
@@ -186,23 +176,6 @@ def _rows_per_cell(rows: DataFrame, n_cells: int) -> np.ndarray:
     return np.array([counts.get(cell, 0) for cell in range(n_cells)])
 
 
-def _cell_lists(mask_of: Callable[..., np.ndarray], sizes: np.ndarray, *columns: str) -> Column:
-    """Per row, the numbers of the cells that ``mask_of(features, *other columns)`` marks."""
-
-    @F.arrow_udf("array<int>")
-    def marked_cells(fields: pa.Array) -> pa.Array:
-        features, *others = fields.flatten()
-        arguments = [to_matrix(features), *(other.to_numpy() for other in others)]
-        parts = []
-        for rows in chunks(len(features), len(sizes)):
-            mask = mask_of(*(argument[rows] for argument in arguments))
-            offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))])
-            parts.append(pa.ListArray.from_arrays(offsets, mask.nonzero()[1].astype(np.int32)))
-        return pa.concat_arrays(parts)
-
-    return marked_cells(F.struct(*columns))
-
-
 def _search_tile(tile: pa.Table, k: int, within_table: bool) -> pa.Table:
     """Shortlist by a matrix product, which is fast but inexact, then rank the shortlist by true distances."""
     queries, members = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))

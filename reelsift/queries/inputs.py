@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelsift.operators.neighbors import DEFAULT_RECALL
 from reelsift.operators.scaling import fill_missing, standardize
 from reelsift.operators.splits import every_fifth_split, split_sides, with_label
 from reelsift.plans.variants import prepare_variants
@@ -48,8 +49,8 @@ def stored_as_base(samples: DataFrame, job_name: str) -> str:
     return folder
 
 
-def stored_variants(spark: SparkSession, data_dir: str) -> str:
+def stored_variants(spark: SparkSession, data_dir: str, recall: float | None = DEFAULT_RECALL) -> str:
     """Store all three variants of the feature matrix in a new folder, and return that folder."""
     folder = scratch_path(spark, "variants")
-    prepare_variants(with_split(_labelled_matrix(spark, data_dir)), folder, scale_on_all_rows=True)
+    prepare_variants(with_split(_labelled_matrix(spark, data_dir)), folder, scale_on_all_rows=True, recall=recall)
     return folder

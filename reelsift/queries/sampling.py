@@ -108,7 +108,7 @@ def approx_smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of the three stored variants: plain, oversampled, and oversampled with fewer dimensions."""
-    return SampleStore(spark, stored_variants(spark, data_dir)).all_variants().select(
+    return SampleStore(spark, stored_variants(spark, data_dir, recall=None)).all_variants().select(
         "variant",
         F.col("synthetic_no").isNotNull().alias("synthetic"),
         F.coalesce("synthetic_no", "row_id").alias("sample_no"),

@@ -20,9 +20,9 @@ def data_dir(request):
 
 
 @pytest.fixture
-def many_cells(monkeypatch):
-    """Divide a few hundred rows into several cells, and those into several tiles."""
-    for name in ("EXACT_CELL_ROWS", "APPROXIMATE_CELL_ROWS", "MAX_TILE_ROWS", "MIN_TILE_QUERIES"):
+def many_tiles(monkeypatch):
+    """Divide a few hundred rows into several tiles."""
+    for name in ("MAX_TILE_ROWS", "MIN_TILE_QUERIES"):
         monkeypatch.setattr(neighbors, name, 64)
 
 
@@ -34,21 +34,33 @@ def clustered(n_rows):
     return Matrix(np.arange(n_rows), (random.random(n_rows) < 0.3).astype(int), points)
 
 
-def test_exact_search_across_cells_and_tiles(spark, many_cells):
+def test_exact_search_across_tiles(spark, many_tiles):
     rows = clustered(600)
     assert_same_neighbors(nearest_neighbors(rows.frame(spark), 4), nearest_by_brute_force(rows, 4))
 
 
-def test_exact_search_in_another_table(spark, many_cells):
+def test_exact_search_in_another_table(spark, many_tiles):
     train, test = clustered(600).split()
     found = nearest_neighbors(test.frame(spark), 5, train.frame(spark))
     assert_same_neighbors(found, nearest_by_brute_force(test, 5, train))
 
 
-def test_only_cells_within_the_radius_are_visited():
-    cells, point = Cells(np.array([[0.0], [10.0], [40.0]])), np.array([[4.0]])
-    assert cells.within_reach(point, np.array([0.9])).tolist() == [[True, False, False]]
-    assert cells.within_reach(point, np.array([1.0])).tolist() == [[True, True, False]]
+def test_further_cells_are_visited_until_they_hold_enough_rows():
+    cells, points = Cells(np.array([[0.0], [10.0], [40.0]])), np.array([[4.0], [39.0]])
+    assert cells.nearest(points, 1, np.array([2, 9, 9]), min_members=3).to_pylist() == [[0, 1], [2]]
+
+
+def test_ten_times_the_rows_cost_far_fewer_than_ten_times_the_pairs_per_row(spark, monkeypatch):
+    search, pairs_per_row = neighbors._CellIndex.search, []
+
+    def count_pairs(index, routed):
+        pairs_per_row.append(np.mean([index.sizes[row.cells].sum() for row in routed.select("cells").collect()]))
+        return search(index, routed)
+
+    monkeypatch.setattr(neighbors._CellIndex, "search", count_pairs)
+    for n_rows in (3000, 30_000):
+        nearest_neighbors(Matrix.learnable(n_rows).frame(spark), 5, recall=0.9)
+    assert pairs_per_row[1] < min(5 * pairs_per_row[0], 30_000 / 10)
 
 
 @pytest.mark.parametrize(("n_rows", "recall"), [(1, None), (3, None), (3, 0.9)])
@@ -63,8 +75,7 @@ def test_minority_neighbors(spark, data_dir):
     assert_same_neighbors(sampling.minority_nearest_neighbors(spark, data_dir), expected)
 
 
-def test_approximate_neighbors_are_mostly_the_true_ones(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(neighbors, "APPROXIMATE_CELL_ROWS", 16)
+def test_approximate_neighbors_are_mostly_the_true_ones(spark, data_dir):
     matrix = Matrix.read(data_dir).scaled()
     found = by_key(sampling.approx_nearest_neighbors(spark, data_dir), "row_id", "place")
     exact = pd.DataFrame(nearest_by_brute_force(matrix, 5), columns=found.columns)
@@ -87,8 +98,7 @@ def test_the_five_nearest_training_rows_vote(spark, data_dir):
 @pytest.mark.parametrize(
     ("query", "near_share"), [(sampling.smote_oversample, 1), (sampling.approx_smote_oversample, 0.8)]
 )
-def test_synthetic_rows_lie_between_near_minority_rows(spark, data_dir, monkeypatch, query, near_share):
-    monkeypatch.setattr(neighbors, "APPROXIMATE_CELL_ROWS", 16)
+def test_synthetic_rows_lie_between_near_minority_rows(spark, data_dir, query, near_share):
     train, _ = Matrix.read(data_dir).scaled().split()
     minority = train.take(train.labels == 1)
     found = by_key(query(spark, data_dir), "synthetic_no")
