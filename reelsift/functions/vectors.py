@@ -35,10 +35,6 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(left: Column, right: Column) -> Column:
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
-
-
 def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 

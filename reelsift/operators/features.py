@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from reelsift.functions.dates import calendar_features, english_date, mixed_date
 from reelsift.functions.films import duration_minutes
-from reelsift.functions.keywords import keyword_flags
+from reelsift.functions.keywords import SPOILER_KEYWORDS, keyword_flags
 from reelsift.functions.text import text_measures
 from reelsift.functions.vectors import assemble
 from reelsift.operators.encoding import with_genre_codes
@@ -45,10 +45,10 @@ def with_duration_minutes(movies: DataFrame) -> DataFrame:
     return movies.withColumn("duration_minutes", duration_minutes(F.col("duration")))
 
 
-def review_row_features() -> dict[str, Column]:
+def review_row_features(keywords: Sequence[str] = SPOILER_KEYWORDS) -> dict[str, Column]:
     """The features that depend on nothing but a review's own text and date, by column name."""
     text = F.col("review_text")
-    return text_measures(text) | keyword_flags(text) | calendar_features(F.col("review_date"))
+    return text_measures(text) | keyword_flags(text, keywords) | calendar_features(F.col("review_date"))
 
 
 def with_rating_stats(movies: DataFrame, reviews: DataFrame) -> DataFrame:

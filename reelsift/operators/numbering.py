@@ -6,6 +6,7 @@ boundaries come from a random sample, so the partitions are materialised before
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -33,6 +34,16 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     return ranges.withColumn(name, within_range + _total_of_earlier_ranges(ranges, F.col(amount))).drop("_range")
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """``orderBy(...).limit(count)`` for a ``count`` of thousands, where one task could not take that from every other.
+
+    Each task proposes its own first rows, and the proposals meet in two steps.
+    """
+    proposed = rows.sortWithinPartitions(*order).where(F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK) < count)
+    n_groups = math.isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return proposed.repartition(n_groups, *rows.columns).orderBy(*order).limit(count)
+
+
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.plans.engineer import engineer_cleaned
-from reelsift.plans.evaluation import compare_evaluated, evaluate_models
+from reelsift.models.catalog import ModelStore
+from reelsift.operators.neighbors import DEFAULT_RECALL
+from reelsift.plans.engineer import DEFAULT_KEYWORDS, engineer_cleaned
+from reelsift.plans.evaluation import compare_evaluated, evaluate_listed
 from reelsift.plans.preprocess import preprocess_movie_lines, preprocess_review_lines
-from reelsift.plans.training import train_suite
+from reelsift.plans.training import SUITE, train_suite
 from reelsift.plans.variants import prepare_engineered
 from reelsift.session import run_together
-from reelsift.sources.json_files import read_json_lines
+from reelsift.sources.json_files import JsonLayout, read_json_records
 from reelsift.sources.samples import SampleStore
+from reelsift.sources.schemas import MOVIES, REVIEW_FIELDS
 
 # A single row has no variance, and so no principal components to train on.
 FEWEST_TRAINING_ROWS = 2
@@ -21,24 +24,32 @@ def run_from_files(
     spark: SparkSession,
     reviews_path: str,
     movies_path: str,
-    lexicon_path: str,
     output_dir: str,
-    recall: float | None = None,
+    lexicon_path: str | None = None,
+    keywords: str = DEFAULT_KEYWORDS,
+    layout: JsonLayout = "lines",
+    recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
-    """Clean, engineer, resample, train and evaluate, from two JSON-lines files to the ten best models.
+    """Clean, engineer, resample, train and evaluate, from two JSON files to the ten best models.
 
-    ``recall`` makes every neighbour search approximate, which millions of reviews need.
+    Every neighbour search is approximate with the given ``recall``; 1 makes it exact, and quadratic in the rows.
     """
-    review_lines, movie_lines = read_json_lines(spark, reviews_path), read_json_lines(spark, movies_path)
-    return run_from_lines(review_lines, movie_lines, lexicon_path, output_dir, recall)
+    review_lines = read_json_records(spark, reviews_path, REVIEW_FIELDS, layout)
+    movie_lines = read_json_records(spark, movies_path, MOVIES, layout)
+    return run_from_lines(review_lines, movie_lines, output_dir, lexicon_path, keywords, recall)
 
 
 def run_from_lines(
-    review_lines: DataFrame, movie_lines: DataFrame, lexicon_path: str, output_dir: str, recall: float | None = None
+    review_lines: DataFrame,
+    movie_lines: DataFrame,
+    output_dir: str,
+    lexicon_path: str | None = None,
+    keywords: str = DEFAULT_KEYWORDS,
+    recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
     """Run every stage on the stored output of the one before, each in its own folder below ``output_dir``.
 
-    The leaderboard is empty if too few labelled reviews name a known film to train on.
+    Only the models of this run compete, so the leaderboard is empty if too few labelled reviews name a known film.
     """
     spark = review_lines.sparkSession
     cleaned, engineered, samples, models, reports = (
@@ -49,9 +60,10 @@ def run_from_lines(
         lambda: preprocess_review_lines(review_lines, cleaned),
         lambda: preprocess_movie_lines(movie_lines, cleaned),
     )
-    engineer_cleaned(spark, cleaned, lexicon_path, engineered)
+    engineer_cleaned(spark, cleaned, engineered, lexicon_path, keywords)
     prepare_engineered(spark, engineered, samples, recall=recall)
-    if SampleStore(spark, samples).train().count() >= FEWEST_TRAINING_ROWS:
+    trained = SUITE if SampleStore(spark, samples).train().count() >= FEWEST_TRAINING_ROWS else ()
+    if trained:
         train_suite(spark, samples, models, f"{reports}/training", recall)
-    evaluate_models(spark, models, samples, reports)
+    evaluate_listed(ModelStore(spark, models), trained, SampleStore(spark, samples), reports)
     return compare_evaluated(spark, reports, f"{reports}/comparison")

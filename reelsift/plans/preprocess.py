@@ -16,10 +16,11 @@ from reelsift.session import materialize_columns, run_together
 from reelsift.sources.artifacts import write_json
 from reelsift.sources.csv_files import first_csv_rows, read_csv, write_csv
 from reelsift.sources.json_files import (
+    JsonLayout,
     accepted_records,
     decode_once,
     read_json_documents,
-    read_json_lines,
+    read_json_records,
     rejected_lines,
 )
 from reelsift.sources.schemas import CLEAN_MOVIES, CLEAN_REVIEWS, MOVIES, REVIEW_FIELDS
@@ -30,14 +31,18 @@ logger = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def preprocess_review_file(spark: SparkSession, input_path: str, output_dir: str, seed: int = SEED) -> DataFrame:
-    """Clean a JSON-lines file of reviews: one row per text, real dates, coded users, in random order."""
-    return preprocess_review_lines(read_json_lines(spark, input_path), output_dir, seed)
+def preprocess_review_file(
+    spark: SparkSession, input_path: str, output_dir: str, seed: int = SEED, layout: JsonLayout = "lines"
+) -> DataFrame:
+    """Clean a JSON file of reviews: one row per text, real dates, coded users, in random order."""
+    return preprocess_review_lines(read_json_records(spark, input_path, REVIEW_FIELDS, layout), output_dir, seed)
 
 
-def preprocess_movie_file(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Clean a JSON-lines file of films, reading release dates from their mixed forms."""
-    return preprocess_movie_lines(read_json_lines(spark, input_path), output_dir)
+def preprocess_movie_file(
+    spark: SparkSession, input_path: str, output_dir: str, layout: JsonLayout = "lines"
+) -> DataFrame:
+    """Clean a JSON file of films, reading release dates from their mixed forms."""
+    return preprocess_movie_lines(read_json_records(spark, input_path, MOVIES, layout), output_dir)
 
 
 def preprocess_review_lines(lines: DataFrame, output_dir: str, seed: int = SEED) -> DataFrame:

@@ -7,6 +7,8 @@ fields are first read as variants, so that a wrongly typed one becomes null.
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType, VariantType
@@ -17,6 +19,8 @@ from reelsift.operators.joins import broadcast_if_small
 from reelsift.operators.numbering import with_running_total
 from reelsift.session import materialize_columns
 
+JsonLayout = Literal["lines", "documents"]
+
 JSON_SUFFIXES = (".json", ".jsonl", ".ndjson")
 COMPRESSION_SUFFIXES = ("", ".gz", ".bz2", ".zst")
 
@@ -31,15 +35,26 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.text(path)
     _require_json_files(text)
-    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = materialize_columns(
-        text.select(
-            F.col("value").alias("line"),
-            file_split.alias("file_split"),
-            F.xxhash64(file_split).alias("split_id"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    return number_lines(text.select(F.col("value").alias("line"), file_split()))
+
+
+def read_json_records(spark: SparkSession, path: str, schema: StructType, layout: JsonLayout = "lines") -> DataFrame:
+    """``read_json_lines``, or the same numbered lines from ``documents``: files that each hold an array of objects."""
+    if layout == "lines":
+        return read_json_lines(spark, path)
+    objects = _read_objects(spark, path, schema)
+    return number_lines(objects.select(F.to_json(F.struct(*schema.names)).alias("line"), file_split()))
+
+
+def file_split() -> Column:
+    """The part of a file that a scanned row comes from."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("file_split")
+
+
+def number_lines(scan: DataFrame) -> DataFrame:
+    """``(line_no, line)`` from a scan's ``line`` and ``file_split``, numbered from 1 in order of file name."""
+    serial = F.monotonically_increasing_id()
+    lines = materialize_columns(scan.withColumns({"split_id": F.xxhash64("file_split"), "serial": serial}))
     # Serials are consecutive within a split, so one shift per split turns them into line numbers.
     splits = lines.groupBy("file_split", "split_id").agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
     ends = with_running_total(splits, ["file_split"], "n", "last_line_no")
@@ -53,8 +68,7 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> D
 
     Such files are exports of tables, so a number that was written as ``NaN`` or ``Infinity`` comes back as that.
     """
-    objects = spark.read.schema(_as_variants(schema)).options(multiLine=True, mode="FAILFAST").json(path)
-    return objects.withColumns(
+    return _read_objects(spark, path, schema).withColumns(
         {field.name: _typed(F.col(field.name), field.dataType, keep_non_finite=True) for field in schema}
     )
 
@@ -89,6 +103,10 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return accepted_records(decode_lines(lines, schema))
 
 
+def _read_objects(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(_as_variants(schema)).options(multiLine=True, mode="FAILFAST").json(path)
+
+
 def _require_json_files(scan: DataFrame) -> None:
     suffixes = tuple(kind + compression for kind in JSON_SUFFIXES for compression in COMPRESSION_SUFFIXES)
     for name in scan.inputFiles():

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelsift.operators import svd
 from reelsift.operators.pca import Projection
 from reelsift.operators.svd import LatentSpace
 from reelsift.queries import sampling, text
@@ -38,6 +39,12 @@ def test_a_saved_latent_space_projects_new_texts(spark, tmp_path):
     assert found == [rows_of(fitted)[0], (2, [0, 0, 0]), (3, [0, 0, 0])]
 
 
+def test_an_unconverged_basis_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        text.review_text_svd(spark, small_dir)
+
+
 def test_texts_without_any_term_get_zeros(spark):
     reviews = small_table(spark, [(1, "?"), (2, None)], "review_id bigint, review_text string")
     assert rows_of(LatentSpace.fit_transform(reviews, 2)[1]) == [(1, [0, 0]), (2, [0, 0])]

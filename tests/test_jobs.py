@@ -43,9 +43,9 @@ def raw(medium_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def output(spark, raw, medium_dir, tmp_path_factory):
+def output(spark, raw, tmp_path_factory):
     folder = tmp_path_factory.mktemp("output")
-    run("run-all", raw / "reviews.json", raw / "movies.json", table_path(medium_dir, "sentiment_lexicon"), folder)
+    run("run-all", raw / "reviews.json", raw / "movies.json", folder)
     return folder
 
 

@@ -1,14 +1,21 @@
 """The queries that fit models, judged on their held-out rows."""
 
 import itertools
+import shutil
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
+from reelsift.models.catalog import TRAINERS, ModelStore
+from reelsift.models.linear import LinearModel
 from reelsift.models.search import DEPTHWISE_GRID, LEAFWISE_GRID
+from reelsift.plans.end_to_end import run_from_lines
 from reelsift.queries import classifiers, features, streams, training
 from reelsift.queries.common_sql import DISTINCT_REVIEWS, REVIEW_RECORDS
 from reelsift.queries.features_sql import EXACT_ENGINEERED_FEATURES
+from reelsift.sources.tables import read_table, table_path
 from tests.helpers import Matrix, by_key, roc_auc, run_sql
 
 
@@ -96,6 +103,24 @@ def test_too_few_reviews_give_an_empty_leaderboard(spark, empty_dir):
     assert training.raw_files_to_leaderboard(spark, empty_dir).isEmpty()
 
 
+def test_models_left_by_an_earlier_run_are_not_on_the_leaderboard(spark, empty_dir, tmp_path):
+    earlier = LinearModel(np.zeros(149), 0.0, gives_log_odds=True)
+    ModelStore(spark, str(tmp_path / "models")).save(earlier, "base", "logistic_regression")
+    lines = (read_table(spark, empty_dir, name) for name in ("review_lines", "movie_lines"))
+    assert run_from_lines(*lines, str(tmp_path)).isEmpty()
+
+
+def test_reviews_of_known_films_give_a_leaderboard(spark, medium_dir, tmp_path, monkeypatch):
+    for name in ("depthwise_boosting", "leafwise_boosting", "gradient_boosting"):
+        few_trees = replace(TRAINERS[name].keywords["settings"], n_trees=3)
+        monkeypatch.setitem(TRAINERS, name, partial(TRAINERS[name], settings=few_trees))
+    for name, source in {"review_lines": None, "sentiment_lexicon": None, "movie_lines": "catalog_lines"}.items():
+        shutil.copyfile(table_path(medium_dir, source or name), table_path(str(tmp_path), name))
+    board = by_key(training.raw_files_to_leaderboard(spark, str(tmp_path)), "place")
+    assert len(board) == 10 and board.model.is_unique and board.accuracy.is_monotonic_decreasing
+    assert board.accuracy[0] > 0.65
+
+
 def test_class_weights_balance_the_recalls(spark, medium_dir, sides):
     report, (train, test) = by_key(training.train_class_weighted_models(spark, medium_dir), "model", "label"), sides
     np.testing.assert_allclose(report.class_weight, np.tile(len(train.ids) / 2 / np.bincount(train.labels), 5))

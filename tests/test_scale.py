@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators import blocks, joins
 from reelsift.operators.blocks import RowBlocks, partition_count
-from reelsift.operators.numbering import with_position, with_running_total
+from reelsift.operators.numbering import first_rows, with_position, with_running_total
 from reelsift.operators.statistics import describe
 from reelsift.queries import cleaning, exploration, features, sampling, text
 from reelsift.sources.tables import spread
@@ -51,6 +51,12 @@ def test_positions_and_running_totals_continue_across_partitions(spark, as_if_la
     assert rows_of(with_running_total(numbers, ["id"], "id", "sum")) == [(n, n * (n + 1) // 2) for n in range(1000)]
 
 
+def test_only_each_tasks_first_rows_are_shuffled_to_find_the_first_of_all(spark):
+    first = first_rows(spark.range(10_000, numPartitions=7), [F.col("id") % 100, F.desc("id")], 150)
+    assert [row.id for row in first.collect()] == sorted(range(10_000), key=lambda n: (n % 100, -n))[:150]
+    assert re.search(r"Exchange.*\n.*Filter.*< 150.*\n.*Sort", first._jdf.queryExecution().executedPlan().toString())
+
+
 def test_long_texts_that_are_counted_by_digest_still_tie_by_their_spelling(spark):
     long = [letter * 40 for letter in "abcdef"]
     columns = {
