@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by a folder that Parquet files arrive in.
+"""The streaming jobs, fed by a folder that files arrive in.
 
 With an ``interval`` such as '1 minute' a job runs until it is stopped. Without one it works off what has arrived and
 ends, and the next run goes on from there.
@@ -11,26 +11,46 @@ from pyspark.sql import SparkSession
 from reelsift.models.reviews import TextClassifier
 from reelsift.plans.preprocess import read_cleaned_reviews
 from reelsift.session import materialize_columns
-from reelsift.sources.schemas import LINES, MOVIES, REVIEWS
+from reelsift.sources.schemas import MOVIES, REVIEWS
 from reelsift.streaming import aggregates, cleaning, scoring
-from reelsift.streaming.running import read_inbox
+from reelsift.streaming.running import FILES_PER_BATCH, InboxFormat, read_inbox, read_line_inbox
 
 
-def clean_arriving_lines(spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None) -> None:
+def clean_arriving_lines(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    interval: str | None = None,
+    inbox_format: InboxFormat = "json",
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
     """Clean arriving review lines, letting each text through only once."""
-    cleaning.start_cleaning(read_inbox(spark, inbox, LINES), output_dir, interval).awaitTermination()
+    lines = read_line_inbox(spark, inbox, inbox_format, files_per_batch)
+    cleaning.start_cleaning(lines, output_dir, interval).awaitTermination()
 
 
-def count_arriving_reviews(spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None) -> None:
-    """Keep the monthly counts of arriving reviews and spoilers current."""
-    aggregates.start_monthly_counts(read_inbox(spark, inbox, REVIEWS), output_dir, interval).awaitTermination()
+def count_arriving_reviews(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Keep the monthly counts of reviews and spoilers current as Parquet files of reviews arrive."""
+    reviews = read_inbox(spark, inbox, REVIEWS, files_per_batch)
+    aggregates.start_monthly_counts(reviews, output_dir, interval).awaitTermination()
 
 
 def rate_arriving_reviews(
-    spark: SparkSession, inbox: str, movies_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    movies_path: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Keep the rating features of the films in a Parquet table current as their reviews arrive."""
-    reviews, movies = read_inbox(spark, inbox, REVIEWS), spark.read.schema(MOVIES).parquet(movies_path)
+    """Keep the rating features of the films in a Parquet table current as Parquet files of reviews arrive."""
+    reviews, movies = read_inbox(spark, inbox, REVIEWS, files_per_batch), spark.read.schema(MOVIES).parquet(movies_path)
     aggregates.start_rating_stats(reviews, movies, output_dir, interval).awaitTermination()
 
 
@@ -40,7 +60,14 @@ def train_text_scorer(spark: SparkSession, cleaned_dir: str, model_dir: str) ->
 
 
 def score_arriving_lines(
-    spark: SparkSession, inbox: str, model_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    model_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    inbox_format: InboxFormat = "json",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Flag the likely spoilers among arriving review lines with a saved text scorer."""
-    scoring.start_scoring(read_inbox(spark, inbox, LINES), model_dir, output_dir, interval).awaitTermination()
+    lines = read_line_inbox(spark, inbox, inbox_format, files_per_batch)
+    scoring.start_scoring(lines, model_dir, output_dir, interval).awaitTermination()

@@ -19,12 +19,17 @@ from reelsift.sources.increments import INCREMENT, Increments
 
 # Every increment whose number is a multiple of this holds a whole upsert table, which bounds the work of reading it.
 SNAPSHOT_INTERVAL = 20
+COMPACTION_FACTOR = 8
 
 _DIGEST = "text_digest"
 
 
 class ReviewTable:
-    """An append-only table with one review per text. It stores each text's digest, and merging reads only that."""
+    """An append-only table with one review per text. It stores each text's digest, and merging reads only that.
+
+    The digests of every 8 increments are also kept together under ``_digests``, as are those of every 64, 512 and so
+    on. A merge therefore reads at most seven folders of each size, however many increments came before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._increments = Increments(spark, path)
@@ -36,8 +41,8 @@ class ReviewTable:
         """Add the first review, by ``order``, of every text that is not stored yet."""
         increment = self._increments.next_number() if increment is None else increment
         new = first_per_text(reviews, order).withColumn(_DIGEST, text_digest(F.col("review_text")))
-        if earlier := self._increments.numbers(before=increment):
-            new, known = materialize(new), self._increments.read(earlier).select(_DIGEST)
+        if earlier := self.digest_folders(before=increment):
+            new, known = materialize(new), self._read_digests(earlier)
             if fits_broadcast(new.select(_DIGEST)):
                 # The stored table is then only scanned. What matches is no larger than the digests just measured.
                 known = F.broadcast(materialize(known.join(F.broadcast(new.select(_DIGEST)), _DIGEST, "semi")))
@@ -46,6 +51,29 @@ class ReviewTable:
                 return
         self._increments.write(new, increment)
 
+    def digest_folders(self, before: int) -> list[str]:
+        """The fewest folders that hold the digests of all increments ``before`` this one; missing ones are written."""
+        folders, span = [], 1
+        while before:
+            while before % (span * COMPACTION_FACTOR):
+                before -= span
+                folders += self._compacted(before, span)
+            span *= COMPACTION_FACTOR
+        return folders
+
+    def _compacted(self, first: int, span: int) -> list[str]:
+        """The folder for ``span`` increments from ``first`` on; none if all of them were empty."""
+        stored = self._increments
+        level = stored if span == 1 else Increments(stored.spark, f"{stored.path}/_digests/{span}")
+        if span > 1 and not level.is_committed(first):
+            step = span // COMPACTION_FACTOR
+            if parts := [part for start in range(first, first + span, step) for part in self._compacted(start, step)]:
+                level.write(self._read_digests(parts).hint("rebalance"), first)
+        return [level.folder(first)] if level.is_committed(first) else []
+
+    def _read_digests(self, folders: Sequence[str]) -> DataFrame:
+        return self._increments.spark.read.schema(f"{_DIGEST} binary").parquet(*folders, recursiveFileLookup=True)
+
 
 class UpsertTable:
     """A table with one row per key, stored as its last snapshot plus the rows changed since."""
@@ -54,14 +82,17 @@ class UpsertTable:
         self._increments, self._keys = Increments(spark, path), list(keys)
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._increments.numbers(before))
+        return next(self._increments.newest_first(before), None) is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given increment."""
-        numbers = self._increments.numbers(before)
-        start = max((index for index, number in enumerate(numbers) if number % SNAPSHOT_INTERVAL == 0), default=0)
-        snapshot = self._increments.read(numbers[start : start + 1]).drop(INCREMENT)
-        if not (later := numbers[start + 1 :]):
+        needed = []
+        for number in self._increments.newest_first(before):
+            needed.append(number)
+            if number % SNAPSHOT_INTERVAL == 0:
+                break
+        snapshot = self._increments.read(needed[-1:]).drop(INCREMENT)
+        if not (later := needed[:-1]):
             return snapshot
         changes = self._increments.read(later)
         untouched = snapshot.join(broadcast_if_small(changes.select(*self._keys)), self._keys, "anti")

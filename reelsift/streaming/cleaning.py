@@ -10,7 +10,7 @@ from reelsift.sources.increments import INCREMENT, Increments
 from reelsift.sources.json_files import accepted_records, decode_lines, rejected_lines
 from reelsift.sources.living_tables import ReviewTable
 from reelsift.sources.schemas import REVIEW_FIELDS
-from reelsift.streaming.running import start_stream
+from reelsift.streaming.running import start_line_stream
 
 
 def start_cleaning(lines: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -29,7 +29,7 @@ def start_cleaning(lines: DataFrame, output_dir: str, interval: str | None = Non
         finally:
             decoded.unpersist()
 
-    return start_stream(lines, write_batch, output_dir, interval)
+    return start_line_stream(lines, write_batch, output_dir, interval)
 
 
 def cleaned_reviews(spark: SparkSession, output_dir: str) -> DataFrame:

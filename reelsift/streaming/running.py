@@ -4,18 +4,50 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelsift.sources.artifacts import read_json, write_json
+from reelsift.sources.json_files import file_split, number_lines
+from reelsift.sources.schemas import LINES
+
+InboxFormat = Literal["json", "parquet"]
+
 BACKFILL_BATCHES = 3
+FILES_PER_BATCH = 1000
+
+
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream. Files beyond a batch's limit wait for the next one."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
+
+
+def read_line_inbox(spark: SparkSession, inbox: str, inbox_format: InboxFormat, files_per_batch: int) -> DataFrame:
+    """A stream for ``start_line_stream``: of JSON-lines files, or of Parquet files of ``(line_no, line)``."""
+    if inbox_format == "parquet":
+        return read_inbox(spark, inbox, LINES, files_per_batch)
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox)
+    return text.select(F.col("value").alias("line"), file_split())
+
+
+def start_line_stream(
+    lines: DataFrame, write_batch: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """``start_stream`` with batches of ``(line_no, line)``. Unnumbered lines are counted on from batch to batch."""
 
+    def number_and_write(batch: DataFrame, batch_id: int) -> None:
+        # Two files take turns, so a batch that runs again still finds the count of the one before.
+        earlier, own = (f"{output_dir}/line_counts/{number % 2}.json" for number in (batch_id - 1, batch_id))
+        numbered, n_before = number_lines(batch), read_json(batch.sparkSession, earlier) if batch_id else 0
+        write_json(batch.sparkSession, own, n_before + numbered.count())
+        write_batch(numbered.withColumn("line_no", F.col("line_no") + n_before), batch_id)
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(inbox)
+    return start_stream(lines, write_batch if "line_no" in lines.columns else number_and_write, output_dir, interval)
 
 
 def start_stream(

@@ -10,19 +10,19 @@ from reelsift.operators.splits import with_label
 from reelsift.sources.increments import INCREMENT, Increments
 from reelsift.sources.json_files import parse_records
 from reelsift.sources.schemas import REVIEW_FIELDS
-from reelsift.streaming.running import start_stream
+from reelsift.streaming.running import start_line_stream
 
 
 def start_scoring(lines: DataFrame, model_dir: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Append the scores of a saved ``TextClassifier`` to ``scores``. The job has no state and no shuffle."""
+    """Append the scores of a saved ``TextClassifier`` to ``scores``. No text is shuffled or remembered."""
     model = TextClassifier.load(lines.sparkSession, model_dir)
-    scored = model.transform(with_label(parse_records(lines, REVIEW_FIELDS)))
-    scores = scored.select("line_no", "label", "probability", "prediction")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        Increments(batch.sparkSession, f"{output_dir}/scores").write(batch, batch_id)
+        scored = model.transform(with_label(parse_records(batch, REVIEW_FIELDS)))
+        scores = scored.select("line_no", "label", "probability", "prediction")
+        Increments(batch.sparkSession, f"{output_dir}/scores").write(scores, batch_id)
 
-    return start_stream(scores, write_batch, output_dir, interval)
+    return start_line_stream(lines, write_batch, output_dir, interval)
 
 
 def stored_scores(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Streaming jobs that are stopped and resumed. The reviews and damaged lines are made up for these tests."""
 
 import json
+import os
 from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelsift.__main__ import main
 from reelsift.models.reviews import TextClassifier
 from reelsift.plans import streams
 from reelsift.sources.increments import Increments
+from reelsift.sources.living_tables import ReviewTable
 from reelsift.sources.schemas import LINES, REVIEWS
-from reelsift.sources.tables import read_table, table_path
+from reelsift.sources.tables import read_table, small_table, table_path
 from reelsift.streaming import aggregates, cleaning, scoring
 from tests.helpers import rows_of
 
@@ -46,12 +49,37 @@ def line(number, text, **fields):
 def test_texts_stay_known_and_no_line_is_doubled(spark, run_with_a_crash):
     first = [line(1, "a", review_date="1 May 2024"), line(2, "a"), line(3, None), (4, "{")]
     second = [line(5, "a"), line(6, None), line(7, "b", review_date="2 May 2001"), (8, None)]
-    folder = run_with_a_crash(streams.clean_arriving_lines, LINES, first, second, "reviews")
+    job = partial(streams.clean_arriving_lines, inbox_format="parquet")
+    folder = run_with_a_crash(job, LINES, first, second, "reviews")
     kept = cleaning.cleaned_reviews(spark, folder).select("line_no", "review_text", "review_date")
     assert rows_of(kept) == [(1, "a", date(2024, 5, 1)), (3, None, None), (7, "b", date(2001, 5, 2))]
     assert rows_of(cleaning.lines_set_aside(spark, folder)) == [(4, "{"), (8, None)]
 
 
+def test_json_files_are_numbered_on_and_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    inbox, output_dir = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    for number, texts in enumerate(["ab", "bc", "ad"]):
+        (inbox / f"{number}.json").write_text("".join(line(0, text)[1] + "\n" for text in texts) + "{\n")
+        os.utime(inbox / f"{number}.json", (number + 1e9, number + 1e9))
+        if number:
+            main(["stream-clean", str(inbox), output_dir, "--files-per-batch", "1"])
+    kept = cleaning.cleaned_reviews(spark, output_dir).select("line_no", "review_text")
+    assert rows_of(kept) == [(1, "a"), (2, "b"), (5, "c"), (8, "d")]
+    assert rows_of(cleaning.lines_set_aside(spark, output_dir)) == [(3, "{"), (6, "{"), (9, "{")]
+    assert Increments(spark, f"{output_dir}/reviews").numbers() == [0, 1, 2]
+
+
+def test_a_batch_reads_few_folders_however_many_came_before(spark, tmp_path):
+    table, batches = ReviewTable(spark, str(tmp_path)), [0, 7, 9, 63, 64, 72]
+    for batch in batches:
+        reviews = small_table(spark, [(batch, f"text {batch}"), (99, "text 0")], "line_no bigint, review_text string")
+        table.merge(reviews, "line_no", batch)
+    assert rows_of(table.read()) == [(batch, f"text {batch}") for batch in batches]
+    folders = table.digest_folders(before=73)
+    assert len(folders) == 3 and sum(spark.read.parquet(folder).count() for folder in folders) == len(batches)
+
+
 def test_late_reviews_count_once_in_their_own_month(spark, run_with_a_crash):
     first = [{"review_date": "1 March 2024", "is_spoiler": True}, {"review_date": "soon"}]
     second = [{"review_date": "31 March 2024"}, {"review_date": "5 January 2024", "is_spoiler": True}]
@@ -74,7 +102,7 @@ def test_only_changed_films_are_upserted_and_no_rating_counts_twice(spark, odd_d
 
 def test_a_score_depends_on_the_text_alone(spark, odd_dir, tmp_path, run_with_a_crash):
     TextClassifier.fit(read_table(spark, odd_dir, "reviews")).save(spark, str(tmp_path / "model"))
-    job = partial(streams.score_arriving_lines, model_dir=str(tmp_path / "model"))
+    job = partial(streams.score_arriving_lines, model_dir=str(tmp_path / "model"), inbox_format="parquet")
     first = [line(1, "great film", is_spoiler=True), line(2, ""), (3, "{")]
     second = [line(4, "GREAT film", is_spoiler=False), line(5, 7, is_spoiler="true")]
     folder = run_with_a_crash(job, LINES, first, second, "scores")
