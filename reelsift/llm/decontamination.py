@@ -86,7 +86,8 @@ class Decontaminator:
 
     def _marked(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "stop"))).alias("overlaps")
-        return with_findings(docs, materialize(self.overlaps(docs, benchmark).groupBy("doc_id", "text_key").agg(listed)))
+        findings = self.overlaps(docs, benchmark).groupBy("doc_id", "text_key").agg(listed)
+        return with_findings(docs, materialize(findings))
 
     def _seeds(self, batches: Iterator[pa.RecordBatch], bloom: np.ndarray | None = None) -> Iterator[Columns]:
         """The seeds of all masks at all positions that pass ``bloom``, each with the hashes of the words around it."""

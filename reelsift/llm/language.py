@@ -67,7 +67,8 @@ class LanguageModel(Artifact):
         )
         gain = F.greatest(F.log(F.col("count") / F.col("total")) - _UNSEEN, F.lit(0.0)).cast("float").alias("gain")
         kept = features.join(broadcast_if_small(materialize(cutoffs)), ["lang", "size"]).where("count >= least")
-        entries = kept.select("feature", "lang", gain).toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
+        entries = kept.select("feature", "lang", gain).toArrow()
+        entries = entries.sort_by([("feature", "ascending"), ("lang", "ascending")])
 
         distinct, firsts = np.unique(entries["feature"].to_numpy(), return_index=True)
         numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
@@ -80,8 +81,8 @@ class LanguageModel(Artifact):
         every text if nothing was learned. A tie goes to the language first in the alphabet. Repeated rows and null ids
         are treated like any other row, further columns are ignored, and no rows give no rows.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        return describe_texts(texts_of(docs), lambda texts: model.value.identify(texts), "lang_pred string, score double")
+        model, added = docs.sparkSession.sparkContext.broadcast(self), "lang_pred string, score double"
+        return describe_texts(texts_of(docs), lambda texts: model.value.identify(texts), added)
 
     def identify(self, texts: pa.Array) -> Columns:
         words, codes = _letter_words(texts)
@@ -133,7 +134,8 @@ def _count_features(words: pa.RecordBatch) -> Columns:
     parts = []
     for size in range(LONGEST_NGRAM + 1):
         features = _features(words["text"], size)
-        rows = words.drop_columns("text").take(features.row_numbers()).append_column("feature", pa.array(features.values))
+        word = features.row_numbers()
+        rows = {name: words[name].take(word) for name in ("lang", "count")} | {"feature": features.values}
         sums = pa.table(rows).group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
         parts.append(sums.append_column("size", pa.array(np.full(len(sums), size))))
     counts = pa.concat_tables(parts).rename_columns({"count_sum": "count"})

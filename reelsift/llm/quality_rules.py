@@ -27,7 +27,7 @@ def apply_quality_rules(docs: DataFrame, false_alarm_rate: float = 1e-6, min_gro
     The base rule fails texts that are too short or mostly repetition, and so also null and empty ones. The others are
     measured against the minimum covariance determinant estimate of their ``lang`` and ``source``, and are kept unless a
     normal distribution would put less than ``false_alarm_rate`` of its rows that far out. A source with fewer than
-    ``min_group_rows`` distinct texts is judged by its language, and such a language by the corpus: that is the
+    ``min_group_rows`` distinct rows is judged by its language, and such a language by the corpus: that is the
     ``scope``. If even the corpus is smaller, only the base rule applies.
 
     Long texts are counted whole. A null language or source is a group of its own. Rows with equal statistics, such as

@@ -1,4 +1,4 @@
-"""The operators with their production settings over a folder of Parquet tables, as functions of ``(spark, data_dir)``."""
+"""The operators with their production settings, as functions of a session and a folder of Parquet tables."""
 
 from __future__ import annotations
 

@@ -90,7 +90,9 @@ class ToxicityModel(Artifact):
 
     def drop(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``."""
-        return map_texts(docs, lambda batch: batch.filter(self.chances(batch["text"]) < threshold), docs.schema)
+        rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("doc"), F.col("text").cast("string"))
+        kept = map_texts(rows, lambda batch: batch.filter(self.chances(batch["text"]) < threshold), rows.schema)
+        return kept.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         return _softmax(*_bags(texts, self.subwords), self.embeddings, self.output, self.bias)[:, 1]

@@ -33,8 +33,8 @@ AWKWARD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = """text_key doc score kept count root start stop passages overlaps words lines keys group vector features
-    label host path n_words n_shingles component_id source_id seed set sketch a.b""".split()
+CLASHING_NAMES = """text_key doc score kept count root start stop passages overlaps words lines keys group vector
+    features label host path n_words n_shingles component_id source_id seed set sketch a.b""".split()
 
 
 def prose(seed, n_words, lang="aa"):

@@ -13,7 +13,7 @@ from tests.helpers import rows_of
 from tests.llm.corpora import INSULTS, SYLLABLES, documents, in_order, odd_rows, prose, table, text
 
 LANGUAGES = list(SYLLABLES)
-LANGUAGE_ROWS = [(number, text(prose(number, 60, LANGUAGES[number % 3])), LANGUAGES[number % 3]) for number in range(45)]
+LANGUAGE_ROWS = [(number, text(prose(number, 60, lang)), lang) for number, lang in enumerate(LANGUAGES * 15)]
 
 
 @pytest.fixture(scope="module")

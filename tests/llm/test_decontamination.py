@@ -36,7 +36,7 @@ def test_seeds_find_the_same_overlaps_as_comparing_every_alignment(spark, benchm
         item = draw.choice(list(ITEMS.values()))[draw.choice([0, 0, 1, 3, 12]) :]
         changed = edited(item, draw.sample(range(len(item)), draw.randint(0, len(item) // 3)))
         texts[number] = prose(number, draw.choice([0, 2, 30])) + changed + prose(-number, draw.choice([0, 30]))
-    expected = [(i, j) for i, words in texts.items() for j, item in ITEMS.items() if overlaps_by_brute_force(words, item)]
+    expected = [(i, j) for i in texts for j in ITEMS if overlaps_by_brute_force(texts[i], ITEMS[j])]
     found = Decontaminator().overlaps(documents(spark, [(i, text(words)) for i, words in texts.items()]), benchmark)
     assert 100 < len(expected) < 400 and rows_of(found.select("doc_id", "item_id")) == expected
 

@@ -78,7 +78,8 @@ def test_held_out_labels_do_not_reach_a_model(spark, corpus_dir, tmp_path, query
 
     changes = {"documents": lambda row: (*row[:2], "zz", *row[3:]), "labels": lambda row: (*row[:2], 1 - row[2])}
     for name, change in changes.items():
-        rows = [change(row) if is_held_out(row[0]) else row for row in rows_of(queries.read_table(spark, corpus_dir, name))]
+        given = rows_of(queries.read_table(spark, corpus_dir, name))
+        rows = [change(row) if is_held_out(row[0]) else row for row in given]
         table(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
     found = rows_of(query(spark, corpus_dir))
     assert len(found) == len(ROWS) and all(row[1] == is_held_out(row[0]) for row in found)

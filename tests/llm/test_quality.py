@@ -70,13 +70,13 @@ def test_outliers_are_judged_within_their_language_and_source(spark):
     rows += [(number, junk(number), "aa", None) for number in range(100, 160)]
     rows += [(number, junk(number), "aa", "essays") for number in range(200, 210)]
     rows += [(number, junk(0), "aa", "essays") for number in range(300, 500)]
-    rows += [(number, text(prose(number, 99, "bb")), "bb", f"blog{number}") for number in range(500, 560)]
+    rows += [(number, text(prose(number, number - 420, "bb")), "bb", f"blog{number}") for number in range(500, 560)]
     rows += [(600, junk(1), "bb", "new"), (601, text(prose(1, 49)), "aa", "essays"), *odd_rows()]
     found = apply_quality_rules(documents(spark, rows)).collect()
     by_id = {row.doc_id: row for row in found}
 
     assert len(found) == len(rows)
-    assert {number for number in range(700) if number in by_id and by_id[number].kept} == {*range(160), *range(500, 560)}
+    assert {row.doc_id for row in found if row.kept and row.doc_id in range(700)} == {*range(160), *range(500, 560)}
     assert [by_id[number].scope for number in (0, 100, 600, 1100)] == ["source", "source", "language", "corpus"]
     assert [by_id[number].base_failed for number in (200, 601, 1000, 1013, 1014)] == [False, True, True, True, False]
     assert not any(row.kept for row in found if row.base_failed)
