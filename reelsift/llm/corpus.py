@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelsift.llm.ragged import cut_points
 from reelsift.operators.joins import broadcast_if_small
-from reelsift.session import ship_package
+from reelsift.session import materialize, ship_package
 from reelsift.sources.tables import spread
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
@@ -72,6 +72,15 @@ def describe_texts(rows: DataFrame, describe: Callable[[pa.Array], Columns], add
     return map_texts(rows, work, StructType([*carried, *StructType.fromDDL(added)]))
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize``, and let Spark free the shuffles behind the result now, not at a later garbage collection."""
+    stored, lineage = materialize(rows), rows.rdd
+    # Spark frees only dependencies that it has resolved, and describing the lineage resolves them.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies()
+    return stored
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, beside its row of ``findings`` or nulls.
 

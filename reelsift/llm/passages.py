@@ -5,8 +5,8 @@
    pre-aggregated minimum and one comparison per copy.
 3. An interval join finds the subsequences whose windows point to the same source under enough hash functions.
 4. Each such excerpt is sent to its source and verified by exact Jaccard similarity.
-5. Min-hashes that belong to a third document can hide the true source. So subsequences whose min-hashes are all shared
-   but which were not found verbatim are matched by their whole content, and no exact repeat is ever missed.
+5. Min-hashes that belong to third documents can hide the true source. So a subsequence that owns none of its min-hashes
+   is compared with all their owners, and then with others of its kind by its whole content: no exact repeat is missed.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelsift.llm.alignment import Source
 from reelsift.llm.compact_windows import compact_windows
-from reelsift.llm.corpus import Columns, map_partitions, map_texts, slices, text_key, texts_of, with_findings
+from reelsift.llm.corpus import Columns, map_partitions, map_texts, settle, slices, text_key, texts_of, with_findings
 from reelsift.llm.ragged import Ragged, covered, list_lengths, ranges
 from reelsift.llm.words import Words, odd_multipliers, shingles, to_bytes, to_strings
 from reelsift.operators.joins import broadcast_if_small
@@ -29,6 +30,8 @@ from reelsift.session import materialize
 
 PASSAGES = "doc_id bigint, text_key bigint, start int, stop int, source_id bigint, similarity double"
 
+_SUSPECTS = """doc_id bigint, leads array<struct<start: int, stop: int, source_id: bigint>>,
+    foreign array<struct<start: int, stop: int>>"""
 _CUT_TEXTS = "text string, n_words bigint, n_removed_words bigint"
 # A source whose excerpts have more words than this is verified in several tasks.
 WORDS_PER_TASK = 20_000
@@ -60,13 +63,18 @@ class RepeatedPassages:
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per passage: its words ``start:stop`` in its document, its source's id and their similarity."""
         texts = texts_of(docs).where("doc_id IS NOT NULL")
-        suspects = materialize(self._suspects(texts))
-        involved = suspects.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-        wanted = texts.join(broadcast_if_small(materialize(involved)), "doc_id", "semi")
-        wanted = materialize(wanted.distinct().select("*", text_key()))
-        verified = materialize(self._verified(wanted, suspects.where("source_id IS NOT NULL")))
-        rest = self._exact_rest(wanted, suspects.where("source_id IS NULL"), verified)
-        return materialize(verified.drop("verbatim").union(rest))
+        suspects = settle(self._suspects(texts))
+        n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
+        loads = suspects.select(F.inline("leads")).groupBy(F.col("source_id").alias("doc_id"))
+        roles = suspects.join(loads.agg(F.ceil(n_words / WORDS_PER_TASK).alias("n_salts")), "doc_id", "full")
+        involved = settle(texts.join(broadcast_if_small(materialize(roles)), "doc_id").select("*", text_key()))
+
+        verified = settle(self._verified(involved))
+        similar, verbatim = (verified.where(F.col("verbatim") == flag).drop("verbatim") for flag in (False, True))
+        exact, near = verbatim.union(self._exact_rest(involved, verbatim)).alias("exact"), similar.alias("near")
+        same_text = F.expr("exact.doc_id = near.doc_id AND exact.text_key = near.text_key")
+        further = exact.join(near, same_text & F.expr("near.start <= exact.start AND exact.stop <= near.stop"), "anti")
+        return settle(similar.union(further).distinct())
 
     def report(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, passages, text, n_words, n_removed_words)`` for every row, with the passages cut from the text."""
@@ -105,7 +113,7 @@ class RepeatedPassages:
         return shingles(Words.split(texts).hashes(), self.shingle_words)
 
     def _suspects(self, texts: DataFrame) -> DataFrame:
-        """The intervals of starts that point to one ``source_id``, and without one those that are shared throughout."""
+        """Per document, intervals of starts: ``leads`` to a source, and those whose min-hashes are all ``foreign``."""
 
         def list_windows(batch: pa.RecordBatch) -> Columns:
             windows = compact_windows(self._shingles(batch["text"]), self.width, odd_multipliers(self.n_hashes))
@@ -117,31 +125,35 @@ class RepeatedPassages:
         # split the join task of a frequent min-hash.
         windows = map_texts(texts, list_windows, "min_hash bigint, doc_id bigint, start int, stop int")
         owners = windows.groupBy("min_hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        owners = materialize(owners.where("source_id < last_id").drop("last_id"))
+        owners = settle(owners.where("source_id < last_id").drop("last_id"))
         shared = F.collect_set(F.struct("start", "stop", "source_id", "min_hash")).alias("windows")
-        by_document = windows.join(owners, "min_hash").groupBy("doc_id").agg(shared)
-        return map_partitions(by_document, self._join_intervals, "doc_id bigint, source_id bigint, start int, stop int")
-
-    def _join_intervals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            doc_ids = batch["doc_id"].to_numpy()
-            row, starts, stops, source_ids = _flatten(batch["windows"], "start", "stop", "source_id")
-            found, start, stop = covered(row, starts, stops, self.n_hashes)
-            yield {"doc_id": doc_ids[found], "source_id": [None] * len(found), "start": start, "stop": stop}
-
-            foreign = source_ids != doc_ids[row]
-            sources, source_number = np.unique(source_ids[foreign], return_inverse=True)
-            pairs, pair_number = np.unique(row[foreign] << 32 | source_number, return_inverse=True)
-            found, start, stop = covered(pair_number, starts[foreign], stops[foreign], self.min_collisions)
-            # A margin lets verification reach a passage's true ends and bridge a stretch with too few collisions.
-            found, start, stop = covered(found, np.maximum(start - self.width, 0), stop + self.width)
-            doc_id, source_id = doc_ids[pairs[found] >> 32], sources[pairs[found] & 0xFFFFFFFF]
-            yield {"doc_id": doc_id, "source_id": source_id, "start": start, "stop": stop}
-
-    def _verified(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
+        by_document = windows.join(owners, "min_hash").where("source_id < doc_id").groupBy("doc_id").agg(shared)
+        return map_partitions(by_document, lambda batches: map(self._join_intervals, batches), _SUSPECTS)
+
+    def _join_intervals(self, batch: pa.RecordBatch) -> Columns:
+        row, starts, stops, source_ids = _flatten(batch["windows"], "start", "stop", "source_id")
+        foreign_row, foreign_start, foreign_stop = covered(row, starts, stops, self.n_hashes)
+        n_begun = np.searchsorted(foreign_row << 32 | foreign_start, row << 32 | stops)
+        n_ended = np.searchsorted(foreign_row << 32 | foreign_stop, row << 32 | starts, "right")
+        votes = np.where(n_begun > n_ended, self.min_collisions, 1)
+
+        sources, source_number = np.unique(source_ids, return_inverse=True)
+        pairs, pair = np.unique(row << 32 | source_number, return_inverse=True)
+        pair, start, stop = covered(*(np.repeat(each, votes) for each in (pair, starts, stops)), self.min_collisions)
+        # A margin lets verification reach a passage's true ends and bridge a stretch with too few collisions.
+        pair, start, stop = covered(pair, np.maximum(start - self.width, 0), stop + self.width)
+        row, source_id = pairs[pair] >> 32, sources[pairs[pair] & 0xFFFFFFFF]
+        found = {
+            "doc_id": batch["doc_id"],
+            "leads": _nest(len(batch), row, start=start, stop=stop, source_id=source_id),
+            "foreign": _nest(len(batch), foreign_row, start=foreign_start, stop=foreign_stop),
+        }
+        return pa.record_batch(found).take(np.unique(row))
+
+    def _verified(self, involved: DataFrame) -> DataFrame:
         def cut_excerpts(batch: pa.RecordBatch) -> Columns:
             words = Words.split(batch["text"])
-            row, start, stop, source_id = _flatten(batch["suspects"], "start", "stop", "source_id")
+            row, start, stop, source_id = _flatten(batch["leads"], "start", "stop", "source_id")
             first = words.offsets[row] + start
             last = np.minimum(words.offsets[row] + stop + self.min_words - 1, words.offsets[row + 1]) - 1
             row, start, source_id, first, last = (each[first <= last] for each in (row, start, source_id, first, last))
@@ -150,69 +162,68 @@ class RepeatedPassages:
             keys = {name: batch[name].take(row) for name in ("doc_id", "text_key")}
             return keys | {"source_id": source_id, "start": start, "text": excerpts}
 
-        listed = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "source_id")).alias("suspects"))
         excerpted = "doc_id bigint, text_key bigint, source_id bigint, start int, text string"
-        excerpts = map_texts(texts.join(listed, "doc_id"), cut_excerpts, excerpted)
-
-        n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
-        salts = suspects.groupBy("source_id").agg(F.ceil(n_words / WORDS_PER_TASK).alias("n_salts"))
-        salts = broadcast_if_small(materialize(salts))
-        dealt = excerpts.join(salts, "source_id").withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), "n_salts"))
-        sources = texts.select(F.col("doc_id").alias("source_id"), "text").join(salts, "source_id")
+        excerpts = map_texts(involved.where("leads IS NOT NULL"), cut_excerpts, excerpted)
+        sources = involved.where("n_salts > 0").select(F.col("doc_id").alias("source_id"), "n_salts", "text")
+        crowded = materialize(sources.where("n_salts > 1").drop("text").distinct())
+        own_salt = F.pmod(F.xxhash64("doc_id", "start"), F.coalesce("n_salts", F.lit(1)))
+        dealt = excerpts.join(broadcast_if_small(crowded), "source_id", "left").withColumn("salt", own_salt)
         sources = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
         together = dealt.unionByName(sources, allowMissingColumns=True).drop("n_salts").repartition("source_id", "salt")
-        ordered = together.sortWithinPartitions("source_id", "salt", "doc_id", F.xxhash64("text"))
-        return map_partitions(ordered, self._verify, f"{PASSAGES}, verbatim array<struct<start: int, stop: int>>")
+        ordered = together.sortWithinPartitions("source_id", "salt", "doc_id")
+        return map_partitions(ordered, self._verify, f"{PASSAGES}, verbatim boolean")
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The rows come as a source, which has no ``doc_id``, followed by the excerpts that point to it."""
+        """The rows come as the texts of a source, which have no ``doc_id``, and then the excerpts that lead to it."""
+        source_id, versions = None, {}
         for batch in slices(batches):
-            found = []
-            for row, hashes in zip(batch.drop_columns("text").to_pylist(), self._shingles(batch["text"])):
+            found, hashes = [], self._shingles(batch["text"])
+            for row, *own in zip(batch.drop_columns("text").to_pylist(), hashes, self._contents(hashes)):
+                if row["source_id"] != source_id:
+                    source_id, versions = row["source_id"], {}
                 if row["doc_id"] is None:
-                    source = _Source(hashes)
+                    versions[own[0].tobytes()] = Source(*own)
                     continue
-                for ours, theirs, similarity in source.similar_stretches(hashes, self.width, self.similarity):
-                    found.append(row | self._passage(row["start"] + ours, theirs) | {"similarity": similarity})
+                for source in versions.values():
+                    found += [row | passage for passage in self._passages(source, *own, row["start"])]
             if found:
                 yield {name: [passage[name] for passage in found] for name in found[0]}
 
-    def _passage(self, ours: np.ndarray, theirs: np.ndarray) -> Columns:
-        """From the positions of matching shingles: the words they span, and where verbatim subsequences start."""
-        bounds = np.concatenate([[0], np.flatnonzero((np.diff(ours) != 1) | (np.diff(theirs) != 1)) + 1, [len(ours)]])
-        starts, stops = ours[bounds[:-1]], ours[bounds[1:] - 1] + 2 - self.width
-        verbatim = [(start, stop) for start, stop in zip(starts.tolist(), stops.tolist()) if start < stop]
-        return {"start": ours[0], "stop": ours[-1] + self.shingle_words, "verbatim": verbatim}
-
-    def _exact_rest(self, texts: DataFrame, shared: DataFrame, verified: DataFrame) -> DataFrame:
-        """The repeats among the shortest subsequences that start in ``shared``, unless a ``verified`` passage has them.
-
-        A subsequence that its source has verbatim is left out from the start, since the source stands in for it.
-        """
-
-        def hash_open_subsequences(batch: pa.RecordBatch) -> Columns:
-            hashes = self._shingles(batch["text"])
-            is_open = np.zeros(len(hashes.values), bool)
-            for name, state in (("shared", True), ("verbatim", False)):
+    def _passages(self, source: Source, hashes: np.ndarray, contents: np.ndarray, origin: int) -> Iterator[Columns]:
+        similar = [(*each, False) for each in source.similar_stretches(hashes, self.width, self.similarity)]
+        verbatim = [(start, stop + self.width - 1, 1.0, True) for start, stop in source.verbatim_starts(contents)]
+        for start, stop, similarity, is_verbatim in similar + verbatim:
+            words = {"start": origin + start, "stop": origin + stop + self.shingle_words - 1}
+            yield words | {"similarity": similarity, "verbatim": is_verbatim}
+
+    def _contents(self, hashes: Ragged) -> Ragged:
+        """For every start of a shortest passage, the sum of its shingles' hashes."""
+        totals = np.cumsum(np.pad(hashes.values, (1, self.width - 1)))
+        return hashes.with_values(totals[self.width :] - totals[: -self.width]).heads(hashes.lengths - self.width + 1)
+
+    def _exact_rest(self, involved: DataFrame, verbatim: DataFrame) -> DataFrame:
+        """The repeats among the subsequences with only foreign min-hashes that none of their owners has verbatim."""
+
+        def list_open_subsequences(batch: pa.RecordBatch) -> Columns:
+            contents = self._contents(self._shingles(batch["text"]))
+            is_open = np.zeros(len(contents.values), bool)
+            for name, state in (("foreign", True), ("settled", False)):
                 row, start, stop = _flatten(batch[name], "start", "stop")
-                stop = np.minimum(stop, hashes.lengths[row] - self.width + 1)
-                is_open[ranges(hashes.offsets[row] + start, np.maximum(stop - start, 0))] = state
-            at = np.flatnonzero(is_open)
-            row, totals = np.searchsorted(hashes.offsets, at, "right") - 1, np.cumsum(hashes.values)
-            content = totals[at + self.width - 1] - totals[at] + hashes.values[at]
-            keys = {name: batch[name].take(row) for name in ("doc_id", "text_key")}
-            return keys | {"content": content.view(np.int64), "start": at - hashes.offsets[row]}
-
-        explained = verified.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("verbatim")).alias("verbatim"))
-        listed = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("shared"))
-        marked = texts.join(listed, "doc_id").join(explained, ["doc_id", "text_key"], "left")
+                lengths = np.maximum(np.minimum(stop, contents.lengths[row]) - start, 0)
+                is_open[ranges(contents.offsets[row] + start, lengths)] = state
+            keys = {name: batch[name].take(contents.row_numbers()[is_open]) for name in ("doc_id", "text_key")}
+            return keys | {"content": contents.values[is_open].view(np.int64), "start": contents.positions()[is_open]}
+
+        starts = F.collect_set(F.struct("start", (F.col("stop") - self.min_words + 1).alias("stop"))).alias("settled")
+        settled = broadcast_if_small(materialize(verbatim.groupBy("doc_id", "text_key").agg(starts)))
+        marked = involved.where(F.size("foreign") > 0).drop("leads").join(settled, ["doc_id", "text_key"], "left")
         hashed = "content bigint, doc_id bigint, text_key bigint, start int"
-        subsequences = materialize(map_texts(marked, hash_open_subsequences, hashed))
+        subsequences = settle(map_texts(marked, list_open_subsequences, hashed))
 
         ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
         owners = materialize(subsequences.groupBy("content").agg(*ends).where("source_id < last_id"))
         repeats = subsequences.join(owners, "content").where("source_id < doc_id")
-        by_pair = repeats.groupBy("doc_id", "text_key", "source_id").agg(F.collect_list("start").alias("starts"))
+        by_pair = repeats.groupBy("doc_id", "text_key", "source_id").agg(F.collect_set("start").alias("starts"))
 
         def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -221,56 +232,7 @@ class RepeatedPassages:
                 keys = {name: batch[name].take(row) for name in ("doc_id", "text_key", "source_id")}
                 yield keys | {"start": start, "stop": stop + self.min_words - 1, "similarity": np.ones(len(row))}
 
-        exact, known = map_partitions(by_pair, join_neighbours, PASSAGES).alias("exact"), verified.alias("known")
-        same_text = F.expr("exact.doc_id = known.doc_id AND exact.text_key = known.text_key")
-        return exact.join(known, same_text & F.expr("known.start <= exact.start AND exact.stop <= known.stop"), "anti")
-
-
-class _Source:
-    """The shingles of a document, indexed for comparison with many excerpts."""
-
-    def __init__(self, hashes: np.ndarray):
-        self._distinct, self._codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        self._positions = Ragged.from_lengths(np.argsort(self._codes), counts)
-
-    def similar_stretches(self, excerpt: np.ndarray, width: int, least: float) -> Iterator[tuple]:
-        """For each stretch that resembles one of this document: its matches' positions in both, and the similarity.
-
-        The excerpt is cut wherever a gap between matches is too wide for the shortest passage, so that a long copy
-        never carries away new text in its middle. What still fails is cut at its worst break, and both parts retried.
-        """
-        if not len(self._distinct):
-            return
-        codes = np.searchsorted(self._distinct, excerpt) % len(self._distinct)
-        matches = np.flatnonzero(self._distinct[codes] == excerpt)
-        pending = np.split(matches, np.flatnonzero(np.diff(matches) - 1 > np.ceil((1 - least) * width)) + 1)
-        while pending:
-            run = pending.pop()
-            if not len(run) or run[-1] - run[0] + 1 < width:
-                continue
-            similarity = self._best_similarity(excerpt[run[0] : run[-1] + 1], codes[run])
-            places = self._positions.values[self._positions.offsets[codes[run]]]
-            if similarity >= least:
-                yield run, places, similarity
-            else:
-                breaks = np.maximum(np.diff(run), np.abs(np.diff(places)))
-                worst = np.flatnonzero(breaks == breaks.max())
-                pending += np.split(run, [worst[len(worst) // 2] + 1])
-
-    def _best_similarity(self, stretch: np.ndarray, matched_codes: np.ndarray) -> float:
-        """The Jaccard similarity with the equally long stretch of this document that has most of these shingles."""
-        positions = np.sort(self._positions.take(_distinct(matched_codes)).values)
-        stops = np.searchsorted(positions, positions + len(stretch))
-        first = np.argmax(stops - np.arange(len(positions)))
-        inside = positions[first : stops[first]]
-        n_common = len(_distinct(self._codes[inside]))
-        n_own = len(_distinct(self._codes[inside[0] : inside[-1] + 1]))
-        return n_common / (n_own + len(_distinct(stretch)) - n_common)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+        return map_partitions(by_pair, join_neighbours, PASSAGES)
 
 
 def _flatten(lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
@@ -279,6 +241,12 @@ def _flatten(lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
     return row, *(structs.field(name).to_numpy().astype(np.int64) for name in fields)
 
 
+def _nest(n_rows: int, row: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """The reverse of ``_flatten``, for ascending row numbers."""
+    structs = pa.record_batch(fields).to_struct_array()
+    return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(n_rows + 1)), structs)
+
+
 def _cut_passages(batch: pa.RecordBatch) -> Columns:
     """Cut each passage from its text together with the white space after it. All other bytes stay as they are."""
     raw, words = to_bytes(batch["text"]), Words.split(batch["text"])
