@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.llm.components import connected_components
-from reelsift.llm.corpus import Columns, describe_texts, texts_of
+from reelsift.llm.corpus import Columns, describe_texts, settle, texts_of
 from reelsift.llm.ragged import Ragged
 from reelsift.llm.words import Words, shingles
 from reelsift.operators.joins import broadcast_if_small
@@ -56,7 +56,7 @@ class NearDuplicates:
         sketched = "n_shingles bigint, digest binary, sketch array<bigint>"
         sketches = materialize(describe_texts(texts_of(docs), self._sketch, sketched))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        representatives = materialize(
+        representatives = settle(
             linkable.groupBy("digest", "n_shingles", "sketch").agg(
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")
             )
@@ -115,7 +115,7 @@ class NearDuplicates:
         they are joined back, which lets adaptive execution split the task of a frequent value.
         """
         postings = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-        list_sizes = materialize(postings.groupBy("value").count().where("count > 1"))
+        list_sizes = settle(postings.groupBy("value").count().where("count > 1"))
         overlaps = (
             postings.join(list_sizes, "value")
             .groupBy("doc_id", "n_shingles")
@@ -126,7 +126,7 @@ class NearDuplicates:
         needed = F.least(needed_if_whole, F.lit(int(self.least_shared[self.sketch_size])))
         n_rarest = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
         rarest = F.explode(F.slice("shared.value", 1, n_rarest)).alias("value")
-        entries = materialize(overlaps.select("doc_id", "n_shingles", "ties", rarest))
+        entries = settle(overlaps.select("doc_id", "n_shingles", "ties", rarest))
 
         most_typical = F.min_by("doc_id", F.struct(-F.col("ties"), "doc_id")).alias("leader")
         leaders = materialize(entries.groupBy("value").agg(most_typical, F.count("*").alias("size")).where("size > 1"))
@@ -140,7 +140,7 @@ class NearDuplicates:
         """Enough confirmed links between the ``members`` to span their components."""
         wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
         sets = describe_texts(wanted, lambda some: {"set": self.shingle_sets(some).to_arrow()}, "set array<bigint>")
-        sets = materialize(sets.distinct())
+        sets = settle(sets.distinct())
         every_tile = F.sequence(F.lit(0), F.col("n_tiles") - 1)
 
         def seat(rows: DataFrame, row: Column, column: Column, asks: bool, answers: bool) -> DataFrame:
