@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages that hand over through Parquet.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. All but the last return rows of ``docs`` with all their columns, whatever these are called. Null and empty
-texts pass every filter and are packed as an end id alone. Long texts are processed whole, ties go to the smaller id, and
-no rows give no rows.
+``benchmark``. All but the last return rows of ``docs`` with all their columns, whatever these are called. Null and
+empty texts pass every filter and are packed as an end id alone. Long texts are processed whole, ties go to the smaller
+id, and no rows give no rows.
 """
 
 from __future__ import annotations
