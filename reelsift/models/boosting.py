@@ -1,8 +1,8 @@
 """Gradient-boosted trees on log loss, limited by depth or by their number of leaves.
 
 Spark ML's boosting has no leaf limit, second-order leaves or per-tree feature sampling, and fits one model at a time.
-Here a pass is one job that sums histograms over the partitioned rows and takes the current tree of each of many fits one
-step further. A tree is complete before the gradients of the next are taken, and only sums leave the executors.
+Here a pass is one job that sums histograms over the partitioned rows and takes the current tree of each of many fits
+one step further. A tree is complete before the gradients of the next are taken, and only sums leave the executors.
 """
 
 from __future__ import annotations

@@ -72,7 +72,8 @@ class Cells:
         lists = []
         for rows in chunks(len(points), len(self)):
             distances = squared_distances(points[rows], self.centres)
-            distances, cells = _closest(surely_enough, distances, np.broadcast_to(np.arange(len(self)), distances.shape))
+            every_cell = np.broadcast_to(np.arange(len(self)), distances.shape)
+            distances, cells = _closest(surely_enough, distances, every_cell)
             cells = np.take_along_axis(cells, distances.argsort(axis=1), axis=1).astype(np.int32)
             members_before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
             wanted = (np.arange(surely_enough) < n_cells) | (members_before < min_members)

@@ -1,4 +1,4 @@
-"""A small sentiment lexicon of general English, for jobs that are given none. It was written by hand for this library."""
+"""The library's own small sentiment lexicon of general English, for jobs that are given none."""
 
 from __future__ import annotations
 
@@ -33,7 +33,10 @@ def shipped_lexicon(spark: SparkSession) -> DataFrame:
     """The words above as a lexicon table."""
     kinds = {"valence": VALENCES, "booster": BOOSTERS, "negator": {None: NEGATORS}}
     entries = [
-        (word, kind, weight) for kind, lists in kinds.items() for weight, words in lists.items() for word in words.split()
+        (word, kind, weight)
+        for kind, lists in kinds.items()
+        for weight, words in lists.items()
+        for word in words.split()
     ]
     return small_table(spark, [(number, *entry) for number, entry in enumerate(entries, 1)], SENTIMENT_LEXICON.toDDL())
 

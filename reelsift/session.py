@@ -32,7 +32,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
-# Halves the latency of the short jobs of iterative fits. A cluster may set it too, if its socket paths are short enough.
+# Halves the latency of the short jobs of iterative fits. A cluster may set it too, if its socket paths are short.
 LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 _setup_lock = threading.RLock()

@@ -45,7 +45,8 @@ def test_json_documents_are_cleaned_and_scored_with_the_shipped_lexicon(cleaned,
 
 def test_the_lexicon_and_the_keywords_can_be_chosen(spark, cleaned, tmp_path):
     (tmp_path / "words.txt").write_text("the butler\n\ndull\n")
-    pd.DataFrame([{"entry_no": 1, "word": "butler", "kind": "valence", "weight": -1.0}]).to_parquet(tmp_path / "lexicon")
+    entry = {"entry_no": 1, "word": "butler", "kind": "valence", "weight": -1.0}
+    pd.DataFrame([entry]).to_parquet(tmp_path / "lexicon")
     rows = engineered(cleaned, tmp_path, "--keywords", tmp_path / "words.txt", "--lexicon-path", tmp_path / "lexicon")
     assert rows.filter(like="has_").to_dict("list") == {"has_the_butler": [1, 0, 0], "has_dull": [0, 1, 0]}
     assert rows.compound_sentiment_score.tolist() == [-0.25, 0, 0] and read_keywords(spark, "genre") == GENRE_KEYWORDS
