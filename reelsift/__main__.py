@@ -9,6 +9,7 @@ import typing
 from collections.abc import Callable, Sequence
 
 from reelsift.plans import (
+    audits,
     deliveries,
     end_to_end,
     engineer,
@@ -39,6 +40,10 @@ JOBS = {
     "evaluate": evaluation.evaluate_models,
     "compare": evaluation.compare_evaluated,
     "run-all": end_to_end.run_from_files,
+    "discover-keywords": audits.discover_cleaned,
+    "compare-features": audits.compare_engineered,
+    "cross-validate": audits.cross_validate_cleaned,
+    "drift": audits.report_file_drift,
     "validate": deliveries.validate_review_file,
     "merge-reviews": deliveries.merge_review_file,
     "upsert-movies": deliveries.upsert_movie_file,

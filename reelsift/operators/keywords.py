@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.keywords import SPOILER_KEYWORDS, holds_keyword, keyword_flags
+from reelsift.functions.text import terms
 from reelsift.functions.vectors import array_literal
+from reelsift.operators.numbering import first_rows
+from reelsift.operators.splits import class_sizes, labelled
 
 
 def keyword_hits(reviews: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -26,6 +29,23 @@ def keyword_hits(reviews: DataFrame, keywords: Sequence[str]) -> DataFrame:
     )
 
 
+def telling_keywords(reviews: DataFrame, count: int) -> DataFrame:
+    """The ``count`` terms and pairs of consecutive terms that lean most towards spoilers by chi-square."""
+    own = F.col("terms")
+    pairs = F.zip_with(own, F.slice(own, 2, F.size(own)), lambda first, second: F.concat(first, F.lit(" "), second))
+    split = labelled(reviews).select("label", terms(F.col("review_text")).alias("terms"))
+    held = split.select("label", F.explode_outer(F.array_union(own, pairs)).alias("keyword")).dropna()
+    counts = held.groupBy("keyword").agg(F.count("*").alias("n_reviews"), F.sum("label").alias("n_spoilers"))
+
+    all_others, all_spoilers = map(float, class_sizes(labelled(reviews)))
+    n, n_reviews = all_others + all_spoilers, F.col("n_reviews")
+    excess = F.col("n_spoilers") * n - n_reviews * all_spoilers
+    chi_square = F.try_divide(n * excess * excess, n_reviews * (n - n_reviews) * all_spoilers * all_others)
+    order = [F.round("chi_square", 6).desc(), "keyword"]
+    best = first_rows(counts.where(excess > 0).withColumn("chi_square", chi_square), order, count)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
 def spoiler_rates(reviews: DataFrame, keywords: Sequence[str] = SPOILER_KEYWORDS) -> DataFrame:
     """Per keyword: the labelled reviews that hold it, their spoiler share, and its lift over the overall share."""
     flags = keyword_flags(F.col("review_text"), keywords)

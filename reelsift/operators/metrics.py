@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import array_literal
+from reelsift.operators.numbering import with_group_totals
 
 MEASURES = ("precision", "recall", "f1")
 OUTCOMES = ("tp", "fp", "fn", "tn")
@@ -69,6 +70,22 @@ def usable_scores(score_log: DataFrame) -> DataFrame:
     return score_log.dropna(subset=["is_spoiler", "logit"]).dropDuplicates(["model", "sample_id"])
 
 
+def ranking_quality(scored: DataFrame, score: str, is_positive: Column) -> DataFrame:
+    """Per ``model``, the exact ``roc_auc``, in which ties count half, and ``average_precision``; null if undefined."""
+    classes = F.count_if(is_positive).alias("spoilers"), F.count_if(~is_positive).alias("others")
+    ties = scored.groupBy("model", (-F.col(score)).alias("negated_score")).agg(*classes)
+    spoilers, spoilers_so_far = F.col("spoilers"), F.col("spoilers_so_far")
+    others, others_so_far = F.col("others"), F.col("others_so_far")
+    share_beaten = 1 - F.try_divide(others_so_far - others / 2, "others_in_all")
+    precision = spoilers_so_far / (spoilers_so_far + others_so_far)
+    return with_group_totals(ties, "model", "negated_score", ["spoilers", "others"]).groupBy("model").agg(
+        F.sum(spoilers + others).alias("n"),
+        F.sum(spoilers).alias("n_spoilers"),
+        F.try_divide(F.sum(spoilers * share_beaten), F.sum(spoilers)).alias("roc_auc"),
+        F.try_divide(F.sum(spoilers * precision), F.sum(spoilers)).alias("average_precision"),
+    )
+
+
 def summarize_scores(score_log: DataFrame) -> DataFrame:
     """Per model of a log of logits: confusion counts, ``mean_loss`` and the seconds spent as ``eval_time``."""
     is_spoiler, logit = F.col("is_spoiler"), F.col("logit")

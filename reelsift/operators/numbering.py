@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import array_literal
+from reelsift.operators.joins import broadcast_if_small
 from reelsift.session import materialize
 
 # monotonically_increasing_id() keeps a row's index within its partition in the lower 33 bits.
@@ -34,6 +35,21 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     return ranges.withColumn(name, within_range + _total_of_earlier_ranges(ranges, F.col(amount))).drop("_range")
 
 
+def with_group_totals(rows: DataFrame, group: str, order: str, amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_so_far``, the sum up to each row in ``order``, and ``<amount>_in_all``, both within its ``group``.
+
+    A large group spans many ranges, and each of them is told only the totals of the others.
+    """
+    ranges = materialize(_sorted_ranges(rows, [group, order]))
+    whole, in_turn = Window.partitionBy(group), Window.partitionBy(group).orderBy("_range")
+    before = ((F.sum(F.sum(name)).over(in_turn) - F.sum(name)).alias(f"{name}_so_far") for name in amounts)
+    in_all = (F.sum(F.sum(name)).over(whole).alias(f"{name}_in_all") for name in amounts)
+    totals = broadcast_if_small(materialize(ranges.groupBy(group, "_range").agg(*before, *in_all)))
+    within_range = Window.partitionBy(group, "_range").orderBy(order)
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_range) for name in amounts}
+    return ranges.join(totals, [group, "_range"]).withColumns(so_far).drop("_range")
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """``orderBy(...).limit(count)`` for a ``count`` of thousands, where one task could not take that from every other.
 

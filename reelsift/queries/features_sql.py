@@ -68,3 +68,15 @@ JOIN ({sentiment_scores('kept')}) USING (review_id)
 JOIN ({keyword_flags('kept')}) AS flags USING (review_id)
 JOIN ({film_cosines('kept', 'review_text', 'plot_summary', 'cosine_sim_review_plot')}) USING (review_id)
 JOIN ({film_cosines('kept', 'review_summary', 'plot_synopsis', 'cosine_sim_summary_synopsis')}) USING (review_id)"""
+
+
+def _history(key: str, prefix: str) -> str:
+    return f"""
+    SELECT own.review_id, count(earlier.is_spoiler) AS {prefix}_reviews,
+        count(*) FILTER (earlier.is_spoiler) AS {prefix}_spoilers, avg(earlier.is_spoiler::INT) AS {prefix}_spoiler_rate
+    FROM dated AS own LEFT JOIN dated AS earlier ON own.{key} = earlier.{key} AND earlier.day < own.day GROUP BY ALL"""
+
+
+SPOILER_HISTORY = f"""
+WITH dated AS (SELECT *, {english_date('review_date')} AS day FROM ({DISTINCT_REVIEWS}))
+SELECT * FROM ({_history('user_id', 'user')}) JOIN ({_history('movie_id', 'movie')}) USING (review_id)"""

@@ -43,6 +43,21 @@ def test_json_documents_are_cleaned_and_scored_with_the_shipped_lexicon(cleaned,
     assert praise > 0.5 and blame < 0 and nothing == 0 and rows.has_twist.tolist() == [1, 0, 0]
 
 
+def test_the_audits_run_from_the_command_line(cleaned, tmp_path):
+    (tmp_path / "new.json").write_text(json.dumps(REVIEWS[0]) + "\n")
+    run("drift", tmp_path / "new.json", cleaned, tmp_path)
+    assert pd.read_parquet(tmp_path / "drift").set_index("feature").distance["rating"] == 0.5
+
+    run("discover-keywords", cleaned, tmp_path, "--count", 2)
+    assert engineered(cleaned, tmp_path, "--keywords", tmp_path / "keywords.txt").has_butler_did.tolist() == [1, 0, 0]
+    run("compare-features", tmp_path, tmp_path, "--keywords", tmp_path / "keywords.txt")
+    sets = pd.read_parquet(tmp_path / "feature_sets")
+    assert sets.n_features.tolist() == [117, 125, 115, 116, 115, 17] and sets.roc_auc.isna().all()
+
+    run("cross-validate", cleaned, tmp_path)
+    assert pd.read_parquet(tmp_path / "predictions").probability.tolist() == [0, 0]
+
+
 def test_the_lexicon_and_the_keywords_can_be_chosen(spark, cleaned, tmp_path):
     (tmp_path / "words.txt").write_text("the butler\n\ndull\n")
     entry = {"entry_no": 1, "word": "butler", "kind": "valence", "weight": -1.0}
