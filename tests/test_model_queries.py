@@ -15,6 +15,7 @@ from reelsift.plans.end_to_end import run_from_lines
 from reelsift.queries import classifiers, features, streams, training
 from reelsift.queries.common_sql import DISTINCT_REVIEWS, REVIEW_RECORDS
 from reelsift.queries.features_sql import EXACT_ENGINEERED_FEATURES
+from reelsift.session import run_concurrently
 from reelsift.sources.tables import read_table, table_path
 from tests.helpers import Matrix, by_key, roc_auc, run_sql
 
@@ -24,6 +25,23 @@ def sides(medium_dir):
     return Matrix.read(medium_dir).split()
 
 
+@pytest.fixture(scope="module")
+def boosted(spark, medium_dir, odd_dir):
+    """The results of the queries that boost trees. They mostly wait for short jobs, so they run side by side."""
+    data_dirs = {
+        training.tune_boosting_halving: medium_dir,
+        training.tune_boosting_grid: medium_dir,
+        training.tune_boosting_random: odd_dir,
+        training.train_model_suite: medium_dir,
+        training.train_class_weighted_models: medium_dir,
+        training.feature_importance_ranking: odd_dir,
+        classifiers.classify_leafwise_boosting: medium_dir,
+        classifiers.classify_depthwise_boosting: medium_dir,
+        classifiers.classify_gradient_boosting: medium_dir,
+    }
+    return dict(zip(data_dirs, run_concurrently(spark, lambda query: query(spark, data_dirs[query]), data_dirs)))
+
+
 @pytest.mark.parametrize(
     ("query", "least_auc"),
     [
@@ -40,8 +58,8 @@ def sides(medium_dir):
         (training.train_recurrent_network, 0.75),
     ],
 )
-def test_classifiers_rank_held_out_spoilers_first(spark, medium_dir, sides, query, least_auc):
-    scored, (_, test) = by_key(query(spark, medium_dir), "row_id"), sides
+def test_classifiers_rank_held_out_spoilers_first(spark, medium_dir, sides, boosted, query, least_auc):
+    scored, (_, test) = by_key(boosted[query] if query in boosted else query(spark, medium_dir), "row_id"), sides
     assert np.array_equal(scored.row_id, test.ids) and np.array_equal(scored.label, test.labels)
     scores = scored.margin if "margin" in scored else scored.probability - 0.5
     assert np.array_equal(scored.prediction, scores > 0)
@@ -91,8 +109,8 @@ def test_replaying_the_listed_rules_gives_their_errors(spark, odd_dir):
         weights[wrong] *= np.exp(rule.alpha)
 
 
-def test_every_model_of_the_suite_beats_chance(spark, medium_dir, sides):
-    suite, (train, test) = by_key(training.train_model_suite(spark, medium_dir), "variant", "model"), sides
+def test_every_model_of_the_suite_beats_chance(boosted, sides):
+    suite, (train, test) = by_key(boosted[training.train_model_suite], "variant", "model"), sides
     n_balanced = 2 * np.bincount(train.labels).max()
     assert suite.n_train.tolist() == [len(train.ids)] * 9 + [n_balanced] * 20
     assert (suite.n_test == len(test.ids)).all() and (suite.tp + suite.fn == test.labels.sum()).all()
@@ -121,15 +139,15 @@ def test_reviews_of_known_films_give_a_leaderboard(spark, medium_dir, tmp_path,
     assert board.accuracy[0] > 0.65
 
 
-def test_class_weights_balance_the_recalls(spark, medium_dir, sides):
-    report, (train, test) = by_key(training.train_class_weighted_models(spark, medium_dir), "model", "label"), sides
+def test_class_weights_balance_the_recalls(boosted, sides):
+    report, (train, test) = by_key(boosted[training.train_class_weighted_models], "model", "label"), sides
     np.testing.assert_allclose(report.class_weight, np.tile(len(train.ids) / 2 / np.bincount(train.labels), 5))
     assert np.array_equal(report.support, np.tile(np.bincount(test.labels), 5))
     assert report.groupby("model").class_recall.mean().min() >= 0.62
 
 
-def test_importances_are_ranked_and_ignore_a_constant_feature(spark, odd_dir):
-    ranking = by_key(training.feature_importance_ranking(spark, odd_dir), "model", "place")
+def test_importances_are_ranked_and_ignore_a_constant_feature(boosted):
+    ranking = by_key(boosted[training.feature_importance_ranking], "model", "place")
     assert len(ranking) == 5 * 149 and (ranking.query("feature_index == 5").importance == 0).all()
     assert ranking.equals(ranking.sort_values(["model", "importance", "feature_index"], ascending=[True, False, True]))
     assert ranking.groupby("model").importance.sum().filter(like="boosting").tolist() == pytest.approx([1, 1])
@@ -140,16 +158,16 @@ def assert_best_is_marked(candidates):
     assert candidates.index[candidates.is_best].tolist() == [candidates.mean_accuracy.idxmax()]
 
 
-def test_the_winner_of_the_grid_beats_the_larger_class(spark, medium_dir, sides):
-    grid, (train, test) = by_key(training.tune_boosting_grid(spark, medium_dir), "candidate"), sides
+def test_the_winner_of_the_grid_beats_the_larger_class(boosted, sides):
+    grid, (train, test) = by_key(boosted[training.tune_boosting_grid], "candidate"), sides
     assert list(grid[list(LEAFWISE_GRID)].itertuples(index=False)) == list(itertools.product(*LEAFWISE_GRID.values()))
     assert (grid.n_rows == len(train.ids) // 10).all() and grid.test_accuracy.notna().equals(grid.is_best)
     assert_best_is_marked(grid)
     assert grid.test_accuracy.max() > 1 - test.labels.mean()
 
 
-def test_the_winner_of_the_halving_beats_the_larger_class(spark, medium_dir, sides):
-    rungs, (_, test) = by_key(training.tune_boosting_halving(spark, medium_dir), "rung", "place"), sides
+def test_the_winner_of_the_halving_beats_the_larger_class(boosted, sides):
+    rungs, (_, test) = by_key(boosted[training.tune_boosting_halving], "rung", "place"), sides
     assert rungs.groupby("n_rows").size().to_dict() == {12: 486, 36: 162, 108: 54}
     order = ["rung", "mean_accuracy", *DEPTHWISE_GRID]
     assert rungs.equals(rungs.sort_values(order, ascending=[name != "mean_accuracy" for name in order]))
@@ -157,8 +175,8 @@ def test_the_winner_of_the_halving_beats_the_larger_class(spark, medium_dir, sid
     assert (winner.rung, winner.place) == (2, 1) and winner.test_accuracy > 1 - test.labels.mean()
 
 
-def test_random_search_tries_thirty_different_settings(spark, odd_dir):
-    drawn = by_key(training.tune_boosting_random(spark, odd_dir), "candidate")
+def test_random_search_tries_thirty_different_settings(boosted):
+    drawn = by_key(boosted[training.tune_boosting_random], "candidate")
     assert drawn.candidate.tolist() == list(range(1, 31)) and not drawn.duplicated(list(DEPTHWISE_GRID)).any()
     assert_best_is_marked(drawn)
 
