@@ -45,6 +45,10 @@ class Decontaminator:
     window: int = 16
     substitutions: int = 3
 
+    def __post_init__(self) -> None:
+        if not self.substitutions + 2 <= self.window <= 32:
+            raise ValueError("the window needs two more words than substitutions, and at most 32")
+
     @property
     def block(self) -> int:
         return self.window // (self.substitutions + 2)
@@ -65,8 +69,7 @@ class Decontaminator:
         bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
         seeds = map_partitions(texts_of(docs, text_key()), lambda batches: self._seeds(batches, bloom.value), _SEEDS)
         # The hits feed a partial aggregation, so adaptive execution may split the task of a frequent seed.
-        confirmed = "doc_id bigint, text_key bigint, item_id bigint, start int, stop int"
-        hits = map_partitions(seeds.drop("n_words").join(item_seeds, "seed"), self._verify, confirmed)
+        hits = self._verified(seeds.join(item_seeds, "seed"))
         extent = F.min("start").alias("start"), F.max("stop").alias("stop")
         return hits.groupBy("doc_id", "text_key", "item_id").agg(*extent)
 
@@ -115,20 +118,22 @@ class Decontaminator:
                         "context": Ragged.from_lengths(context.ravel(), np.full(len(at), len(around))).to_arrow(),
                     }
 
-    def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            ours, theirs = (batch[name].flatten().to_numpy() for name in ("context", "item_context"))
-            equal = ((ours == theirs) & (ours != 0)).reshape(len(batch), self._lead + self.window)
-            windows = sliding_window_view(equal, self.window, axis=1)
-            n_equal, n_words = windows.sum(axis=2), np.minimum(batch["item_words"].to_numpy(), self.window)
-            tolerated = np.minimum(n_words * self.substitutions // self.window, n_words // self.block - 2)
-            hit = np.flatnonzero(n_equal.max(axis=1) >= n_words - tolerated)
-            shift = n_equal[hit].argmax(axis=1)
-            best, origin = windows[hit, shift], batch["position"].to_numpy()[hit] - self._lead + shift
-            yield {name: batch[name].take(hit) for name in ("doc_id", "text_key", "item_id")} | {
-                "start": origin + best.argmax(axis=1),
-                "stop": origin + self.window - best[:, ::-1].argmax(axis=1),
-            }
+    def _verified(self, hits: DataFrame) -> DataFrame:
+        """Mark the equal words around each hit as bits, and keep the bits of the windows that have enough of them."""
+        places = range(self._lead + self.window)
+        equal = " | ".join(f"if(context[{i}] = item_context[{i}] AND context[{i}] != 0, {1 << i}L, 0L)" for i in places)
+        n_words = f"least(item_words, {self.window})"
+        tolerated = f"least({n_words} * {self.substitutions} div {self.window}, {n_words} div {self.block} - 2)"
+        windows = (f"equal & {(1 << self.window) - 1 << shift}L" for shift in range(self._lead + 1))
+        matched = " | ".join(f"if(bit_count({window}) >= needed, {window}, 0L)" for window in windows)
+        compared = hits.withColumns({"equal": F.expr(equal), "needed": F.expr(f"{n_words} - {tolerated}")})
+        # A generator keeps the filter from being pushed into the join, where it would repeat the comparison per window.
+        return (
+            compared.withColumn("matched", F.explode(F.array(F.expr(matched))))
+            .where("matched != 0")
+            .withColumn("start", F.expr(f"position - {self._lead} + length(bin(matched & -matched)) - 1"))
+            .withColumn("stop", F.expr(f"position - {self._lead} + length(bin(matched))"))
+        )
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
