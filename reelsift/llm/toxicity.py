@@ -7,6 +7,7 @@ that was never seen still shares n-gram vectors with the word it stands for.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,9 @@ PADDING_WORDS = 50
 
 # The 99.9% point of the chi-square distribution with one degree of freedom.
 _SIGNIFICANT = 10.83
+# In a large sample, common subwords are significant for slight differences that say nothing about a single text.
+_LEAST_RATIO = 2.0
+_TEXTS_AT_ONCE = 2048
 # Added to the counts of harmless and toxic rows, so that a model without labels rejects nothing.
 _PRIOR_ROWS = (2.0, 1.0)
 _LEARNING_RATE = 0.05
@@ -54,7 +58,7 @@ class ToxicityModel(Artifact):
     ) -> ToxicityModel:
         """Train on the whole texts of at most ``max_rows_per_class`` toxic and as many harmless documents.
 
-        Spark finds the subwords, ``max_subwords`` at most, that are significantly more common in toxic texts, and only
+        Spark finds the subwords, ``max_subwords`` at most, that are at least twice as common in toxic texts, and only
         the sample's counts of those are collected. Null and contradictory labels are left out, and a repeated id or
         text counts once. With labels of one class or none, every text gets the smoothed share of toxic labels.
         """
@@ -73,11 +77,10 @@ class ToxicityModel(Artifact):
             return {"rows": rows.to_arrow(), "weights": rows.with_values(weights.astype(np.float32)).to_arrow()}
 
         bags = describe_texts(sample.select("*", text_key()), count, "rows array<int>, weights array<float>").toArrow()
-        bags = bags.sort_by([("text_key", "ascending"), ("label", "ascending")])
-        rows, weights = (Ragged.from_arrow(bags[name].combine_chunks()) for name in ("rows", "weights"))
+        order = pc.sort_indices(bags, [("text_key", "ascending"), ("label", "ascending")])
+        chunks = bags.take(order).to_batches(_TEXTS_AT_ONCE)
         # Telling subwords learn faster and are regularised less (Wang and Manning, 2012).
-        scales = 30 * log_ratios
-        trained = _train(rows, weights.values, scales, bags["label"].to_numpy(), dimensions, steps)
+        trained = _train(chunks, 30 * log_ratios, sampled, dimensions, steps)
         return cls(vocabulary, trained["embeddings"], trained["output"], trained["bias"] + np.log(population / sampled))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ class ToxicityModel(Artifact):
         return kept.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
     def chances(self, texts: pa.Array) -> np.ndarray:
-        return _softmax(*_bags(texts, self.subwords), self.embeddings, self.output, self.bias)[:, 1]
+        return _softmax(*_bags(texts, self.subwords), self.embeddings @ self.output, self.bias)[:, 1]
 
 
 def _subwords(words: pa.Array) -> Ragged:
@@ -116,31 +119,30 @@ def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return bags, counts / (codes.lengths[pairs >> 32] + PADDING_WORDS)
 
 
-def _softmax(rows: Ragged, weights: np.ndarray, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray):
+def _softmax(rows: Ragged, weights: np.ndarray, subword_logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Both layers are linear, so the output layer is applied to the embeddings first and the mean taken after."""
-    means = [rows.with_values(weights * logits[rows.values]).sums() for logits in (embeddings @ output).T]
+    means = [rows.with_values(weights * own.take(rows.values)).sums() for own in subword_logits.T]
     logits = np.column_stack(means) + bias
     return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
 
 
 def _train(
-    rows: Ragged, weights: np.ndarray, scales: np.ndarray, labels: np.ndarray, dimensions: int, steps: int
+    chunks: Sequence[pa.RecordBatch], scales: np.ndarray, class_sizes: np.ndarray, dimensions: int, steps: int
 ) -> dict[str, np.ndarray]:
     """Minimise the cross-entropy over all layers at once, by full-batch Adam with a falling rate."""
     layers = {
         "embeddings": np.zeros((len(scales), dimensions)),
         "output": np.random.default_rng(0).normal(scale=dimensions**-0.5, size=(dimensions, 2)),
-        "bias": np.log(np.bincount(labels, minlength=2) + _PRIOR_ROWS),
+        "bias": np.log(class_sizes),
     }
     moments = {name: (np.zeros_like(layer), np.zeros_like(layer)) for name, layer in layers.items()}
-    text_of, inputs = rows.row_numbers(), weights * scales[rows.values]
     for step in range(1, steps + 1) if len(scales) else ():
-        errors = _softmax(rows, inputs, **layers) - np.eye(2)[labels]
-        pulls = np.column_stack([np.bincount(rows.values, inputs * error[text_of], len(scales)) for error in errors.T])
+        logits = scales[:, None] * layers["embeddings"] @ layers["output"]
+        pulls, bias_gradient = map(sum, zip(*(_gradients(chunk, logits, layers["bias"]) for chunk in chunks)))
         gradients = {
-            "embeddings": pulls @ layers["output"].T,
-            "output": layers["embeddings"].T @ pulls,
-            "bias": errors.sum(axis=0),
+            "embeddings": scales[:, None] * pulls @ layers["output"].T,
+            "output": layers["embeddings"].T * scales @ pulls,
+            "bias": bias_gradient,
         }
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.95**step) / (1 - 0.9**step)
         for name, (mean, square) in moments.items():
@@ -151,6 +153,14 @@ def _train(
     return layers | {"embeddings": layers["embeddings"] * scales[:, None]}
 
 
+def _gradients(bags: pa.RecordBatch, subword_logits: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of these texts' cross-entropy in the logits of each subword, and in the bias."""
+    rows, weights = Ragged.from_arrow(bags["rows"]), bags["weights"].flatten().to_numpy()
+    errors = _softmax(rows, weights, subword_logits, bias)[:, 1] - bags["label"].to_numpy()
+    pulls = np.bincount(rows.values, weights * np.repeat(errors, rows.lengths), len(subword_logits))
+    return np.outer(pulls, [-1, 1]), errors.sum() * np.array([-1, 1])
+
+
 def _class_sizes(labelled: DataFrame) -> np.ndarray:
     """The numbers of harmless and toxic rows, with the ``_PRIOR_ROWS``."""
     sizes = dict(labelled.groupBy("label").count().collect())
@@ -176,6 +186,6 @@ def _telling_subwords(sample: DataFrame, toxic_share: float, most: int) -> tuple
     g_test = surprise(n_toxic, n * toxic_share) + surprise(n - n_toxic, n * (1 - toxic_share))
     log_ratio = F.log((n_toxic / toxic_share + 2) / ((n - n_toxic) / (1 - toxic_share) + 2))
     tested = counts.groupBy("subword").agg(g_test.alias("g"), log_ratio.alias("log_ratio"))
-    telling = tested.where((F.col("g") > _SIGNIFICANT) & (F.col("log_ratio") > 0))
+    telling = tested.where((F.col("g") > _SIGNIFICANT) & (F.col("log_ratio") > np.log(_LEAST_RATIO)))
     best = telling.orderBy(F.desc("g"), "subword").limit(most).toArrow()
     return best["subword"].to_numpy(), best["log_ratio"].to_numpy()
