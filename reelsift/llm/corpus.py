@@ -19,7 +19,7 @@ from reelsift.session import materialize, ship_package
 from reelsift.sources.tables import spread
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
-SLICE_BYTES = 3 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 Columns = Mapping[str, Any]
 
