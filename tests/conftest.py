@@ -14,6 +14,11 @@ TEST_SETTINGS = {
 }
 
 
+def pytest_collection_modifyitems(items):
+    """The modules that fit models at full size take most of the time, so they go last."""
+    items.sort(key=lambda item: item.path.name in ("test_jobs.py", "test_model_queries.py"))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", TEST_SETTINGS)
