@@ -21,6 +21,8 @@ from reelsift.sources.tables import spread
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 
@@ -45,14 +47,21 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields its columns by name, as Arrow arrays, NumPy arrays or lists."""
+    """``mapInArrow`` for a function that yields its columns by name, as Arrow arrays, NumPy arrays or lists.
+
+    A batch is held several times over outside the heap, and Spark's default size is tens of megabytes of text. So
+    unless the session has its own limit on the bytes per Arrow batch, it is given one.
+    """
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, SLICE_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

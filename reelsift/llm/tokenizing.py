@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from reelsift.llm.ragged import Ragged, cut_points
 from reelsift.llm.words import to_bytes, to_strings
 
-CACHE_BYTES = 48 * 1024 * 1024
+CACHE_BYTES = 24 * 1024 * 1024
 
 _LIBRARY_CALL_BYTES = 4 * 1024
 _DIVIDER = " ~"
