@@ -20,7 +20,7 @@ from reelsift.functions.vectors import sigmoid
 from reelsift.models.base import Classifier, batch_score, logistic, with_probability
 from reelsift.models.binning import BinnedRows, histograms
 from reelsift.models.training_set import TrainingSet
-from reelsift.models.trees import BoostingSettings, GrowingTree, add_tree_values, gain_shares, leaf_of
+from reelsift.models.trees import BoostingSettings, GrowingTree, TreeStack, gain_shares, leaf_of
 from reelsift.operators.blocks import RowBlocks, Samples
 
 DEPTHWISE = BoostingSettings(max_depth=6, learning_rate=0.3, min_leaf_weight=1)
@@ -45,7 +45,7 @@ class BoostedTrees(Classifier):
         return np.split(self.nodes, np.cumsum(self.tree_sizes)[:-1])
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        margin = batch_score(rows.sparkSession, partial(add_tree_values, self.base_margin, self.trees()))
+        margin = batch_score(rows.sparkSession, partial(TreeStack().plus(self.trees()).add_values, self.base_margin))
         return with_probability(rows, sigmoid(margin))
 
     def importances(self) -> np.ndarray:
@@ -111,7 +111,7 @@ class _Step(NamedTuple):
 
     fit: Fit
     tree_no: int
-    recent_trees: list[np.ndarray]
+    recent_trees: TreeStack
     nodes: np.ndarray
     frontier: np.ndarray
     features: np.ndarray
@@ -126,7 +126,7 @@ class _Step(NamedTuple):
             counted = counted[_random_fractions(rows.ids[counted], self.fit.seed, self.tree_no) < settings.row_share]
 
         rows = rows.take(counted)
-        chances = logistic(add_tree_values(margins[counted], self.recent_trees, rows.features))
+        chances = logistic(self.recent_trees.add_values(margins[counted], rows.features))
         counts = [np.ones(len(counted))] if settings.min_leaf_rows > 1 else []
         amounts = np.array([rows.weights * (chances - rows.labels), rows.weights * chances * (1 - chances), *counts])
         return histograms(rows.features.T[self.features], slots[counted], amounts, len(self.frontier), n_bins)
@@ -142,8 +142,9 @@ class _ScoredBlock(NamedTuple):
     def start(cls, base_margins: Sequence[float], rows: Samples) -> _ScoredBlock:
         return cls(rows, [np.full(len(rows.ids), margin) for margin in base_margins])
 
-    def plus(self, trees: Sequence[list[np.ndarray]]) -> _ScoredBlock:
-        return self._replace(margins=[add_tree_values(*each, self.rows.features) for each in zip(self.margins, trees)])
+    def plus(self, trees: Sequence[TreeStack]) -> _ScoredBlock:
+        margins = [stack.add_values(before, self.rows.features) for stack, before in zip(trees, self.margins)]
+        return self._replace(margins=margins)
 
     def measure(self, steps: dict[int, _Step], n_bins: int) -> tuple[np.ndarray, ...]:
         return tuple(step.histograms(self.rows, self.margins[number], n_bins) for number, step in steps.items())
@@ -154,7 +155,7 @@ class _Booster:
 
     def __init__(self, fit: Fit, base_margin: float, n_features: int):
         self.ensemble = Ensemble(base_margin, [])
-        self._fit, self._n_features, self._n_cached = fit, n_features, 0
+        self._fit, self._n_features, self._recent = fit, n_features, TreeStack()
         self._growing = self._new_tree()
 
     @property
@@ -162,8 +163,8 @@ class _Booster:
         return len(self.ensemble.trees) >= self._fit.settings.n_trees
 
     def next_step(self) -> _Step:
-        trees, tree = self.ensemble.trees, self._growing
-        return _Step(self._fit, len(trees), trees[self._n_cached :], tree.nodes, tree.frontier, tree.features)
+        tree = self._growing
+        return _Step(self._fit, len(self.ensemble.trees), self._recent, tree.nodes, tree.frontier, tree.features)
 
     def advance(self, measured: np.ndarray) -> None:
         settings, trees, tree = self._fit.settings, self.ensemble.trees, self._growing
@@ -172,12 +173,12 @@ class _Booster:
             # A tree without a split changes no gradient, so unless trees draw samples, all later ones equal it.
             is_stuck = len(tree.nodes) == 1 and settings.row_share == settings.feature_share == 1
             trees.extend([tree.nodes] * (settings.n_trees - len(trees) if is_stuck else 1))
-            self._growing = self._new_tree()
+            self._recent, self._growing = self._recent.plus([tree.nodes]), self._new_tree()
 
-    def hand_over(self) -> list[np.ndarray]:
+    def hand_over(self) -> TreeStack:
         """The trees completed since the last call, for the caller to add to the cached margins."""
-        first, self._n_cached = self._n_cached, len(self.ensemble.trees)
-        return self.ensemble.trees[first:]
+        completed, self._recent = self._recent, TreeStack()
+        return completed
 
     def _new_tree(self) -> GrowingTree:
         count = max(1, int(self._fit.settings.feature_share * self._n_features))

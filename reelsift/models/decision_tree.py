@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from reelsift.models.base import Classifier, batch_score, with_probability
 from reelsift.models.gini import MAX_NODES, ROUNDING_NOISE, SplitFinder, high_side
 from reelsift.models.training_set import TrainingSet
-from reelsift.models.trees import add_tree_values, gain_shares, leaf_of, new_leaves
+from reelsift.models.trees import TreeStack, gain_shares, leaf_of, new_leaves
 from reelsift.operators.blocks import Samples, row_slices
 
 DEEPEST_TREE = 30
@@ -25,7 +25,8 @@ class DecisionTree(Classifier):
     n_features: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return with_probability(rows, batch_score(rows.sparkSession, partial(add_tree_values, 0.0, [self.nodes])))
+        spoiler_shares = partial(TreeStack().plus([self.nodes]).add_values, 0.0)
+        return with_probability(rows, batch_score(rows.sparkSession, spoiler_shares))
 
     def importances(self) -> np.ndarray:
         return gain_shares(self.nodes, self.n_features)

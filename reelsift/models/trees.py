@@ -7,11 +7,14 @@ else to the node after it. A leaf has an infinite cut and is its own ``left``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
+from reelsift.operators.blocks import row_slices
+
 NODE = np.dtype([("feature", "i8"), ("cut", "f8"), ("left", "i8"), ("value", "f8"), ("gain", "f8")])
 
 # What a histogram sums, along its first axis. Rows are counted only if the settings ask for more than one per leaf.
@@ -26,6 +29,7 @@ _SPLIT = np.dtype(
 _TIE_WIDTH = 1e-9
 _MIN_GAIN = 1e-6
 _MAX_ROW_CURVATURE = 0.25
+_PATHS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -65,19 +69,43 @@ class BoostingSettings:
         )
 
 
-def leaf_of(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The number of the leaf that each row ends in."""
-    features, cuts, lefts = (tree[field].copy() for field in ("feature", "cut", "left"))
-    cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    nodes = np.zeros(len(rows), np.int64)
-    while np.isfinite(node_cuts := cuts.take(nodes)).any():
-        nodes = lefts.take(nodes) + (cells.take(row_starts + features.take(nodes)) > node_cuts)
-    return nodes
+class TreeStack(NamedTuple):
+    """The nodes of several trees end to end, so that one NumPy call takes the rows a level down in all of them."""
+
+    roots: np.ndarray = np.zeros(0, np.int64)
+    features: np.ndarray = np.zeros(0, np.int64)
+    cuts: np.ndarray = np.zeros(0)
+    lefts: np.ndarray = np.zeros(0, np.int64)
+    values: np.ndarray = np.zeros(0)
+
+    def plus(self, trees: Sequence[np.ndarray]) -> TreeStack:
+        roots = np.cumsum([len(self.cuts), *map(len, trees)])
+        added = (
+            ([root], tree["feature"], tree["cut"], tree["left"] + root, tree["value"])
+            for root, tree in zip(roots, trees)
+        )
+        return TreeStack(*map(np.concatenate, zip(self, *added)))
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The ``trees x rows`` numbers of the leaves that the rows end in."""
+        cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        nodes = self.roots[:, None].repeat(len(rows), axis=1)
+        while np.isfinite(node_cuts := self.cuts.take(nodes)).any():
+            nodes = self.lefts.take(nodes) + (cells.take(row_starts + self.features.take(nodes)) > node_cuts)
+        return nodes
+
+    def add_values(self, margins: np.ndarray | float, rows: np.ndarray) -> np.ndarray:
+        """``margins`` plus each row's leaf values, added tree by tree. A few rows at a time stay in the CPU's cache."""
+        totals = margins + np.zeros(len(rows))
+        for some in row_slices(len(rows), 1 + _PATHS_AT_ONCE // (1 + len(self.roots))):
+            totals[some] = np.vstack([totals[some], self.values.take(self.leaves(rows[some]))]).cumsum(axis=0)[-1]
+        return totals
 
 
-def add_tree_values(margins: np.ndarray | float, trees: Iterable[np.ndarray], rows: np.ndarray) -> np.ndarray:
-    """``margins`` plus each row's leaf value in every tree."""
-    return sum((tree["value"][leaf_of(tree, rows)] for tree in trees), margins + np.zeros(len(rows)))
+def leaf_of(tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The number of the leaf that each row ends in."""
+    fields = (tree[field].copy() for field in ("feature", "cut", "left"))
+    return TreeStack(np.zeros(1, np.int64), *fields).leaves(rows)[0]
 
 
 def gain_shares(nodes: np.ndarray, n_features: int) -> np.ndarray:
@@ -126,15 +154,20 @@ class GrowingTree:
         self.nodes["left"][parents] = lefts = children[::2]
         self.nodes = np.concatenate([self.nodes, new_leaves(children, chosen["values"].ravel())], dtype=NODE)
         depths = self._depths[parents].repeat(2) + 1
-        is_open = chosen["divisible"].ravel() & (depths < (self._settings.max_depth or np.inf))
+        has_room = self._n_leaves < (self._settings.max_leaves or np.inf)
+        is_open = chosen["divisible"].ravel() & (depths < (self._settings.max_depth or np.inf)) & has_room
         self._depths, self._is_open = np.append(self._depths, depths), np.append(self._is_open, is_open)
 
         lighter, goes_on = chosen["curvatures"].argmin(axis=1), is_open[::2] | is_open[1::2]
         self._families = np.column_stack([parents, lefts + lighter, lefts + 1 - lighter])[goes_on].tolist()
         self.frontier = (lefts + lighter)[goes_on]
 
+    @property
+    def _n_leaves(self) -> int:
+        return (len(self.nodes) + 1) // 2
+
     def _n_splits_to_make(self) -> int:
-        n_leaves, limit = (len(self.nodes) + 1) // 2, self._settings.max_leaves
+        n_leaves, limit = self._n_leaves, self._settings.max_leaves
         return min(len(self._splits), math.ceil(n_leaves / 2), limit - n_leaves) if limit else len(self._splits)
 
     def _best_splits(self, numbers: list[int], histograms: np.ndarray) -> np.ndarray:

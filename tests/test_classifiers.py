@@ -13,7 +13,7 @@ from reelsift.models.binning import histograms
 from reelsift.models.boosting import DEPTHWISE, LEAFWISE, SHALLOW, fit_boosted_trees
 from reelsift.models.catalog import TRAINERS, ModelStore, fit_classifier
 from reelsift.models.training_set import TrainingSet
-from reelsift.models.trees import BoostingSettings, GrowingTree, leaf_of
+from reelsift.models.trees import BoostingSettings, GrowingTree, TreeStack, leaf_of
 from reelsift.operators import blocks
 from reelsift.operators.splits import with_balanced_weights
 from reelsift.session import run_concurrently
@@ -192,6 +192,30 @@ def test_the_leaf_minimum_holds_beside_hundreds_of_millions_of_rows(n_odd_rows,
     assert len(tree.nodes) == n_nodes
 
 
+def grown_on_noise(settings, seed):
+    """Binned rows, a tree grown on their random gradients, and the number of steps that it took."""
+    random = np.random.default_rng(seed)
+    bins, amounts = random.integers(0, 8, (9000, 4)), np.array([random.normal(size=9000), np.ones(9000)])
+    tree, n_steps = GrowingTree(np.arange(4), settings), 0
+    while len(tree.frontier):
+        tree.grow(histograms(bins.T, leaf_of(tree.nodes, bins), amounts, len(tree.nodes), 8)[:, tree.frontier])
+        n_steps += 1
+    return bins, tree.nodes, n_steps
+
+
+def test_nothing_is_measured_once_a_tree_has_all_its_leaves():
+    _, nodes, n_steps = grown_on_noise(BoostingSettings(max_leaves=5), 0)
+    assert (len(nodes), n_steps) == (9, 3)
+
+
+def test_stacked_trees_add_the_same_bits_as_one_tree_after_the_other():
+    (bins, *_), trees, _ = zip(*(grown_on_noise(BoostingSettings(max_depth=depth), depth) for depth in (4, 1, 6, 2)))
+    expected = sum((tree["value"][leaf_of(tree, bins)] for tree in trees), 0.3)
+    assert np.array_equal(TreeStack().plus(trees[:1]).plus(trees[1:]).add_values(0.3, bins), expected)
+    assert TreeStack().add_values(0.3, bins[:2]).tolist() == [0.3, 0.3]
+    assert TreeStack().plus(trees).add_values(0.3, bins[:0]).tolist() == []
+
+
 def depth_of(tree, node=0):
     left = tree["left"][node]
     return 0 if left == node else 1 + max(depth_of(tree, left), depth_of(tree, left + 1))
