@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from reelsift.functions.text import term_counts
 from reelsift.operators import svd
 from reelsift.operators.pca import Projection
 from reelsift.operators.svd import LatentSpace
@@ -80,3 +82,12 @@ def test_rows_that_do_not_vary_have_no_components(spark, n_rows):
     projection = Projection.fit(rows)
     assert projection.explained_variance(spark).isEmpty()
     assert rows_of(projection.transform(rows)) == [([],)] * n_rows
+
+
+def test_term_counts_give_the_same_latent_components_as_their_texts(spark):
+    contents = ["The end, the END", "a twist at the end", None, "", "twist twist twist ending", "café au lait at last"]
+    reviews = small_table(spark, enumerate(contents), "review_id bigint, review_text string")
+    counted = reviews.select("review_id", term_counts(F.col("review_text")))
+    _, from_texts = LatentSpace.fit_transform(reviews, 3, 6)
+    _, from_counts = LatentSpace.fit_transform(counted, 3, 6, text="terms")
+    assert rows_of(from_counts) == rows_of(from_texts)
