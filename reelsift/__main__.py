@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import argparse
-import inspect
-import logging
-import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+from reelsift.command_line import job_parser, run_job
 from reelsift.plans import (
     audits,
     deliveries,
@@ -22,7 +20,6 @@ from reelsift.plans import (
     tuning,
     variants,
 )
-from reelsift.session import build_session
 
 JOBS = {
     "preprocess-reviews": preprocess.preprocess_review_file,
@@ -58,37 +55,11 @@ JOBS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelsift", description="Spoiler detection for film reviews on Spark.")
-    parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
-    return parser
-
-
-def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Parameters without a default become positional arguments, the others options."""
-    types = typing.get_type_hints(job)
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        declared = types[parameter.name]
-        members = typing.get_args(declared) or [declared]
-        accepted = {"choices": members} if typing.get_origin(declared) is typing.Literal else {"type": members[0]}
-        if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, **accepted)
-        else:
-            option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **accepted)
+    return job_parser("reelsift", "Spoiler detection for film reviews on Spark.", JOBS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
-    logging.getLogger("reelsift").setLevel(logging.INFO)
-    job, spark = JOBS[arguments.pop("job")], build_session(arguments.pop("master"))
-    result = job(spark, **arguments)
-    if result is not None:
-        result.show(truncate=40)
+    run_job(build_parser(), argv)
 
 
 if __name__ == "__main__":
