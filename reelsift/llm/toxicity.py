@@ -22,12 +22,13 @@ from reelsift.llm.words import Words, char_ngrams, whole_words
 from reelsift.session import materialize
 from reelsift.sources.artifacts import Artifact
 
-NGRAM_SIZES = (3, 4, 5)
+NGRAM_SIZES = (3, 4, 5, 6)
 # The mean includes this many zero vectors, so that one word does not dominate a very short text.
 PADDING_WORDS = 50
 
-# The 99.9% point of the chi-square distribution with one degree of freedom.
-_SIGNIFICANT = 10.83
+# The 99% point of the chi-square distribution with one degree of freedom. With few labels, a stricter test would turn
+# away the rarer insults.
+_SIGNIFICANT = 6.63
 # In a large sample, common subwords are significant for slight differences that say nothing about a single text.
 _LEAST_RATIO = 2.0
 _TEXTS_AT_ONCE = 2048

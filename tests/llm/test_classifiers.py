@@ -94,6 +94,17 @@ def test_held_out_texts_are_told_apart_even_with_unseen_misspellings(toxicity_mo
         assert np.mean((chances >= 0.5) == (numbers % 4 == 0)) >= 0.98
 
 
+def test_an_insult_is_learned_from_two_labelled_texts(spark):
+    def content(number, insults):
+        return text(prose(number, 60), insults * 3)
+
+    rows = [(number, content(number, INSULTS[number // 2 :][:1])) for number in range(80)]
+    labels = table(spark, "labels", [(number, 1, int(number < 6)) for number, _ in rows])
+    unseen = [content(100, [insult]) for insult in INSULTS] + [content(number, []) for number in range(100, 200)]
+    chances = ToxicityModel.fit(documents(spark, rows), labels).chances(pa.array(unseen))
+    assert np.flatnonzero(chances >= 0.5).tolist() == [0, 1, 2]
+
+
 def test_whole_texts_are_scored_and_only_toxic_rows_are_dropped(spark, toxicity_model, tmp_path):
     toxicity_model.save(spark, str(tmp_path))
     model = ToxicityModel.load(spark, str(tmp_path))
