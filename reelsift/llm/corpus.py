@@ -94,12 +94,13 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, beside its row of ``findings`` or nulls.
 
     ``findings`` is stored and has one row per ``(doc_id, text_key)``. It is broadcast if it measures small; otherwise
-    the join is shuffled, and adaptive execution splits the task of a much-repeated row.
+    the join is shuffled, and adaptive execution splits the task of a much-repeated row. Texts are hashed before the
+    join, so they enter that shuffle only if the caller goes on to use them.
     """
-    packed = docs.select(F.struct("*").alias("doc"))
-    same_id = F.col("doc.doc_id").cast("bigint").eqNullSafe(F.col("doc_id"))
-    same_text = text_key(F.col("doc.text").cast("string")) == F.col("text_key")
-    return packed.join(broadcast_if_small(findings), same_id & same_text, "left").drop("doc_id", "text_key")
+    own_keys = F.col("doc_id").cast("bigint").alias("own_id"), text_key(F.col("text").cast("string")).alias("own_key")
+    packed = docs.select(F.struct("*").alias("doc"), *own_keys)
+    same_row = F.expr("own_id <=> doc_id AND own_key = text_key")
+    return packed.join(broadcast_if_small(findings), same_row, "left").drop("own_id", "own_key", "doc_id", "text_key")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:

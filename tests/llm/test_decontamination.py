@@ -1,11 +1,12 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
 from reelsift.llm import decontamination
 from reelsift.llm.decontamination import Decontaminator
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, table, text
 
 ITEMS = {number: prose(("item", number), n_words) for number, n_words in enumerate([5, 6, 9, 12, 14, 15, 16, 25, 40])}
@@ -62,6 +63,14 @@ def test_every_row_is_judged_by_its_own_whole_text(spark, benchmark):
     assert rows_of(Decontaminator().drop(docs, benchmark)) == rows_of(documents(spark, odd_rows()))
 
 
+def test_a_report_too_large_to_broadcast_shuffles_no_text(spark, benchmark, as_if_large, capsys):
+    docs = documents(spark, [(1, text(ITEMS[8])), (1, "clean"), (None, text(ITEMS[7])), (None, None)])
+    report = Decontaminator().report(docs, benchmark)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(report, capsys))
+    assert len(shuffled) == 2 and not any(re.search(r"\b(text|doc)#", columns) for columns in shuffled)
+    assert rows_of(report.select("doc_id", "contaminated")) == [(1, False), (1, True), (None, False), (None, True)]
+
+
 def test_empty_tables_give_no_overlap(spark, benchmark):
     assert Decontaminator().report(documents(spark, []), benchmark).collect() == []
     report = Decontaminator().report(documents(spark, [(1, text(ITEMS[8]))]), table(spark, "benchmark", []))
