@@ -75,13 +75,17 @@ class TokenFiles:
     def write(
         cls, docs: DataFrame, encoder: DocumentEncoder, folder: str, block_tokens: int = BLOCK_TOKENS
     ) -> TokenFiles:
-        """Encode every text once and store the ids in ascending order of ``doc_id``, in place of an earlier run's.
+        """Encode every text once and store the ids in ascending order of ``doc_id``.
+
+        A training job may be reading an earlier corpus, so a ``folder`` that holds one raises ``FileExistsError``.
 
         A null or empty text is its end id alone, and a long one makes a longer block. Rows without an id come first,
         and rows that repeat an id are all stored, in the order of their texts' hashes. Further columns are ignored. An
         empty table gives files without blocks.
         """
         spark, bits = docs.sparkSession, max((encoder.vocabulary_size - 1).bit_length(), 1)
+        if {"blocks", MANIFEST} & set(files.list_names(spark, folder)):
+            raise FileExistsError(f"{folder} already holds token files or a saved model")
 
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             shard, n_written = TaskContext.get().partitionId(), 0
@@ -101,10 +105,7 @@ class TokenFiles:
 
         order = [F.col("doc_id"), F.xxhash64("text")]
         shards = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-        files.claim(spark, f"{folder}/blocks")
-        files.write_bytes(spark, f"{folder}/{MANIFEST}", b"")
-        writer = map_partitions(shards, encode_shard, BLOCKS).write.options(**_CONTAINER_OPTIONS)
-        writer.mode("overwrite").parquet(f"{folder}/blocks")
+        map_partitions(shards, encode_shard, BLOCKS).write.options(**_CONTAINER_OPTIONS).parquet(f"{folder}/blocks")
 
         sizes = dict(_read_blocks(spark, folder).groupBy("shard").agg(F.max("stop_token")).collect())
         starts = running_total([sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1)])
