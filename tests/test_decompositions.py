@@ -91,3 +91,12 @@ def test_term_counts_give_the_same_latent_components_as_their_texts(spark):
     _, from_texts = LatentSpace.fit_transform(reviews, 3, 6)
     _, from_counts = LatentSpace.fit_transform(counted, 3, 6, text="terms")
     assert rows_of(from_counts) == rows_of(from_texts)
+
+
+@pytest.mark.parametrize("weakest", [1, 1e-3, 1e-9, 0])
+def test_a_basis_is_orthonormal_however_dependent_its_columns_are(weakest):
+    random = np.random.default_rng(0)
+    columns = random.normal(size=(60, 4)) * [1, 1, 1, weakest] @ np.linalg.qr(random.normal(size=(4, 4))).Q
+    basis = svd.orthonormal(columns)
+    np.testing.assert_allclose(basis.T @ basis, np.eye(4), atol=1e-8)
+    np.testing.assert_allclose(basis @ (basis.T @ columns), columns, atol=1e-8)
