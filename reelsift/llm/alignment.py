@@ -9,6 +9,8 @@ import numpy as np
 
 from reelsift.llm.ragged import Ragged
 
+Runs = list[tuple[int, int]]
+
 
 class Source:
     """The shingles of a document and the contents of its shortest passages, indexed for many excerpts."""
@@ -22,26 +24,81 @@ class Source:
         """The intervals of ``contents`` that this document has too."""
         return [(run[0], run[-1] + 1) for run in _runs(_look_up(self._contents, contents)[0], 0)]
 
-    def similar_stretches(self, excerpt: np.ndarray, width: int, least: float) -> Iterator[tuple[int, int, float]]:
-        """``(start, stop, similarity)`` of the excerpt's stretches that resemble a stretch of this document.
+    def similar_stretches(self, excerpt: np.ndarray, width: int, least: float) -> Iterator[tuple[Runs, float]]:
+        """``(runs, similarity)`` of the excerpt's stretches that resemble a stretch of this document.
 
-        The excerpt is cut wherever a gap between matches is too wide for the shortest passage, so that a long copy
-        never carries away new text in its middle. What still fails is cut at its worst break, and both parts retried.
+        A stretch is judged whole, with its gaps. Its runs leave out every gap between matches that is too wide for the
+        shortest passage, so that a copy never carries away new text in its middle.
         """
         matches, codes = _look_up(self._distinct, excerpt)
-        pending = _runs(matches, math.ceil((1 - least) * width))
+        if not len(matches) or matches[-1] - matches[0] + 1 < width:
+            return
+        widest_gap = math.ceil((1 - least) * width)
+        found = list(self._by_splitting(excerpt, matches, codes, width, least, widest_gap))
+        is_open = np.ones(len(excerpt), bool)
+        for run, _ in found:
+            is_open[run] = False
+        for run, similarity in self._by_joining(excerpt, matches, codes, width, least, is_open[matches]):
+            found = [each for each in found if each[0][0] < run[0] or run[-1] < each[0][-1]] + [(run, similarity)]
+        for run, similarity in found:
+            yield [(part[0], part[-1] + 1) for part in _runs(run, widest_gap)], similarity
+
+    def _by_splitting(
+        self, excerpt: np.ndarray, matches: np.ndarray, codes: np.ndarray, width: int, least: float, widest_gap: int
+    ) -> Iterator[tuple[np.ndarray, float]]:
+        """Try all matches as one stretch. What fails is cut at its widest gap or worst break, and retried."""
+        pending, n_repeats = [matches], len(excerpt) - len(_distinct(excerpt))
         while pending:
             run = pending.pop()
-            if run[-1] - run[0] + 1 < width:
+            stretch = excerpt[run[0] : run[-1] + 1]
+            if len(stretch) < width:
                 continue
-            similarity = self._best_similarity(excerpt[run[0] : run[-1] + 1], codes[run])
-            if similarity >= least:
-                yield run[0], run[-1] + 1, similarity
+            is_dense = len(run) / max(len(stretch) - n_repeats, 1) >= least
+            if is_dense and (similarity := self._best_similarity(stretch, codes[run])) >= least:
+                yield run, similarity
             else:
-                places = self._positions.values[self._positions.offsets[codes[run]]]
-                breaks = np.maximum(np.diff(run), np.abs(np.diff(places)))
+                breaks = run[1:] - run[:-1]
+                if breaks.max() <= widest_gap + 1:
+                    breaks = np.maximum(breaks, np.abs(np.diff(self._first_places(codes[run]))))
                 worst = np.flatnonzero(breaks == breaks.max())
-                pending += np.split(run, [worst[len(worst) // 2] + 1])
+                cut = worst[len(worst) // 2] + 1
+                pending += run[:cut], run[cut:]
+
+    def _by_joining(
+        self, excerpt: np.ndarray, matches: np.ndarray, codes: np.ndarray, width: int, least: float, is_open: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, float]]:
+        """From each verbatim block, the longest similar stretch that takes in an open match.
+
+        This finds what a cut went through, and stretches whose counterpart is longer because words were left out.
+        """
+        if not is_open.any():
+            return
+        places = self._first_places(codes[matches])
+        firsts = np.flatnonzero(np.append(True, (np.diff(matches) != 1) | (np.diff(places) != 1)))
+        all_lasts = np.append(firsts[1:], len(matches)) - 1
+        # Along a similar stretch, the surplus of matches over the least share does not fall.
+        surplus = np.arange(len(matches)) - least * matches
+        best_later = np.append(np.maximum.accumulate(surplus[::-1])[::-1], -np.inf)
+        reachable = best_later[np.searchsorted(matches, matches[firsts] + width - 1)]
+        for block in np.flatnonzero(reachable + 1 >= surplus[firsts]):
+            first = firsts[block]
+            if not is_open[first:].any():
+                return
+            lasts = all_lasts[block:]
+            low, high = np.minimum.accumulate(places[firsts[block:]]), np.maximum.accumulate(places[lasts]) + 1
+            length, n_common = matches[lasts] - matches[first] + 1, np.minimum(lasts - first + 1, high - low)
+            promising = (length >= width) & (n_common / (length + high - low - n_common) >= least)
+            for end in np.flatnonzero(promising & (lasts >= first + is_open[first:].argmax()))[::-1]:
+                run, own = matches[first : lasts[end] + 1], _distinct(self._codes[low[end] : high[end]])
+                stretch = _distinct(excerpt[run[0] : run[-1] + 1])
+                n_shared = len(_look_up(self._distinct[own], stretch)[0])
+                if (similarity := n_shared / (len(own) + len(stretch) - n_shared)) >= least:
+                    is_open[first : lasts[end] + 1] = False
+                    yield run, similarity
+                    break
+
+    def _first_places(self, codes: np.ndarray) -> np.ndarray:
+        return self._positions.values[self._positions.offsets[codes]]
 
     def _best_similarity(self, stretch: np.ndarray, matched_codes: np.ndarray) -> float:
         """The Jaccard similarity with the equally long stretch of this document that has most of these shingles."""

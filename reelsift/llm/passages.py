@@ -28,7 +28,8 @@ from reelsift.llm.words import Words, odd_multipliers, shingles, to_bytes, to_st
 from reelsift.operators.joins import broadcast_if_small
 from reelsift.session import materialize
 
-PASSAGES = "doc_id bigint, text_key bigint, start int, stop int, source_id bigint, similarity double"
+PASSAGES = """doc_id bigint, text_key bigint, start int, stop int, source_id bigint, similarity double,
+    runs array<struct<start: int, stop: int>>"""
 
 _SUSPECTS = """doc_id bigint, leads array<struct<start: int, stop: int, source_id: bigint>>,
     foreign array<struct<start: int, stop: int>>"""
@@ -44,6 +45,9 @@ class RepeatedPassages:
     Words are the runs between ASCII white space, with A-Z in lower case. A passage begins and ends with a shingle of
     its source. Exact repeats are always found, and near ones when ``min_collisions`` of ``n_hashes`` min-hashes agree.
 
+    A new phrase within a passage, by default one of seven words or more, counts against its similarity but is not cut.
+    Only the runs on either side of it are, however short.
+
     Null, empty and short texts have no passages, and long ones are searched whole. Of equal passages, the one in the
     document with the smallest id is the source. Repeats within one ``doc_id``, which includes repeated rows, do not
     count, and rows without an id take no part. Further columns are ignored, and no rows give no rows.
@@ -61,7 +65,10 @@ class RepeatedPassages:
         return self.min_words - self.shingle_words + 1
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """One row per passage: its words ``start:stop`` in its document, its source's id and their similarity."""
+        """One row per passage: its words ``start:stop`` in its document, its source's id and their similarity.
+
+        ``runs`` are the parts of the passage that are to be cut: all of it but the new phrases.
+        """
         texts = texts_of(docs).where("doc_id IS NOT NULL")
         suspects = settle(self._suspects(texts))
         n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
@@ -73,11 +80,15 @@ class RepeatedPassages:
         similar, verbatim = (verified.where(F.col("verbatim") == flag).drop("verbatim") for flag in (False, True))
         exact, near = verbatim.union(self._exact_rest(involved, verbatim)).alias("exact"), similar.alias("near")
         same_text = F.expr("exact.doc_id = near.doc_id AND exact.text_key = near.text_key")
-        further = exact.join(near, same_text & F.expr("near.start <= exact.start AND exact.stop <= near.stop"), "anti")
+        within_run = F.expr("exists(near.runs, run -> run.start <= exact.start AND exact.stop <= run.stop)")
+        further = exact.join(near, same_text & within_run, "anti")
         return settle(similar.union(further).distinct())
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, passages, text, n_words, n_removed_words)`` for every row, with the passages cut from the text."""
+        """``(doc_id, passages, text, n_words, n_removed_words)`` for every row, with the passages cut from the text.
+
+        ``passages`` lists each run that was cut, with the source and the similarity of its whole passage.
+        """
         marked = self._marked(texts_of(docs)).select("doc.*", "passages")
 
         def cut(batch: pa.RecordBatch) -> Columns:
@@ -106,7 +117,8 @@ class RepeatedPassages:
 
     def _marked(self, docs: DataFrame) -> DataFrame:
         passages = F.sort_array(F.collect_set(F.struct("start", "stop", "source_id", "similarity"))).alias("passages")
-        findings = materialize(self.find(docs).groupBy("doc_id", "text_key").agg(passages))
+        runs = self.find(docs).select("doc_id", "text_key", F.inline("runs"), "source_id", "similarity")
+        findings = materialize(runs.groupBy("doc_id", "text_key").agg(passages))
         return with_findings(docs, findings).withColumn("passages", F.coalesce("passages", F.array()))
 
     def _shingles(self, texts: pa.Array) -> Ragged:
@@ -191,9 +203,10 @@ class RepeatedPassages:
 
     def _passages(self, source: Source, hashes: np.ndarray, contents: np.ndarray, origin: int) -> Iterator[Columns]:
         similar = [(*each, False) for each in source.similar_stretches(hashes, self.width, self.similarity)]
-        verbatim = [(start, stop + self.width - 1, 1.0, True) for start, stop in source.verbatim_starts(contents)]
-        for start, stop, similarity, is_verbatim in similar + verbatim:
-            words = {"start": origin + start, "stop": origin + stop + self.shingle_words - 1}
+        verbatim = [([(start, stop + self.width - 1)], 1.0, True) for start, stop in source.verbatim_starts(contents)]
+        for matched, similarity, is_verbatim in similar + verbatim:
+            runs = [{"start": origin + low, "stop": origin + high + self.shingle_words - 1} for low, high in matched]
+            words = {"start": runs[0]["start"], "stop": runs[-1]["stop"], "runs": runs}
             yield words | {"similarity": similarity, "verbatim": is_verbatim}
 
     def _contents(self, hashes: Ragged) -> Ragged:
@@ -230,7 +243,9 @@ class RepeatedPassages:
                 starts = Ragged.from_arrow(batch["starts"])
                 row, start, stop = covered(starts.row_numbers(), starts.values, starts.values + 1)
                 keys = {name: batch[name].take(row) for name in ("doc_id", "text_key", "source_id")}
-                yield keys | {"start": start, "stop": stop + self.min_words - 1, "similarity": np.ones(len(row))}
+                words = {"start": start, "stop": stop + self.min_words - 1}
+                runs = _nest(len(row), np.arange(len(row)), **words)
+                yield keys | words | {"similarity": np.ones(len(row)), "runs": runs}
 
         return map_partitions(by_pair, join_neighbours, PASSAGES)
 

@@ -82,6 +82,23 @@ def test_no_exact_repeat_is_missed_among_texts_made_of_common_lines(spark, as_if
     assert not any(expected.values())
 
 
+def test_a_passage_is_judged_across_a_new_phrase_which_stays(spark):
+    new, originals = prose("phrase", 7), [prose(("original", number), 90) for number in range(5)]
+    copies = [
+        originals[0][:45] + new + originals[0][45:],
+        originals[1][:70] + new + originals[1][70:],
+        originals[2][:41] + originals[2][48:],
+        originals[3][:45] + prose("paragraph", 30) + originals[3][45:],
+        originals[4][:30] + new + originals[4][37:] + SHARED,
+    ]
+    originals[4] += SHARED
+    rows = [(number, within(number, words)) for number, words in enumerate(originals + copies)]
+    cut = {row.doc_id: row for row in RepeatedPassages().report(documents(spark, rows)).collect() if row.passages}
+    expected = {5: within(5, new), 6: within(6, new), 7: within(7, []), 9: within(9, new)}
+    assert {doc_id: row.text for doc_id, row in cut.items()} == expected
+    assert list(map(tuple, cut[5].passages)) == [(70, 115, 0, 82 / 97), (122, 167, 0, 82 / 97)]
+
+
 def test_removal_keeps_the_columns_and_drops_emptied_documents(spark):
     docs = documents(spark, [(1, text(SHARED)), (2, text(SHARED)), (3, text(["né"], SHARED)), (4, ""), (None, None)])
     rest = RepeatedPassages().remove(docs)
