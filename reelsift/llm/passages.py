@@ -7,6 +7,8 @@
 4. Each such excerpt is sent to its source and verified by exact Jaccard similarity.
 5. Min-hashes that belong to third documents can hide the true source. So a subsequence that owns none of its min-hashes
    is compared with all their owners, and then with others of its kind by its whole content: no exact repeat is missed.
+6. They can hide the source of a near repeat too. So the shingles around all shared min-hashes are counted, and a
+   stretch that may still lose a word meets the earlier holders of its rarest ones, until it is cut or none is left.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 from reelsift.llm.alignment import Source
 from reelsift.llm.compact_windows import compact_windows
 from reelsift.llm.corpus import Columns, map_partitions, map_texts, settle, slices, text_key, texts_of, with_findings
+from reelsift.llm.probes import choose_probes
 from reelsift.llm.ragged import Ragged, covered, list_lengths, ranges
 from reelsift.llm.words import Words, odd_multipliers, shingles, to_bytes, to_strings
 from reelsift.operators.joins import broadcast_if_small
@@ -32,10 +35,16 @@ PASSAGES = """doc_id bigint, text_key bigint, start int, stop int, source_id big
     runs array<struct<start: int, stop: int>>"""
 
 _SUSPECTS = """doc_id bigint, leads array<struct<start: int, stop: int, source_id: bigint>>,
-    foreign array<struct<start: int, stop: int>>"""
+    foreign array<struct<start: int, stop: int>>, shared array<struct<start: int, stop: int>>, follows boolean"""
+_PENDING = """doc_id bigint, text_key bigint, text string, seen array<struct<position: int, n_holders: bigint>>,
+    cut array<struct<start: int, stop: int>>, leads array<struct<start: int, stop: int, probes: array<bigint>>>,
+    most_holders bigint"""
+_TEXT = ["doc_id", "text_key"]
 _CUT_TEXTS = "text string, n_words bigint, n_removed_words bigint"
 # A source whose excerpts have more words than this is verified in several tasks.
 WORDS_PER_TASK = 20_000
+# An open stretch first meets about this many holders of each probe, and this many times more in each further pass.
+HOLDERS_AT_FIRST = 32
 
 
 @dataclass(frozen=True)
@@ -43,7 +52,8 @@ class RepeatedPassages:
     """Passages of ``min_words`` or more whose shingle sets have a Jaccard similarity of ``similarity`` or more.
 
     Words are the runs between ASCII white space, with A-Z in lower case. A passage begins and ends with a shingle of
-    its source. Exact repeats are always found, and near ones when ``min_collisions`` of ``n_hashes`` min-hashes agree.
+    its source. Exact repeats are always found, and near ones are looked for wherever one of ``n_hashes`` min-hashes
+    agrees, whichever other documents have it. Sources that own ``min_collisions`` of them are tried first.
 
     A new phrase within a passage, by default one of seven words or more, counts against its similarity but is not cut.
     Only the runs on either side of it are, however short.
@@ -76,13 +86,14 @@ class RepeatedPassages:
         roles = suspects.join(loads.agg(F.ceil(n_words / WORDS_PER_TASK).alias("n_salts")), "doc_id", "full")
         involved = settle(texts.join(broadcast_if_small(materialize(roles)), "doc_id").select("*", text_key()))
 
-        verified = settle(self._verified(involved))
+        excerpts = self._excerpts(involved.where(F.size("leads") > 0), "source_id", "bigint")
+        verified = settle(self._verified(excerpts, involved))
         similar, verbatim = (verified.where(F.col("verbatim") == flag).drop("verbatim") for flag in (False, True))
         exact, near = verbatim.union(self._exact_rest(involved, verbatim)).alias("exact"), similar.alias("near")
         same_text = F.expr("exact.doc_id = near.doc_id AND exact.text_key = near.text_key")
         within_run = F.expr("exists(near.runs, run -> run.start <= exact.start AND exact.stop <= run.stop)")
         further = exact.join(near, same_text & within_run, "anti")
-        return settle(similar.union(further).distinct())
+        return self._with_near_rest(involved, settle(similar.union(further).distinct()))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, passages, text, n_words, n_removed_words)`` for every row, with the passages cut from the text.
@@ -125,7 +136,11 @@ class RepeatedPassages:
         return shingles(Words.split(texts).hashes(), self.shingle_words)
 
     def _suspects(self, texts: DataFrame) -> DataFrame:
-        """Per document, intervals of starts: ``leads`` to a source, and those whose min-hashes are all ``foreign``."""
+        """Per document, intervals of starts: ``leads`` to a source, and those whose min-hashes are all ``foreign``.
+
+        ``shared`` are the shingles around the min-hashes that any other document has. If an earlier one does, the
+        document ``follows``.
+        """
 
         def list_windows(batch: pa.RecordBatch) -> Columns:
             windows = compact_windows(self._shingles(batch["text"]), self.width, odd_multipliers(self.n_hashes))
@@ -139,11 +154,16 @@ class RepeatedPassages:
         owners = windows.groupBy("min_hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
         owners = settle(owners.where("source_id < last_id").drop("last_id"))
         shared = F.collect_set(F.struct("start", "stop", "source_id", "min_hash")).alias("windows")
-        by_document = windows.join(owners, "min_hash").where("source_id < doc_id").groupBy("doc_id").agg(shared)
+        by_document = windows.join(owners, "min_hash").groupBy("doc_id").agg(shared)
         return map_partitions(by_document, lambda batches: map(self._join_intervals, batches), _SUSPECTS)
 
     def _join_intervals(self, batch: pa.RecordBatch) -> Columns:
         row, starts, stops, source_ids = _flatten(batch["windows"], "start", "stop", "source_id")
+        shared_row, shared_start, shared_stop = covered(row, np.maximum(starts - self.width, 0), stops + 2 * self.width)
+        is_foreign = source_ids < batch["doc_id"].to_numpy()[row]
+        row, starts, stops, source_ids = (each[is_foreign] for each in (row, starts, stops, source_ids))
+        follows = np.bincount(row, minlength=len(batch)) > 0
+
         foreign_row, foreign_start, foreign_stop = covered(row, starts, stops, self.n_hashes)
         n_begun = np.searchsorted(foreign_row << 32 | foreign_start, row << 32 | stops)
         n_ended = np.searchsorted(foreign_row << 32 | foreign_stop, row << 32 | starts, "right")
@@ -155,27 +175,33 @@ class RepeatedPassages:
         # A margin lets verification reach a passage's true ends and bridge a stretch with too few collisions.
         pair, start, stop = covered(pair, np.maximum(start - self.width, 0), stop + self.width)
         row, source_id = pairs[pair] >> 32, sources[pairs[pair] & 0xFFFFFFFF]
-        found = {
+        return {
             "doc_id": batch["doc_id"],
             "leads": _nest(len(batch), row, start=start, stop=stop, source_id=source_id),
             "foreign": _nest(len(batch), foreign_row, start=foreign_start, stop=foreign_stop),
+            "shared": _nest(len(batch), shared_row, start=shared_start, stop=shared_stop),
+            "follows": follows,
         }
-        return pa.record_batch(found).take(np.unique(row))
 
-    def _verified(self, involved: DataFrame) -> DataFrame:
+    def _excerpts(self, texts: DataFrame, carried: str, carried_type: str) -> DataFrame:
+        """The words of each of the ``leads``, with its field ``carried``."""
+
         def cut_excerpts(batch: pa.RecordBatch) -> Columns:
             words = Words.split(batch["text"])
-            row, start, stop, source_id = _flatten(batch["leads"], "start", "stop", "source_id")
+            row, start, stop = _flatten(batch["leads"], "start", "stop")
             first = words.offsets[row] + start
             last = np.minimum(words.offsets[row] + stop + self.min_words - 1, words.offsets[row + 1]) - 1
-            row, start, source_id, first, last = (each[first <= last] for each in (row, start, source_id, first, last))
+            values = batch["leads"].flatten().field(carried).filter(first <= last)
+            row, start, first, last = (each[first <= last] for each in (row, start, first, last))
             sizes = words.stops[last] - words.starts[first]
             excerpts = to_strings(Ragged.from_lengths(words.folded[ranges(words.starts[first], sizes)], sizes))
             keys = {name: batch[name].take(row) for name in ("doc_id", "text_key")}
-            return keys | {"source_id": source_id, "start": start, "text": excerpts}
+            return keys | {carried: values, "start": start, "text": excerpts}
+
+        excerpted = f"doc_id bigint, text_key bigint, {carried} {carried_type}, start int, text string"
+        return map_texts(texts.select(*_TEXT, "text", "leads"), cut_excerpts, excerpted)
 
-        excerpted = "doc_id bigint, text_key bigint, source_id bigint, start int, text string"
-        excerpts = map_texts(involved.where("leads IS NOT NULL"), cut_excerpts, excerpted)
+    def _verified(self, excerpts: DataFrame, involved: DataFrame) -> DataFrame:
         sources = involved.where("n_salts > 0").select(F.col("doc_id").alias("source_id"), "n_salts", "text")
         crowded = materialize(sources.where("n_salts > 1").drop("text").distinct())
         own_salt = F.pmod(F.xxhash64("doc_id", "start"), F.coalesce("n_salts", F.lit(1)))
@@ -249,6 +275,111 @@ class RepeatedPassages:
 
         return map_partitions(by_pair, join_neighbours, PASSAGES)
 
+    def _with_near_rest(self, involved: DataFrame, found: DataFrame) -> DataFrame:
+        """``found`` and the passages whose source does not own their min-hashes.
+
+        Holders are admitted by ascending id in growing numbers, and the last pass admits all. So the members of a
+        large group of near copies are cut by its first few, and only a stretch without a source meets every holder.
+        """
+        held = self._shared_shingles(involved).select("shingle", F.col("doc_id").alias("source_id"))
+        ends = F.min("source_id").alias("first_id"), F.max("source_id").alias("last_id")
+        common = settle(held.groupBy("shingle").agg(*ends, F.count("*").alias("n_holders")).where("first_id < last_id"))
+
+        def with_cuts(texts: DataFrame, passages: DataFrame) -> DataFrame:
+            cuts = passages.groupBy(*_TEXT).agg(F.flatten(F.collect_set("runs")).alias("cut"))
+            return texts.drop("cut").join(broadcast_if_small(materialize(cuts)), _TEXT, "left")
+
+        followers = with_cuts(involved.where("follows"), found)
+        earlier = self._shared_shingles(followers).join(common, "shingle").where("first_id < doc_id")
+        seen = earlier.groupBy(*_TEXT).agg(F.collect_set(F.struct("position", "n_holders")).alias("seen"))
+        seen = settle(seen.where(F.array_max("seen.position") - F.array_min("seen.position") + 1 >= self.width))
+        pending, reach = followers.join(seen, _TEXT), HOLDERS_AT_FIRST
+        while True:
+            pending = settle(map_texts(pending.select(*_TEXT, "text", "seen", "cut"), self._probe, _PENDING))
+            most_holders = pending.agg(F.max("most_holders")).first()[0]
+            if most_holders is None:
+                return found
+            id_range = F.col("last_id").cast("double") - F.col("first_id")
+            is_early = F.col("source_id").cast("double") - F.col("first_id") <= id_range * reach / F.col("n_holders")
+            probes = pending.select(*_TEXT, F.inline("leads")).withColumn("shingle", F.explode("probes")).drop("probes")
+            wanted = broadcast_if_small(settle(common.join(probes.select("shingle").distinct(), "shingle")))
+            holders = held.join(wanted, "shingle").where((F.col("n_holders") <= reach) | is_early)
+            holders = settle(holders.select("shingle", "source_id").distinct())
+            pairs = settle(probes.join(holders, "shingle").where("source_id < doc_id").drop("shingle").distinct())
+
+            n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
+            loads = pairs.groupBy("source_id").agg(F.ceil(n_words / WORDS_PER_TASK)).toDF("doc_id", "n_salts")
+            sources = involved.select("doc_id", "text").join(broadcast_if_small(materialize(loads)), "doc_id")
+            excerpts = self._excerpts(pending, "stop", "int").distinct().join(pairs, [*_TEXT, "start", "stop"])
+            verified = self._verified(excerpts.drop("stop"), sources)
+            found = settle(found.union(_additions(verified, pending.select(*_TEXT, "cut").dropDuplicates(_TEXT))))
+            if most_holders <= reach:
+                return found
+            pending, reach = with_cuts(pending.where(F.col("most_holders") > reach), found), reach * HOLDERS_AT_FIRST
+
+    def _shared_shingles(self, texts: DataFrame) -> DataFrame:
+        """The shingles in the ``shared`` intervals. Given a column ``cut``, texts without a word left have none."""
+
+        def list_shingles(batch: pa.RecordBatch) -> Columns:
+            hashes = self._shingles(batch["text"])
+            n_shingles = hashes.lengths
+            if "cut" in batch.column_names:
+                n_shingles = n_shingles * (self._open_shingles(hashes, batch["cut"]).sums() > 0)
+            row, start, stop = _flatten(batch["shared"], "start", "stop")
+            lengths = np.maximum(np.minimum(stop, n_shingles[row]) - start, 0)
+            row, position = np.repeat(row, lengths), ranges(start, lengths)
+            shingle = hashes.values[hashes.offsets[row] + position].view(np.int64)
+            return {name: batch[name].take(row) for name in _TEXT} | {"shingle": shingle, "position": position}
+
+        listed = "shingle bigint, doc_id bigint, text_key bigint, position int"
+        return map_texts(texts.drop("leads", "foreign"), list_shingles, listed)
+
+    def _open_shingles(self, hashes: Ragged, cuts: pa.Array) -> Ragged:
+        """Whether each shingle has a word that is not cut."""
+        row, start, stop = covered(*_flatten(cuts, "start", "stop"))
+        is_open = np.ones(len(hashes.values), bool)
+        is_open[ranges(hashes.offsets[row] + start, stop - start - self.shingle_words + 1)] = False
+        return hashes.with_values(is_open)
+
+    def _probe(self, batch: pa.RecordBatch) -> Columns:
+        """The texts that may lose further words, with the intervals of starts in question and the probes of each."""
+        hashes, rows, leads, most_holders = self._shingles(batch["text"]), [], [], []
+        seen_row, position, counts = _flatten(batch["seen"], "position", "n_holders")
+        n_holders = hashes.with_values(np.zeros(len(hashes.values), np.int64))
+        n_holders.values[hashes.offsets[seen_row] + position] = counts
+        for row, is_open in enumerate(self._open_shingles(hashes, batch["cut"])):
+            own = hashes[row].view(np.int64)
+            if stretches := choose_probes(own, n_holders[row], is_open, self.width, self.similarity):
+                rows.append(row)
+                leads.append([(start, stop - self.width + 1, np.unique(own[at])) for start, stop, at in stretches])
+                most_holders.append(max(n_holders[row][at].max() for *_, at in stretches))
+        kept = batch.take(pa.array(rows, pa.int64()))
+        return dict(zip(kept.column_names, kept.columns)) | {"leads": leads, "most_holders": most_holders}
+
+
+def _additions(verified: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The passages that cut a word which neither ``cut`` nor a passage with an earlier source does."""
+
+    def select_new(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                is_cut = np.zeros(max(passage["stop"] for passage in row["passages"]), bool)
+                for run in row["cut"] or ():
+                    is_cut[run["start"] : run["stop"]] = True
+                for passage in sorted(row["passages"], key=lambda own: (own["source_id"], own["start"] - own["stop"])):
+                    words = np.concatenate([np.arange(run["start"], run["stop"]) for run in passage["runs"]])
+                    if not is_cut[words].all():
+                        is_cut[words] = True
+                        found.append({name: row[name] for name in _TEXT} | passage)
+            if found:
+                yield {name: [passage[name] for passage in found] for name in found[0]}
+
+    earliest = F.min(F.struct("source_id", "start", "stop", "similarity", "runs")).alias("passage")
+    distinct = verified.groupBy(*_TEXT, "runs").agg(earliest)
+    by_text = distinct.groupBy(*_TEXT).agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    return map_partitions(by_text.join(cuts, _TEXT), select_new, PASSAGES)
+
 
 def _flatten(lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
     """The row number and the named fields of every struct in a column of lists."""

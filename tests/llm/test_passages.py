@@ -82,6 +82,36 @@ def test_no_exact_repeat_is_missed_among_texts_made_of_common_lines(spark, as_if
     assert not any(expected.values())
 
 
+def jaccard(left, right):
+    left, right = shingle_set(left, 5), shingle_set(right, 5)
+    return len(left & right) / len(left | right)
+
+
+def test_earlier_variants_hide_no_near_repeat(spark):
+    versions = []
+    for number in range(200):
+        original = prose(("template", number), 60)
+        versions += [edited(original, [15, 45], "aa"), original, edited(original, [30])]
+    expected = {
+        (later, 70, 130, earlier)
+        for later, words in enumerate(versions)
+        for earlier in range(later - later % 3, later)
+        if jaccard(words, versions[earlier]) >= 0.8
+    }
+    filler = [edited([""] * 70, range(70), f"doc{number}x") for number in range(len(versions))]
+    rows = [(number, text(filler[number], words, filler[number])) for number, words in enumerate(versions)]
+    found = RepeatedPassages().find(documents(spark, rows)).select("doc_id", "start", "stop", "source_id").collect()
+    assert len(found) == len(expected) == 200 and set(map(tuple, found)) == expected
+
+
+def test_a_source_is_found_behind_many_holders_of_each_of_its_shingles(spark, as_if_large):
+    original = SHARED[:60]
+    versions = [edited(original, [10 + number % 3 * 5, 40 + number % 3 * 5], f"v{number}x") for number in range(3)] * 40
+    rows = [(number, text(words)) for number, words in enumerate([*versions, original, edited(original, [30])])]
+    found = RepeatedPassages().find(documents(spark, rows)).where("doc_id = 121").collect()
+    assert [(row.start, row.stop, row.source_id) for row in found] == [(0, 60, 120)]
+
+
 def test_a_passage_is_judged_across_a_new_phrase_which_stays(spark):
     new, originals = prose("phrase", 7), [prose(("original", number), 90) for number in range(5)]
     copies = [
