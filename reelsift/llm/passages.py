@@ -9,6 +9,7 @@
    is compared with all their owners, and then with others of its kind by its whole content: no exact repeat is missed.
 6. They can hide the source of a near repeat too. So the shingles around all shared min-hashes are counted, and a
    stretch that may still lose a word meets the earlier holders of its rarest ones, until it is cut or none is left.
+   Holders with too few shingles of open stretches take no part, and of those that offer the same, only the first does.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql.types import StructType
 from reelsift.llm.alignment import Source
 from reelsift.llm.compact_windows import compact_windows
 from reelsift.llm.corpus import Columns, map_partitions, map_texts, settle, slices, text_key, texts_of, with_findings
-from reelsift.llm.probes import choose_probes
+from reelsift.llm.probes import choose_probes, dense_layouts, fewest_matches
 from reelsift.llm.ragged import Ragged, covered, list_lengths, ranges
+from reelsift.llm.recurrences import recurring_shingles
 from reelsift.llm.words import Words, odd_multipliers, shingles, to_bytes, to_strings
 from reelsift.operators.joins import broadcast_if_small
 from reelsift.session import materialize
@@ -36,14 +38,15 @@ PASSAGES = """doc_id bigint, text_key bigint, start int, stop int, source_id big
 
 _SUSPECTS = """doc_id bigint, leads array<struct<start: int, stop: int, source_id: bigint>>,
     foreign array<struct<start: int, stop: int>>, shared array<struct<start: int, stop: int>>, follows boolean"""
-_PENDING = """doc_id bigint, text_key bigint, text string, seen array<struct<position: int, n_holders: bigint>>,
-    cut array<struct<start: int, stop: int>>, leads array<struct<start: int, stop: int, probes: array<bigint>>>,
-    most_holders bigint"""
+_PENDING = """doc_id bigint, text_key bigint, text string, shared array<struct<start: int, stop: int>>,
+    seen array<struct<shingle: bigint, n_holders: bigint, first_id: bigint>>, cut array<struct<start: int, stop: int>>,
+    leads array<struct<start: int, stop: int, fewest: int, probes: array<bigint>, first_ids: array<bigint>,
+    held: array<bigint>, n_holders: array<bigint>>>"""
 _TEXT = ["doc_id", "text_key"]
 _CUT_TEXTS = "text string, n_words bigint, n_removed_words bigint"
 # A source whose excerpts have more words than this is verified in several tasks.
 WORDS_PER_TASK = 20_000
-# An open stretch first meets about this many holders of each probe, and this many times more in each further pass.
+# After the first holder of each probe, an open stretch meets about this many, and this many times more in each pass.
 HOLDERS_AT_FIRST = 32
 
 
@@ -278,61 +281,88 @@ class RepeatedPassages:
     def _with_near_rest(self, involved: DataFrame, found: DataFrame) -> DataFrame:
         """``found`` and the passages whose source does not own their min-hashes.
 
-        Holders are admitted by ascending id in growing numbers, and the last pass admits all. So the members of a
-        large group of near copies are cut by its first few, and only a stretch without a source meets every holder.
+        An open stretch first meets only the first holder of each probe, which settles most. Further holders are
+        admitted by ascending id in growing numbers, until the stretch is cut or has met them all.
         """
-        held = self._shared_shingles(involved).select("shingle", F.col("doc_id").alias("source_id"))
-        ends = F.min("source_id").alias("first_id"), F.max("source_id").alias("last_id")
-        common = settle(held.groupBy("shingle").agg(*ends, F.count("*").alias("n_holders")).where("first_id < last_id"))
 
         def with_cuts(texts: DataFrame, passages: DataFrame) -> DataFrame:
             cuts = passages.groupBy(*_TEXT).agg(F.flatten(F.collect_set("runs")).alias("cut"))
             return texts.drop("cut").join(broadcast_if_small(materialize(cuts)), _TEXT, "left")
 
-        followers = with_cuts(involved.where("follows"), found)
-        earlier = self._shared_shingles(followers).join(common, "shingle").where("first_id < doc_id")
-        seen = earlier.groupBy(*_TEXT).agg(F.collect_set(F.struct("position", "n_holders")).alias("seen"))
-        seen = settle(seen.where(F.array_max("seen.position") - F.array_min("seen.position") + 1 >= self.width))
-        pending, reach = followers.join(seen, _TEXT), HOLDERS_AT_FIRST
-        while True:
-            pending = settle(map_texts(pending.select(*_TEXT, "text", "seen", "cut"), self._probe, _PENDING))
-            most_holders = pending.agg(F.max("most_holders")).first()[0]
-            if most_holders is None:
-                return found
-            id_range = F.col("last_id").cast("double") - F.col("first_id")
-            is_early = F.col("source_id").cast("double") - F.col("first_id") <= id_range * reach / F.col("n_holders")
-            probes = pending.select(*_TEXT, F.inline("leads")).withColumn("shingle", F.explode("probes")).drop("probes")
-            wanted = broadcast_if_small(settle(common.join(probes.select("shingle").distinct(), "shingle")))
-            holders = held.join(wanted, "shingle").where((F.col("n_holders") <= reach) | is_early)
-            holders = settle(holders.select("shingle", "source_id").distinct())
-            pairs = settle(probes.join(holders, "shingle").where("source_id < doc_id").drop("shingle").distinct())
-
-            n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
-            loads = pairs.groupBy("source_id").agg(F.ceil(n_words / WORDS_PER_TASK)).toDF("doc_id", "n_salts")
-            sources = involved.select("doc_id", "text").join(broadcast_if_small(materialize(loads)), "doc_id")
-            excerpts = self._excerpts(pending, "stop", "int").distinct().join(pairs, [*_TEXT, "start", "stop"])
-            verified = self._verified(excerpts.drop("stop"), sources)
-            found = settle(found.union(_additions(verified, pending.select(*_TEXT, "cut").dropDuplicates(_TEXT))))
-            if most_holders <= reach:
-                return found
-            pending, reach = with_cuts(pending.where(F.col("most_holders") > reach), found), reach * HOLDERS_AT_FIRST
-
-    def _shared_shingles(self, texts: DataFrame) -> DataFrame:
-        """The shingles in the ``shared`` intervals. Given a column ``cut``, texts without a word left have none."""
-
-        def list_shingles(batch: pa.RecordBatch) -> Columns:
-            hashes = self._shingles(batch["text"])
-            n_shingles = hashes.lengths
-            if "cut" in batch.column_names:
-                n_shingles = n_shingles * (self._open_shingles(hashes, batch["cut"]).sums() > 0)
-            row, start, stop = _flatten(batch["shared"], "start", "stop")
-            lengths = np.maximum(np.minimum(stop, n_shingles[row]) - start, 0)
-            row, position = np.repeat(row, lengths), ranges(start, lengths)
-            shingle = hashes.values[hashes.offsets[row] + position].view(np.int64)
-            return {name: batch[name].take(row) for name in _TEXT} | {"shingle": shingle, "position": position}
-
-        listed = "shingle bigint, doc_id bigint, text_key bigint, position int"
-        return map_texts(texts.drop("leads", "foreign"), list_shingles, listed)
+        def still_open(texts: DataFrame) -> DataFrame:
+            return settle(map_texts(texts.select(*_TEXT, "text", "shared", "seen", "cut"), self._probe, _PENDING))
+
+        marked = with_cuts(involved.select(*_TEXT, "text", "shared", "follows"), found)
+        n_shingles = involved.select(F.inline("shared")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
+        firsts, later = recurring_shingles(marked, self._shared_shingles, n_shingles)
+        earlier = later.where("asks").join(firsts.hint("merge"), "shingle")
+        seen = earlier.groupBy("doc_id").agg(F.collect_set(F.struct("shingle", "n_holders", "first_id")).alias("seen"))
+        pending = still_open(marked.where("follows").join(seen.hint("merge"), "doc_id"))
+        if pending.isEmpty():
+            return found
+
+        leads = pending.select(*_TEXT, F.inline("leads"))
+        pairs = leads.select(*_TEXT, "start", "stop", F.explode("first_ids").alias("source_id")).distinct()
+        found = self._with_verified(found, pending, pairs, involved)
+        pending, reach = still_open(with_cuts(pending, found)), HOLDERS_AT_FIRST
+        if pending.isEmpty():
+            return found
+
+        held = later.drop("asks").union(firsts.drop("n_holders"))
+        lists, holders = _holder_lists(self._distinct_holders(pending, held, involved))
+        while not pending.isEmpty():
+            leads = pending.select(*_TEXT, F.inline("leads"))
+            probes = leads.select(*_TEXT, "start", "stop", "fewest", F.explode("probes").alias("shingle"))
+            probes = settle(probes.join(lists, "shingle").drop("shingle").distinct())
+            pairs = probes.join(holders.where(F.col("place") <= reach), "list_key")
+            pairs = pairs.where("source_id < doc_id AND size >= fewest").select(*_TEXT, "start", "stop", "source_id")
+            found = self._with_verified(found, pending, settle(pairs.distinct()), involved)
+            unfinished = probes.where(F.col("n_listed") > reach)
+            if unfinished.isEmpty():
+                break
+            pending = still_open(with_cuts(pending.join(unfinished, _TEXT, "semi"), found))
+            reach *= HOLDERS_AT_FIRST
+        return found
+
+    def _distinct_holders(self, pending: DataFrame, held: DataFrame, involved: DataFrame) -> DataFrame:
+        """``(shingle, source_id, size)``: for each shingle of an open stretch, the first holder of each layout."""
+        leads = pending.select(F.inline("leads")).select("fewest", F.inline(F.arrays_zip("held", "n_holders")))
+        wanted = leads.groupBy(F.col("held").alias("shingle"), "n_holders").agg(F.min("fewest").alias("fewest"))
+        offered = F.collect_set(F.struct("shingle", "n_holders", "fewest")).alias("seen")
+        offers = held.join(broadcast_if_small(settle(wanted)), "shingle").groupBy("doc_id").agg(offered)
+        offers = settle(offers.where(F.size("seen") >= F.array_min("seen.fewest")))
+        texts = involved.select("doc_id", "text").join(broadcast_if_small(offers.select("doc_id")), "doc_id", "semi")
+
+        def list_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in slices(batches):
+                parts, hashes = [], self._shingles(batch["text"])
+                for own, n_holders, fewest in _with_seen(hashes, batch["seen"], "fewest"):
+                    at, layout, size = dense_layouts(own, n_holders, self.similarity)
+                    parts.append(np.stack([own[at], layout, size])[:, size >= fewest[at]])
+                source_id = batch["doc_id"].to_numpy().repeat([part.shape[1] for part in parts])
+                yield dict(zip(("shingle", "layout", "size"), np.hstack(parts))) | {"source_id": source_id}
+
+        listed = "shingle bigint, layout bigint, size bigint, source_id bigint"
+        layouts = map_partitions(texts.join(offers.hint("merge"), "doc_id"), list_layouts, listed)
+        earliest = layouts.groupBy("shingle", "layout", "size").agg(F.min("source_id").alias("source_id"))
+        return settle(earliest.groupBy("shingle", "source_id").agg(F.max("size").alias("size")))
+
+    def _with_verified(self, found: DataFrame, pending: DataFrame, pairs: DataFrame, involved: DataFrame) -> DataFrame:
+        """``found`` and what the ``pairs`` of an open stretch and a ``source_id`` add to it."""
+        n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
+        loads = pairs.groupBy("source_id").agg(F.ceil(n_words / WORDS_PER_TASK)).toDF("doc_id", "n_salts")
+        sources = involved.select("doc_id", "text").join(broadcast_if_small(materialize(loads)), "doc_id")
+        excerpts = self._excerpts(pending, "stop", "int").distinct().join(pairs, [*_TEXT, "start", "stop"])
+        verified = self._verified(excerpts.drop("stop"), sources)
+        return settle(found.union(_additions(verified, pending.select(*_TEXT, "cut").dropDuplicates(_TEXT))))
+
+    def _shared_shingles(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shingles in the ``shared`` intervals, their documents, and whether those follow and have a word left."""
+        hashes, follows = self._shingles(batch["text"]), batch["follows"].fill_null(False).to_numpy(False)
+        asks = follows & (self._open_shingles(hashes, batch["cut"]).sums() > 0)
+        shared = hashes.where(_within(hashes, batch["shared"]))
+        row = shared.row_numbers()
+        return shared.values.view(np.int64), batch["doc_id"].to_numpy()[row], asks[row]
 
     def _open_shingles(self, hashes: Ragged, cuts: pa.Array) -> Ragged:
         """Whether each shingle has a word that is not cut."""
@@ -343,18 +373,43 @@ class RepeatedPassages:
 
     def _probe(self, batch: pa.RecordBatch) -> Columns:
         """The texts that may lose further words, with the intervals of starts in question and the probes of each."""
-        hashes, rows, leads, most_holders = self._shingles(batch["text"]), [], [], []
-        seen_row, position, counts = _flatten(batch["seen"], "position", "n_holders")
-        n_holders = hashes.with_values(np.zeros(len(hashes.values), np.int64))
-        n_holders.values[hashes.offsets[seen_row] + position] = counts
-        for row, is_open in enumerate(self._open_shingles(hashes, batch["cut"])):
-            own = hashes[row].view(np.int64)
-            if stretches := choose_probes(own, n_holders[row], is_open, self.width, self.similarity):
+        hashes, rows, leads = self._shingles(batch["text"]), [], []
+        is_open = self._open_shingles(hashes, batch["cut"])
+        is_shared = hashes.with_values(_within(hashes, batch["shared"]))
+        for row, (own, n_holders, first_ids) in enumerate(_with_seen(hashes, batch["seen"], "first_id")):
+            n_holders, own_leads = n_holders * is_shared[row], []
+            for start, stop, at in choose_probes(own, n_holders, is_open[row], self.width, self.similarity):
+                held = start + np.flatnonzero(n_holders[start:stop])
+                bounds = start, stop - self.width + 1, fewest_matches(own[start:stop], self.width, self.similarity)
+                own_leads.append((*bounds, np.unique(own[at]), np.unique(first_ids[at]), own[held], n_holders[held]))
+            if own_leads:
                 rows.append(row)
-                leads.append([(start, stop - self.width + 1, np.unique(own[at])) for start, stop, at in stretches])
-                most_holders.append(max(n_holders[row][at].max() for *_, at in stretches))
+                leads.append(own_leads)
         kept = batch.take(pa.array(rows, pa.int64()))
-        return dict(zip(kept.column_names, kept.columns)) | {"leads": leads, "most_holders": most_holders}
+        return dict(zip(kept.column_names, kept.columns)) | {"leads": leads}
+
+
+def _with_seen(hashes: Ragged, seen: pa.Array, field: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each text's shingles with their ``n_holders``, which is 0 unless they are ``seen``, and a further field."""
+    row, *fields = _flatten(seen, "shingle", "n_holders", field)
+    ordered = Ragged.from_lengths(np.column_stack(fields)[np.lexsort((fields[0], row))], list_lengths(seen))
+    for own, entries in zip(hashes.with_values(hashes.values.view(np.int64)), ordered):
+        known, n_holders, values = entries.take(entries[:, 0].searchsorted(own), axis=0, mode="clip").T
+        yield own, n_holders * (known == own), values
+
+
+def _holder_lists(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(shingle, list_key, n_listed)`` and ``(list_key, source_id, size, place)``, with places estimated from ids.
+
+    The shingles of one line mostly have the same holders, and then share a list.
+    """
+    key, ids = F.bit_xor(F.xxhash64("source_id", "size")).alias("list_key"), F.col("source_id").cast("double")
+    ends = F.min(ids).alias("first_id"), F.max(ids).alias("last_id")
+    lists = settle(holders.groupBy("shingle").agg(key, F.count("*").alias("n_listed"), *ends))
+    place = (ids - F.col("first_id")) * F.expr("n_listed / greatest(last_id - first_id, 1)")
+    listed = holders.join(lists.dropDuplicates(["list_key"]), "shingle")
+    listed = listed.select("list_key", "source_id", "size", F.least(place, "n_listed").alias("place"))
+    return lists.drop("first_id", "last_id"), settle(listed)
 
 
 def _additions(verified: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -387,6 +442,14 @@ def _flatten(lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
     return row, *(structs.field(name).to_numpy().astype(np.int64) for name in fields)
 
 
+def _within(hashes: Ragged, intervals: pa.Array) -> np.ndarray:
+    """Whether each shingle lies in one of the ``intervals`` of its row."""
+    row, start, stop = _flatten(intervals, "start", "stop")
+    inside = np.zeros(len(hashes.values), bool)
+    inside[ranges(hashes.offsets[row] + start, np.maximum(np.minimum(stop, hashes.lengths[row]) - start, 0))] = True
+    return inside
+
+
 def _nest(n_rows: int, row: np.ndarray, **fields: np.ndarray) -> pa.Array:
     """The reverse of ``_flatten``, for ascending row numbers."""
     structs = pa.record_batch(fields).to_struct_array()

@@ -6,7 +6,11 @@ import math
 
 import numpy as np
 
+from reelsift.llm.words import mix
+
 _ROUNDING = 1e-9
+# Bounds that are summed over a whole text leave more room for rounding.
+_SLACK = 1e-3
 
 
 def choose_probes(
@@ -17,11 +21,10 @@ def choose_probes(
     ``n_holders`` is 0 for a shingle that no earlier document has. The rarest of the others are struck out until no such
     passage can be made of the rest. So a common line leads to its holders only if nothing rarer rules them out.
     """
-    order = np.argsort(hashes, stable=True)
-    recurs = hashes[order[1:]] == hashes[order[:-1]]
-    previous = np.full(len(hashes), -1)
-    previous[order[1:][recurs]] = order[:-1][recurs]
-
+    held = np.flatnonzero(n_holders)
+    if not len(held) or held[-1] - held[0] + 1 < width:
+        return []
+    previous = _previous(hashes)
     available, is_probe = n_holders > 0, np.zeros(len(hashes), bool)
     possible = _possible(available, previous, is_open, width, least)
     stretches = np.flatnonzero(np.diff(possible, prepend=False, append=False)).reshape(-1, 2)
@@ -35,6 +38,36 @@ def choose_probes(
     return [(start, stop, start + np.flatnonzero(is_probe[start:stop])) for start, stop in stretches]
 
 
+def fewest_matches(hashes: np.ndarray, width: int, least: float) -> int:
+    """How many different shingles of a stretch the source of any passage within it has at least."""
+    previous = _previous(hashes)
+    repeats = np.append(0, np.cumsum((previous >= 0) & (np.arange(len(hashes)) - previous < width)))
+    return math.ceil(least * (width - (repeats[width:] - repeats[:-width]).max()) - _ROUNDING)
+
+
+def dense_layouts(hashes: np.ndarray, n_holders: np.ndarray, least: float) -> np.ndarray:
+    """What a source offers around each shingle with ``n_holders``, as the rows ``position``, ``layout`` and ``size``.
+
+    Probes are chosen rarest first. So where a shingle is the first probe that a passage shares with its source, all
+    the others that they share have over half as many holders. The layout is a hash of such shingles, of their places
+    and of the repeats between them, as far as they lie densely enough for a passage; the size is their number.
+    Sources with equal layouts thus offer the same passages to that probe.
+    """
+    previous, places, parts = _previous(hashes), np.arange(len(hashes)), [np.zeros((3, 0), np.int64)]
+    floors = np.where(n_holders > 0, 4 ** (np.log2(np.maximum(n_holders // 2, 1)) // 2), 0)
+    for floor in np.unique(floors[floors > 0]):
+        available = n_holders >= floor
+        at = np.flatnonzero(available)
+        reached = np.maximum.accumulate(_limits(available, previous, at, least))
+        for run in np.split(at, np.flatnonzero(at[1:] >= reached[:-1]) + 1):
+            if len(own := run[floors[run] == floor]):
+                inside = slice(run[0], run[-1] + 1)
+                marks = np.where(available[inside], hashes[inside], np.maximum(previous[inside] - run[0], -1))
+                layout = mix(mix(marks.view(np.uint64)) + places[: len(marks)].view(np.uint64)).view(np.int64).sum()
+                parts.append(np.stack([own, np.full(len(own), layout), np.full(len(own), len(run))]))
+    return np.hstack(parts)
+
+
 def _possible(available: np.ndarray, previous: np.ndarray, is_open: np.ndarray, width: int, least: float) -> np.ndarray:
     """The places in long stretches with an open shingle, whose ends and ``least`` of whose set are available.
 
@@ -45,9 +78,27 @@ def _possible(available: np.ndarray, previous: np.ndarray, is_open: np.ndarray,
     is_open = is_open & (available | (gaps[np.cumsum(available)] <= math.ceil((1 - least) * width)))
     if not is_open.any():
         return possible
-    for start in np.flatnonzero(available & np.diff(available, prepend=False)):
-        surplus = np.cumsum((previous[start:] < start) * (available[start:] - least))
-        stop = start + np.flatnonzero(available[start:] & (surplus > -_ROUNDING))[-1] + 1
-        if stop - start >= width and is_open[start:stop].any():
-            possible[start:stop] = True
+    starts, reached = np.flatnonzero(available & np.diff(available, prepend=False)), 0
+    for start, limit in zip(starts.tolist(), _limits(available, previous, starts, least).tolist()):
+        if limit > reached and limit - start >= width and is_open[start:limit].any():
+            surplus = np.cumsum((previous[start:limit] < start) * (available[start:limit] - least))
+            stop = start + np.flatnonzero(available[start:limit] & (surplus > -_ROUNDING))[-1] + 1
+            if stop - start >= width and is_open[start:stop].any():
+                possible[start:stop], reached = True, max(reached, stop)
     return possible
+
+
+def _limits(available: np.ndarray, previous: np.ndarray, starts: np.ndarray, least: float) -> np.ndarray:
+    """For each available start, a stop beyond which no stretch has ``least`` of its set available."""
+    surplus = np.cumsum(np.where(available, 1 - least, -least * (previous < 0)))
+    best_later = np.maximum.accumulate(np.where(available, surplus, -np.inf)[::-1])
+    return len(available) - best_later.searchsorted(surplus[starts] - (1 - least) - _SLACK)
+
+
+def _previous(hashes: np.ndarray) -> np.ndarray:
+    """Where each shingle last occurred before, or -1."""
+    order = np.argsort(hashes, stable=True)
+    recurs = hashes[order[1:]] == hashes[order[:-1]]
+    previous = np.full(len(hashes), -1)
+    previous[order[1:][recurs]] = order[:-1][recurs]
+    return previous

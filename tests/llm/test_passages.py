@@ -139,3 +139,20 @@ def test_removal_keeps_the_columns_and_drops_emptied_documents(spark):
 
 def test_an_empty_table_has_no_passages(spark):
     assert RepeatedPassages().report(documents(spark, [])).collect() == []
+
+
+def test_comparisons_do_not_grow_with_the_square_of_the_holders_of_common_lines(spark, monkeypatch):
+    n_pairs, verified = [], RepeatedPassages._verified
+
+    def counted(self, excerpts, involved):
+        n_pairs.append(excerpts.count())
+        return verified(self, excerpts, involved)
+
+    def own(number, place, count):
+        return edited([""] * count, range(count), f"doc{number}{place}x")
+
+    monkeypatch.setattr(RepeatedPassages, "_verified", counted)
+    rows = [(n, text(own(n, "a", 20), SHARED[:60], own(n, "b", 10), SHARED[100:], own(n, "c", 20))) for n in range(150)]
+    found = RepeatedPassages().find(documents(spark, rows)).groupBy("doc_id", "start", "stop").min("source_id")
+    assert sorted(map(tuple, found.collect())) == [(number, 20, 80, 0) for number in range(1, 150)]
+    assert sum(n_pairs) < 10 * 150
