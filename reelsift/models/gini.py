@@ -13,8 +13,8 @@ from functools import partial
 
 import numpy as np
 
-from reelsift.models.binning import BinSums, between
-from reelsift.operators.blocks import RowBlocks, Samples
+from reelsift.models.binning import BIN_BYTES, BinSums, between
+from reelsift.operators.blocks import RowBlocks, Samples, row_slices
 
 # A split's weighted impurity is at most this far above the lowest possible. Any gain at all is always found.
 TOLERANCE = 1e-3
@@ -29,6 +29,7 @@ _INTERVAL = np.dtype(
 )
 _BINS_PER_PASS = 1 << 18
 _FEWEST_BINS, _MOST_BINS = 8, 256
+_VALUES_AT_ONCE = 1 << 14
 
 # For each row of a block, the number of its node (negative to leave the row out) and its weight.
 Placement = Callable[[Samples], tuple[np.ndarray, np.ndarray]]
@@ -57,17 +58,28 @@ class SplitFinder:
             intervals, waiting = np.split(waiting, [_BINS_PER_PASS // _FEWEST_BINS])
             intervals = intervals[np.lexsort([intervals[field] for field in ("least", "node", "feature")])]
             n_bins = min(_BINS_PER_PASS // len(intervals), _MOST_BINS)
-            sums = self.blocks.reduce(partial(_measure, place, intervals, n_bins), BinSums.merge, 32 * _BINS_PER_PASS)
-            sums = BinSums(*(part.reshape(len(intervals), n_bins, *part.shape[1:]) for part in sums))
-            if not best["all"].any():
-                best["all"] = best["low"] = sums.weights[:n_nodes].sum(axis=1)
-
-            waiting = np.concatenate([waiting, _improve(best, intervals, sums)])
-            to_beat = np.where(best["gain"] > ROUNDING_NOISE, best["gain"] + TOLERANCE, ROUNDING_NOISE)
-            waiting = waiting[waiting["promise"] > to_beat[waiting["node"]]]
+            measure, choose = partial(_measure, place, intervals, n_bins), partial(_choose, best, intervals)
+            best, further = self.blocks.reduce(measure, BinSums.merge, BIN_BYTES * len(intervals) * n_bins, choose)
+            waiting = np.concatenate([_promising(best, waiting), further])
         return best
 
 
+def purest_sorted_split(values: np.ndarray, class_weights: np.ndarray, orders: np.ndarray) -> np.void:
+    """The ``SPLIT`` of one node in memory. ``orders`` lists its rows by each feature; ``values`` is features x rows."""
+    best = np.zeros(1, SPLIT)[0]
+    best["all"], best["gain"] = class_weights[orders[0]].sum(axis=0), -1
+    for some in row_slices(len(orders), 1 + _VALUES_AT_ONCE // orders.shape[1]):
+        ordered = np.take_along_axis(values[some], orders[some], axis=1)
+        low = class_weights.take(orders[some, :-1], axis=0).cumsum(axis=1)
+        gains = _gains(low.reshape(-1, 2), best["all"][None]).round(14).reshape(len(low), -1)
+        gains[ordered[:, :-1] == ordered[:, 1:]] = -1
+        feature, at = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[feature, at] > best["gain"]:
+            best["feature"], best["gain"], best["low"] = some.start + feature, gains[feature, at], low[feature, at]
+            best["cut"] = between(ordered[feature, at], ordered[feature, at + 1])
+    return best
+
+
 def high_side(splits: np.ndarray) -> np.ndarray:
     """The class weights beyond the cut, exactly 0 where only rounding noise is left."""
     high = splits["all"] - splits["low"]
@@ -94,6 +106,20 @@ def _measure(place: Placement, intervals: np.ndarray, n_bins: int, block: Sample
     return BinSums.concatenate(parts)
 
 
+def _choose(best: np.ndarray, intervals: np.ndarray, sums: BinSums) -> tuple[np.ndarray, np.ndarray]:
+    """The best splits after a pass over ``intervals``, and those of their bins that could still beat them."""
+    best, sums = best.copy(), BinSums(*(part.reshape(len(intervals), -1, *part.shape[1:]) for part in sums))
+    if not best["all"].any():
+        best["all"] = best["low"] = sums.weights[: len(best)].sum(axis=1)
+    bins = _improve(best, intervals, sums)
+    return best, _promising(best, bins)
+
+
+def _promising(best: np.ndarray, intervals: np.ndarray) -> np.ndarray:
+    to_beat = np.where(best["gain"] > ROUNDING_NOISE, best["gain"] + TOLERANCE, ROUNDING_NOISE)
+    return intervals[intervals["promise"] > to_beat[intervals["node"]]]
+
+
 def _improve(best: np.ndarray, intervals: np.ndarray, sums: BinSums) -> np.ndarray:
     """Enter the better cuts between these bins into ``best``, and return the bins of several values as intervals."""
     number, place = np.nonzero(sums.least <= sums.most)
