@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from reelsift.models import decision_tree
+from reelsift.models import decision_tree, replicas
 from reelsift.models.catalog import fit_classifier
+from reelsift.models.networks import SHORT_SCHEDULE, network_data, train_network
 from tests.helpers import Matrix
 from tests.test_classifiers import depth_of, gini_of, lowest_gini
+from tests.test_networks import SMALL
 
 
 @pytest.fixture
@@ -42,3 +44,14 @@ def test_a_wide_tree_is_finished_in_branches_with_the_purest_splits(spark, monke
         low, ones = own.features[:, nodes["feature"][number]] <= nodes["cut"][number], np.ones(len(own.ids))
         assert gini_of(low, own.labels, ones) <= lowest_gini(own, ones) + 0.001
         waiting += [(left, depth + 1, own.take(low)), (left + 1, depth + 1, own.take(~low))]
+
+
+def test_an_epoch_gives_the_same_weights_when_they_are_fetched_only_once(spark, monkeypatch, fetched):
+    monkeypatch.setattr(replicas, "ROWS_BETWEEN_AVERAGINGS", 40)
+    with network_data(*(side.frame(spark) for side in Matrix.learnable(600).scaled().split())) as data:
+        fetched.clear()
+        epoch, model = next(train_network(data, SMALL, SHORT_SCHEDULE))
+        assert len(data.fitting.turns()) == 3 and sum(size > model.parameters.nbytes for size in fetched) == 1
+        monkeypatch.setattr(replicas, "TURNS_PER_JOB", 1)
+        expected_epoch, expected = next(train_network(data, SMALL, SHORT_SCHEDULE))
+    assert epoch == expected_epoch and np.array_equal(model.parameters, expected.parameters)
