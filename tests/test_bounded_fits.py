@@ -1,14 +1,18 @@
 """What fits on made-up rows fetch, hold and leave behind."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import RDD
 
-from reelsift.models import decision_tree, replicas
+from reelsift.models import binning, boosting, decision_tree, replicas
+from reelsift.models.boosting import DEPTHWISE, LEAFWISE, Fit, boost
 from reelsift.models.catalog import fit_classifier
 from reelsift.models.networks import SHORT_SCHEDULE, network_data, train_network
+from reelsift.models.training_set import TrainingSet
+from reelsift.operators import blocks
 from tests.helpers import Matrix
 from tests.test_classifiers import depth_of, gini_of, lowest_gini
 from tests.test_networks import SMALL
@@ -46,6 +50,22 @@ def test_a_wide_tree_is_finished_in_branches_with_the_purest_splits(spark, monke
         waiting += [(left, depth + 1, own.take(low)), (left + 1, depth + 1, own.take(~low))]
 
 
+def test_boosting_grows_the_same_trees_without_fetching_histograms(spark, monkeypatch, fetched):
+    monkeypatch.setattr(blocks, "partition_count", lambda n_rows: 4)
+    monkeypatch.setattr(binning, "HISTOGRAM_PARTITIONS", 3)
+    sampled = replace(DEPTHWISE, n_trees=3, max_depth=2, row_share=0.7, feature_share=0.7)
+    fits = [Fit(replace(LEAFWISE, n_trees=2, max_leaves=8)), Fit(sampled)]
+    with TrainingSet(Matrix.learnable(500).frame(spark)) as train:
+        rows = train.binned(32)
+        assert rows.blocks.rdd.getNumPartitions() == 3 and rows.blocks.sum(blocks.Samples.class_weights).sum() == 500
+        expected = boost(rows, fits)
+        fetched.clear()
+        monkeypatch.setattr(boosting, "MAX_ROWS_WITHOUT_SHUFFLE", 0)
+        for found, wanted in zip(boost(rows, fits), expected, strict=True):
+            assert np.array_equal(np.concatenate(found.trees), np.concatenate(wanted.trees))
+    assert max(fetched) < 3000
+
+
 def test_an_epoch_gives_the_same_weights_when_they_are_fetched_only_once(spark, monkeypatch, fetched):
     monkeypatch.setattr(replicas, "ROWS_BETWEEN_AVERAGINGS", 40)
     with network_data(*(side.frame(spark) for side in Matrix.learnable(600).scaled().split())) as data:
