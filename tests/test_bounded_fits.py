@@ -11,8 +11,11 @@ from reelsift.models import binning, boosting, decision_tree, replicas
 from reelsift.models.boosting import DEPTHWISE, LEAFWISE, Fit, boost
 from reelsift.models.catalog import fit_classifier
 from reelsift.models.networks import SHORT_SCHEDULE, network_data, train_network
+from reelsift.models.reviews import fit_on_scaled
 from reelsift.models.training_set import TrainingSet
 from reelsift.operators import blocks
+from reelsift.session import shared_folder
+from reelsift.sources import files
 from tests.helpers import Matrix
 from tests.test_classifiers import depth_of, gini_of, lowest_gini
 from tests.test_networks import SMALL
@@ -75,3 +78,11 @@ def test_an_epoch_gives_the_same_weights_when_they_are_fetched_only_once(spark,
         monkeypatch.setattr(replicas, "TURNS_PER_JOB", 1)
         expected_epoch, expected = next(train_network(data, SMALL, SHORT_SCHEDULE))
     assert epoch == expected_epoch and np.array_equal(model.parameters, expected.parameters)
+
+
+def test_a_fit_on_scaled_rows_leaves_no_copy_of_them(spark):
+    shared_folder(spark)
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(files.list_names(spark, folder))
+    fit_on_scaled(Matrix.learnable(50).frame(spark).withColumnRenamed("row_id", "review_id"))
+    assert set(files.list_names(spark, folder)) <= before
