@@ -53,6 +53,15 @@ def test_a_wide_tree_is_finished_in_branches_with_the_purest_splits(spark, monke
         waiting += [(left, depth + 1, own.take(low)), (left + 1, depth + 1, own.take(~low))]
 
 
+def test_adaboost_fetches_splits_instead_of_histograms(spark, monkeypatch, fetched):
+    monkeypatch.setattr(blocks, "partition_count", lambda n_rows: 4)
+    rows = Matrix.learnable(300).frame(spark)
+    expected = fit_classifier("adaboost", rows, n_rounds=2)
+    fetched.clear()
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 100)
+    assert fit_classifier("adaboost", rows, n_rounds=2) == expected and max(fetched) < 10_000
+
+
 def test_boosting_grows_the_same_trees_without_fetching_histograms(spark, monkeypatch, fetched):
     monkeypatch.setattr(blocks, "partition_count", lambda n_rows: 4)
     monkeypatch.setattr(binning, "HISTOGRAM_PARTITIONS", 3)
