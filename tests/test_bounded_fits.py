@@ -13,7 +13,7 @@ from reelsift.models.catalog import fit_classifier
 from reelsift.models.networks import SHORT_SCHEDULE, network_data, train_network
 from reelsift.models.reviews import fit_on_scaled
 from reelsift.models.training_set import TrainingSet
-from reelsift.operators import blocks
+from reelsift.operators import blocks, svd
 from reelsift.session import shared_folder
 from reelsift.sources import files
 from tests.helpers import Matrix
@@ -95,3 +95,17 @@ def test_a_fit_on_scaled_rows_leaves_no_copy_of_them(spark):
     before = set(files.list_names(spark, folder))
     fit_on_scaled(Matrix.learnable(50).frame(spark).withColumnRenamed("row_id", "review_id"))
     assert set(files.list_names(spark, folder)) <= before
+
+
+def test_texts_are_decomposed_in_small_blocks(spark, monkeypatch):
+    sizes, leading_directions = [], svd.leading_directions
+
+    def measured(packed, *arguments):
+        sizes.extend(packed.sum(lambda block: [len(block.starts) - 1]))
+        return leading_directions(packed, *arguments)
+
+    monkeypatch.setattr(blocks, "partition_count", lambda n_rows: 1)
+    monkeypatch.setattr(svd, "leading_directions", measured)
+    texts = spark.range(10_000).selectExpr("id AS review_id", "concat('term', id % 5) AS review_text")
+    svd.LatentSpace.fit_transform(texts, n_components=2)
+    assert sum(sizes) == 10_000 and max(sizes) <= 8192
