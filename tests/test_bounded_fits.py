@@ -13,7 +13,7 @@ from reelsift.models.catalog import fit_classifier
 from reelsift.models.networks import SHORT_SCHEDULE, network_data, train_network
 from reelsift.models.reviews import fit_on_scaled
 from reelsift.models.training_set import TrainingSet
-from reelsift.operators import blocks, svd
+from reelsift.operators import blocks, similarity, svd
 from reelsift.session import shared_folder
 from reelsift.sources import files
 from tests.helpers import Matrix
@@ -97,6 +97,25 @@ def test_a_fit_on_scaled_rows_leaves_no_copy_of_them(spark):
     assert set(files.list_names(spark, folder)) <= before
 
 
+def test_a_review_travels_to_its_film_as_one_row(spark, monkeypatch):
+    reviews = [(1, "a", "red fox red hen"), (2, "a", None), (3, "b", "old owl"), (4, "c", "fox den")]
+    reviews = spark.createDataFrame(reviews, "review_id bigint, movie_id string, text string")
+    films = spark.createDataFrame([("a", "red fox den"), ("b", "owl old"), ("c", "")], "movie_id string, plot string")
+    corpus = similarity.PairedCorpus.of(reviews, "text", films, "plot")
+    assert corpus.reviews.inputFiles()
+    fitted, n_shuffled, salted_join = similarity.FilmSimilarity.fit(corpus), [], similarity.salted_join
+    expected = dict(fitted.cosines(corpus.reviews, "cosine").drop("movie_id").collect())
+
+    def counted(rows, *arguments, **options):
+        n_shuffled.append(rows.count())
+        return salted_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "fits_broadcast", lambda table: "film_weight" not in table.columns)
+    monkeypatch.setattr(similarity, "salted_join", counted)
+    assert dict(fitted.cosines(corpus.reviews, "cosine").drop("movie_id").collect()) == pytest.approx(expected)
+    assert n_shuffled == [4]
+
+
 def test_texts_are_decomposed_in_small_blocks(spark, monkeypatch):
     sizes, leading_directions = [], svd.leading_directions
 
