@@ -89,6 +89,12 @@ def test_an_epoch_gives_the_same_weights_when_they_are_fetched_only_once(spark,
     assert epoch == expected_epoch and np.array_equal(model.parameters, expected.parameters)
 
 
+def test_a_task_combines_only_a_few_results_of_megabytes(spark):
+    ones = blocks.RowBlocks(spark.sparkContext.parallelize([1] * 16, 16), 16)
+    shares = ones.partial_results(int, blocks.add_results, result_bytes=5000 * 160 * 8).collect()
+    assert sum(shares) == 16 and max(shares) <= 10
+
+
 def test_a_fit_on_scaled_rows_leaves_no_copy_of_them(spark):
     shared_folder(spark)
     folder = spark.sparkContext.getCheckpointDir()
