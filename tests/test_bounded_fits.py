@@ -1,19 +1,22 @@
 """What fits on made-up rows fetch, hold and leave behind."""
 
 import pickle
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
+from reelsift.functions.vectors import from_matrix
 from reelsift.models import binning, boosting, decision_tree, replicas
 from reelsift.models.boosting import DEPTHWISE, LEAFWISE, Fit, boost
 from reelsift.models.catalog import fit_classifier
 from reelsift.models.networks import SHORT_SCHEDULE, network_data, train_network
 from reelsift.models.reviews import fit_on_scaled
 from reelsift.models.training_set import TrainingSet
-from reelsift.operators import blocks, similarity, svd
+from reelsift.operators import blocks, neighbors, similarity, svd
 from reelsift.session import shared_folder
 from reelsift.sources import files
 from tests.helpers import Matrix
@@ -134,3 +137,16 @@ def test_texts_are_decomposed_in_small_blocks(spark, monkeypatch):
     texts = spark.range(10_000).selectExpr("id AS review_id", "concat('term', id % 5) AS review_text")
     svd.LatentSpace.fit_transform(texts, n_components=2)
     assert sum(sizes) == 10_000 and max(sizes) <= 8192
+
+
+def test_a_tile_does_not_copy_all_its_queries_at_once():
+    ids, points = np.arange(40_000), np.random.default_rng(0).normal(size=(40_000, 50))
+    tile = pa.table({"is_query": ids >= 20, "row_id": ids, "features": from_matrix(points)})
+    tracemalloc.start()
+    try:
+        found = neighbors._search_tile(tile, 1, False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    nearest = (np.square(points[:20]).sum(axis=1) - 2 * points[20:] @ points[:20].T).argmin(axis=1)
+    assert found["neighbor_id"].to_pylist() == nearest.tolist() and peak < points.nbytes / 2
