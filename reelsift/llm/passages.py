@@ -10,44 +10,64 @@
 6. They can hide the source of a near repeat too. So the shingles around all shared min-hashes are counted, and a
    stretch that may still lose a word meets the earlier holders of its rarest ones, until it is cut or none is left.
    Holders with too few shingles of open stretches take no part, and of those that offer the same, only the first does.
+   The rest stream past the stretches in tiles of bounded size, and are verified only if they may cut a further word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelsift.llm.alignment import Source
-from reelsift.llm.compact_windows import compact_windows
-from reelsift.llm.corpus import Columns, map_partitions, map_texts, settle, slices, text_key, texts_of, with_findings
-from reelsift.llm.probes import choose_probes, dense_layouts, fewest_matches
+from reelsift.llm.compact_windows import Windows, compact_windows
+from reelsift.llm.corpus import (
+    Columns,
+    map_partitions,
+    map_texts,
+    runs_of,
+    settle,
+    slices,
+    text_key,
+    texts_of,
+    with_findings,
+)
+from reelsift.llm.probes import choose_probes, dense_layouts, fewest_matches, rows_to_probe
 from reelsift.llm.ragged import Ragged, covered, list_lengths, ranges
-from reelsift.llm.recurrences import recurring_shingles
-from reelsift.llm.words import Words, odd_multipliers, shingles, to_bytes, to_strings
-from reelsift.operators.joins import broadcast_if_small
+from reelsift.llm.recurrences import Answers, by_block, map_answered, recurring_keys, task_count, with_blocks
+from reelsift.llm.screening import OpenStretch, Screen
+from reelsift.llm.words import Words, mix, odd_multipliers, shingles, to_bytes, to_strings
+from reelsift.operators.blocks import row_slices
+from reelsift.operators.joins import broadcast_if_small, fits_broadcast
 from reelsift.session import materialize
 
 PASSAGES = """doc_id bigint, text_key bigint, start int, stop int, source_id bigint, similarity double,
     runs array<struct<start: int, stop: int>>"""
 
-_SUSPECTS = """doc_id bigint, leads array<struct<start: int, stop: int, source_id: bigint>>,
-    foreign array<struct<start: int, stop: int>>, shared array<struct<start: int, stop: int>>, follows boolean"""
-_PENDING = """doc_id bigint, text_key bigint, text string, shared array<struct<start: int, stop: int>>,
-    seen array<struct<shingle: bigint, n_holders: bigint, first_id: bigint>>, cut array<struct<start: int, stop: int>>,
-    leads array<struct<start: int, stop: int, fewest: int, probes: array<bigint>, first_ids: array<bigint>,
-    held: array<bigint>, n_holders: array<bigint>>>"""
+_SUSPECTS = """doc_id bigint, text_key bigint, block int, text string,
+    leads array<struct<start: int, stop: int, source_id: bigint>>, foreign array<struct<start: int, stop: int>>,
+    shared array<struct<start: int, stop: int>>, follows boolean"""
+# A lead's arrays describe the shingles that an earlier document holds.
+_PENDING = """doc_id bigint, text_key bigint, text string, cut array<struct<start: int, stop: int>>,
+    leads array<struct<start: int, stop: int, fewest: int, leaders: array<bigint>, place: array<int>,
+    key: array<bigint>, n_holders: array<bigint>, first_id: array<bigint>, is_probe: array<boolean>>>"""
 _TEXT = ["doc_id", "text_key"]
 _CUT_TEXTS = "text string, n_words bigint, n_removed_words bigint"
 # A source whose excerpts have more words than this is verified in several tasks.
 WORDS_PER_TASK = 20_000
-# After the first holder of each probe, an open stretch meets about this many, and this many times more in each pass.
-HOLDERS_AT_FIRST = 32
+# A tile holds open stretches of about this many words, and about so many sources stream past them, a few at a time.
+WORDS_PER_TILE = 100_000
+SOURCES_PER_TILE = 8192
+_SOURCES_AT_ONCE = 256
+_BYTES_PER_WORD = 6
 
 
 @dataclass(frozen=True)
@@ -82,15 +102,9 @@ class RepeatedPassages:
 
         ``runs`` are the parts of the passage that are to be cut: all of it but the new phrases.
         """
-        texts = texts_of(docs).where("doc_id IS NOT NULL")
-        suspects = settle(self._suspects(texts))
-        n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
-        loads = suspects.select(F.inline("leads")).groupBy(F.col("source_id").alias("doc_id"))
-        roles = suspects.join(loads.agg(F.ceil(n_words / WORDS_PER_TASK).alias("n_salts")), "doc_id", "full")
-        involved = settle(texts.join(broadcast_if_small(materialize(roles)), "doc_id").select("*", text_key()))
-
+        involved = self._suspects(texts_of(docs).where("doc_id IS NOT NULL"))
         excerpts = self._excerpts(involved.where(F.size("leads") > 0), "source_id", "bigint")
-        verified = settle(self._verified(excerpts, involved))
+        verified = settle(self._verified(excerpts, self._sources(involved.select(F.inline("leads")), involved)))
         similar, verbatim = (verified.where(F.col("verbatim") == flag).drop("verbatim") for flag in (False, True))
         exact, near = verbatim.union(self._exact_rest(involved, verbatim)).alias("exact"), similar.alias("near")
         same_text = F.expr("exact.doc_id = near.doc_id AND exact.text_key = near.text_key")
@@ -138,30 +152,32 @@ class RepeatedPassages:
     def _shingles(self, texts: pa.Array) -> Ragged:
         return shingles(Words.split(texts).hashes(), self.shingle_words)
 
+    def _windows(self, texts: pa.Array) -> Windows:
+        return compact_windows(self._shingles(texts), self.width, odd_multipliers(self.n_hashes))
+
     def _suspects(self, texts: DataFrame) -> DataFrame:
-        """Per document, intervals of starts: ``leads`` to a source, and those whose min-hashes are all ``foreign``.
+        """Texts with intervals of starts: ``leads`` to a source, and those whose min-hashes are all ``foreign``.
 
-        ``shared`` are the shingles around the min-hashes that any other document has. If an earlier one does, the
-        document ``follows``.
+        ``shared`` are the shingles around the min-hashes that any other document has, and texts without any are left
+        out. If an earlier document has one, the text ``follows``.
         """
 
-        def list_windows(batch: pa.RecordBatch) -> Columns:
-            windows = compact_windows(self._shingles(batch["text"]), self.width, odd_multipliers(self.n_hashes))
-            start, stop = windows.starts(self.width)
-            doc_id, min_hash = batch["doc_id"].take(windows.row), windows.min_hash.view(np.int64)
-            return {"min_hash": min_hash, "doc_id": doc_id, "start": start, "stop": stop}
-
-        # Windows are cheaper to compute twice than to store. The owners are stored, which lets adaptive execution
-        # split the join task of a frequent min-hash.
-        windows = map_texts(texts, list_windows, "min_hash bigint, doc_id bigint, start int, stop int")
-        owners = windows.groupBy("min_hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        owners = settle(owners.where("source_id < last_id").drop("last_id"))
-        shared = F.collect_set(F.struct("start", "stop", "source_id", "min_hash")).alias("windows")
-        by_document = windows.join(owners, "min_hash").groupBy("doc_id").agg(shared)
-        return map_partitions(by_document, lambda batches: map(self._join_intervals, batches), _SUSPECTS)
-
-    def _join_intervals(self, batch: pa.RecordBatch) -> Columns:
-        row, starts, stops, source_ids = _flatten(batch["windows"], "start", "stop", "source_id")
+        def list_min_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, bool]:
+            windows = self._windows(batch["text"])
+            return mix(windows.min_hash), windows.row, True
+
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        texts = with_blocks(texts.select("*", text_key()), n_bytes)
+        n_windows = 2 * self.n_hashes * n_bytes // (_BYTES_PER_WORD * (self.width + 1))
+        # Windows are cheaper to compute twice than to store.
+        owners = recurring_keys(by_block(texts), list_min_hashes, n_windows)
+        return map_answered(texts, owners, self._join_intervals, _SUSPECTS)
+
+    def _join_intervals(self, batch: pa.RecordBatch, owners: Answers) -> Columns:
+        windows = self._windows(batch["text"])
+        n_holders, source_ids = owners.look_up(mix(windows.min_hash), "n_holders", "first_id")
+        columns = windows.row, *windows.starts(self.width), source_ids
+        row, starts, stops, source_ids = (each[n_holders > 0] for each in columns)
         shared_row, shared_start, shared_stop = covered(row, np.maximum(starts - self.width, 0), stops + 2 * self.width)
         is_foreign = source_ids < batch["doc_id"].to_numpy()[row]
         row, starts, stops, source_ids = (each[is_foreign] for each in (row, starts, stops, source_ids))
@@ -178,13 +194,14 @@ class RepeatedPassages:
         # A margin lets verification reach a passage's true ends and bridge a stretch with too few collisions.
         pair, start, stop = covered(pair, np.maximum(start - self.width, 0), stop + self.width)
         row, source_id = pairs[pair] >> 32, sources[pairs[pair] & 0xFFFFFFFF]
-        return {
-            "doc_id": batch["doc_id"],
+        roles = {
             "leads": _nest(len(batch), row, start=start, stop=stop, source_id=source_id),
             "foreign": _nest(len(batch), foreign_row, start=foreign_start, stop=foreign_stop),
             "shared": _nest(len(batch), shared_row, start=shared_start, stop=shared_stop),
             "follows": follows,
         }
+        kept = np.unique(shared_row)
+        return {name: each.take(kept) for name, each in [*zip(batch.column_names, batch.columns), *roles.items()]}
 
     def _excerpts(self, texts: DataFrame, carried: str, carried_type: str) -> DataFrame:
         """The words of each of the ``leads``, with its field ``carried``."""
@@ -204,6 +221,12 @@ class RepeatedPassages:
         excerpted = f"doc_id bigint, text_key bigint, {carried} {carried_type}, start int, text string"
         return map_texts(texts.select(*_TEXT, "text", "leads"), cut_excerpts, excerpted)
 
+    def _sources(self, leads: DataFrame, involved: DataFrame) -> DataFrame:
+        """The texts that the ``leads`` point to, with the number of tasks that each needs."""
+        n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
+        loads = leads.groupBy("source_id").agg(F.ceil(n_words / WORDS_PER_TASK)).toDF("doc_id", "n_salts")
+        return involved.select("doc_id", "text").join(broadcast_if_small(materialize(loads)), "doc_id")
+
     def _verified(self, excerpts: DataFrame, involved: DataFrame) -> DataFrame:
         sources = involved.where("n_salts > 0").select(F.col("doc_id").alias("source_id"), "n_salts", "text")
         crowded = materialize(sources.where("n_salts > 1").drop("text").distinct())
@@ -281,88 +304,137 @@ class RepeatedPassages:
     def _with_near_rest(self, involved: DataFrame, found: DataFrame) -> DataFrame:
         """``found`` and the passages whose source does not own their min-hashes.
 
-        An open stretch first meets only the first holder of each probe, which settles most. Further holders are
-        admitted by ascending id in growing numbers, until the stretch is cut or has met them all.
+        An open stretch first meets only its ``leaders``, the first holders of its probes, which settles most. The rest
+        then meet the further holders by ascending id.
         """
 
-        def with_cuts(texts: DataFrame, passages: DataFrame) -> DataFrame:
-            cuts = passages.groupBy(*_TEXT).agg(F.flatten(F.collect_set("runs")).alias("cut"))
-            return texts.drop("cut").join(broadcast_if_small(materialize(cuts)), _TEXT, "left")
+        def with_cuts(texts: DataFrame, passages: DataFrame) -> tuple[DataFrame, bool]:
+            """The texts with what is ``cut`` from them, and whether they are still in their order."""
+            cuts = materialize(passages.groupBy(*_TEXT).agg(F.flatten(F.collect_set("runs")).alias("cut")))
+            is_small = fits_broadcast(cuts)
+            return texts.drop("cut").join(F.broadcast(cuts) if is_small else cuts, _TEXT, "left"), is_small
 
-        def still_open(texts: DataFrame) -> DataFrame:
-            return settle(map_texts(texts.select(*_TEXT, "text", "shared", "seen", "cut"), self._probe, _PENDING))
+        def with_additions(passages: DataFrame, verified: DataFrame, texts: DataFrame) -> DataFrame:
+            return settle(passages.union(_additions(verified, texts.select(*_TEXT, "cut").dropDuplicates(_TEXT))))
 
-        marked = with_cuts(involved.select(*_TEXT, "text", "shared", "follows"), found)
+        marked, is_in_order = with_cuts(involved.select(*_TEXT, "block", "text", "shared", "follows"), found)
         n_shingles = involved.select(F.inline("shared")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
-        firsts, later = recurring_shingles(marked, self._shared_shingles, n_shingles)
-        earlier = later.where("asks").join(firsts.hint("merge"), "shingle")
-        seen = earlier.groupBy("doc_id").agg(F.collect_set(F.struct("shingle", "n_holders", "first_id")).alias("seen"))
-        pending = still_open(marked.where("follows").join(seen.hint("merge"), "doc_id"))
+        held = recurring_keys(marked if is_in_order else by_block(marked), self._shared_shingles, n_shingles)
+        pending = map_answered(marked.where("follows"), held, self._first_probes, _PENDING).coalesce(task_count(held))
         if pending.isEmpty():
             return found
 
         leads = pending.select(*_TEXT, F.inline("leads"))
-        pairs = leads.select(*_TEXT, "start", "stop", F.explode("first_ids").alias("source_id")).distinct()
-        found = self._with_verified(found, pending, pairs, involved)
-        pending, reach = still_open(with_cuts(pending, found)), HOLDERS_AT_FIRST
+        pairs = leads.select(*_TEXT, "start", "stop", F.explode("leaders").alias("source_id")).distinct()
+        excerpts = self._excerpts(pending, "stop", "int").distinct().join(pairs, [*_TEXT, "start", "stop"])
+        found = with_additions(found, self._verified(excerpts.drop("stop"), self._sources(pairs, involved)), pending)
+        pending = settle(map_texts(with_cuts(pending, found)[0], self._next_probes, _PENDING))
         if pending.isEmpty():
             return found
 
-        held = later.drop("asks").union(firsts.drop("n_holders"))
-        lists, holders = _holder_lists(self._distinct_holders(pending, held, involved))
-        while not pending.isEmpty():
-            leads = pending.select(*_TEXT, F.inline("leads"))
-            probes = leads.select(*_TEXT, "start", "stop", "fewest", F.explode("probes").alias("shingle"))
-            probes = settle(probes.join(lists, "shingle").drop("shingle").distinct())
-            pairs = probes.join(holders.where(F.col("place") <= reach), "list_key")
-            pairs = pairs.where("source_id < doc_id AND size >= fewest").select(*_TEXT, "start", "stop", "source_id")
-            found = self._with_verified(found, pending, settle(pairs.distinct()), involved)
-            unfinished = probes.where(F.col("n_listed") > reach)
-            if unfinished.isEmpty():
-                break
-            pending = still_open(with_cuts(pending.join(unfinished, _TEXT, "semi"), found))
-            reach *= HOLDERS_AT_FIRST
-        return found
+        tiles = self._tiles(pending, self._distinct_holders(pending, held, involved), involved)
+        return with_additions(found, map_partitions(tiles, self._search_tiles, PASSAGES), pending)
 
     def _distinct_holders(self, pending: DataFrame, held: DataFrame, involved: DataFrame) -> DataFrame:
-        """``(shingle, source_id, size)``: for each shingle of an open stretch, the first holder of each layout."""
-        leads = pending.select(F.inline("leads")).select("fewest", F.inline(F.arrays_zip("held", "n_holders")))
-        wanted = leads.groupBy(F.col("held").alias("shingle"), "n_holders").agg(F.min("fewest").alias("fewest"))
-        offered = F.collect_set(F.struct("shingle", "n_holders", "fewest")).alias("seen")
-        offers = held.join(broadcast_if_small(settle(wanted)), "shingle").groupBy("doc_id").agg(offered)
-        offers = settle(offers.where(F.size("seen") >= F.array_min("seen.fewest")))
-        texts = involved.select("doc_id", "text").join(broadcast_if_small(offers.select("doc_id")), "doc_id", "semi")
-
-        def list_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in slices(batches):
-                parts, hashes = [], self._shingles(batch["text"])
-                for own, n_holders, fewest in _with_seen(hashes, batch["seen"], "fewest"):
-                    at, layout, size = dense_layouts(own, n_holders, self.similarity)
-                    parts.append(np.stack([own[at], layout, size])[:, size >= fewest[at]])
-                source_id = batch["doc_id"].to_numpy().repeat([part.shape[1] for part in parts])
-                yield dict(zip(("shingle", "layout", "size"), np.hstack(parts))) | {"source_id": source_id}
-
-        listed = "shingle bigint, layout bigint, size bigint, source_id bigint"
-        layouts = map_partitions(texts.join(offers.hint("merge"), "doc_id"), list_layouts, listed)
-        earliest = layouts.groupBy("shingle", "layout", "size").agg(F.min("source_id").alias("source_id"))
-        return settle(earliest.groupBy("shingle", "source_id").agg(F.max("size").alias("size")))
-
-    def _with_verified(self, found: DataFrame, pending: DataFrame, pairs: DataFrame, involved: DataFrame) -> DataFrame:
-        """``found`` and what the ``pairs`` of an open stretch and a ``source_id`` add to it."""
+        """``(doc_id, leaders)``: the first holder of each layout around a probe, and the leaders of such probes."""
+        described = "key", "n_holders", "first_id"
+        leads = pending.select(F.inline("leads")).select("fewest", F.inline(F.arrays_zip(*described, "is_probe")))
+        fewest = F.coalesce(F.min(F.when(F.col("is_probe"), F.col("fewest"))), F.lit(0))
+        wanted = leads.groupBy("key").agg(*(F.min(name).alias(name) for name in described[1:]), fewest.alias("fewest"))
+        offers = held.select("block", F.explode("key").alias("key")).join(wanted.hint("merge"), "key")
+        offers = offers.groupBy("block").agg(F.collect_list(F.struct(*wanted.columns)).alias("seen"))
+        answers = settle(offers.select("block", *(f"seen.{name}" for name in wanted.columns)))
+
+        def list_layouts(batch: pa.RecordBatch, seen: Answers) -> Columns:
+            hashes = self._shingles(batch["text"])
+            n_holders, first_ids, n_needed = seen.look_up(hashes.values, "n_holders", "first_id", "fewest")
+            at, layouts = dense_layouts(hashes, n_holders, n_needed, self.similarity)
+            listed = np.stack([batch["doc_id"].to_numpy()[hashes.row_numbers()[at]], first_ids[at], layouts])
+            is_new = np.append(True, (listed[:, 1:] != listed[:, :-1]).any(axis=0))[: len(at)]
+            return dict(zip(("doc_id", "leader", "layout"), listed[:, is_new]))
+
+        texts = involved.select("doc_id", "block", "text")
+        listed = map_answered(texts, answers, list_layouts, "doc_id bigint, leader bigint, layout bigint")
+        earliest = listed.groupBy("leader", "layout").agg(F.min("doc_id").alias("doc_id"))
+        return settle(earliest.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders")))
+
+    def _tiles(self, pending: DataFrame, holders: DataFrame, involved: DataFrame) -> DataFrame:
+        """Per ``tile``, open stretches and then sources by ascending id, which all have the tile's ``leader``.
+
+        A leader's stretches and holders are each cut into strips, and every pair of strips is a tile.
+        """
+        leader, keys = F.explode("leaders").alias("leader"), [*_TEXT, "start", "stop"]
+        leads = pending.select(*_TEXT, "cut", F.inline("leads")).select(*keys, "cut", "leaders", "place", "is_probe")
         n_words = F.sum(F.col("stop") - F.col("start") + self.min_words)
-        loads = pairs.groupBy("source_id").agg(F.ceil(n_words / WORDS_PER_TASK)).toDF("doc_id", "n_salts")
-        sources = involved.select("doc_id", "text").join(broadcast_if_small(materialize(loads)), "doc_id")
-        excerpts = self._excerpts(pending, "stop", "int").distinct().join(pairs, [*_TEXT, "start", "stop"])
-        verified = self._verified(excerpts.drop("stop"), sources)
-        return settle(found.union(_additions(verified, pending.select(*_TEXT, "cut").dropDuplicates(_TEXT))))
+        down = F.ceil(n_words / WORDS_PER_TILE).alias("n_down"), F.max("doc_id").alias("last_id")
+        across = holders.select(leader).groupBy("leader").agg(F.ceil(F.count("*") / SOURCES_PER_TILE).alias("n_across"))
+        grids = leads.select("doc_id", "start", "stop", leader).groupBy("leader").agg(*down).join(across, "leader")
+        grids = broadcast_if_small(materialize(grids))
+
+        def own(n_strips: str) -> Column:
+            return F.pmod(F.xxhash64("doc_id"), F.col(n_strips))
+
+        def every(n_strips: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(n_strips) - 1))
+
+        def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+            placed = side.select("*", leader).join(grids, "leader").where("doc_id <= last_id")
+            placed = placed.select(*side.columns, "leader", row.alias("down"), column.alias("across"))
+            return placed.select(F.xxhash64("leader", "down", "across").alias("tile"), "leader", *side.columns)
+
+        stretches = self._excerpts(pending, "stop", "int").dropDuplicates(keys).join(leads.dropDuplicates(keys), keys)
+        sources = involved.select("doc_id", "text").join(broadcast_if_small(holders), "doc_id")
+        sides = tiled(stretches, own("n_down"), every("n_across")), tiled(sources, every("n_down"), own("n_across"))
+        together = sides[0].unionByName(sides[1], allowMissingColumns=True).repartition(task_count(pending), "tile")
+        return together.sortWithinPartitions("tile", F.col("start").isNull(), "doc_id", F.xxhash64("text"))
+
+    def _search_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parts in groupby(runs_of(slices(batches), "tile"), itemgetter(0)):
+            stretches = {}
+            for _, part in parts:
+                n_stretches = len(part) - part["start"].null_count
+                stretches |= self._open_stretches(part[:n_stretches])
+                for some in row_slices(len(part) - n_stretches, _SOURCES_AT_ONCE):
+                    if stretches and (found := self._meet(stretches, part[n_stretches:][some])):
+                        yield {name: [passage[name] for passage in found] for name in found[0]}
+
+    def _open_stretches(self, batch: pa.RecordBatch) -> Iterator[tuple[OpenStretch, Columns]]:
+        hashes = self._shingles(batch["text"])
+        for row, own, contents in zip(batch.drop_columns("text").to_pylist(), hashes, self._contents(hashes)):
+            held = np.array(row.pop("place")) - row["start"]
+            stretch = OpenStretch(own, held, held[row.pop("is_probe")], self.width, self.shingle_words, self.similarity)
+            stretch.cut(_from_origin(row.pop("cut") or [], row["start"]))
+            yield stretch, row | {"contents": contents}
+
+    def _meet(self, stretches: dict[OpenStretch, Columns], sources: pa.RecordBatch) -> list[Columns]:
+        """The passages by which ``sources`` cut further words. Settled ``stretches`` are taken out.
+
+        A stretch and a source with several leaders in common meet only under the first.
+        """
+        hashes, source_ids, found = self._shingles(sources["text"]), sources["doc_id"].to_numpy(), []
+        screen, contents = Screen(hashes, list(stretches)), self._contents(hashes)
+        leaders = Ragged.from_arrow(sources["leaders"])
+        indexed = cache(lambda number: Source(hashes[number], contents[number]))
+        lacks = cache(lambda leader: leaders.with_values(leaders.values == leader).sums() == 0)
+        for stretch, row in list(stretches.items()):
+            unmet = [lacks(leader) for leader in row["leaders"] if leader < row["leader"]]
+            keys, n_found = {name: row[name] for name in _TEXT}, len(found)
+            for number in screen.promising(stretch, np.logical_and.reduce([source_ids < row["doc_id"], *unmet])):
+                passages = self._passages(indexed(number), stretch.hashes, row["contents"], row["start"])
+                for passage in [own for own in passages if stretch.has_left(_from_origin(own["runs"], row["start"]))]:
+                    stretch.cut(_from_origin(passage["runs"], row["start"]))
+                    found.append(keys | passage | {"source_id": source_ids[number]})
+            if len(found) > n_found and stretch.is_settled():
+                del stretches[stretch]
+        return found
 
     def _shared_shingles(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shingles in the ``shared`` intervals, their documents, and whether those follow and have a word left."""
-        hashes, follows = self._shingles(batch["text"]), batch["follows"].fill_null(False).to_numpy(False)
-        asks = follows & (self._open_shingles(hashes, batch["cut"]).sums() > 0)
+        """The shingles in the ``shared`` intervals, their rows, and whether those follow and have a word left."""
+        hashes = self._shingles(batch["text"])
+        asks = batch["follows"].to_numpy(False) & (self._open_shingles(hashes, batch["cut"]).sums() > 0)
         shared = hashes.where(_within(hashes, batch["shared"]))
         row = shared.row_numbers()
-        return shared.values.view(np.int64), batch["doc_id"].to_numpy()[row], asks[row]
+        return shared.values, row, asks[row]
 
     def _open_shingles(self, hashes: Ragged, cuts: pa.Array) -> Ragged:
         """Whether each shingle has a word that is not cut."""
@@ -371,45 +443,39 @@ class RepeatedPassages:
         is_open[ranges(hashes.offsets[row] + start, stop - start - self.shingle_words + 1)] = False
         return hashes.with_values(is_open)
 
-    def _probe(self, batch: pa.RecordBatch) -> Columns:
+    def _first_probes(self, batch: pa.RecordBatch, held: Answers) -> Columns:
+        hashes = self._shingles(batch["text"])
+        n_holders, first_ids = held.look_up(hashes.values, "n_holders", "first_id")
+        is_later = first_ids < batch["doc_id"].to_numpy().repeat(hashes.lengths)
+        return self._probe(batch, hashes, n_holders * (is_later & _within(hashes, batch["shared"])), first_ids)
+
+    def _next_probes(self, batch: pa.RecordBatch) -> Columns:
+        hashes, leads = self._shingles(batch["text"]), batch["leads"].flatten()
+        (row,), places = _flatten(batch["leads"]), Ragged.from_arrow(leads.field("place"))
+        at, fields = hashes.offsets[row].repeat(places.lengths) + places.values, np.zeros((2, len(hashes.values)), int)
+        fields[:, at] = [leads.field(name).flatten().to_numpy() for name in ("n_holders", "first_id")]
+        return self._probe(batch, hashes, *fields)
+
+    def _probe(self, batch: pa.RecordBatch, hashes: Ragged, n_holders: np.ndarray, first_ids: np.ndarray) -> Columns:
         """The texts that may lose further words, with the intervals of starts in question and the probes of each."""
-        hashes, rows, leads = self._shingles(batch["text"]), [], []
-        is_open = self._open_shingles(hashes, batch["cut"])
-        is_shared = hashes.with_values(_within(hashes, batch["shared"]))
-        for row, (own, n_holders, first_ids) in enumerate(_with_seen(hashes, batch["seen"], "first_id")):
-            n_holders, own_leads = n_holders * is_shared[row], []
-            for start, stop, at in choose_probes(own, n_holders, is_open[row], self.width, self.similarity):
-                held = start + np.flatnonzero(n_holders[start:stop])
+        is_open, rows, leads = self._open_shingles(hashes, batch["cut"]), [], []
+        fields = [hashes.with_values(each) for each in (hashes.values.view(np.int64), n_holders, first_ids)]
+        for row in rows_to_probe(hashes, n_holders > 0, is_open.values, self.width, self.similarity).tolist():
+            (own, counts, firsts), own_leads = (each[row] for each in fields), []
+            for start, stop, at in choose_probes(own, counts, is_open[row], self.width, self.similarity):
+                held = start + np.flatnonzero(counts[start:stop])
                 bounds = start, stop - self.width + 1, fewest_matches(own[start:stop], self.width, self.similarity)
-                own_leads.append((*bounds, np.unique(own[at]), np.unique(first_ids[at]), own[held], n_holders[held]))
+                described = own[held], counts[held], firsts[held], np.bincount(at, minlength=stop)[held] > 0
+                own_leads.append((*bounds, np.unique(firsts[at]), held.astype(np.int32), *described))
             if own_leads:
                 rows.append(row)
                 leads.append(own_leads)
-        kept = batch.take(pa.array(rows, pa.int64()))
+        kept = batch.select([*_TEXT, "text", "cut"]).take(pa.array(rows, pa.int64()))
         return dict(zip(kept.column_names, kept.columns)) | {"leads": leads}
 
 
-def _with_seen(hashes: Ragged, seen: pa.Array, field: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each text's shingles with their ``n_holders``, which is 0 unless they are ``seen``, and a further field."""
-    row, *fields = _flatten(seen, "shingle", "n_holders", field)
-    ordered = Ragged.from_lengths(np.column_stack(fields)[np.lexsort((fields[0], row))], list_lengths(seen))
-    for own, entries in zip(hashes.with_values(hashes.values.view(np.int64)), ordered):
-        known, n_holders, values = entries.take(entries[:, 0].searchsorted(own), axis=0, mode="clip").T
-        yield own, n_holders * (known == own), values
-
-
-def _holder_lists(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(shingle, list_key, n_listed)`` and ``(list_key, source_id, size, place)``, with places estimated from ids.
-
-    The shingles of one line mostly have the same holders, and then share a list.
-    """
-    key, ids = F.bit_xor(F.xxhash64("source_id", "size")).alias("list_key"), F.col("source_id").cast("double")
-    ends = F.min(ids).alias("first_id"), F.max(ids).alias("last_id")
-    lists = settle(holders.groupBy("shingle").agg(key, F.count("*").alias("n_listed"), *ends))
-    place = (ids - F.col("first_id")) * F.expr("n_listed / greatest(last_id - first_id, 1)")
-    listed = holders.join(lists.dropDuplicates(["list_key"]), "shingle")
-    listed = listed.select("list_key", "source_id", "size", F.least(place, "n_listed").alias("place"))
-    return lists.drop("first_id", "last_id"), settle(listed)
+def _from_origin(runs: list[Columns], origin: int) -> list[tuple[int, int]]:
+    return [(run["start"] - origin, run["stop"] - origin) for run in runs]
 
 
 def _additions(verified: DataFrame, cuts: DataFrame) -> DataFrame:

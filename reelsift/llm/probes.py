@@ -6,11 +6,12 @@ import math
 
 import numpy as np
 
-from reelsift.llm.words import mix
+from reelsift.llm.ragged import Ragged, ranges, running_total
+from reelsift.llm.words import first_places, mix
 
 _ROUNDING = 1e-9
 # Bounds that are summed over a whole text leave more room for rounding.
-_SLACK = 1e-3
+SLACK = 1e-3
 
 
 def choose_probes(
@@ -24,51 +25,66 @@ def choose_probes(
     held = np.flatnonzero(n_holders)
     if not len(held) or held[-1] - held[0] + 1 < width:
         return []
-    previous = _previous(hashes)
+    previous = previous_places(hashes)
     available, is_probe = n_holders > 0, np.zeros(len(hashes), bool)
-    possible = _possible(available, previous, is_open, width, least)
+    possible = possible_places(available, previous, is_open, width, least)
     stretches = np.flatnonzero(np.diff(possible, prepend=False, append=False)).reshape(-1, 2)
     while len(left := np.flatnonzero(possible & available)):
         rarest = left[n_holders[left] < 2 * n_holders[left].min()]
         chosen = rarest[::4]
         is_probe[chosen] = True
         available &= ~np.isin(hashes, hashes[chosen])
-        possible = _possible(available, previous, is_open, width, least)
+        possible = possible_places(available, previous, is_open, width, least)
     is_probe = np.isin(hashes, hashes[is_probe])
     return [(start, stop, start + np.flatnonzero(is_probe[start:stop])) for start, stop in stretches]
 
 
 def fewest_matches(hashes: np.ndarray, width: int, least: float) -> int:
     """How many different shingles of a stretch the source of any passage within it has at least."""
-    previous = _previous(hashes)
+    previous = previous_places(hashes)
     repeats = np.append(0, np.cumsum((previous >= 0) & (np.arange(len(hashes)) - previous < width)))
     return math.ceil(least * (width - (repeats[width:] - repeats[:-width]).max()) - _ROUNDING)
 
 
-def dense_layouts(hashes: np.ndarray, n_holders: np.ndarray, least: float) -> np.ndarray:
-    """What a source offers around each shingle with ``n_holders``, as the rows ``position``, ``layout`` and ``size``.
+def rows_to_probe(hashes: Ragged, is_held: np.ndarray, is_open: np.ndarray, width: int, least: float) -> np.ndarray:
+    """The texts of a batch whose held shingles lie densely enough, somewhere around an open one, for a passage."""
+    at, n_open = np.flatnonzero(is_held), running_total(is_open)
+    row = hashes.row_numbers()[at]
+    limits = _batch_limits(at, row, _count_fresh(hashes), least)
+    return np.unique(row[(limits - at >= width) & (n_open[limits] > n_open[at])])
+
+
+def dense_layouts(hashes: Ragged, n_holders: np.ndarray, fewest: np.ndarray, least: float) -> np.ndarray:
+    """What a batch of sources offers around each probe, as the rows ``position`` and ``layout``.
 
     Probes are chosen rarest first. So where a shingle is the first probe that a passage shares with its source, all
     the others that they share have over half as many holders. The layout is a hash of such shingles, of their places
-    and of the repeats between them, as far as they lie densely enough for a passage; the size is their number.
-    Sources with equal layouts thus offer the same passages to that probe.
+    and of the repeats between them, as far as they lie densely enough for a passage. Sources with equal layouts thus
+    offer the same passages to that probe. It needs ``fewest`` such shingles, which is 0 for what is no probe.
     """
-    previous, places, parts = _previous(hashes), np.arange(len(hashes)), [np.zeros((3, 0), np.int64)]
-    floors = np.where(n_holders > 0, 4 ** (np.log2(np.maximum(n_holders // 2, 1)) // 2), 0)
-    for floor in np.unique(floors[floors > 0]):
-        available = n_holders >= floor
-        at = np.flatnonzero(available)
-        reached = np.maximum.accumulate(_limits(available, previous, at, least))
-        for run in np.split(at, np.flatnonzero(at[1:] >= reached[:-1]) + 1):
-            if len(own := run[floors[run] == floor]):
-                inside = slice(run[0], run[-1] + 1)
-                marks = np.where(available[inside], hashes[inside], np.maximum(previous[inside] - run[0], -1))
-                layout = mix(mix(marks.view(np.uint64)) + places[: len(marks)].view(np.uint64)).view(np.int64).sum()
-                parts.append(np.stack([own, np.full(len(own), layout), np.full(len(own), len(run))]))
+    held, n_fresh, parts = np.flatnonzero(n_holders), _count_fresh(hashes), [np.zeros((2, 0), np.int64)]
+    row, probes = hashes.row_numbers(), np.flatnonzero(fewest)
+    floors = 4 ** (np.log2(np.maximum(n_holders[probes] // 2, 1)).astype(np.int64) // 2)
+    for floor in np.unique(floors):
+        at, own = held[n_holders[held] >= floor], probes[floors == floor]
+        reached = np.maximum.accumulate(_batch_limits(at, row[at], n_fresh, least))
+        bounds = np.flatnonzero(np.concatenate([[True], at[1:] >= reached[:-1], [True]]))
+        run = at[bounds[:-1]].searchsorted(own, "right") - 1
+        is_enough = np.diff(bounds)[run] >= fewest[own]
+        runs, run = np.unique(run[is_enough], return_inverse=True)
+        starts, stops = at[bounds[runs]], at[bounds[runs + 1] - 1] + 1
+        inside = ranges(starts, stops - starts)
+        offered = Ragged.from_lengths(hashes.values[inside], stops - starts)
+        repeats = (np.arange(len(inside)) - first_places(offered)).view(np.uint64)
+        marks = np.where(n_holders[inside] >= floor, offered.values, repeats)
+        layouts = offered.with_values(mix(mix(marks) + offered.positions().view(np.uint64))).sums()
+        parts.append(np.stack([own[is_enough], layouts.view(np.int64)[run] + floor]))
     return np.hstack(parts)
 
 
-def _possible(available: np.ndarray, previous: np.ndarray, is_open: np.ndarray, width: int, least: float) -> np.ndarray:
+def possible_places(
+    available: np.ndarray, previous: np.ndarray, is_open: np.ndarray, width: int, least: float
+) -> np.ndarray:
     """The places in long stretches with an open shingle, whose ends and ``least`` of whose set are available.
 
     An open shingle in a wide gap between available ones does not count, as no passage would cut it.
@@ -92,10 +108,23 @@ def _limits(available: np.ndarray, previous: np.ndarray, starts: np.ndarray, lea
     """For each available start, a stop beyond which no stretch has ``least`` of its set available."""
     surplus = np.cumsum(np.where(available, 1 - least, -least * (previous < 0)))
     best_later = np.maximum.accumulate(np.where(available, surplus, -np.inf)[::-1])
-    return len(available) - best_later.searchsorted(surplus[starts] - (1 - least) - _SLACK)
+    return len(available) - best_later.searchsorted(surplus[starts] - (1 - least) - SLACK)
+
+
+def _batch_limits(at: np.ndarray, row: np.ndarray, n_fresh: np.ndarray, least: float) -> np.ndarray:
+    """``_limits`` for all available places ``at`` of a batch. The surplus drops out of reach from row to row."""
+    is_fresh = n_fresh[at + 1] - n_fresh[at]
+    surplus = (1 - least) * np.arange(len(at)) - least * (n_fresh[at + 1] - np.cumsum(is_fresh)) - row * len(at)
+    best_later = np.maximum.accumulate(surplus[::-1])
+    return at[len(at) - 1 - best_later.searchsorted(surplus - (1 - least) - SLACK)] + 1
+
+
+def _count_fresh(hashes: Ragged) -> np.ndarray:
+    """The running count of the shingles that are new to their text."""
+    return running_total(first_places(hashes) == np.arange(len(hashes.values)))
 
 
-def _previous(hashes: np.ndarray) -> np.ndarray:
+def previous_places(hashes: np.ndarray) -> np.ndarray:
     """Where each shingle last occurred before, or -1."""
     order = np.argsort(hashes, stable=True)
     recurs = hashes[order[1:]] == hashes[order[:-1]]

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,11 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 
 
+def places_in(values: np.ndarray, known: np.ndarray | pa.Array) -> np.ndarray:
+    """Where each of the ``values`` first occurs in ``known``, or -1."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
+
+
 def running_total(lengths: np.ndarray) -> np.ndarray:
     """0, followed by the cumulative sums."""
     totals = np.zeros(len(lengths) + 1, np.int64)

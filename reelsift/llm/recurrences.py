@@ -1,14 +1,15 @@
-"""An exact index of the shingles that several documents have.
+"""An exact index of the hashes, of shingles or windows, that several documents have.
 
-Nearly all shingles of a corpus occur once. They travel in arrays, one row per hash bucket and slice of texts, and only
-those that recur ever become rows. A slice sends one entry per distinct shingle, so a frequent one crowds no bucket.
+Texts are dealt into blocks of about one slice. A block sends its distinct hashes to buckets in packed arrays, and is
+answered for those that recur. So no hash becomes a row of its own, and a frequent one crowds no bucket.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -16,83 +17,130 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.corpus import Columns, map_partitions, settle, slices
-from reelsift.llm.ragged import Ragged
+from reelsift.llm.corpus import SLICE_BYTES, Columns, map_partitions, runs_of, settle, slices
+from reelsift.llm.ragged import Ragged, places_in
 
-SHINGLES_PER_BUCKET = 500_000
+KEYS_PER_BUCKET = 500_000
+# Blocks meet their answers in this many turns, so that only a share of the texts lies in a shuffle at a time.
+TURNS = 2
 
-# From a slice of texts to its shingles, the id of the document of each, and whether that asks for earlier holders.
-Lister = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# From a slice of texts to its well-mixed hashes, the row of each, and whether that asks for earlier holders.
+Lister = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray | bool]]
 
-# ``doc_id`` and ``asks`` are those of the first holder. A shingle is ``wanted`` if a later one asks.
-_ENTRY = np.dtype([("shingle", "i8"), ("doc_id", "i8"), ("count", "i8"), ("asks", "?"), ("wanted", "?")])
-_LISTS = "shingle array<bigint>, doc_id array<bigint>, count array<bigint>, asks array<boolean>"
+# ``doc_id`` and ``asks`` are those of the first holder. A key is ``wanted`` if a later one asks.
+_ENTRY = np.dtype([("key", "i8"), ("doc_id", "i8"), ("count", "u4"), ("asks", "?"), ("wanted", "?")])
+_ANSWERS = "block int, key array<bigint>, first_id array<bigint>, n_holders array<bigint>"
 
 
-def recurring_shingles(texts: DataFrame, list_shingles: Lister, n_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The first and the later holders: ``(shingle, first_id, n_holders)`` and ``(shingle, doc_id, asks)``.
+class Answers:
+    """What one block was told about its keys."""
 
-    A first holder is listed if a later one asks for it. The estimate ``n_shingles`` sets only the number of buckets.
+    def __init__(self, parts: list[pa.RecordBatch]):
+        self._lists = pa.concat_batches(parts)
+
+    def look_up(self, keys: np.ndarray, *fields: str) -> list[np.ndarray]:
+        """The ``fields`` of each key, which are 0 if it has no answer."""
+        at = places_in(keys.view(np.int64), self._lists["key"].flatten())
+        return [np.append(self._lists[name].flatten(), 0)[at] for name in fields]
+
+
+def with_blocks(texts: DataFrame, n_bytes: int) -> DataFrame:
+    """Add the ``block`` of each row, for texts of about ``n_bytes`` in all."""
+    n_blocks = max(math.ceil(n_bytes / SLICE_BYTES), TURNS * task_count(texts))
+    return texts.withColumn("block", F.pmod(F.hash("doc_id", "text_key"), F.lit(n_blocks)))
+
+
+def by_block(rows: DataFrame) -> DataFrame:
+    """The rows of each block one after the other, those without a ``doc_id`` first."""
+    return rows.repartition("block").sortWithinPartitions("block", "doc_id")
+
+
+def task_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def recurring_keys(texts: DataFrame, list_keys: Lister, n_keys: int) -> DataFrame:
+    """Per ``block``, rows with the arrays ``key``, ``first_id`` and ``n_holders``.
+
+    A key is listed if any holder but the first asks for it. The estimate ``n_keys`` sets only the number of buckets.
     """
-    spark = texts.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_buckets = max(math.ceil(n_shingles / SHINGLES_PER_BUCKET), spark.sparkContext.defaultParallelism)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches):
-            shingle, doc_id, asks = list_shingles(batch)
-            entries = np.zeros(len(shingle), _ENTRY)
-            entries["shingle"], entries["doc_id"], entries["asks"], entries["count"] = shingle, doc_id, asks, 1
-            firsts, later = _merge(entries)
-            yield _pack(firsts, firsts["shingle"] % n_buckets)
-            # These are known to recur. Negative buckets only hand them on.
-            yield _pack(later, -1 - (later["shingle"] ^ later["doc_id"]) % n_buckets)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["entries"].to_pylist()))
-        for bucket, parts in groupby(rows, itemgetter(0)):
-            later = _unpack([packed for _, packed in parts])
-            if bucket >= 0:
-                firsts, later = _merge(later)
-                yield _as_lists(firsts[firsts["wanted"]], "count") | {"asks": [None]}
-            yield _as_lists(later, "asks") | {"count": [None]}
-
-    packed = map_partitions(texts, deal, "bucket int, entries binary")
-    dealt = packed.repartitionById(min(n_tasks, n_buckets), "bucket").sortWithinPartitions("bucket")
-    lists = settle(map_partitions(dealt, count, _LISTS))
-    firsts, later = (
-        lists.where(F.col(field).isNotNull()).select(F.inline(F.arrays_zip("shingle", "doc_id", field)))
-        for field in ("count", "asks")
-    )
-    return firsts.toDF("shingle", "first_id", "n_holders"), later
-
-
-def _merge(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One entry per shingle, and the entries of its later documents."""
-    if not len(entries):
-        return entries, entries
-    entries = entries.take(entries["shingle"].argsort())
-    starts = np.flatnonzero(np.append(True, entries["shingle"][1:] != entries["shingle"][:-1]))
-    firsts = entries.take(starts)
-    firsts["doc_id"] = np.minimum.reduceat(entries["doc_id"], starts)
-    firsts["count"] = np.add.reduceat(entries["count"], starts)
-    is_later = entries["doc_id"] > firsts["doc_id"].repeat(np.diff(starts, append=len(entries)))
-    firsts["asks"] = np.logical_or.reduceat(entries["asks"] & ~is_later, starts)
-    firsts["wanted"] = np.logical_or.reduceat(entries["asks"] & is_later | entries["wanted"], starts)
-    return firsts, entries[is_later]
-
-
-def _pack(entries: np.ndarray, buckets: np.ndarray) -> Columns:
-    """Each bucket's entries with their first bytes first, and so on, which lets the shuffle compress ids and counts."""
-    numbers, sizes = np.unique(buckets, return_counts=True)
-    dealt = Ragged.from_lengths(entries.take(buckets.argsort()).view(np.uint8).reshape(-1, _ENTRY.itemsize), sizes)
-    return {"bucket": numbers, "entries": [part.T.tobytes() for part in dealt]}
-
-
-def _unpack(parts: list[bytes]) -> np.ndarray:
-    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(_ENTRY.itemsize, -1) for part in parts])
-    return np.ascontiguousarray(planes.T).view(_ENTRY).ravel()
-
-
-def _as_lists(entries: np.ndarray, field: str) -> Columns:
-    return {name: [entries[name].copy()] for name in ("shingle", "doc_id", field)}
+    n_buckets = max(math.ceil(n_keys / KEYS_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, batch in runs_of(slices(batches), "block"):
+            keys, row, asks = list_keys(batch)
+            if len(keys):
+                entries = np.zeros(len(keys), _ENTRY)
+                entries["key"], entries["doc_id"] = keys.view(np.int64), batch["doc_id"].to_numpy()[row]
+                entries["asks"], entries["count"] = asks, 1
+                yield _pack(_merge(entries), block, n_buckets)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parts in groupby(runs_of(batches, "bucket"), itemgetter(0)):
+            asked = pa.concat_batches([part for _, part in parts])
+            entries = _unpack(asked["entries"].to_pylist())
+            totals = _merge(entries.values)
+            totals = totals[totals["wanted"]]
+            at = entries.with_values(places_in(entries.values["key"], totals["key"]))
+            blocks, firsts = np.unique(asked["block"], return_index=True)
+            at = Ragged(at.values, at.offsets[np.append(firsts, len(at))]).where(at.values >= 0)
+            blocks, at = blocks[at.lengths > 0], at.take(np.flatnonzero(at.lengths))
+            lists = (at.with_values(totals[name][at.values].astype(np.int64)) for name in ("key", "doc_id", "count"))
+            yield {"block": blocks} | dict(zip(("key", "first_id", "n_holders"), map(Ragged.to_arrow, lists)))
+
+    packed = map_partitions(texts, ask, "bucket int, block int, entries binary")
+    dealt = packed.repartitionById(min(task_count(texts), n_buckets), "bucket").sortWithinPartitions("bucket", "block")
+    return settle(map_partitions(dealt, answer, _ANSWERS))
+
+
+def map_answered(
+    texts: DataFrame, answers: DataFrame, work: Callable[[pa.RecordBatch, Answers], Columns], schema: str
+) -> DataFrame:
+    """Turn each slice of ``texts``, with the ``answers`` to its block, into stored rows. Other blocks give none."""
+    names = texts.columns
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parts in groupby(runs_of(slices(batches), "block"), itemgetter(0)):
+            received = []
+            for _, part in parts:
+                if n_answers := part["doc_id"].null_count:
+                    received.append(part[:n_answers].drop_columns(names))
+                if received and n_answers < len(part):
+                    yield work(part[n_answers:].select(names), Answers(received))
+
+    together = texts.unionByName(answers, allowMissingColumns=True)
+    turns = (by_block(together.where(F.col("block") % TURNS == turn)) for turn in range(TURNS))
+    return reduce(DataFrame.union, [settle(map_partitions(rows, meet, schema)) for rows in turns])
+
+
+def _merge(entries: np.ndarray) -> np.ndarray:
+    """One entry per key, in ascending order."""
+    entries = entries.take(entries["key"].argsort())
+    is_new = np.concatenate([[True], entries["key"][1:] != entries["key"][:-1], [True]])
+    merged, recurs = entries.compress(is_new[:-1]), ~(is_new[:-1] & is_new[1:])
+    at, starts = np.flatnonzero(recurs[is_new[:-1]]), np.flatnonzero(is_new[:-1][recurs])
+    entries = entries.compress(recurs)
+    merged["doc_id"][at] = first_ids = np.minimum.reduceat(entries["doc_id"], starts)
+    merged["count"][at] = np.minimum(np.add.reduceat(entries["count"], starts, dtype=np.int64), np.iinfo("u4").max)
+    is_later = entries["doc_id"] > first_ids.repeat(np.diff(starts, append=len(entries)))
+    merged["asks"][at] = np.logical_or.reduceat(entries["asks"] & ~is_later, starts)
+    merged["wanted"][at] = np.logical_or.reduceat(entries["asks"] & is_later | entries["wanted"], starts)
+    return merged
+
+
+def _pack(entries: np.ndarray, block: int, n_buckets: int) -> Columns:
+    """Each bucket's entries with their first bytes first, and so on, which lets the shuffle compress ids and counts.
+
+    A bucket is a range of keys, so the sorted ``entries`` only have to be cut.
+    """
+    buckets = ((entries["key"] >> 32) + (1 << 31)) * n_buckets >> 32
+    starts, planes = np.flatnonzero(np.diff(buckets, prepend=-1)), entries.view(np.uint8).reshape(len(entries), -1).T
+    parts = [planes[:, start:stop].copy().tobytes() for start, stop in pairwise([*starts.tolist(), len(entries)])]
+    return {"bucket": buckets[starts], "block": np.full(len(starts), block), "entries": parts}
+
+
+def _unpack(parts: list[bytes]) -> Ragged:
+    planes = [np.frombuffer(part, np.uint8).reshape(_ENTRY.itemsize, -1) for part in parts]
+    entries = np.ascontiguousarray(np.hstack(planes).T).view(_ENTRY).ravel()
+    return Ragged.from_lengths(entries, np.array([part.shape[1] for part in planes]))

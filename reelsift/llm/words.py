@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelsift.llm.ragged import Ragged, ranges
+from reelsift.llm.ragged import Ragged, places_in, ranges
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -96,6 +96,15 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return words.with_values(rolling_hashes(words.values, width)).heads(words.lengths - width + 1)
 
 
+def first_places(hashes: Ragged) -> np.ndarray:
+    """For each hash, where among all ``values`` its row has it first."""
+    keys = hashes.values + mix(np.arange(len(hashes), dtype=np.uint64)).repeat(hashes.lengths)
+    ordered, places = np.sort(keys), np.arange(len(keys))
+    recurring = np.flatnonzero(places_in(keys, ordered[1:][ordered[1:] == ordered[:-1]]) >= 0)
+    places[recurring] = recurring[places_in(keys[recurring], keys[recurring])]
+    return places
+
+
 def whole_words(words: pa.Array) -> Ragged:
     """One hash per word, which differs from that of an n-gram with the same characters."""
     raw = to_bytes(words)

@@ -1,9 +1,16 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reelsift.llm import passages
+from reelsift.llm import passages, recurrences
+from reelsift.llm.alignment import Source
+from reelsift.llm.corpus import text_key
 from reelsift.llm.passages import RepeatedPassages
+from reelsift.llm.screening import OpenStretch, Screen
+from reelsift.llm.words import Words, shingles
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, shingle_set, split_words, text
 
 SHARED = prose("shared", 120)
@@ -156,3 +163,70 @@ def test_comparisons_do_not_grow_with_the_square_of_the_holders_of_common_lines(
     found = RepeatedPassages().find(documents(spark, rows)).groupBy("doc_id", "start", "stop").min("source_id")
     assert sorted(map(tuple, found.collect())) == [(number, 20, 80, 0) for number in range(1, 150)]
     assert sum(n_pairs) < 10 * 150
+
+
+def test_a_block_is_told_once_about_each_recurring_key(spark, monkeypatch):
+    monkeypatch.setattr(recurrences, "KEYS_PER_BUCKET", 100)
+    rows = [(number, f"all own{number} pair{number // 2} twice{number} twice{number}") for number in range(400)]
+    texts = recurrences.with_blocks(documents(spark, rows).select("doc_id", "text", text_key()), 1)
+
+    def list_words(batch):
+        words = Words.split(batch["text"]).hashes()
+        return words.values, words.row_numbers(), True
+
+    answers = recurrences.recurring_keys(recurrences.by_block(texts), list_words, 2000)
+    found = answers.select("block", F.inline(F.arrays_zip("key", "first_id", "n_holders"))).collect()
+    assert {row[2:] for row in found} == {(0, 400), *((number, 2) for number in range(0, 400, 2))}
+    assert len(set(found)) == len(found)
+    assert sum(row.n_holders == 400 for row in found) == texts.select("block").distinct().count()
+
+
+def test_near_copies_that_narrowly_miss_each_other_are_not_verified_in_pairs(spark, monkeypatch):
+    n_pairs, verified = [], RepeatedPassages._verified
+
+    def counted(self, excerpts, involved):
+        n_pairs.append(excerpts.count())
+        return verified(self, excerpts, involved)
+
+    monkeypatch.setattr(RepeatedPassages, "_verified", counted)
+    monkeypatch.setattr(passages, "WORDS_PER_TILE", 2000, raising=False)
+    monkeypatch.setattr(passages, "SOURCES_PER_TILE", 40, raising=False)
+    versions = [edited(SHARED[:60], [12 + number % 12, 34 + number // 12], f"v{number}x") for number in range(144)]
+    rows = list(enumerate(map(text, [*versions, SHARED[:60], edited(SHARED[:60], [30])])))
+    found = RepeatedPassages().find(documents(spark, rows)).select("doc_id", "start", "stop", "source_id").collect()
+    assert list(map(tuple, found)) == [(145, 0, 60, 144)]
+    assert sum(n_pairs) < 20 * len(rows)
+
+
+def promising_and_cutting(words, sources, cut):
+    """The sources that pass the screen, and those from which verification finds a word that is not ``cut``."""
+    ours, theirs = (shingles(Words.split(pa.array(map(text, side))).hashes(), 5) for side in ([words], sources))
+    everywhere = np.arange(len(ours[0]))
+    stretch, cutting = OpenStretch(ours[0], everywhere, everywhere, 46, 5, 0.8), set()
+    stretch.cut(cut)
+    for number, own in enumerate(theirs):
+        for runs, _ in Source(own, own).similar_stretches(ours[0], 46, 0.8):
+            if stretch.has_left([(start, stop + 4) for start, stop in runs]):
+                cutting.add(number)
+    return set(Screen(theirs, [stretch]).promising(stretch, np.ones(len(sources), bool))), cutting
+
+
+def test_the_screen_passes_every_source_that_would_cut_a_word():
+    draw, n_passed, n_cutting = random.Random(5), 0, 0
+
+    def varied(words):
+        words = list(words)
+        for _ in range(draw.randrange(6)):
+            at, size, other = draw.randrange(len(words)), draw.choice([1, 1, 1, 2, 9]), draw.randrange(len(words))
+            new = [f"new{draw.random()}" for _ in range(size)]
+            repeated = [words[other : other + 12], [words[at]] * 20]
+            words[at : at + draw.choice([0, size])] = draw.choice([new, new, new, [], *repeated])
+        return words
+
+    for number in range(300):
+        original, start = varied(prose(("screened", number), 110)), draw.randrange(80)
+        cut = [(start, start + draw.choice([0, 50, 100]))]
+        passed, cutting = promising_and_cutting(varied(original), [varied(original) for _ in range(30)], cut)
+        assert cutting <= passed
+        n_passed, n_cutting = n_passed + len(passed), n_cutting + len(cutting)
+    assert 1000 < n_cutting <= n_passed < 1.5 * n_cutting
