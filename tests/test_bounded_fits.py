@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -15,8 +16,11 @@ from reelsift.models.boosting import DEPTHWISE, LEAFWISE, Fit, boost
 from reelsift.models.catalog import fit_classifier
 from reelsift.models.networks import SHORT_SCHEDULE, network_data, train_network
 from reelsift.models.reviews import fit_on_scaled
+from reelsift.models.search import cross_validate
 from reelsift.models.training_set import TrainingSet
+from reelsift.models.trees import TreeStack
 from reelsift.operators import blocks, neighbors, similarity, svd
+from reelsift.operators.splits import N_FOLDS, StratifiedOrder
 from reelsift.session import shared_folder
 from reelsift.sources import files
 from tests.helpers import Matrix
@@ -81,6 +85,27 @@ def test_boosting_grows_the_same_trees_without_fetching_histograms(spark, monkey
     assert max(fetched) < 3000
 
 
+def test_a_search_counts_correct_rows_without_keeping_its_trees(spark, monkeypatch):
+    grown, n_kept, advance = [], [], boosting._Booster.advance
+
+    def watched(booster, nodes, frontier):
+        grown.append(weakref.ref(nodes))
+        n_kept.append(sum(tree() is not None for tree in grown))
+        advance(booster, nodes, frontier)
+
+    order, stumps = StratifiedOrder.of(Matrix.learnable(300).frame(spark)), replace(DEPTHWISE, n_trees=9, max_depth=1)
+    with TrainingSet(order.folds(N_FOLDS, 300)) as subset:
+        [(base_margin, trees)] = boost(subset.binned(32), [Fit(stumps, held_out_fold=1)])
+        rows = blocks.Samples.concatenate(subset.binned(32).blocks.rdd.collect())
+    held_out = rows.take(rows.folds == 1)
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHED_MARGIN", 2)
+    monkeypatch.setattr(boosting._Booster, "advance", watched)
+    for outcome in cross_validate(order, 300, [replace(stumps, n_trees=count) for count in (3, 4, 9)]):
+        margins = TreeStack().plus(trees[: outcome.settings.n_trees]).add_values(base_margin, held_out.features)
+        assert outcome.fold_accuracy[1] == np.mean((margins > 0) == held_out.labels)
+    assert len(grown) == 9 * N_FOLDS and max(n_kept) <= 4 * N_FOLDS
+
+
 def test_an_epoch_gives_the_same_weights_when_they_are_fetched_only_once(spark, monkeypatch, fetched):
     monkeypatch.setattr(replicas, "ROWS_BETWEEN_AVERAGINGS", 40)
     with network_data(*(side.frame(spark) for side in Matrix.learnable(600).scaled().split())) as data:
