@@ -75,3 +75,14 @@ def test_the_first_rung_runs_on_however_few_rows_there_are(spark, n_rows, subset
     candidates = all_candidates(DEPTHWISE, {"n_trees": (1, 2, 3)})
     [rung] = successive_halving(Matrix.learnable(n_rows).frame(spark), candidates)
     assert [(outcome.settings, outcome.n_rows) for outcome in rung] == [(one, subset_rows) for one in candidates]
+
+
+def test_candidates_on_a_small_subset_take_no_pass_and_score_as_they_do_in_passes(spark, monkeypatch):
+    order = StratifiedOrder.of(Matrix.learnable(400).frame(spark))
+    grid = {"max_depth": (1, 3), "n_trees": (2, 6), "row_share": (0.5, 1.0), "min_leaf_weight": (1, 500)}
+    candidates = all_candidates(replace(DEPTHWISE, feature_share=0.7), grid)
+    with monkeypatch.context() as patched:
+        patched.setattr("reelsift.models.boosting._run_pass", lambda *_: pytest.fail("a job for one level of a tree"))
+        outcomes = cross_validate(order, 300, candidates)
+    monkeypatch.setattr(search, "MAX_COPIED_ROWS", 299)
+    assert cross_validate(order, 300, candidates) == outcomes
