@@ -11,7 +11,7 @@ from reelsift.operators.cells import Cells
 from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.operators.oversampling import synthetic_samples
 from reelsift.queries import classifiers, sampling
-from tests.helpers import Matrix, assert_same_neighbors, by_key, nearest_by_brute_force, rows_of
+from tests.helpers import Matrix, assert_same_neighbors, by_key, nearest_by_brute_force, plan_of, rows_of
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -45,6 +45,24 @@ def test_exact_search_in_another_table(spark, many_tiles):
     assert_same_neighbors(found, nearest_by_brute_force(test, 5, train))
 
 
+def test_exact_search_does_not_shuffle_a_copy_of_a_row_per_tile(spark, many_tiles, capsys):
+    assert "Generate" not in plan_of(nearest_neighbors(clustered(300).frame(spark), 4), capsys)
+
+
+@pytest.mark.parametrize(
+    ("spread", "offset", "outlier"), [(1, 0, 1), (1, 0, 1e6), (1e-5, 1e3, 1), (1e-25, 0, 1), (1e25, 0, 1)]
+)
+def test_single_precision_rules_out_no_true_neighbor(spread, offset, outlier):
+    random = np.random.default_rng(0)
+    points = spread * random.normal(size=(1500, 8)).round(1) + offset * random.integers(0, 2, (1500, 1))
+    points[:2] *= outlier
+    train, test = Matrix(np.arange(1500), np.zeros(1500), points).split()
+    tables = neighbors._search_slice(test.ids, test.features, neighbors._Members(train.ids, train.features), 5, False)
+    found = [neighbor for table in tables for neighbor in table["neighbor_id"].to_pylist()]
+    distances = (np.sqrt(neighbors.squared_lengths(point - train.features)).round(9) for point in test.features)
+    assert found == [neighbor for own in distances for neighbor in train.ids[own.argsort(stable=True)[:5]]]
+
+
 def test_further_cells_are_visited_until_they_hold_enough_rows():
     cells, points = Cells(np.array([[0.0], [10.0], [40.0]])), np.array([[4.0], [39.0]])
     assert cells.nearest(points, 1, np.array([2, 9, 9]), min_members=3).to_pylist() == [[0, 1], [2]]
