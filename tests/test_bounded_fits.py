@@ -117,6 +117,15 @@ def test_an_epoch_gives_the_same_weights_when_they_are_fetched_only_once(spark,
     assert epoch == expected_epoch and np.array_equal(model.parameters, expected.parameters)
 
 
+def test_an_epoch_of_several_jobs_still_fetches_its_weights_once(spark, monkeypatch, fetched):
+    monkeypatch.setattr(replicas, "ROWS_BETWEEN_AVERAGINGS", 24)
+    monkeypatch.setattr(replicas, "TURNS_PER_JOB", 2)
+    with network_data(*(side.frame(spark) for side in Matrix.learnable(600).scaled().split())) as data:
+        fetched.clear()
+        _, model = next(train_network(data, SMALL, SHORT_SCHEDULE))
+        assert len(data.fitting.turns()) == 5 and sum(size > model.parameters.nbytes for size in fetched) == 1
+
+
 def test_a_task_combines_only_a_few_results_of_megabytes(spark):
     ones = blocks.RowBlocks(spark.sparkContext.parallelize([1] * 16, 16), 16)
     shares = ones.partial_results(int, blocks.add_results, result_bytes=5000 * 160 * 8).collect()
