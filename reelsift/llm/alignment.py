@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from reelsift.llm.ragged import Ragged
+from reelsift.llm.probes import previous_places
+from reelsift.llm.ragged import Ragged, run_bounds
 
 Runs = list[tuple[int, int]]
 
@@ -16,13 +18,16 @@ class Source:
     """The shingles of a document and the contents of its shortest passages, indexed for many excerpts."""
 
     def __init__(self, hashes: np.ndarray, contents: np.ndarray):
-        self._distinct, self._codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        self._positions = Ragged.from_lengths(np.argsort(self._codes, stable=True), counts)
+        order = hashes.argsort()
+        self._positions = Ragged(order, run_bounds(hashes[order]))
+        self._first_places = np.minimum.reduceat(order, self._positions.offsets[:-1])
+        self._distinct, self._recurs = hashes[self._first_places], self._positions.lengths > 1
+        self._previous = previous_places(hashes)
         self._contents = np.sort(contents)
 
     def verbatim_starts(self, contents: np.ndarray) -> list[tuple[int, int]]:
         """The intervals of ``contents`` that this document has too."""
-        return [(run[0], run[-1] + 1) for run in _runs(_look_up(self._contents, contents)[0], 0)]
+        return _runs(_look_up(self._contents, contents)[0], 0)
 
     def similar_stretches(self, excerpt: np.ndarray, width: int, least: float) -> Iterator[tuple[Runs, float]]:
         """``(runs, similarity)`` of the excerpt's stretches that resemble a stretch of this document.
@@ -33,39 +38,45 @@ class Source:
         matches, codes = _look_up(self._distinct, excerpt)
         if not len(matches) or matches[-1] - matches[0] + 1 < width:
             return
-        widest_gap = math.ceil((1 - least) * width)
-        found = list(self._by_splitting(excerpt, matches, codes, width, least, widest_gap))
+        widest_gap, previous = math.ceil((1 - least) * width), previous_places(excerpt)
+        found = list(self._by_splitting(previous, matches, codes, width, least, widest_gap))
         is_open = np.ones(len(excerpt), bool)
         for run, _ in found:
             is_open[run] = False
-        for run, similarity in self._by_joining(excerpt, matches, codes, width, least, is_open[matches]):
+        for run, similarity in self._by_joining(previous, matches, codes, width, least, is_open[matches]):
             found = [each for each in found if each[0][0] < run[0] or run[-1] < each[0][-1]] + [(run, similarity)]
         for run, similarity in found:
-            yield [(part[0], part[-1] + 1) for part in _runs(run, widest_gap)], similarity
+            yield _runs(run, widest_gap), similarity
 
     def _by_splitting(
-        self, excerpt: np.ndarray, matches: np.ndarray, codes: np.ndarray, width: int, least: float, widest_gap: int
+        self, previous: np.ndarray, matches: np.ndarray, codes: np.ndarray, width: int, least: float, widest_gap: int
     ) -> Iterator[tuple[np.ndarray, float]]:
         """Try all matches as one stretch. What fails is cut at its widest gap or worst break, and retried."""
-        pending, n_repeats = [matches], len(excerpt) - len(_distinct(excerpt))
+        pending, n_repeats = [matches], np.count_nonzero(previous >= 0)
         while pending:
             run = pending.pop()
-            stretch = excerpt[run[0] : run[-1] + 1]
-            if len(stretch) < width:
+            if (length := run[-1] + 1 - run[0]) < width:
                 continue
-            is_dense = len(run) / max(len(stretch) - n_repeats, 1) >= least
-            if is_dense and (similarity := self._best_similarity(stretch, codes[run])) >= least:
+            is_dense = len(run) / max(length - n_repeats, 1) >= least
+            if is_dense and (similarity := self._best_similarity(previous, run, codes, least)) >= least:
                 yield run, similarity
             else:
                 breaks = run[1:] - run[:-1]
                 if breaks.max() <= widest_gap + 1:
-                    breaks = np.maximum(breaks, np.abs(np.diff(self._first_places(codes[run]))))
-                worst = np.flatnonzero(breaks == breaks.max())
+                    places = self._first_places[codes[run]]
+                    breaks = np.maximum(breaks, np.abs(places[1:] - places[:-1]))
+                (worst,) = (breaks == breaks.max()).nonzero()
                 cut = worst[len(worst) // 2] + 1
                 pending += run[:cut], run[cut:]
 
     def _by_joining(
-        self, excerpt: np.ndarray, matches: np.ndarray, codes: np.ndarray, width: int, least: float, is_open: np.ndarray
+        self,
+        previous: np.ndarray,
+        matches: np.ndarray,
+        codes: np.ndarray,
+        width: int,
+        least: float,
+        is_open: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, float]]:
         """From each verbatim block, the longest similar stretch that takes in an open match.
 
@@ -73,57 +84,68 @@ class Source:
         """
         if not is_open.any():
             return
-        places = self._first_places(codes[matches])
-        firsts = np.flatnonzero(np.append(True, (np.diff(matches) != 1) | (np.diff(places) != 1)))
-        all_lasts = np.append(firsts[1:], len(matches)) - 1
+        places, ranks = self._first_places[codes[matches]], np.arange(len(matches))
+        bounds = run_bounds(((matches - ranks) << 32) + places - ranks)
+        firsts, all_lasts = bounds[:-1], bounds[1:] - 1
         # Along a similar stretch, the surplus of matches over the least share does not fall.
-        surplus = np.arange(len(matches)) - least * matches
-        best_later = np.append(np.maximum.accumulate(surplus[::-1])[::-1], -np.inf)
-        reachable = best_later[np.searchsorted(matches, matches[firsts] + width - 1)]
-        for block in np.flatnonzero(reachable + 1 >= surplus[firsts]):
+        surplus = ranks - least * matches
+        best_later = np.concatenate([np.maximum.accumulate(surplus[::-1])[::-1], [-np.inf]])
+        reachable = best_later[matches.searchsorted(matches[firsts] + width - 1)]
+        lows, highs, stops = places[firsts], places[all_lasts] + 1, matches[all_lasts] + 1
+        for block in (reachable + 1 >= surplus[firsts]).nonzero()[0].tolist():
             first = firsts[block]
-            if not is_open[first:].any():
+            if not is_open[first_open := first + is_open[first:].argmax()]:
                 return
             lasts = all_lasts[block:]
-            low, high = np.minimum.accumulate(places[firsts[block:]]), np.maximum.accumulate(places[lasts]) + 1
-            length, n_common = matches[lasts] - matches[first] + 1, np.minimum(lasts - first + 1, high - low)
+            low, high = np.minimum.accumulate(lows[block:]), np.maximum.accumulate(highs[block:])
+            length, n_common = stops[block:] - matches[first], np.minimum(bounds[block + 1 :] - first, high - low)
             promising = (length >= width) & (n_common / (length + high - low - n_common) >= least)
-            for end in np.flatnonzero(promising & (lasts >= first + is_open[first:].argmax()))[::-1]:
-                run, own = matches[first : lasts[end] + 1], _distinct(self._codes[low[end] : high[end]])
-                stretch = _distinct(excerpt[run[0] : run[-1] + 1])
-                n_shared = len(_look_up(self._distinct[own], stretch)[0])
-                if (similarity := n_shared / (len(own) + len(stretch) - n_shared)) >= least:
+            for end in (promising & (lasts >= first_open)).nonzero()[0][::-1].tolist():
+                # The counterpart spans the first places of all these matches, so it has every one of them.
+                run, n_own = matches[first : lasts[end] + 1], _count_distinct(self._previous, low[end], high[end])
+                n_stretch = _count_distinct(previous, run[0], run[-1] + 1)
+                n_shared = len(_first_mentions(previous, run))
+                if (similarity := n_shared / (n_own + n_stretch - n_shared)) >= least:
                     is_open[first : lasts[end] + 1] = False
                     yield run, similarity
                     break
 
-    def _first_places(self, codes: np.ndarray) -> np.ndarray:
-        return self._positions.values[self._positions.offsets[codes]]
+    def _best_similarity(self, previous: np.ndarray, run: np.ndarray, codes: np.ndarray, least: float) -> float:
+        """The Jaccard similarity with the equally long stretch of this document that has most of the run's shingles.
 
-    def _best_similarity(self, stretch: np.ndarray, matched_codes: np.ndarray) -> float:
-        """The Jaccard similarity with the equally long stretch of this document that has most of these shingles."""
-        positions = np.sort(self._positions.take(_distinct(matched_codes)).values)
-        stops = np.searchsorted(positions, positions + len(stretch))
-        first = np.argmax(stops - np.arange(len(positions)))
+        It is 0 if they are too few for any stretch to reach ``least``.
+        """
+        matched, n_stretch = codes[_first_mentions(previous, run)], _count_distinct(previous, run[0], run[-1] + 1)
+        if len(matched) / n_stretch < least:
+            return 0.0
+        positions = self._positions.take(matched).values if self._recurs[matched].any() else self._first_places[matched]
+        positions.sort()
+        stops = positions.searchsorted(positions + (run[-1] + 1 - run[0]))
+        first = (stops - np.arange(len(positions))).argmax()
         inside = positions[first : stops[first]]
-        n_common = len(_distinct(self._codes[inside]))
-        n_own = len(_distinct(self._codes[inside[0] : inside[-1] + 1]))
-        return n_common / (n_own + len(_distinct(stretch)) - n_common)
+        n_common = len(_first_mentions(self._previous, inside))
+        return n_common / (_count_distinct(self._previous, inside[0], inside[-1] + 1) + n_stretch - n_common)
 
 
 def _look_up(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``values`` are in ``ordered``, and for those where."""
-    places = np.searchsorted(ordered, values)
-    inside = np.flatnonzero(places < len(ordered))
-    return inside[ordered[places[inside]] == values[inside]], places
+    places = ordered.searchsorted(values)
+    return (ordered.take(places, mode="clip") == values).nonzero()[0] if len(ordered) else places[:0], places
 
 
-def _runs(positions: np.ndarray, widest_gap: int) -> list[np.ndarray]:
+def _runs(positions: np.ndarray, widest_gap: int) -> Runs:
     if not len(positions):
         return []
-    return np.split(positions, np.flatnonzero(positions[1:] - positions[:-1] > widest_gap + 1) + 1)
+    (lasts,) = (positions[1:] - positions[:-1] > widest_gap + 1).nonzero()
+    bounds = pairwise([-1, *lasts.tolist(), len(positions) - 1])
+    return [(int(positions[before + 1]), int(positions[last]) + 1) for before, last in bounds]
+
+
+def _count_distinct(previous: np.ndarray, start: int, stop: int) -> int:
+    """How many different shingles lie in ``start:stop``, given where each last occurred before."""
+    return np.count_nonzero(previous[start:stop] < start)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+def _first_mentions(previous: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Those of the ascending ``positions`` whose shingle has not occurred since the first of them."""
+    return positions[previous[positions] < positions[0]]

@@ -38,16 +38,17 @@ def compact_windows(tokens: Ragged, width: int, multipliers: np.ndarray) -> Wind
     tie_breakers = (tokens.positions() * _SCRAMBLE & _LOW_HALF).astype(np.uint64)
     keys, levels = np.zeros(len(tokens.values) + 1, np.uint64), []
     for multiplier in multipliers:
-        hashes = tokens.values * multiplier
-        np.bitwise_or(hashes & _LOW_HALF << 32, tie_breakers, out=keys[:-1])
+        np.multiply(tokens.values, multiplier, out=keys[:-1])
+        keys &= _LOW_HALF << 32
+        keys[:-1] |= tie_breakers
         row, bounds = np.arange(len(tokens)), np.column_stack([tokens.offsets[:-1], tokens.offsets[1:]])
         while True:
-            wide = bounds[:, 1] - bounds[:, 0] >= width
-            row, bounds = row[wide], bounds[wide]
+            (wide,) = (bounds[:, 1] - bounds[:, 0] >= width).nonzero()
+            row, bounds = row[wide], bounds.take(wide, axis=0)
             (left, right), origin = bounds.T, tokens.offsets[row]
             least = np.minimum.reduceat(keys, bounds.ravel())[::2]
             centre = origin + (least * _UNSCRAMBLE & _LOW_HALF).astype(np.int64)
-            levels.append((row, left - origin, centre - origin, right - origin, hashes[centre]))
+            levels.append((row, left - origin, centre - origin, right - origin, tokens.values[centre] * multiplier))
             if not len(row):
                 break
             row, bounds = np.repeat(row, 2), np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)

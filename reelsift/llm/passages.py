@@ -392,17 +392,19 @@ class RepeatedPassages:
         for _, parts in groupby(runs_of(slices(batches), "tile"), itemgetter(0)):
             stretches = {}
             for _, part in parts:
-                n_stretches = len(part) - part["start"].null_count
-                stretches |= self._open_stretches(part[:n_stretches])
+                if n_stretches := len(part) - part["start"].null_count:
+                    stretches |= self._open_stretches(part[:n_stretches])
                 for some in row_slices(len(part) - n_stretches, _SOURCES_AT_ONCE):
                     if stretches and (found := self._meet(stretches, part[n_stretches:][some])):
                         yield {name: [passage[name] for passage in found] for name in found[0]}
 
     def _open_stretches(self, batch: pa.RecordBatch) -> Iterator[tuple[OpenStretch, Columns]]:
         hashes = self._shingles(batch["text"])
-        for row, own, contents in zip(batch.drop_columns("text").to_pylist(), hashes, self._contents(hashes)):
-            held = np.array(row.pop("place")) - row["start"]
-            stretch = OpenStretch(own, held, held[row.pop("is_probe")], self.width, self.shingle_words, self.similarity)
+        rows, places = batch.drop_columns(["text", "place", "is_probe"]).to_pylist(), Ragged.from_arrow(batch["place"])
+        probes = places.with_values(batch["is_probe"].flatten().to_numpy(False))
+        for row, own, contents, place, is_probe in zip(rows, hashes, self._contents(hashes), places, probes):
+            held = place - row["start"]
+            stretch = OpenStretch(own, held, held[is_probe], self.width, self.shingle_words, self.similarity)
             stretch.cut(_from_origin(row.pop("cut") or [], row["start"]))
             yield stretch, row | {"contents": contents}
 

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from reelsift.llm.ragged import Ragged, ranges, running_total
+from reelsift.llm.ragged import Ragged, ranges, run_bounds, running_total
 from reelsift.llm.words import first_places, mix
 
 _ROUNDING = 1e-9
@@ -28,14 +28,13 @@ def choose_probes(
     previous = previous_places(hashes)
     available, is_probe = n_holders > 0, np.zeros(len(hashes), bool)
     possible = possible_places(available, previous, is_open, width, least)
-    stretches = np.flatnonzero(np.diff(possible, prepend=False, append=False)).reshape(-1, 2)
-    while len(left := np.flatnonzero(possible & available)):
+    stretches = zip(*_true_runs(possible))
+    while len(left := (possible & available).nonzero()[0]):
         rarest = left[n_holders[left] < 2 * n_holders[left].min()]
-        chosen = rarest[::4]
-        is_probe[chosen] = True
-        available &= ~np.isin(hashes, hashes[chosen])
+        chosen = np.sort(hashes[rarest[::4]])
+        is_probe |= chosen.take(chosen.searchsorted(hashes), mode="clip") == hashes
+        available &= ~is_probe
         possible = possible_places(available, previous, is_open, width, least)
-    is_probe = np.isin(hashes, hashes[is_probe])
     return [(start, stop, start + np.flatnonzero(is_probe[start:stop])) for start, stop in stretches]
 
 
@@ -89,24 +88,31 @@ def possible_places(
 
     An open shingle in a wide gap between available ones does not count, as no passage would cut it.
     """
-    possible, places = np.zeros(len(available), bool), np.flatnonzero(available)
-    gaps = np.diff(places, prepend=-np.inf, append=np.inf) - 1
-    is_open = is_open & (available | (gaps[np.cumsum(available)] <= math.ceil((1 - least) * width)))
+    possible, bounds = np.zeros(len(available), bool), run_bounds(available)
+    lengths, is_cuttable = bounds[1:] - bounds[:-1], available[bounds[:-1]]
+    starts, reached = bounds[:-1][is_cuttable], 0
+    is_cuttable[1:-1] |= lengths[1:-1] <= math.ceil((1 - least) * width)
+    is_open = is_open & is_cuttable.repeat(lengths)
     if not is_open.any():
         return possible
-    starts, reached = np.flatnonzero(available & np.diff(available, prepend=False)), 0
     for start, limit in zip(starts.tolist(), _limits(available, previous, starts, least).tolist()):
         if limit > reached and limit - start >= width and is_open[start:limit].any():
-            surplus = np.cumsum((previous[start:limit] < start) * (available[start:limit] - least))
-            stop = start + np.flatnonzero(available[start:limit] & (surplus > -_ROUNDING))[-1] + 1
+            surplus = ((previous[start:limit] < start) * (available[start:limit] - least)).cumsum()
+            stop = start + (available[start:limit] & (surplus > -_ROUNDING)).nonzero()[0][-1] + 1
             if stop - start >= width and is_open[start:stop].any():
                 possible[start:stop], reached = True, max(reached, stop)
     return possible
 
 
+def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bounds = run_bounds(flags)
+    is_true = flags[bounds[:-1]]
+    return bounds[:-1][is_true], bounds[1:][is_true]
+
+
 def _limits(available: np.ndarray, previous: np.ndarray, starts: np.ndarray, least: float) -> np.ndarray:
     """For each available start, a stop beyond which no stretch has ``least`` of its set available."""
-    surplus = np.cumsum(np.where(available, 1 - least, -least * (previous < 0)))
+    surplus = np.where(available, 1 - least, -least * (previous < 0)).cumsum()
     best_later = np.maximum.accumulate(np.where(available, surplus, -np.inf)[::-1])
     return len(available) - best_later.searchsorted(surplus[starts] - (1 - least) - SLACK)
 
@@ -126,8 +132,9 @@ def _count_fresh(hashes: Ragged) -> np.ndarray:
 
 def previous_places(hashes: np.ndarray) -> np.ndarray:
     """Where each shingle last occurred before, or -1."""
-    order = np.argsort(hashes, stable=True)
-    recurs = hashes[order[1:]] == hashes[order[:-1]]
-    previous = np.full(len(hashes), -1)
-    previous[order[1:][recurs]] = order[:-1][recurs]
+    ordered, previous = np.sort(hashes), np.full(len(hashes), -1)
+    (recurs,) = (ordered[1:] == ordered[:-1]).nonzero()
+    if len(recurs):
+        order = hashes.argsort(stable=True)
+        previous[order[recurs + 1]] = order[recurs]
     return previous

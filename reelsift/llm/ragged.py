@@ -46,7 +46,7 @@ class Ragged:
 
     @property
     def lengths(self) -> np.ndarray:
-        return np.diff(self.offsets)
+        return self.offsets[1:] - self.offsets[:-1]
 
     def row_numbers(self) -> np.ndarray:
         """The row of each value."""
@@ -108,14 +108,21 @@ def places_in(values: np.ndarray, known: np.ndarray | pa.Array) -> np.ndarray:
 def running_total(lengths: np.ndarray) -> np.ndarray:
     """0, followed by the cumulative sums."""
     totals = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, dtype=np.int64, out=totals[1:])
+    np.add.accumulate(lengths, dtype=np.int64, out=totals[1:])
     return totals
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one stops."""
+    is_bound = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_bound[1:-1])
+    return is_bound.nonzero()[0]
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """All of ``range(start, start + length)``, one after the other."""
     totals = running_total(lengths)
-    return np.repeat(starts - totals[:-1], lengths) + np.arange(totals[-1])
+    return (starts - totals[:-1]).repeat(lengths) + np.arange(totals[-1])
 
 
 def covered(

@@ -13,16 +13,20 @@ from reelsift.llm.ragged import Ragged, places_in, ranges
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_VALUES_IN_CACHE = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit numbers. The constants are those of the SplitMix64 finaliser."""
-    values = values ^ (values >> 30)
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
-    return values
+    mixed = np.empty_like(values)
+    for start in range(0, len(values), _VALUES_IN_CACHE):
+        given, part = values[start : start + _VALUES_IN_CACHE], mixed[start : start + _VALUES_IN_CACHE]
+        np.bitwise_xor(given, given >> 30, out=part)
+        part *= 0xBF58476D1CE4E5B9
+        part ^= part >> 27
+        part *= 0x94D049BB133111EB
+        part ^= part >> 31
+    return mixed
 
 
 def odd_multipliers(count: int) -> np.ndarray:
